@@ -1,0 +1,75 @@
+"""Upserts on plain Parquet, for clusters without a table format that offers MERGE."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallyframe.runtime import hadoop_path
+from tallyframe.sources.sinks import write_table
+
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A stored table with one row per key, kept as numbered folders of changes.
+
+    An upsert writes only its own rows, and writing a version again leaves the same table, so a
+    replayed batch is harmless. Reading merges the versions: the newest row of a key wins, unless
+    ``combine`` gives an SQL aggregate for each other column. Every ``snapshot_every`` versions
+    the merged table is stored, and earlier folders are no longer read.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    keys: Sequence[str]
+    combine: Sequence[str] = ()
+    snapshot_every: int = 50
+
+    def last_version(self) -> int:
+        """The highest complete version; -1 for a new table."""
+        return max(self._versions("*"), default=-1)
+
+    def upsert(self, rows: DataFrame, version: int) -> None:
+        """Merge in ``rows``, which have distinct keys. The signature suits ``foreachBatch``."""
+        if version < self.last_version():
+            raise ValueError(f"{self.path} is already past version {version}; was it written from another checkpoint?")
+        self._write(rows, "changes", version)
+        if version - max(self._versions("snapshot"), default=-1) >= self.snapshot_every:
+            self._write(self.read(), "snapshot", version)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        snapshot = max(self._versions("snapshot"), default=-1)
+        folders = [self._folder("snapshot", snapshot)] if snapshot >= 0 else []
+        folders += [self._folder("changes", version) for version in self._versions("changes") if version > snapshot]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        rows = self.spark.read.schema(f"{self.schema}, version bigint").option("basePath", self.path).parquet(*folders)
+        return (self._merge(rows) if len(folders) > 1 else rows).select(self._columns())
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        if self.combine:
+            return rows.groupBy(*self.keys).agg(*map(F.expr, self.combine))
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("version"))
+        return rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+
+    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+        write_table(rows.select(self._columns()), self._folder(kind, version), **_MARK_SUCCESS)
+
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
+    def _folder(self, kind: str, version: int | str) -> str:
+        return f"{self.path}/kind={kind}/version={version}"
+
+    def _versions(self, kind: str) -> list[int]:
+        file_system, pattern = hadoop_path(self.spark, f"{self._folder(kind, '*')}/_SUCCESS")
+        markers = file_system.globStatus(pattern) or []
+        return [int(marker.getPath().getParent().getName().removeprefix("version=")) for marker in markers]
