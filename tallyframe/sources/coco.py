@@ -24,7 +24,7 @@ _PROBLEM = f"""
 _ROUNDED_CORNERS = ("bbox[0]", "bbox[1]", "bbox[0] + bbox[2]", "bbox[1] + bbox[3]")
 
 
-def read_coco_files(spark: SparkSession, path: str, dataset: str, split_name: str, coco_id: int) -> DataFrame:
+def read_coco_file(spark: SparkSession, path: str, dataset: str, split_name: str, coco_id: int) -> DataFrame:
     """One annotation file as a row of ``coco_files``."""
     return spark.read.text(path, wholetext=True).select(
         F.lit(coco_id).cast("bigint").alias("coco_id"),

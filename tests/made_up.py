@@ -25,7 +25,7 @@ _ODD_PATHS = [
     "train/images/twin.bmp",
     "train/images/old/deep.png",
     "train/images/note.png.tmp",
-    "train/images/line break.png",
+    "train/images/line\u2028break.png",
     "train/images/trailing.png\n",
     "Train/images/case.png",
     "valid/images/ống.PNG",
@@ -33,11 +33,11 @@ _ODD_PATHS = [
     "type/loose.png",
     "type/bore10/respelled.png",
     "type/Bore 10 /spaced.png",
-    "type/Bore 10/other_space.png",
+    "type/Bore\u00a010/other_space.png",
     "type/BORE20/ambiguous.png",
     "type/Bore 20/nested/deep.Bmp",
     "type/Bore 10/\U0001f600.png",
-    "type/Bore 10/Ａ.png",
+    "type/Bore 10/\uff21.png",
     "type/background/none.png",
     "type/unsorted/x.png",
     "loose.png",
@@ -60,9 +60,9 @@ _ODD_LINES = [
     "1 0.5d 0x1p-1 0.1 0.1",
     "3 1e300 0.5 0.1 0.1",
     "3 0.5 0.5 -0.2 0.2",
-    "0 0.5 0.5 0.1 0.1",
-    "0 0.5 0.5 0.1 0.1 ",
-    "﻿0 0.5 0.5 0.1 0.1",
+    "0\u00a00.5 0.5 0.1 0.1",
+    "0 0.5 0.5 0.1 0.1\u2028",
+    "\ufeff0 0.5 0.5 0.1 0.1",
     "1234567890 0.5 0.5 0.1 0.1",
 ]
 _ODD_BOXES = [
@@ -243,7 +243,7 @@ def _requests(rng: random.Random, files: list[bytes]) -> list[tuple]:
     texts = [json.dumps({"image": value}) for value in values] + [whole.replace("/", "\\/"), f" \r\n\t{whole}\n"]
     texts += ["", " ", "5", "null", '"image"', '["image"]', "{}", '{"Image": ""}', '{"body": {"image": ""}}', "{'image': ''}"]
     texts += ['{"image": "",}', '{"image": NaN}', '{"image": "a\nb"}', '{"image": "a\n}', '{"a": 01, "image": ""}']
-    texts += [whole[:-3], whole + "]", whole + " x", whole + whole, f"{whole},1", "﻿" + whole, f"[{whole}]"]
+    texts += [whole[:-3], whole + "]", whole + " x", whole + whole, f"{whole},1", "\ufeff" + whole, f"[{whole}]"]
     texts += [f'{{"image": "", "\\u0069mage": "{good}"}}', f'{{"image": "{good}", "image": null}}']
     contents = [text.encode() for text in texts] + [None, b'{"image": "\xff"}']
     records = [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import cache
 from pathlib import Path
@@ -13,6 +14,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from tallyframe.queries.files_sql import ANNOTATION_LISTS_SQL, LOOSE_CLASS, PIPES
+from tests import by_hand
+
 _LONG, _INT, _TEXT, _TIME = pa.int64(), pa.int32(), pa.string(), pa.timestamp("us", "UTC")
 _BOX = {"class_id": _LONG, **dict.fromkeys(["conf", "cx", "cy", "w", "h"], pa.float32())}
 _SIZE = {"img_width": _INT, "img_height": _INT}
@@ -62,6 +66,42 @@ class Folder:
     def __getitem__(self, name: str) -> list[SimpleNamespace]:
         return [SimpleNamespace(**row) for row in self.arrow(name).to_pylist()]
 
+    def pictures(self) -> dict[int, tuple]:
+        """The readable pictures by ``image_id``."""
+        return {row.image_id: picture for row in self["image_files"] if (picture := by_hand.decode(row.file_bytes))}
+
+    def records(self) -> list[SimpleNamespace]:
+        """Each record of the request topic once."""
+        return list({(row.msg_partition, row.msg_offset): row for row in self["count_requests"]}.values())
+
+    def annotations(self) -> dict[int, list[dict]]:
+        """The annotations of each training image."""
+        return {row["image_id"]: row["annotations"] for row in self.sql(ANNOTATION_LISTS_SQL).to_pylist()}
+
+    def pipes(self) -> dict[int, list[SimpleNamespace]]:
+        """The label lines of each image."""
+        lines = defaultdict(list)
+        for row in self.sql(f"WITH {PIPES} SELECT * FROM pipes ORDER BY line_no").to_pylist():
+            lines[row["image_id"]].append(SimpleNamespace(**row))
+        return lines
+
+    def class_images(self) -> list[SimpleNamespace]:
+        """The images below class folders, with their exact and loose class and their true count of each."""
+        images = self.sql(f"""
+            WITH {PIPES}
+            SELECT *, (SELECT count(*) FROM pipes WHERE image_id = i.image_id AND class_id = exact_class) exact_truth,
+                      (SELECT count(*) FROM pipes WHERE image_id = i.image_id AND class_id = loose_class) loose_truth
+            FROM (
+                SELECT image_id, file_name, len(parts) = 3 AS is_direct_child, file_text IS NOT NULL AS is_labelled,
+                       (SELECT class_id FROM kinds WHERE class_name = folder) exact_class, {LOOSE_CLASS} loose_class
+                FROM paired WHERE folder IS NOT NULL
+            ) i
+        """)
+        return [SimpleNamespace(**row) for row in images.to_pylist()]
+
+    def kinds(self) -> dict[int, str]:
+        return {row.class_id: row.class_name for row in self["pipe_classes"] if row.class_name != "background"}
+
     def sql(self, statement: str) -> pa.Table:
         with duckdb.connect() as connection:
             for name in COLUMNS:
