@@ -32,10 +32,16 @@ def without_data_uri(text: str) -> Column:
 
 
 def from_base64(text: str) -> Column:
-    """The bytes of padded base64, ignoring foreign characters; null if the padding is wrong."""
+    """The bytes of padded base64, ignoring foreign characters; null if the padding is wrong.
+
+    Cleaning by pattern is slow, so it is left to texts in which not every character became data or padding.
+    """
     well_padded = r"octet_length(symbols) % 4 = 0 AND symbols RLIKE r'\A[^=]*+={0,2}\z'"
     symbols = f"regexp_replace({text}, '[^A-Za-z0-9+/=]+', '')"
-    return F.expr(f"transform(array({symbols}), symbols -> IF({well_padded}, unbase64(symbols), NULL))[0]")
+    cleaned = f"transform(array({symbols}), symbols -> IF({well_padded}, unbase64(symbols), NULL))[0]"
+    padding = f"int(endswith({text}, '=')) + int(endswith({text}, '=='))"
+    is_whole = f"4L * (length(bytes) + {padding}) = 3L * octet_length({text})"
+    return F.expr(f"transform(array(try_to_binary({text}, 'base64')), bytes -> IF({is_whole}, bytes, {cleaned}))[0]")
 
 
 def to_base64(content: str) -> Column:

@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 from tallyframe.functions.scalars import DECIMAL_PATTERN
 
 _CLASS = r"[+-]?[0-9]{1,9}"
-_COORDINATES = rf"(?:[ \t]++{DECIMAL_PATTERN}){{4}}(?=[ \t]*+\z)"
-_NUMBERS_OF_LINE = rf"\A[ \t]*+({_CLASS}(?:{_COORDINATES}|(?![^ \t])))"
-_CLASS_OF_ANY_LINE = rf"(?:\A|[\r\n])[ \t]*+({_CLASS})(?![^ \t\r\n])"
+_CLASS_OF_LINE = rf"(?:\A|[\r\n])[ \t]*+({_CLASS})(?![^ \t\r\n])[^\r\n]*+"
+
+# Matches every line of single-spaced text, and captures its five numbers, only its class, or nothing.
+_LINE = rf" ?+({_CLASS}(?:(?: {DECIMAL_PATTERN}){{4}}(?= ?+(?![^\r\n]))|(?![^ \r\n]))|)[^\r\n]*+\r?\n?"
 
 
 def _lines(text: str) -> str:
-    numbered = rf"""
-        transform(split({text}, r'\r\n|\n|\r'), (line, place) -> struct(
-            place + 1 AS line_no,
-            try_cast(split(regexp_extract(line, r'{_NUMBERS_OF_LINE}', 1), r'[ \t]+') AS ARRAY<DOUBLE>) AS n))
+    single_spaced = rf"IF(contains({text}, '  ') OR contains({text}, '\t'), regexp_replace({text}, '[ \t]+', ' '), {text})"
+    numbered = f"""
+        transform(
+            regexp_extract_all({single_spaced}, r'{_LINE}', 1),
+            (numbers, place) -> struct(place + 1 AS line_no, try_cast(split(numbers, ' ') AS ARRAY<DOUBLE>) AS n))
     """
     overflows = "array_max(line.n) = double('inf') OR array_min(line.n) = double('-inf')"
     checked = f"""
@@ -48,7 +50,7 @@ def label_boxes(text: str) -> Column:
 
 def label_classes(text: str) -> Column:
     """Only the classes of ``label_lines``, which is all that counting needs and much cheaper."""
-    return F.expr(f"CAST(regexp_extract_all({text}, r'{_CLASS_OF_ANY_LINE}', 1) AS ARRAY<INT>)")
+    return F.expr(f"CAST(regexp_extract_all({text}, r'{_CLASS_OF_LINE}', 1) AS ARRAY<INT>)")
 
 
 def label_state(text: str) -> Column:

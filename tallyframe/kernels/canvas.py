@@ -21,11 +21,13 @@ def resize(picture: np.ndarray, width: int, height: int) -> np.ndarray:
     left, right, across = _neighbours(picture.shape[1], width)
     upper, lower, down = _neighbours(picture.shape[0], height)
     across, down = across.repeat(3).astype(exact), down[:, None].astype(exact)
+    # The added width grows to half the scale in the second pass.
     lines = picture.take(left, axis=1).reshape(len(picture), -1) * (2 * width - across)
-    lines += picture.take(right, axis=1).reshape(len(picture), -1) * across
-    blend = lines[upper] * (2 * height - down)
-    blend += lines[lower] * down
-    blend += scale // 2
+    lines += picture.take(right, axis=1).reshape(len(picture), -1) * across + width
+    blend, below = lines.take(upper, axis=0), lines.take(lower, axis=0)
+    blend *= 2 * height - down
+    below *= down
+    blend += below
     blend //= scale
     return blend.astype(np.uint8).reshape(height, width, 3)
 

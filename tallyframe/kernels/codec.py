@@ -6,6 +6,7 @@ import io
 import struct
 import zlib
 from dataclasses import dataclass
+from functools import cache
 from importlib import import_module
 from typing import Protocol
 
@@ -127,16 +128,28 @@ def _unfilter_rows(filters: np.ndarray, deltas: np.ndarray) -> np.ndarray:
     return samples
 
 
+@cache
+def _predictions() -> np.ndarray:
+    """What each filter predicts, less the upper left sample, for the left and upper sample less that one."""
+    left, up = np.meshgrid(*[np.arange(-255, 257, dtype=np.int16)] * 2, indexing="ij")
+    to_left, to_up, to_corner = abs(up), abs(left), abs(left + up)
+    paeth = np.where(to_left <= np.minimum(to_up, to_corner), left, np.where(to_up <= to_corner, up, 0))
+    return np.stack([left, left, up, (left + up) >> 1, paeth]).astype(np.uint8).ravel()
+
+
 def _unfilter_diagonals(filters: np.ndarray, deltas: np.ndarray) -> np.ndarray:
     """Undo filters that need the left and the upper pixel: all pixels of one diagonal are independent."""
     height, width, channels = deltas.shape
-    padded = np.pad(deltas.astype(np.int16), ((1, 0), (1, 0), (0, 0)))
-    flat = padded.reshape(-1, channels)
+    padded = np.zeros((channels, height + 1, width + 1), np.int32)
+    padded[:, 1:, 1:] = np.moveaxis(deltas, -1, 0)
+    # Unfiltered rows are recast as differences from the left, so that one table serves all rows.
+    unfiltered = np.flatnonzero(filters == 0) + 1
+    padded[:, unfiltered, 1:] = np.diff(padded[:, unfiltered])
+    flat, table = padded.reshape(channels, -1), _predictions()
+    origins = (filters.astype(np.int32) * 512 + 255) * 512 + 255
     for diagonal in range(height + width - 1):
         top, bottom = max(0, diagonal - width + 1), min(height, diagonal + 1)
         start, stop = top * width + diagonal, (bottom - 1) * width + diagonal + 1
-        corner, up, left, here = (flat[start + by : stop + by : width] for by in (0, 1, width + 1, width + 2))
-        to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
-        paeth = np.where(to_left <= np.minimum(to_up, to_corner), left, np.where(to_up <= to_corner, up, corner))
-        here[:] = (here + filters[top:bottom, None].choose((0, left, up, (left + up) >> 1, paeth))) & 255
-    return padded[1:, 1:].astype(np.uint8)
+        corner, up, left, here = (flat[:, start + by : stop + by : width] for by in (0, 1, width + 1, width + 2))
+        here[:] = (here + corner + table.take(origins[top:bottom] + 512 * (left - corner) + (up - corner))) & 255
+    return np.moveaxis(padded[:, 1:, 1:].astype(np.uint8), 0, -1)

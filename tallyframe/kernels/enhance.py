@@ -6,6 +6,7 @@ The gray steps use whole numbers, with halves going up, so that every machine gi
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 import numpy as np
 
@@ -13,13 +14,20 @@ import numpy as np
 TILES = 8
 CLIP_LIMIT = 2
 
+# Row r marks the evenly spaced bins that get one each of r clipped counts left over.
+_LEFTOVER = np.array([np.isin(range(256), np.arange(rest) * (256 // max(rest, 1))) for rest in range(256)], np.int32)
+
 # Thousandths of B, G and R in gray (ITU-R BT.601).
 GRAY_WEIGHTS = (114, 587, 299)
 
 # Linear sRGB in B, G, R order to CIE XYZ, and the D65 white point.
 _BGR_TO_XYZ = ((0.180423, 0.357580, 0.412453), (0.072169, 0.715160, 0.212671), (0.950227, 0.119193, 0.019334))
 _WHITE = (0.950456, 1.0, 1.088754)
-_TO_RELATIVE_XYZ = np.array(_BGR_TO_XYZ) / np.array(_WHITE)[:, None]
+_TO_XYZ = np.float32(_BGR_TO_XYZ) / np.float32(_WHITE)[:, None]
+_FROM_XYZ = np.linalg.inv(_TO_XYZ)
+
+# The linear light of each sRGB level, and the point below which CIELAB's cube root continues as a line.
+_LINEAR = np.float32([v / 12.92 if v <= 0.04045 else ((v + 0.055) / 1.055) ** 2.4 for v in np.arange(256) / 255])
 _LAB_KNEE = 6 / 29
 
 
@@ -54,19 +62,18 @@ def overlay(picture: np.ndarray, threshold: int) -> tuple[np.ndarray, np.ndarray
 
 def brighten(picture: np.ndarray) -> np.ndarray:
     """Equalize CIELAB lightness by tiles and keep the two colour axes."""
-    levels = np.arange(256) / 255
-    linear = np.where(levels <= 0.04045, levels / 12.92, ((levels + 0.055) / 1.055) ** 2.4)
-    xyz = _TO_RELATIVE_XYZ @ linear.take(picture.reshape(-1, 3).T)
-    roots = np.where(xyz > _LAB_KNEE**3, np.cbrt(xyz), xyz / (3 * _LAB_KNEE**2) + 4 / 29)
-    lightness = ((116 * roots[1] - 16) * 2.55 + 0.5).astype(np.int32).reshape(picture.shape[:2])
+    xyz = _TO_XYZ @ _LINEAR.take(picture.reshape(-1, 3)).T
+    roots = np.cbrt(np.maximum(xyz, _LAB_KNEE**3)) + np.minimum(xyz - _LAB_KNEE**3, 0) / (3 * _LAB_KNEE**2)
+    lightness = ((116 * roots[1] - 16) * 2.55 + 0.5).astype(np.uint8).reshape(picture.shape[:2])
     # The colour axes are differences of the three roots, so an equal shift changes lightness alone.
-    roots += (_equalize_tiles(lightness).ravel() / 2.55 + 16) / 116 - roots[1]
-    xyz = np.where(roots > _LAB_KNEE, roots * roots * roots, (roots - 4 / 29) * (3 * _LAB_KNEE**2))
-    linear = (np.linalg.inv(_TO_RELATIVE_XYZ) @ xyz).clip(0, 1).astype(np.float32)
-    levels = np.where(linear <= 0.0031308, 12.92 * linear, 1.055 * linear ** (1 / 2.4) - 0.055)
+    roots += (_equalize_tiles(lightness).ravel() / np.float32(2.55) + 16) / 116 - roots[1]
+    curved = np.maximum(roots, _LAB_KNEE)
+    linear = (_FROM_XYZ @ (curved * curved * curved + (roots - curved) * (3 * _LAB_KNEE**2))).clip(1e-9, 1)
+    levels = np.where(linear <= 0.0031308, 12.92 * linear, 1.055 * np.exp(np.log(linear) / 2.4) - 0.055)
     return np.dstack(list((levels * 255 + 0.5).astype(np.uint8))).reshape(picture.shape)
 
 
+@lru_cache(maxsize=1024)
 def _mirrored(size: int, before: int, after: int) -> np.ndarray:
     """Positions along a side that is extended by mirroring, without repeating its end."""
     period = max(2 * size - 2, 1)
@@ -85,19 +92,24 @@ def _filter(plane: np.ndarray, down: Sequence[int], across: Sequence[int]) -> np
 def _tile_mappings(plane: np.ndarray) -> np.ndarray:
     """For each tile, the new value of each level, from its clipped histogram."""
     area = plane.size // TILES**2
-    tiles = plane.reshape(TILES, len(plane) // TILES, TILES, -1)
-    bins = tiles + 256 * np.arange(TILES**2).reshape(TILES, 1, TILES, 1)
+    rows, columns = (np.arange(TILES).repeat(side // TILES) for side in plane.shape)
+    bins = 256 * TILES * rows[:, None] + 256 * columns + plane
     counts = np.bincount(bins.ravel(), minlength=256 * TILES**2).reshape(-1, 256)
-    below = np.minimum(counts, max(1, CLIP_LIMIT * area // 256)).cumsum(axis=1)
-    each, rest = np.divmod(area - below[:, -1:], 256)
-    level = np.arange(256)
-    below += each * (level + 1) + np.minimum(level // (256 // np.maximum(rest, 1)) + 1, rest)
+    counts = np.minimum(counts.astype(_wide_enough(area)), max(1, CLIP_LIMIT * area // 256))
+    each, rest = np.divmod(area - counts.sum(axis=1, dtype=counts.dtype), 256)
+    below = (counts + each[:, None] + _LEFTOVER[rest]).cumsum(axis=1, dtype=counts.dtype)
     return (510 * below + area) // (2 * area)
 
 
+def _wide_enough(tile_area: int) -> type:
+    """The narrower type is about twice as fast, and holds the sums of any picture up to 130 megapixels."""
+    return np.int32 if 4 * tile_area * 256 < 2**31 else np.int64
+
+
+@lru_cache(maxsize=1024)
 def _nearest_tiles(size: int, tile: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each position along a side, the two tiles around it with weights that add up to 2 * tile."""
-    index, part = np.divmod(2 * np.arange(size) - tile, 2 * tile)
+    index, part = np.divmod(2 * np.arange(size, dtype=np.int32) - tile, 2 * tile)
     return [(np.maximum(index, 0), 2 * tile - part), (np.minimum(index + 1, TILES - 1), part)]
 
 
@@ -110,9 +122,9 @@ def _equalize_tiles(plane: np.ndarray) -> np.ndarray:
     tile_height, tile_width = extended.shape[0] // TILES, extended.shape[1] // TILES
     mappings = _tile_mappings(extended).ravel()
     columns = [(plane + 256 * column, weight) for column, weight in _nearest_tiles(width, tile_width)]
-    blend = sum(
-        share[:, None] * sum(weight * mappings.take(at + 256 * TILES * row[:, None]) for at, weight in columns)
-        for row, share in _nearest_tiles(height, tile_height)
-    )
     total = 4 * tile_height * tile_width
-    return ((blend + total // 2) // total).astype(np.uint8)
+    blend = total // 2
+    for row, share in _nearest_tiles(height, tile_height):
+        left, right = (weight * mappings.take(at + 256 * TILES * row[:, None]) for at, weight in columns)
+        blend = blend + share[:, None] * (left + right)
+    return (blend // total).astype(np.uint8)

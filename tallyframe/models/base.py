@@ -7,7 +7,7 @@ it once and keeps it for later tasks.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import lru_cache
 from typing import NamedTuple
 from uuid import uuid4
@@ -34,7 +34,7 @@ class Detector(ABC):
     channel_order = "BGR"
 
     @abstractmethod
-    def load(self) -> Callable[[Sequence[np.ndarray]], Sequence[Detections]]:
+    def load(self) -> Callable[[Sequence[np.ndarray]], Iterable[Detections]]:
         """A function from a batch of pictures to their boxes. Raise if the model is not available."""
 
 
@@ -46,7 +46,7 @@ class Segmenter(ABC):
     input_type = np.float32
 
     @abstractmethod
-    def load(self) -> Callable[[Sequence[np.ndarray]], Sequence[np.ndarray]]:
+    def load(self) -> Callable[[Sequence[np.ndarray]], Iterable[np.ndarray]]:
         """A function from a batch of inputs to their size x size x labels probabilities."""
 
 
@@ -64,7 +64,7 @@ class Scorer:
         """The model and its scoring function, from this worker's cache if possible."""
         return _load(self._job, self._pickled)
 
-    def __call__(self, pictures: Sequence[np.ndarray]) -> Sequence:
+    def __call__(self, pictures: Sequence[np.ndarray]) -> Iterable:
         model, score = self.load()
         inputs = [in_order(picture, model.channel_order) for picture in pictures]
         if isinstance(model, Segmenter):

@@ -47,13 +47,16 @@ class ColourSegmenter(Segmenter):
     input_type = np.float64
 
     def load(self):
-        return lambda inputs: [self._probabilities(values) for values in inputs]
+        return lambda inputs: map(self._probabilities, inputs)
 
     @staticmethod
     def _probabilities(values: np.ndarray) -> np.ndarray:
-        red, green, blue = (np.stack([1 - values[..., channel], values[..., channel]]) for channel in range(3))
-        planes = (red[:, None] * green)[:, :, None] * blue
-        return np.moveaxis(planes.reshape(8, *values.shape[:2]), 0, -1)
+        planes = np.empty((8, *values.shape[:2]))
+        planes[0] = 1
+        for bit, channel in ((1, 2), (2, 1), (4, 0)):
+            np.multiply(planes[:bit], values[..., channel].copy(), out=planes[bit : 2 * bit])
+            planes[:bit] -= planes[bit : 2 * bit]
+        return np.moveaxis(planes, 0, -1)
 
 
 class BrightnessSegmenter(Segmenter):

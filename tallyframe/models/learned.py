@@ -23,6 +23,9 @@ _SAMPLES = 5
 
 REGION_FEATURES = 8
 
+# Differences below this many levels are texture, not caps.
+_MIN_CONTRAST = 20
+
 
 def pack_weights(weights: Weights) -> bytes:
     """The content of a weights file."""
@@ -75,10 +78,13 @@ class PixelClassifier(Segmenter):
 
 def propose_regions(picture: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The corners of each patch of one colour, and ``REGION_FEATURES`` numbers about its colour and shape."""
-    _, fill, corners = ColourDetector().find(picture)
+    # Lighting varies, so colours are split halfway between the picture's own dark and bright parts.
+    dark, bright = np.percentile(np.maximum.reduce([picture[::2, ::2, channel] for channel in range(3)]), [5, 99.5])
+    level = int(max((dark + bright) / 2, min(dark + _MIN_CONTRAST, 255)))
+    _, fill, corners = ColourDetector(level).find(picture)
     size = corners[:, 2:] - corners[:, :2]
     x, y = (corners[:, :2].T[..., None] + size.T[..., None] * np.array([0.25, 0.5, 0.75])).astype(np.int64)
-    colour = picture[y[:, :, None], x[:, None, :]].mean(axis=(1, 2)) / 255
+    colour = picture[y[:, :, None], x[:, None, :]].mean(axis=(1, 2)) / level
     area = np.log(size.prod(axis=1))
     typical = np.median(area) if len(area) else 0
     shape = [fill, abs(np.log(size[:, 0] / size[:, 1])), abs(area - typical), area / 10]

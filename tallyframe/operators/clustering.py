@@ -17,7 +17,7 @@ from tallyframe.defaults import CASCADE_IOU, CLUSTER_RADIUS, CROWD_SIZE
 from tallyframe.functions.boxes import CORNERS
 from tallyframe.functions.scalars import double_literal
 from tallyframe.kernels import graphs
-from tallyframe.operators.detections import CALL, count_boxes, distinct_boxes
+from tallyframe.operators.detections import CALL, best_first, count_boxes, distinct_boxes
 from tallyframe.operators.groups import (
     MAX_GROUP_ROWS,
     corner_matrix,
@@ -47,7 +47,7 @@ def cluster_boxes(boxes: DataFrame, radius: float = CLUSTER_RADIUS, max_group_ro
 
     ordinary, large = split_by_size(boxes.select(*CALL, "box_no", *CORNERS), CALL, max_group_rows)
     schema = with_fields(ordinary.schema, "cluster_id int, cluster_size bigint, call_size bigint")
-    clustered = map_groups(distinct_boxes(ordinary.repartition(*CALL)), CALL, ["box_no"], label, schema)
+    clustered = map_groups(ordinary, CALL, ["box_no"], label, schema)
     return clustered if large is None else clustered.unionByName(_cluster_by_joins(large, radius, max_group_rows))
 
 
@@ -76,21 +76,30 @@ def crowd_adjusted_count(
     iou: float = CASCADE_IOU,
     crowd_size: int = CROWD_SIZE,
     radius: float = CLUSTER_RADIUS,
+    max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Each call's boxes as given (``confident``), after suppression (``kept``) and after crowd merging."""
-    kept = materialize(suppress_overlaps(boxes.select(*CALL, "box_no", "conf", *CORNERS), iou).drop("conf"))
-    crowded = kept.where(f"place = {crowd_size + 1}").select(*CALL)
-    clusters = (
-        cluster_boxes(kept.join(crowded, list(CALL), "semi"), radius)
-        .groupBy(*CALL)
-        .agg(F.expr("count_if(box_no = cluster_id) AS clusters"))
-    )
-    return (
-        calls.join(count_boxes(boxes), list(CALL), "left")
-        .join(kept.groupBy(*CALL).agg(F.expr("count(*) AS kept")), list(CALL), "left")
-        .join(clusters, list(CALL), "left")
-        .selectExpr(*CALL, "nvl(boxes, 0) AS confident", "nvl(kept, 0) AS kept", "coalesce(clusters, kept, 0) AS final_count")
-    )
+
+    def tally(rows: pa.Table, group: np.ndarray) -> pa.Table:
+        corners, first = corner_matrix(rows), np.flatnonzero(graphs.places(group) == 0)
+        kept = graphs.suppress(group, corners, [iou])[0]
+        roots = np.unique(graphs.cluster(group[kept], corners[:, kept], radius))
+        counts = [np.bincount(members, minlength=len(first)) for members in (group, group[kept], group[kept][roots])]
+        return pa.table([rows["call_id"].take(first), *counts], schema.names)
+
+    ordinary, large = split_by_size(boxes.select(*CALL, "box_no", "conf", *CORNERS), CALL, max_group_rows)
+    schema = with_fields(boxes.select(*CALL).schema, "confident bigint, kept bigint, clusters bigint")
+    tallies = map_groups(ordinary, CALL, best_first(), tally, schema)
+    if large is not None:
+        survivors = suppress_overlaps(large, iou, max_group_rows=max_group_rows)
+        tallies = tallies.unionByName(
+            cluster_boxes(survivors, radius, max_group_rows)
+            .groupBy(*CALL)
+            .agg(F.expr("count(*) AS kept"), F.expr("count_if(box_no = cluster_id) AS clusters"))
+            .join(count_boxes(large).withColumnRenamed("boxes", "confident"), "call_id")
+        )
+    complete = calls.select(*CALL).join(tallies, "call_id", "left").fillna(0)
+    return complete.selectExpr(*CALL, "confident", "kept", f"IF(kept > {crowd_size}, clusters, kept) AS final_count")
 
 
 def with_cluster_count(rows: DataFrame, column: str = "boxes", radius: float = CLUSTER_RADIUS) -> DataFrame:
@@ -165,7 +174,7 @@ def _components_in_tasks(edges: DataFrame) -> DataFrame:
         return pa.table([rows["call_id"].take(first % len(rows)), ends[first], ends[first][root]], schema.names)
 
     schema = with_fields(edges.select(*CALL).schema, "member bigint, successor bigint")
-    return map_groups(edges.repartition(*CALL), CALL, [], connect, schema)
+    return map_groups(edges, CALL, [], connect, schema, identity=["node", "other"])
 
 
 def _replace(rows: DataFrame, column: str, successors: DataFrame) -> DataFrame:

@@ -33,38 +33,41 @@ def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[Dat
 
 
 def map_groups(
-    partitioned: DataFrame,
+    rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
     work: Callable[[pa.Table, np.ndarray], pa.Table],
     schema: StructType,
+    identity: Sequence[str] = ("box_no",),
 ) -> DataFrame:
     """Call ``work`` with many whole groups at a time, in ``order``, and each row's group number.
 
-    The rows must be partitioned by ``keys``, which are never null. ``applyInArrow`` makes one call and
-    one Arrow stream per group, which costs far more than the work on a picture's few dozen boxes.
+    ``keys`` are never null. Rows of a group with the same ``identity`` are copies, which ``order`` puts
+    side by side; only one is passed on. ``applyInArrow`` would make one call and one Arrow stream per
+    group, which costs far more than the work on a picture's few dozen boxes.
     """
-    ship_package(partitioned.sparkSession)
+    ship_package(rows.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished: list[pa.RecordBatch] = []
         for batch in batches:
-            rows = pa.Table.from_batches([*unfinished, batch]).combine_chunks()
-            group = _group_numbers(rows, keys)
+            table = pa.Table.from_batches([*unfinished, batch]).combine_chunks()
+            table = table.filter(_differs_from_previous(table, [*keys, *identity]))
+            group = _differs_from_previous(table, keys).cumsum() - 1
             last = int(np.searchsorted(group, group[-1]))
             if last:
-                yield from work(rows.slice(0, last), group[:last]).to_batches()
-            unfinished = rows.slice(last).to_batches()
+                yield from work(table.slice(0, last), group[:last]).to_batches()
+            unfinished = table.slice(last).to_batches()
         if unfinished:
-            rows = pa.Table.from_batches(unfinished)
-            yield from work(rows, np.zeros(len(rows), np.int64)).to_batches()
+            table = pa.Table.from_batches(unfinished)
+            yield from work(table, np.zeros(len(table), np.int64)).to_batches()
 
-    return partitioned.sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
 
 
-def _group_numbers(rows: pa.Table, keys: Sequence[str]) -> np.ndarray:
-    differs = reduce(pc.or_, (pc.not_equal(rows[key][1:], rows[key][:-1]) for key in keys))
-    return np.append(0, differs.to_numpy().cumsum(dtype=np.int64))
+def _differs_from_previous(table: pa.Table, columns: Sequence[str]) -> np.ndarray:
+    differs = reduce(pc.or_, (pc.not_equal(table[name][1:], table[name][:-1]) for name in columns))
+    return np.append(True, differs.fill_null(True).to_numpy())
 
 
 def corner_matrix(boxes: pa.Table) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -43,6 +43,15 @@ def detect_objects(
     return map_pictures(rows, detect, f"boxes {BOXES}", deliver=deliver, codec=codec)
 
 
+def _label_shares(probs: np.ndarray) -> Iterator[tuple[int, int, float]]:
+    planes = np.ascontiguousarray(np.moveaxis(probs, -1, 0))
+    highest, unclaimed = planes.max(axis=0), True
+    for label, plane in enumerate(planes):
+        won = (plane == highest) & unclaimed
+        unclaimed = unclaimed & ~won
+        yield label, np.count_nonzero(won), plane.mean(dtype=np.float64)
+
+
 def segment_images(
     rows: DataFrame, segmenter: Segmenter, with_probs: bool = True, codec: Codec = DEFAULT_CODEC
 ) -> DataFrame:
@@ -53,10 +62,8 @@ def segment_images(
     score = Scorer(segmenter, Segmenter)
 
     def summarize(picture: np.ndarray, probs: np.ndarray) -> dict:
-        pixels = np.bincount(probs.argmax(axis=2).ravel(), minlength=probs.shape[2])
-        means = probs.mean(axis=(0, 1), dtype=np.float64)
         return {
-            "labels": list(zip(range(len(means)), pixels.tolist(), means.tolist())),
+            "labels": list(_label_shares(probs)),
             "img_width": picture.shape[1],
             "img_height": picture.shape[0],
             "map_size": len(probs),

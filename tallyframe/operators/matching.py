@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.defaults import MATCH_IOUS
@@ -42,7 +42,7 @@ _REACH = 10 * MAX_COORDINATE
 _OUTCOME = "line_no int, truth_class_id bigint, iou double, hits int"
 
 
-def truths_in_pixels(width: str, height: str):
+def truths_in_pixels(width: str, height: str) -> Column:
     """``truths`` with corners in pixels in place of centre and size in fractions of the picture."""
     return F.expr(f"""
         transform(truths, box -> struct(
@@ -92,9 +92,7 @@ def _match_in_tasks(
 
     def match(rows: pa.Table, group: np.ndarray) -> pa.Table:
         is_call = rows["box_no"].is_null().to_numpy()
-        box_no = rows["box_no"].to_numpy()
-        is_copy = np.append(False, (box_no[1:] == box_no[:-1]) & (group[1:] == group[:-1]))
-        wanted = ~is_call & ~is_copy & np.isin(group, group[is_call])
+        wanted = ~is_call & np.isin(group, group[is_call])
         calls, found = rows.filter(is_call), rows.select([*box_columns, *CORNERS]).filter(wanted)
         call_of_box = np.searchsorted(group[is_call], group[wanted])
         outcome = _outcomes(found, call_of_box, *flatten_lists(calls["truths"]), least, by_class)
@@ -103,7 +101,7 @@ def _match_in_tasks(
 
     together = boxes.unionByName(judged, allowMissingColumns=True)
     schema = with_fields(together.select(*call_columns, *box_columns).schema, _OUTCOME)
-    return map_groups(together.repartition(*keys), keys, best_first(), match, schema)
+    return map_groups(together, keys, best_first(), match, schema)
 
 
 def _outcomes(
@@ -143,12 +141,10 @@ def _match_by_joins(
     truths = truths.withColumn("truth_class_id", F.col("class_id"))
     thresholds = ", ".join(map(double_literal, least))
     pairs = materialize(
-        overlap_join(overlap_cells(boxes, min(least), rivals), overlap_cells(truths, min(least), rivals), rivals)
-        .where(f"iou > 0 AND iou >= {double_literal(min(least))}")
-        .selectExpr(
-            *keys, "a.box_no", "a.conf", "b.line_no", "b.truth_class_id", "iou",
-            f"posexplode(array({thresholds})) AS (step, threshold)",
-        )
+        overlap_join(overlap_cells(boxes, min(least)), overlap_cells(truths, min(least)), rivals)
+        .where(f"iou >= {double_literal(min(least))}")
+        .select(*(f"a.{key}" for key in keys), "box_no", "conf", "line_no", "truth_class_id", "iou")
+        .selectExpr("*", f"posexplode(array({thresholds})) AS (step, threshold)")
         .where("iou >= threshold")
     )
     box_end, truth_end = [*keys, "step", "box_no"], [*keys, "step", "line_no"]

@@ -59,7 +59,7 @@ def count_survivors(boxes: DataFrame, ious: Sequence[float], max_group_rows: int
 
     ordinary, large = split_by_size(boxes.select(*CALL, "box_no", "conf", *CORNERS), CALL, max_group_rows)
     schema = with_fields(boxes.select(*CALL).schema, "kept array<bigint>")
-    counts = map_groups(distinct_boxes(ordinary.repartition(*CALL)), CALL, best_first(), count, schema)
+    counts = map_groups(ordinary, CALL, best_first(), count, schema)
     if large is None:
         return counts
     survivors = union_all(
@@ -91,8 +91,7 @@ def _suppress_in_tasks(boxes: DataFrame, iou: float, by_class: bool) -> DataFram
         kept = graphs.suppress(group, corner_matrix(rows), [iou], classes)[0]
         return rows.filter(kept).append_column("place", pa.array(graphs.places(group[kept]) + 1, pa.int32()))
 
-    partitioned = distinct_boxes(boxes.repartition(*CALL))
-    return map_groups(partitioned, CALL, best_first(), keep, with_fields(boxes.schema, "place int"))
+    return map_groups(boxes, CALL, best_first(), keep, with_fields(boxes.schema, "place int"))
 
 
 def _suppress_in_passes(boxes: DataFrame, iou: float, by_class: bool, max_group_rows: int) -> DataFrame:
@@ -104,9 +103,9 @@ def _suppress_in_passes(boxes: DataFrame, iou: float, by_class: bool, max_group_
         certain = _local_winners(undecided, iou, rivals).unionByName(_leading_winners(undecided, iou, by_class))
         winners = materialize(undecided.join(certain, identity, "semi"))
         beaten = (
-            overlap_join(overlap_cells(winners, iou, rivals), overlap_cells(undecided, iou, rivals), rivals)
+            overlap_join(overlap_cells(winners, iou), overlap_cells(undecided, iou), rivals)
             .where(f"iou > {double_literal(iou)}")
-            .select(*CALL, "b.box_no")
+            .select("b.call_id", "b.box_no")
         )
         remaining = materialize(undecided.join(beaten.unionByName(winners.select(identity)), identity, "anti"))
         small, undecided = split_by_size(remaining, CALL, max_group_rows)
@@ -127,14 +126,14 @@ def _local_winners(boxes: DataFrame, iou: float, rivals: Sequence[str]) -> DataF
     A box that is among the best in each of its cells has all better neighbours among them too, so
     dense cells never compare all their boxes.
     """
-    cells = overlap_cells(boxes, iou, rivals)
-    rank = F.row_number().over(Window.partitionBy(*rivals, *CELL).orderBy(F.desc("box.conf"), "box.box_no"))
+    cells = overlap_cells(boxes, iou)
+    rank = F.row_number().over(Window.partitionBy(*rivals, *CELL).orderBy(*best_first()))
     contenders = materialize(cells.withColumn("rank", rank).where(f"rank <= {_CELL_CONTENDERS}").drop("rank"))
-    everywhere, contending = (entries.groupBy(*CALL, "box.box_no").count() for entries in (cells, contenders))
+    everywhere, contending = (entries.groupBy(*CALL, "box_no").count() for entries in (cells, contenders))
     overlapped = (
         overlap_join(contenders, contenders, rivals)
         .where(f"iou > {double_literal(iou)} AND (a.conf > b.conf OR a.conf = b.conf AND a.box_no < b.box_no)")
-        .select(*CALL, "b.box_no")
+        .select("b.call_id", "b.box_no")
     )
     candidates = contending.join(everywhere, [*CALL, "box_no", "count"], "semi").drop("count")
     return candidates.join(overlapped, [*CALL, "box_no"], "anti")

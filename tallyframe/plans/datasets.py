@@ -19,7 +19,7 @@ from tallyframe.operators.labels import attach_annotations, with_label, with_lab
 from tallyframe.operators.masks import Foreground, binarize_masks
 from tallyframe.operators.pictures import Deliver, enhance_edges, map_pictures, pixel_digest
 from tallyframe.operators.rowwise import each_row
-from tallyframe.runtime import spread
+from tallyframe.runtime import materialize, spread
 from tallyframe.sources.coco import audit_coco, usable_annotations
 from tallyframe.sources.folders import write_tree
 from tallyframe.sources.sinks import write_pictures, write_table
@@ -92,16 +92,21 @@ def build_training_set(
 
     batches = assign_batches(files, 1, batch_size, seed).select("image_id", "batch_no")
     annotated = attach_annotations(files, import_annotations(coco_files, target)).join(batches, "image_id")
-    planned = annotated.select("image_id", "dataset", "split_name", "batch_no", "annotations")
-    images = spread(files.where(paths.for_training()).select("image_id", "file_bytes"), "image_id").join(planned, "image_id")
+    planned = materialize(annotated.select("image_id", "dataset", "batch_no", "annotations"))
     adds = "input_values binary, image_sha256 string, mask binary, foreground_pixels bigint"
-    pairs = (
-        map_pictures(images, each_row(pair), adds, ["annotations"], codec=codec)
-        .where("readable")
-        .withColumns({"annotations": F.expr("bigint(size(annotations))"), "mask_sha256": F.sha2("mask", 256)})
-        .drop("readable")
-    )
-    return write_pictures(pairs, f"{target}/pairs", ["split_name"], **_DENSE_ROWS)
+
+    # Writing with partitionBy would first sort these very large rows by split.
+    def write_split(split: str) -> DataFrame:
+        contents = spread(files.where(paths.in_split([split])).select("image_id", "file_bytes"), "image_id")
+        pairs = (
+            map_pictures(contents.join(planned, "image_id"), each_row(pair), adds, ["annotations"], codec=codec)
+            .where("readable")
+            .withColumns({"annotations": F.expr("bigint(size(annotations))"), "mask_sha256": F.sha2("mask", 256)})
+        )
+        stored = write_pictures(pairs.drop("readable"), f"{target}/pairs/split_name={split}", **_DENSE_ROWS)
+        return stored.withColumn("split_name", F.lit(split))
+
+    return write_split("train").unionByName(write_split("valid"))
 
 
 def augment_dataset(

@@ -73,6 +73,15 @@ def test_clustering(spark, limit, radius):
     assert_same_rows(clustered.select("call_id", "box_no", "cluster_id", "cluster_size", "call_size"), expected)
 
 
+def test_crowd_adjusted_count(spark, limit):
+    calls, expected = {0: [], 1: CALLS[1], 2: CALLS[2][:200], 5: CALLS[5]}, []
+    for call, boxes in calls.items():
+        kept = [boxes[number] for number in by_hand.suppress(boxes, 0.3)]
+        expected.append((call, len(boxes), len(kept), len(set(by_hand.cluster(kept, 20)) if len(kept) > 50 else kept)))
+    logged = spark.createDataFrame(list(zip(calls)), "call_id bigint")
+    assert_same_rows(clustering.crowd_adjusted_count(logged, table(spark, calls), max_group_rows=limit), expected)
+
+
 @pytest.mark.parametrize("by_class", [True, False])
 def test_matching(spark, limit, by_class):
     truths = {1: CALLS[1][::2], 2: scatter(6, 200, 110, [8, 12, 30]), 3: [], 5: CALLS[5][:3], 6: CALLS[1]}

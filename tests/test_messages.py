@@ -4,7 +4,9 @@ import json
 from base64 import b64decode
 from datetime import UTC, datetime
 from hashlib import sha256
+from itertools import product
 
+from tallyframe.functions.encoding import from_base64
 from tallyframe.models.colour import ColourDetector
 from tallyframe.operators.messages import respond, split_by_status, union_responses
 from tallyframe.plans import backlog
@@ -42,6 +44,12 @@ def test_extract_payloads(spark, folder):
     assert_same_rows(messages.extract_payloads(spark, folder.path), expected)
 
 
+def test_base64_on_every_short_mix_of_symbols(spark):
+    texts = ["".join(symbols) for length in range(9) for symbols in product("Q= ", repeat=length)] + ["QQ*=", "QQé=="]
+    decoded = spark.createDataFrame(list(zip(texts)), "text string").select("text", from_base64("text"))
+    assert_same_rows(decoded, [(text, by_hand.payload(text, strip_header=False)) for text in texts])
+
+
 def test_backfill_responses(spark, folder):
     requests = {(r.msg_partition, r.msg_offset): r for r in folder.records() if by_hand.answer(r.msg_value)}
     for row in messages.backfill_responses(spark, folder.path).collect():
