@@ -275,7 +275,8 @@ class Jobs:
     @_options(*_TABLES, *_STREAM)
     def stream_checkpoints(self):
         """Keep the best epoch of each running segmenter training."""
-        reports, table = self._tables.stream("segmenter_epochs"), training.best_checkpoints(self.spark, self.args.target)
+        reports = self._tables.stream("segmenter_epochs")
+        table = training.best_checkpoints(self.spark, self.args.target)
         return training.keep_best_checkpoints(reports, table, self.args.checkpoint, self.args.drain)
 
     def _required(self, option: str) -> str:

@@ -19,7 +19,8 @@ _LINE = rf" ?+({_CLASS}(?:(?: {DECIMAL_PATTERN}){{4}}(?= ?+(?![^\r\n]))|(?![^ \r
 
 
 def _lines(text: str) -> str:
-    single_spaced = rf"IF(contains({text}, '  ') OR contains({text}, '\t'), regexp_replace({text}, '[ \t]+', ' '), {text})"
+    has_wide_gaps = rf"contains({text}, '  ') OR contains({text}, '\t')"
+    single_spaced = rf"IF({has_wide_gaps}, regexp_replace({text}, '[ \t]+', ' '), {text})"
     numbered = f"""
         transform(
             regexp_extract_all({single_spaced}, r'{_LINE}', 1),

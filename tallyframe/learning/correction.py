@@ -17,6 +17,7 @@ from tallyframe.operators.detections import sound_boxes, with_direct_count
 from tallyframe.operators.labels import with_label_classes
 from tallyframe.operators.suppression import suppress_overlaps
 from tallyframe.runtime import materialize
+from tallyframe.sources.sinks import claim_folder
 
 _BANDS = 10
 
@@ -56,7 +57,8 @@ def learn_count_correction(
     truth = (
         with_label_classes(files.where(paths.in_split()), label_files)
         .where("size(label_classes) > 0")
-        .select("image_id", paths.top_folder().alias("split_name"), F.expr("bigint(size(label_classes)) AS truth_count"))
+        .withColumn("split_name", paths.top_folder())
+        .selectExpr("image_id", "split_name", "bigint(size(label_classes)) AS truth_count")
     )
     cases = materialize(calls.join(truth, "image_id").select("call_id", "split_name", "truth_count"))
     examples = materialize(cases.join(count_features(detections.join(cases, "call_id", "semi")), "call_id"))
@@ -64,7 +66,8 @@ def learn_count_correction(
     if not training.isEmpty():
         # Errors grow with the count; without the weight a few crowded pictures would decide the fit.
         weighted = training.withColumns({"features": array_to_vector(F.col("bands")), "weight": 1 / F.col("survivors")})
-        model = LinearRegression(labelCol="truth_count", weightCol="weight", regParam=_RIDGE, solver="normal").fit(weighted)
-        model.write().overwrite().save(f"{target}/model")
+        regression = LinearRegression(labelCol="truth_count", weightCol="weight", regParam=_RIDGE, solver="normal")
+        model = regression.fit(weighted)
+        model.write().overwrite().save(claim_folder(calls.sparkSession, f"{target}/model"))
     held_out = with_learned_count(examples.where("split_name <> 'train'"), model)
     return held_out.select("call_id", "truth_count", "plain_count", "learned_count")

@@ -112,11 +112,13 @@ def _propose(files: DataFrame, label_files: DataFrame, class_ids: list[int], cod
         proposals = [(number, *box, values) for number, (box, values) in enumerate(zip(corners.tolist(), features))]
         return {"width": picture.shape[1], "height": picture.shape[0], "proposals": proposals}
 
-    labelled = with_label_boxes(files.where(paths.in_split(("train", "valid"))), label_files).where("truths IS NOT NULL")
+    images = files.where(paths.in_split(("train", "valid")))
+    labelled = with_label_boxes(images, label_files).where("truths IS NOT NULL")
     known = F.filter("truths", lambda box: box.class_id.isin(class_ids)).alias("truths")
     pictures = labelled.select("image_id", paths.top_folder().alias("split_name"), known, "file_bytes")
     proposal = "struct<box_no: int, x1: double, y1: double, x2: double, y2: double, features: array<double>>"
-    proposed = map_pictures(pictures, each_row(propose), f"width int, height int, proposals array<{proposal}>", codec=codec)
+    adds = f"width int, height int, proposals array<{proposal}>"
+    proposed = map_pictures(pictures, each_row(propose), adds, codec=codec)
     return proposed.where("readable").select(
         "image_id", "split_name", "proposals", truths_in_pixels("width", "height").alias("truths")
     )
@@ -126,9 +128,12 @@ def _with_targets(images: DataFrame) -> DataFrame:
     """One row per proposal, with the class and corners of the true box that it matches, if any."""
     proposals = images.select("image_id", "split_name", F.inline("proposals"))
     unrated = proposals.selectExpr("*", "0L AS class_id", "0D AS conf")
-    matches = match_detections(images.select("image_id", "truths"), unrated, MATCH_IOUS[:1], by_class=False, keys=_IMAGE)
-    truths = images.select("image_id", F.inline("truths")).selectExpr("image_id", "line_no", "array(x1, y1, x2, y2) AS goal")
-    targets = matches.join(truths, ["image_id", "line_no"]).select("image_id", "box_no", "truth_class_id", "goal")
+    judged = images.select("image_id", "truths")
+    targets = (
+        match_detections(judged, unrated, MATCH_IOUS[:1], by_class=False, keys=_IMAGE)
+        .join(judged.select("image_id", F.inline("truths")), ["image_id", "line_no"])
+        .selectExpr("image_id", "box_no", "truth_class_id", "array(x1, y1, x2, y2) AS goal")
+    )
     return proposals.join(targets, ["image_id", "box_no"], "left")
 
 
@@ -145,7 +150,8 @@ def _terms(examples: pa.RecordBatch, weights: Weights) -> dict[str, np.ndarray]:
     probs = learned.softmax(features @ weights["head"])
     wanted = np.eye(probs.shape[1])[label]
     scaled = (features[:, :, None] * probs[:, None, :]).reshape(len(features), -1)
-    own_class = (scaled.T @ features).repeat(probs.shape[1], axis=1) * np.tile(np.eye(probs.shape[1]), [REGION_FEATURES] * 2)
+    same_class = np.tile(np.eye(probs.shape[1]), (REGION_FEATURES, REGION_FEATURES))
+    own_class = (scaled.T @ features).repeat(probs.shape[1], axis=1) * same_class
 
     corners, on_pipes = corner_matrix(examples).T[is_pipe], features[is_pipe]
     error = on_pipes @ weights["correction"] - (_matrix(examples["goal"], 4) - corners) / learned.box_scale(corners)
@@ -211,13 +217,15 @@ def _validate(images: DataFrame, history: list[Weights], classes: DataFrame) ->
 
     def detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            corners, features = corner_matrix(batch).T, _matrix(batch["features"], REGION_FEATURES)
             for epoch, weights in enumerate(history, 1):
-                found = learned.judge_regions(weights, corner_matrix(batch).T, _matrix(batch["features"], REGION_FEATURES))
+                found = learned.judge_regions(weights, corners, features)
                 columns = [np.full(len(batch), epoch, np.int32), batch["image_id"], batch["box_no"], *found[:2]]
                 yield pa.record_batch([*columns, *found.corners.T], schema.names)
 
     schema = StructType.fromDDL(
-        "epoch int, image_id bigint, box_no int, class_id bigint, conf double, x1 double, y1 double, x2 double, y2 double"
+        "epoch int, image_id bigint, box_no int, class_id bigint, conf double, "
+        "x1 double, y1 double, x2 double, y2 double"
     )
     boxes = images.select("image_id", F.inline("proposals")).mapInArrow(detect, schema)
     judged = images.selectExpr("image_id", "truths", f"explode(sequence(1, {len(history)})) AS epoch")

@@ -38,7 +38,8 @@ from tallyframe.sources.sinks import write_csv
 # Each colour counts as having this many more pixels of every label, which keeps rare colours modest.
 _PRIOR_PIXELS = 10
 
-_LOG = pa.schema({"epoch_no": pa.int32(), **dict.fromkeys(["loss", "accuracy", "val_loss", "val_accuracy"], pa.float64())})
+_QUALITY = ("loss", "accuracy", "val_loss", "val_accuracy")
+_LOG = pa.schema({"epoch_no": pa.int32(), **dict.fromkeys(_QUALITY, pa.float64())})
 
 
 def train_segmenter(
@@ -79,7 +80,8 @@ def score_segmenter(annotated: DataFrame, segmenter: Segmenter | None, codec: Co
 
     pictures = annotated.select("image_id", "file_bytes", "annotations")
     adds = "foreground_pixels bigint, wrong_pixels bigint, loss double"
-    return map_pictures(pictures, score, adds, ["annotations"], codec=codec).where("readable").drop("readable", "annotations")
+    scored = map_pictures(pictures, score, adds, ["annotations"], codec=codec)
+    return scored.where("readable").drop("readable", "annotations")
 
 
 def _count_pixels(annotated: DataFrame, codec: Codec) -> DataFrame:
@@ -119,7 +121,8 @@ def _fit(contexts: np.ndarray, pixels: np.ndarray, epochs: int) -> Iterator[Weig
     for _ in range(epochs):
         for name, colours in zip(("own", "around"), np.divmod(contexts, COLOURS)):
             predicted = context_probabilities(weights, contexts) * pixels.sum(axis=1, keepdims=True)
-            weights = weights | {name: weights[name] + np.log(per_colour(colours, pixels) / per_colour(colours, predicted))}
+            shortfall = np.log(per_colour(colours, pixels) / per_colour(colours, predicted))
+            weights = weights | {name: weights[name] + shortfall}
         yield weights
 
 

@@ -36,7 +36,8 @@ def without_skipped_content(images: DataFrame) -> DataFrame:
 
 def skip_unreadable(images: DataFrame) -> DataFrame:
     """Fold ``readable`` into ``skip_reason``."""
-    return images.withColumn("skip_reason", F.expr("nvl(skip_reason, IF(readable, NULL, 'unreadable'))")).drop("readable")
+    reason = F.expr("nvl(skip_reason, IF(readable, NULL, 'unreadable'))")
+    return images.withColumn("skip_reason", reason).drop("readable")
 
 
 def direct_truth(files: DataFrame, label_files: DataFrame, classes: DataFrame) -> DataFrame:
@@ -73,7 +74,8 @@ def tally(outcomes: DataFrame, by: Sequence) -> DataFrame:
 
 
 def _accuracy(expected: DataFrame, outcomes: DataFrame, keys: list[str]) -> DataFrame:
-    return expected.join(tally(outcomes, keys), keys, "left").fillna(0, ["total", "correct"]).selectExpr("*", ACCURACY_PCT)
+    complete = expected.join(tally(outcomes, keys), keys, "left").fillna(0, ["total", "correct"])
+    return complete.selectExpr("*", ACCURACY_PCT)
 
 
 def accuracy_by_class(outcomes: DataFrame, classes: DataFrame) -> DataFrame:

@@ -70,7 +70,10 @@ def augment_images(
         "saturation_gain": around(1, changes.saturation, "saturation"),
         "value_gain": around(1, changes.value, "value"),
     }
-    moved = _moved_boxes("0.5D + zoom * (IF(flipped, 1 - {0}, {0}) - 0.5D) + shift_x", "0.5D + zoom * ({0} - 0.5D) + shift_y")
+    moved = _moved_boxes(
+        x="0.5D + zoom * (IF(flipped, 1 - {0}, {0}) - 0.5D) + shift_x",
+        y="0.5D + zoom * ({0} - 0.5D) + shift_y",
+    )
     drawn = images.withColumns(draws).withColumn("boxes", moved).drop("truths")
     redrawn = map_pictures(drawn, each_row(redraw), reads=list(draws), deliver=Deliver.FILE, codec=codec)
     return redrawn.where("readable").drop("readable")

@@ -174,7 +174,7 @@ def _components_in_tasks(edges: DataFrame) -> DataFrame:
         return pa.table([rows["call_id"].take(first % len(rows)), ends[first], ends[first][root]], schema.names)
 
     schema = with_fields(edges.select(*CALL).schema, "member bigint, successor bigint")
-    return map_groups(edges, CALL, [], connect, schema, identity=["node", "other"])
+    return map_groups(edges, CALL, ["node", "other"], connect, schema, identity=["node", "other"])
 
 
 def _replace(rows: DataFrame, column: str, successors: DataFrame) -> DataFrame:

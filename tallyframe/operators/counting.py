@@ -114,7 +114,7 @@ def with_fallback(rows: DataFrame, settings: CascadeSettings = CascadeSettings()
         "*",
         f"{count} AS detector_count",
         "IF(detector_count > 0, detector_count, region_count) AS final_count",
-        "CASE WHEN detector_count > 0 THEN 'detector' WHEN region_count > 0 THEN 'segmenter' ELSE 'none' END AS counted_by",
+        "IF(detector_count > 0, 'detector', IF(region_count > 0, 'segmenter', 'none')) AS counted_by",
     ).drop("clusters")
 
 

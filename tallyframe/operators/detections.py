@@ -99,16 +99,6 @@ def latest_calls(calls: DataFrame, keys: Sequence[str] = ("image_id", "model_nam
     return calls.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
 
 
-def with_latest_boxes(files: DataFrame, calls: DataFrame, detections: DataFrame) -> DataFrame:
-    """Add the ``call_id`` of each image's newest call, and its counted ``boxes`` as an array of corners."""
-    latest = latest_calls(calls, ["image_id"]).select("image_id", "call_id")
-    boxes = counted_boxes(detections).select("call_id", F.struct("box_no", *CORNERS).alias("box"))
-    gathered = (
-        latest.join(boxes, "call_id", "left").groupBy("call_id", "image_id").agg(F.collect_set("box").alias("boxes"))
-    )
-    return files.join(gathered, "image_id", "left").withColumn("boxes", F.expr("nvl(boxes, array())"))
-
-
 def number_detections(boxes: DataFrame) -> DataFrame:
     """Number each call's boxes from 1 in model order and caption them."""
     bucket = F.expr(f"box_no div {BUCKET_ROWS}")

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyframe.functions.boxes import CORNERS
@@ -19,19 +20,40 @@ MAX_GROUP_ROWS = 10_000
 
 
 def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups up to ``limit`` rows, and those of larger groups or None if there are none.
-
-    This runs a job, which shuffles only partial counts.
-    """
-    large = rows.groupBy(*keys).count().where(f"count > {limit}").select(*keys)
-    found = large.count()
-    if not found:
+    """The rows of groups up to ``limit`` rows, and those of larger groups or None if there are none."""
+    large = _large_groups(rows, keys, limit)
+    if large is None:
         return rows, None
-    large = broadcast_if_small(materialize(large), found)
     small_rows, large_rows = (rows.join(large, list(keys), how).select(rows.columns) for how in ("anti", "semi"))
     return small_rows, large_rows
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, identity: str, limit: int = MAX_GROUP_ROWS) -> DataFrame:
+    """An inner join in which a key with more than ``limit`` rows is cut into parts of about that size.
+
+    Adaptive execution judges skew by a join's input, and misses narrow rows that meet a wide ``lookup`` row.
+    """
+    hot = _large_groups(rows, [key], limit)
+    if hot is None:
+        return rows.join(lookup, key)
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return side.join(hot, key, "left").selectExpr(*side.columns, f"{salt} AS salt")
+
+    parts = f"nvl(group_size div {limit}, 1)"
+    copies = salted(lookup, f"explode(sequence(0, {parts} - 1))")
+    return salted(rows, f"pmod(xxhash64({identity}), {parts})").join(copies, [key, "salt"]).drop("salt")
+
+
+def _large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
+    """The keys and ``group_size`` of groups above the limit. This runs a job, which shuffles only partial counts."""
+    large = rows.groupBy(*keys).agg(F.expr("count(*) AS group_size")).where(f"group_size > {limit}")
+    if large.isEmpty():
+        return None
+    large = materialize(large)
+    return broadcast_if_small(large, large.count())
+
+
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],

@@ -48,7 +48,8 @@ def missing_labels(files: DataFrame, label_files: DataFrame) -> DataFrame:
     """The images that have no label file, and where it is expected."""
     images = files.where(paths.has_extension()).withColumn("label_path", paths.label_path())
     labels = label_files.selectExpr("dataset", "file_path AS label_path")
-    return images.join(labels, ["dataset", "label_path"], "anti").select("image_id", "dataset", "file_path", "label_path")
+    unlabelled = images.join(labels, ["dataset", "label_path"], "anti")
+    return unlabelled.select("image_id", "dataset", "file_path", "label_path")
 
 
 def with_truth_count(images: DataFrame, label_files: DataFrame) -> DataFrame:

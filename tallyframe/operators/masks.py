@@ -73,7 +73,7 @@ def binarize_masks(maps: DataFrame, foreground: Foreground = Foreground()) -> Da
         pixels = mask.pixels()
         return {"mask": to_image(pixels * np.uint8(255)), "foreground_pixels": np.count_nonzero(pixels)}
 
-    flagged = maps.withColumn("well_formed", is_well_formed()).withColumn("probs", F.expr("IF(well_formed, probs, NULL)"))
+    flagged = maps.withColumns({"well_formed": is_well_formed(), "probs": F.when(is_well_formed(), F.col("probs"))})
     return _over_masks(flagged, foreground, f"mask {IMAGE}, foreground_pixels bigint", draw)
 
 
@@ -142,7 +142,7 @@ def segmentation_metrics(maps: DataFrame, annotated: DataFrame) -> DataFrame:
         truth = canvas.paint_mask(annotations, width, height, size).ravel()
         right, loss = cell_scores(probs, truth)
         cells, correct, losses = (np.bincount(truth, weights) for weights in (None, right, loss))
-        return {"scores": [(label, cells[label], int(correct[label]), losses[label]) for label in np.flatnonzero(cells)]}
+        return {"scores": [(at, cells[at], int(correct[at]), losses[at]) for at in np.flatnonzero(cells)]}
 
     paired = maps.where(is_well_formed(MASK_LABELS)).join(annotated.select("image_id", "annotations"), "image_id")
     inputs = ["probs", "map_size", "img_width", "img_height", "annotations"]
@@ -153,6 +153,10 @@ def segmentation_metrics(maps: DataFrame, annotated: DataFrame) -> DataFrame:
         .rollup("label")
         .agg(*(F.sum(name).alias(name) for name in ("cells", "correct", "loss")))
         .selectExpr(
-            "nvl(label, -1) AS mask_label", "cells", "correct", "correct / cells AS accuracy", "loss / cells AS mean_loss"
+            "nvl(label, -1) AS mask_label",
+            "cells",
+            "correct",
+            "correct / cells AS accuracy",
+            "loss / cells AS mean_loss",
         )
     )

@@ -25,6 +25,7 @@ from tallyframe.operators.groups import (
     corner_matrix,
     flatten_lists,
     map_groups,
+    salted_join,
     split_by_size,
     union_all,
     with_fields,
@@ -59,7 +60,7 @@ def judged_calls(calls: DataFrame, files: DataFrame, label_files: DataFrame) ->
         .where("truths IS NOT NULL")
         .select("image_id", paths.top_folder().alias("top_folder"), "truths")
     )
-    return calls.join(labelled, "image_id").select(
+    return salted_join(calls, labelled, "image_id", "call_id").select(
         "call_id", "model_name", "top_folder", truths_in_pixels("img_width", "img_height").alias("truths")
     )
 

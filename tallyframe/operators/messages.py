@@ -16,7 +16,7 @@ from tallyframe.models.base import Detector
 from tallyframe.operators.inference import detect_objects
 from tallyframe.operators.pictures import Deliver, with_base64
 from tallyframe.operators.rowwise import evaluate_once
-from tallyframe.runtime import spread
+from tallyframe.runtime import balance
 
 RECORD = ("msg_partition", "msg_offset")
 
@@ -42,7 +42,8 @@ _VERDICT = r"""
 
 def distinct_records(records: DataFrame) -> DataFrame:
     """Each record once, however often it was delivered. The shuffle also evens out the topic's partitions."""
-    return (records if records.isStreaming else spread(records, *RECORD)).dropDuplicates(list(RECORD))
+    distinct = records.dropDuplicates(list(RECORD))
+    return distinct if records.isStreaming else balance(distinct)
 
 
 def parse_requests(records: DataFrame) -> DataFrame:
@@ -72,7 +73,9 @@ def extract_payloads(requests: DataFrame, strip_header: bool) -> DataFrame:
     return evaluate_once(stripped, "file_bytes", from_base64("image_text")).drop("image_text")
 
 
-def answer_requests(requests: DataFrame, detector: Detector, echo: bool = True, codec: Codec = DEFAULT_CODEC) -> DataFrame:
+def answer_requests(
+    requests: DataFrame, detector: Detector, echo: bool = True, codec: Codec = DEFAULT_CODEC
+) -> DataFrame:
     """Count all boxes in each untouched picture: ``status``, then ``total_pipe`` or the error's ``cause``.
 
     ``echo`` adds the picture, encoded anew, as ``out_image``.

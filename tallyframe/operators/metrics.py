@@ -138,7 +138,9 @@ def class_confusion(judged: DataFrame, boxes: DataFrame, classes: DataFrame) ->
     )
     matches = match_detections(judged, boxes.join(kinds, "class_id", "semi"), MATCH_IOUS[:1], by_class=False)
     # Every true box starts as missed, and each match takes one away again.
-    missed = judged.selectExpr("model_name", "explode(truths.class_id) AS true_id", "NULL AS predicted_id", "1L AS cases")
+    missed = judged.selectExpr(
+        "model_name", "explode(truths.class_id) AS true_id", "NULL AS predicted_id", "1L AS cases"
+    )
     found = (
         matches.groupBy("model_name", "truth_class_id", "class_id")
         .count()

@@ -21,7 +21,8 @@ def _validated(reports: DataFrame) -> DataFrame:
 def improving_epochs(reports: DataFrame) -> DataFrame:
     """The epochs whose validation loss is below all earlier ones of their run, with the ``previous_best``."""
     bucket = F.expr(f"epoch_no div {BUCKET_ROWS}")
-    compared = earlier_minimum(_validated(reports).distinct(), ["run_id"], bucket, ["epoch_no"], "val_loss", "previous_best")
+    epochs = _validated(reports).distinct()
+    compared = earlier_minimum(epochs, ["run_id"], bucket, ["epoch_no"], "val_loss", "previous_best")
     return compared.where("previous_best IS NULL OR val_loss < previous_best")
 
 

@@ -32,9 +32,9 @@ from tallyframe.operators.pairs import CELL, overlap_cells, overlap_join
 from tallyframe.operators.ranking import number_by_range
 from tallyframe.runtime import materialize, ship_package
 
-# The best boxes of a cell, and of a call, that one pass looks at. The others wait for a later pass.
-_CELL_CONTENDERS = 128
-_CALL_CONTENDERS = 1000
+# The best boxes of a cell, and of a call, that one pass looks at; the others wait for a later pass.
+# Up to this number Spark cuts each task's share before the shuffle.
+_CONTENDERS = 1000
 
 
 def suppress_overlaps(
@@ -116,7 +116,7 @@ def _suppress_in_passes(boxes: DataFrame, iou: float, by_class: bool, max_group_
 def _leading_winners(boxes: DataFrame, iou: float, by_class: bool) -> DataFrame:
     """The survivors among each call's best boxes, which depend on no others. This unravels long chains."""
     rank = F.row_number().over(Window.partitionBy(*CALL).orderBy(*best_first()))
-    leaders = boxes.withColumn("rank", rank).where(f"rank <= {_CALL_CONTENDERS}")
+    leaders = boxes.withColumn("rank", rank).where(f"rank <= {_CONTENDERS}")
     return _suppress_in_tasks(leaders, iou, by_class).select(*CALL, "box_no")
 
 
@@ -128,7 +128,7 @@ def _local_winners(boxes: DataFrame, iou: float, rivals: Sequence[str]) -> DataF
     """
     cells = overlap_cells(boxes, iou)
     rank = F.row_number().over(Window.partitionBy(*rivals, *CELL).orderBy(*best_first()))
-    contenders = materialize(cells.withColumn("rank", rank).where(f"rank <= {_CELL_CONTENDERS}").drop("rank"))
+    contenders = materialize(cells.withColumn("rank", rank).where(f"rank <= {_CONTENDERS}").drop("rank"))
     everywhere, contending = (entries.groupBy(*CALL, "box_no").count() for entries in (cells, contenders))
     overlapped = (
         overlap_join(contenders, contenders, rivals)

@@ -12,7 +12,8 @@ from tallyframe.models.base import Detector, Segmenter
 from tallyframe.operators import messages
 from tallyframe.operators.catalog import direct_images
 from tallyframe.operators.counting import CascadeSettings, count_cascade, count_direct, frame_boxes
-from tallyframe.operators.detections import with_latest_boxes
+from tallyframe.operators.detections import counted_boxes, latest_calls
+from tallyframe.operators.frames import with_recorded_boxes
 from tallyframe.operators.inference import detect_objects
 from tallyframe.operators.pictures import Deliver, annotate_images, with_base64
 from tallyframe.runtime import spread
@@ -22,14 +23,19 @@ FILE = ("image_id", "dataset", "file_path")
 
 
 def count_objects(
-    records: DataFrame, target: str, detector: Detector, threshold: float = DIRECT_CONFIDENCE, codec: Codec = DEFAULT_CODEC
+    records: DataFrame,
+    target: str,
+    detector: Detector,
+    threshold: float = DIRECT_CONFIDENCE,
+    codec: Codec = DEFAULT_CODEC,
 ) -> DataFrame:
     """Count the base64 picture of each request by the direct method.
 
     ``counts`` gets the count, the framed picture in base64 and the captioned boxes.
     """
     requests = messages.accepted_requests(messages.distinct_records(records))
-    payloads = messages.extract_payloads(requests.select(*messages.RECORD, "request_id", "image_text"), strip_header=True)
+    texts = requests.select(*messages.RECORD, "request_id", "image_text")
+    payloads = messages.extract_payloads(texts, strip_header=True)
     counted = count_direct(payloads, detector, threshold, framed=True, codec=codec)
     return write_pictures(with_base64(counted), f"{target}/counts")
 
@@ -90,5 +96,7 @@ def annotate_latest_calls(
     files: DataFrame, calls: DataFrame, detections: DataFrame, target: str, codec: Codec = DEFAULT_CODEC
 ) -> DataFrame:
     """Store each picture in ``previews`` with the counted boxes of its newest recorded call drawn on it."""
-    boxed = with_latest_boxes(spread(files.select(*FILE, "file_bytes"), "image_id"), calls, detections)
-    return write_pictures(annotate_images(boxed, codec=codec).where("readable").drop("readable"), f"{target}/previews")
+    pictures = spread(files.select(*FILE, "file_bytes"), "image_id")
+    boxed = with_recorded_boxes(pictures, latest_calls(calls, ["image_id"]), counted_boxes(detections), codec)
+    framed = annotate_images(boxed, codec=codec).where("readable")
+    return write_pictures(framed.drop("readable", "boxes"), f"{target}/previews")

@@ -52,7 +52,7 @@ def enhance_dataset(
 
     report = with_label(maps, copies, "label_sha256", F.sha2("file_text", 256)).selectExpr(
         *("image_id", "dataset", "split_name", "file_name"),
-        "CASE WHEN NOT readable THEN 'unreadable' WHEN label_sha256 IS NULL THEN 'unlabelled' ELSE 'labelled' END AS outcome",
+        "IF(readable, IF(label_sha256 IS NULL, 'unlabelled', 'labelled'), 'unreadable') AS outcome",
         "edge_sha256",
         "IF(readable, label_sha256, NULL) AS label_sha256",
     )

@@ -22,12 +22,15 @@ _IMAGE = ("image_id", "dataset", "file_path", "class_id", "label_state", "truth_
 
 
 def _to_score(images: DataFrame, label_files: DataFrame) -> DataFrame:
-    return accuracy.without_skipped_content(accuracy.with_skip_reason(images, label_files)).select(*_IMAGE, "file_bytes")
+    judged = accuracy.with_skip_reason(images, label_files)
+    return accuracy.without_skipped_content(judged).select(*_IMAGE, "file_bytes")
 
 
 def _outcomes(scored: DataFrame, count: str) -> DataFrame:
     return accuracy.skip_unreadable(scored).selectExpr(
-        *_IMAGE, f"IF(skip_reason IS NULL, bigint({count}), NULL) AS predicted_count", "predicted_count = truth_count AS correct"
+        *_IMAGE,
+        f"IF(skip_reason IS NULL, bigint({count}), NULL) AS predicted_count",
+        "predicted_count = truth_count AS correct",
     )
 
 
@@ -35,9 +38,12 @@ def _write_report(outcomes: DataFrame, path: str) -> DataFrame:
     return write_table(accuracy.in_report_order(outcomes).orderBy("class_id", "place"), path)
 
 
-def eligible_images(files: DataFrame, label_files: DataFrame, classes: DataFrame, codec: Codec = DEFAULT_CODEC) -> DataFrame:
+def eligible_images(
+    files: DataFrame, label_files: DataFrame, classes: DataFrame, codec: Codec = DEFAULT_CODEC
+) -> DataFrame:
     """A dry run of ``evaluate_cascade``: each image's true count, and why it would be skipped."""
-    return accuracy.skip_unreadable(with_readable(_to_score(catalog.cascade_images(files, classes), label_files), codec))
+    images = _to_score(catalog.cascade_images(files, classes), label_files)
+    return accuracy.skip_unreadable(with_readable(images, codec))
 
 
 def evaluate_direct(
@@ -96,7 +102,8 @@ def evaluation_report(
     """The recorded cascade's outcome for each image, in ``report`` by class and file name."""
     counts = replay_cascade(outputs, settings).select("image_id", "final_count")
     outcomes = counts.join(accuracy.cascade_truth(files, label_files, classes), "image_id")
-    return _write_report(materialize(outcomes.selectExpr("*", "final_count = truth_count AS correct")), f"{target}/report")
+    judged = materialize(outcomes.selectExpr("*", "final_count = truth_count AS correct"))
+    return _write_report(judged, f"{target}/report")
 
 
 def compare_methods(
@@ -109,11 +116,10 @@ def compare_methods(
 ) -> DataFrame:
     """Per class, which method is right on the images that both are evaluated on."""
     images = accuracy.with_skip_reason(catalog.direct_images(files.where(paths.for_cascade()), classes), label_files)
-    common = images.where("skip_reason IS NULL").selectExpr("class_id", "truth_count", "file_bytes", "file_bytes AS spare")
-    direct = count_direct(common, detector, own_class_only=True, codec=codec).where("readable")
-    both = count_cascade(
-        direct.selectExpr("class_id", "truth_count", "total_pipe", "spare AS file_bytes"), segmenter, detector, codec=codec
-    )
+    common = images.where("skip_reason IS NULL").select("class_id", "truth_count", "file_bytes")
+    direct = count_direct(common.selectExpr("*", "file_bytes AS original"), detector, own_class_only=True, codec=codec)
+    again = direct.where("readable").selectExpr("class_id", "truth_count", "total_pipe", "original AS file_bytes")
+    both = count_cascade(again, segmenter, detector, codec=codec)
     cases = {
         "images": "true",
         "both_right": "total_pipe = truth_count AND final_count = truth_count",

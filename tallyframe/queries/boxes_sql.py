@@ -109,7 +109,8 @@ FROM (
 
 TOP_BOXES_SQL = f"""
 WITH {BOXES}
-SELECT call_id, box_no, row_number() OVER (PARTITION BY call_id ORDER BY conf DESC, box_no)::INT AS place, class_id, conf
+SELECT call_id, box_no, row_number() OVER (PARTITION BY call_id ORDER BY conf DESC, box_no)::INT AS place,
+       class_id, conf
 FROM sound QUALIFY place <= 300
 """
 

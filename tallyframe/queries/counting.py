@@ -61,8 +61,8 @@ def evaluate_direct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per class, how often the cascade counts a picture exactly right."""
-    target = scratch_folder(spark, "evaluation")
-    return evaluation.evaluate_cascade(*_class_folders(spark, data_dir), target, BrightnessSegmenter(), ColourDetector())
+    inputs, target = _class_folders(spark, data_dir), scratch_folder(spark, "evaluation")
+    return evaluation.evaluate_cascade(*inputs, target, BrightnessSegmenter(), ColourDetector())
 
 
 def compare_methods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,4 +74,5 @@ def sampled_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cascade's accuracy per class, estimated from 100 pictures of each."""
     tables = Tables(spark, data_dir)
     inputs = (tables["image_files"], tables["label_files"], tables["pipe_classes"])
-    return evaluation.sampled_accuracy(*inputs, scratch_folder(spark, "sample"), BrightnessSegmenter(), ColourDetector())
+    target = scratch_folder(spark, "sample")
+    return evaluation.sampled_accuracy(*inputs, target, BrightnessSegmenter(), ColourDetector())

@@ -144,13 +144,15 @@ FROM per_class GROUP BY model_name, top_folder
 AVERAGE_PRECISION_SQL = f"""
 WITH RECURSIVE {_MATCHED},
 cutoffs AS (
-    SELECT DISTINCT model_name, top_folder, class_id, pct, count(line_no) OVER above AS found, count(*) OVER above AS shown
+    SELECT DISTINCT model_name, top_folder, class_id, pct,
+           count(line_no) OVER above AS found, count(*) OVER above AS shown
     FROM (SELECT *, unnest(range(50, 100, 5)) AS pct FROM sound) JOIN judged USING (call_id)
     LEFT JOIN taken USING (call_id, box_no, pct)
     WINDOW above AS (PARTITION BY model_name, top_folder, class_id, pct ORDER BY conf DESC)
 ), best AS (
     SELECT model_name, top_folder, class_id, pct, recall, max(found / shown) AS highest
-    FROM (SELECT *, unnest(range(101)) AS recall FROM class_truths) JOIN cutoffs USING (model_name, top_folder, class_id)
+    FROM (SELECT *, unnest(range(101)) AS recall FROM class_truths)
+    JOIN cutoffs USING (model_name, top_folder, class_id)
     WHERE 100 * found >= recall * truths GROUP BY ALL
 ), per_class AS (
     SELECT model_name, top_folder, class_name, truths,

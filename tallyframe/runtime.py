@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # Narrow key tables of up to this many rows take a few tens of megabytes as a hash table.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# Spark's default split size: a table with less than this per core cannot be relied on to occupy them all.
+_BYTES_PER_CORE = 128 << 20
+
 _ARCHIVE_NAME = "tallyframe-package.zip"
 
 _SESSION_SETTINGS = {
@@ -70,13 +73,20 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by ``keys`` into enough partitions for every core.
 
     Adaptive execution sizes partitions by bytes, which starves stages that spend milliseconds on a
-    row. A join or deduplication on the same keys reuses this shuffle.
+    row. A join or aggregation on the same keys reuses this shuffle.
     """
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
 
 
+def balance(rows: DataFrame) -> DataFrame:
+    """Deal a small table of costly rows out to all cores. A large one has splits enough and stays put."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return rows.repartition(cores) if size < cores * _BYTES_PER_CORE else rows
+
+
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path as that file system's object."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -6,6 +6,7 @@ the stored rows, so costly work is not repeated when an executor is lost.
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,15 +14,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tallyframe.runtime import hadoop_path, write_file
+
 # Parquet checks its buffers every hundred rows by default, which is too seldom for whole pictures.
 PICTURE_OPTIONS = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(32 << 20)}
 
 
+def claim_folder(spark: SparkSession, path: str) -> str:
+    """Mark ``path`` as a job's output, which later runs may replace. Data of any other origin is refused."""
+    parent, name = posixpath.split(path)
+    marker = posixpath.join(parent, f".{name}.tallyframe")
+    file_system, folder = hadoop_path(spark, path)
+    if not file_system.exists(hadoop_path(spark, marker)[1]):
+        if file_system.exists(folder):
+            raise FileExistsError(f"{path} exists and is not the output of an earlier run; choose another target.")
+        write_file(spark, marker, b"")
+    return path
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
     """Store ``rows`` as Parquet."""
-    rows.write.mode("overwrite").options(partitionOverwriteMode="static", **options).parquet(
-        path, partitionBy=list(partition_by)
-    )
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **options)
+    writer.parquet(claim_folder(rows.sparkSession, path), partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -32,7 +46,7 @@ def write_pictures(rows: DataFrame, path: str, partition_by: Sequence[str] = (),
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as CSV files with a header."""
-    rows.write.mode("overwrite").csv(path, header=True)
+    rows.write.mode("overwrite").csv(claim_folder(rows.sparkSession, path), header=True)
     return rows.sparkSession.read.schema(rows.schema).csv(path, header=True)
 
 

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyframe.runtime import balance
+
 _RECORDED_BOX = "class_id bigint, conf float, cx float, cy float, w float, h float"
 _RECORDED_MAP = "image_id bigint, img_width int, img_height int, map_size int, probs array<float>"
 
@@ -29,9 +31,6 @@ SCHEMAS = {
     ),
 }
 
-# Spark's default split size: a table with less than this per core cannot be relied on to occupy them all.
-_BYTES_PER_CORE = 128 << 20
-
 
 @dataclass(frozen=True)
 class Tables:
@@ -44,14 +43,8 @@ class Tables:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.root}/{name}.parquet")
 
     def balanced(self, name: str) -> DataFrame:
-        """A table whose rows are costly to process, such as pictures.
-
-        A small one is dealt out to all cores. A large one has splits enough and is never shuffled here.
-        """
-        table = self[name]
-        cores = self.spark.sparkContext.defaultParallelism
-        size = int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
-        return table.repartition(cores) if size < cores * _BYTES_PER_CORE else table
+        """A table whose rows are costly to process, such as pictures, in enough parts for all cores."""
+        return balance(self[name])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its files, including those that are added later."""

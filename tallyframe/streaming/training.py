@@ -51,7 +51,9 @@ def best_checkpoints(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, ["run_id"])
 
 
-def keep_best_checkpoints(reports: DataFrame, table: KeyedTable, checkpoint: str, drain: bool = False) -> StreamingQuery:
+def keep_best_checkpoints(
+    reports: DataFrame, table: KeyedTable, checkpoint: str, drain: bool = False
+) -> StreamingQuery:
     """Keep each segmenter run's length and its epoch of lowest validation loss, the earliest on a tie."""
     best = F.min(F.when(is_finite("val_loss"), F.struct("val_loss", "epoch_no"))).alias("best")
     runs = (

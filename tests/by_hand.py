@@ -14,7 +14,8 @@ from collections import Counter
 from fractions import Fraction
 from functools import cache
 from hashlib import sha256
-from math import dist, floor
+from itertools import accumulate
+from math import floor, hypot
 
 import numpy as np
 
@@ -115,21 +116,22 @@ def equalize_tiles(plane):
     across, down = width // 8 + extra, height // 8 + extra
 
     def mapping(column: int, row: int) -> list[int]:
-        tile = grid(across, down, lambda x, y: plane[mirror(row * down + y, height)][mirror(column * across + x, width)])
-        counts = Counter(flat(tile))
+        xs, ys = range(column * across, (column + 1) * across), range(row * down, (row + 1) * down)
+        counts = Counter(plane[mirror(y, height)][mirror(x, width)] for x in xs for y in ys)
         bins = [min(counts[value], max(1, across * down // 128)) for value in range(256)]
         excess = across * down - sum(bins)
         bins = [count + excess // 256 for count in bins]
         for number in range(excess % 256):
             bins[number * (256 // (excess % 256))] += 1
-        return [level(255 * sum(bins[: value + 1]), across * down) for value in range(256)]
+        return [level(255 * through, across * down) for through in accumulate(bins)]
 
     mappings = grid(8, 8, mapping)
     columns = [_between(Fraction(x, across) - Fraction(1, 2), 8, 2 * across) for x in range(width)]
     rows = [_between(Fraction(y, down) - Fraction(1, 2), 8, 2 * down) for y in range(height)]
 
     def blend(x: int, y: int) -> int:
-        return level(sum(a * b * mappings[j][i][plane[y][x]] for i, a in columns[x] for j, b in rows[y]), 4 * across * down)
+        total = sum(a * b * mappings[j][i][plane[y][x]] for i, a in columns[x] for j, b in rows[y])
+        return level(total, 4 * across * down)
 
     return grid(width, height, blend)
 
@@ -141,9 +143,12 @@ def equalized(picture):
 
 
 def _convolve(plane, across, down):
-    (width, height), reach = size(plane), len(across) // 2
-    rows = grid(width, height, lambda x, y: sum(w * plane[y][mirror(x + i, width)] for i, w in enumerate(across, -reach)))
-    return grid(width, height, lambda x, y: sum(w * rows[mirror(y + j, height)][x] for j, w in enumerate(down, -reach)))
+    def along_rows_then_turned(rows, weights):
+        length, reach = len(rows[0]), len(weights) // 2
+        taps = [[(mirror(x + i, length), weight) for i, weight in enumerate(weights, -reach)] for x in range(length)]
+        return [[sum(weight * row[at] for at, weight in near) for row in rows] for near in taps]
+
+    return along_rows_then_turned(along_rows_then_turned(plane, across), down)
 
 
 def _around(plane, x: int, y: int, after: int) -> list:
@@ -164,7 +169,8 @@ def edges(picture):
 def overlay(picture):
     """The overlay, and what became of each pixel."""
     e = edges(picture)
-    fate = grid(*size(e), lambda x, y: "black" if e[y][x] > 120 else "gray" if max(_around(e, x, y, 1)) > 120 else "own")
+    near = grid(*size(e), lambda x, y: max(_around(e, x, y, 1)))
+    fate = each(lambda own, highest: "black" if own > 120 else "gray" if highest > 120 else "own", e, near)
     return each(lambda f, value, own: {"black": (0, 0, 0), "gray": (value,) * 3, "own": own}[f], fate, e, picture), fate
 
 
@@ -291,8 +297,9 @@ def suppress(boxes, threshold: float, by_class: bool = False) -> list[int]:
     return kept
 
 
-def centre_distance(a, b) -> float:
-    return dist(*(((x1 + x2) / 2, (y1 + y2) / 2) for *_, x1, y1, x2, y2 in (a, b)))
+def distance(a, b) -> float:
+    """Between the centres of two boxes that end in their corners."""
+    return hypot(a[-4] + a[-2] - b[-4] - b[-2], a[-3] + a[-1] - b[-3] - b[-1]) / 2
 
 
 def cluster(boxes, radius: float) -> list[int]:
@@ -302,7 +309,7 @@ def cluster(boxes, radius: float) -> list[int]:
         reached = [] if start in first else [start]
         for number in reached:
             first[number] = start
-            near = [n for n, box in enumerate(boxes) if n not in first and centre_distance(box, boxes[number]) <= radius]
+            near = [n for n, box in enumerate(boxes) if n not in first and distance(box, boxes[number]) <= radius]
             first.update(dict.fromkeys(near, start))
             reached += near
     return [first[number] for number in range(len(boxes))]
@@ -312,7 +319,8 @@ def match(boxes, truths, threshold: float, by_class: bool = True) -> dict[int, i
     """The position of the true box that each matched box takes."""
     taken = {}
     for number in best_first(boxes):
-        free = [n for n, truth in enumerate(truths) if n not in taken.values() and (not by_class or truth[0] == boxes[number][0])]
+        fitting = [n for n, truth in enumerate(truths) if not by_class or truth[0] == boxes[number][0]]
+        free = sorted(set(fitting) - set(taken.values()))
         best = max(free, key=lambda n: iou(truths[n], boxes[number]), default=None)
         if best is not None and iou(truths[best], boxes[number]) >= threshold - 1e-9:
             taken[number] = best
@@ -380,4 +388,6 @@ def answer(value: bytes | None) -> tuple[str, int | None, str | None] | None:
     content = payload(image, strip_header=False)
     if picture := decode(content):
         return "success", len(detect(picture)), None
-    return "error", None, "not_string" if not isinstance(image, str) else "bad_base64" if content is None else "bad_image"
+    if not isinstance(image, str):
+        return "error", None, "not_string"
+    return "error", None, "bad_base64" if content is None else "bad_image"

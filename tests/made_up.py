@@ -157,7 +157,8 @@ def tables() -> dict[str, list[tuple]]:
 
 def _file(image_id: int, picture) -> bytes | None:
     whole = png(picture)
-    damaged = {11: None, 22: b"", 29: whole[:-5], 33: b"<html>", 37: bmp(picture)[:-1], 41: whole.replace(b"test", b"tesT")}
+    changed = whole.replace(b"test", b"tesT")
+    damaged = {11: None, 22: b"", 29: whole[:-5], 33: b"<html>", 37: bmp(picture)[:-1], 41: changed}
     if image_id in damaged:
         return damaged[image_id]
     if image_id % 4 == 0:
@@ -185,7 +186,8 @@ def _calls(rng: random.Random, scenes) -> tuple[list[tuple], list[tuple]]:
         if call_id == 52:
             boxes = [(0, 0.5, 20 * (n % 30) + n // 45, 40 * (n // 30), 10, 10) for n in range(90)]
         if call_id % 40:
-            calls.append((call_id, image_id, rng.choice(MODELS), START + timedelta(hours=rng.randrange(0, 70, 5)), width, height))
+            model, called_at = rng.choice(MODELS), START + timedelta(hours=rng.randrange(0, 70, 5))
+            calls.append((call_id, image_id, model, called_at, width, height))
         detections += [(call_id, box_no, image_id, *box) for box_no, box in enumerate(boxes)]
     detections += rng.choices(detections, k=80)
     rng.shuffle(detections)
@@ -194,7 +196,7 @@ def _calls(rng: random.Random, scenes) -> tuple[list[tuple], list[tuple]]:
 
 def _cascade_output(rng: random.Random, image_id: int, width: int, height: int, caps) -> tuple:
     size = rng.choice([1, 7, 16, 50])
-    cells = [((column + 0.5) * width / size, (row + 0.5) * height / size) for row in range(size) for column in range(size)]
+    cells = [((x + 0.5) * width / size, (y + 0.5) * height / size) for y in range(size) for x in range(size)]
     noise = [0.1] * 300 + [0.4, nan, None] * 10 + [0.41, inf]
     probs = [0.9 if any(abs(x - c[1]) + abs(y - c[2]) < 5 for c in caps[1:]) else rng.choice(noise) for x, y in cells]
     probs = {14: None, 15: probs[1:], 16: [0.4] * len(probs)}.get(image_id, probs)
@@ -228,28 +230,30 @@ def _coco_files(scenes) -> list[tuple]:
         documents.append((dataset, split, {"annotations": annotations, "info": {"images": 1}, "images": images}))
     texts = [(dataset, split, json.dumps(body, indent=split == "valid" or None)) for dataset, split, body in documents]
     again = texts[0][2]
-    others = [again, None, "", again[:-9], again + " x", f"[{again}]", again.replace('"', "'"), '{"images": [{"id": 1}]}']
-    others += ['{"images": [], "annotations": []}', '{"images": {}, "annotations": []}']
+    others = [again, None, "", again[:-9], again + " x", f"[{again}]", again.replace('"', "'")]
+    others += ['{"images": [{"id": 1}]}', '{"images": [], "annotations": []}', '{"images": {}, "annotations": []}']
     return [(number, *row) for number, row in enumerate(texts + [("yard", "train", text) for text in others])]
 
 
 def _requests(rng: random.Random, files: list[bytes]) -> list[tuple]:
     good = next(text for file in files if (text := b64encode(file).decode()).endswith("="))
     values = [b64encode(file).decode() for file in files] + [encodebytes(files[3]).decode()]
-    values += [None, 1234, "1234", True, [good], {"image": good}, "", "a", "YWJj", "====", "YQ==YQ==", "ống \U0001f600"]
+    values += [None, 1234, "1234", True, [good], {"image": good}]
+    values += ["", "a", "YWJj", "====", "YQ==YQ==", "ống \U0001f600"]
     values += [good.rstrip("="), f"{good[:9]}*é {good[9:]}", "data:image/png;base64", f"DATA:image/png;base64,{good}"]
     values += [f"data:image/png;base64,{good}", f"data:image/jpeg;base64,{good},tail"]
     whole = json.dumps({"image": good})
     texts = [json.dumps({"image": value}) for value in values] + [whole.replace("/", "\\/"), f" \r\n\t{whole}\n"]
-    texts += ["", " ", "5", "null", '"image"', '["image"]', "{}", '{"Image": ""}', '{"body": {"image": ""}}', "{'image': ''}"]
+    texts += ["", " ", "5", "null", '"image"', '["image"]']
+    texts += ["{}", '{"Image": ""}', '{"body": {"image": ""}}', "{'image': ''}"]
     texts += ['{"image": "",}', '{"image": NaN}', '{"image": "a\nb"}', '{"image": "a\n}', '{"a": 01, "image": ""}']
     texts += [whole[:-3], whole + "]", whole + " x", whole + whole, f"{whole},1", "\ufeff" + whole, f"[{whole}]"]
     texts += [f'{{"image": "", "\\u0069mage": "{good}"}}', f'{{"image": "{good}", "image": null}}']
     contents = [text.encode() for text in texts] + [None, b'{"image": "\xff"}']
-    records = [
-        (n // 3, n % 3, rng.choice([None, "", "retry", "0-1", f"key{n}"]), START + timedelta(minutes=rng.randrange(0, 300, 20)), value)
-        for n, value in enumerate(contents)
-    ]
+    records = []
+    for number, value in enumerate(contents):
+        key = rng.choice([None, "", "retry", "0-1", f"key{number}"])
+        records.append((*divmod(number, 3), key, START + timedelta(minutes=rng.randrange(0, 300, 20)), value))
     return records + rng.choices(records, k=12)
 
 
@@ -263,13 +267,14 @@ def _training_logs(rng: random.Random) -> list[tuple]:
     runs = [
         [line(epoch, min(epoch, 20) / 100 + (epoch > 140)) for epoch in range(1, 150)],
         [line(epoch, rng.choice(["nan", 0.1, 0.2, 0.3])) for epoch in [0, 1, 2, 3, 5, 6, 110, 111]] + ["7,1.5,0."],
-        [line(epoch, rng.random()) for epoch in (1, 2, 3)] + [header] + [line(epoch, rng.random()) for epoch in (" 02 ", 3, 4)],
+        [line(epoch, rng.random()) if epoch else header for epoch in (1, 2, 3, None, " 02 ", 3, 4)],
         [line(epoch, "") for epoch in (2, 300)] + [line("+4", 1), line(1234567890, 1), line(5, 1) + ",1"],
         [line(1, 0.3), line(101, 0.4), line(200, 0.4), line(201, "")],
         [line(1, 0.4)],
         [],
     ]
-    return [(0, None)] + [(run, ["\n", "\r\n"][run % 2].join([header, *lines, ""])) for run, lines in enumerate(runs, 1)]
+    texts = [["\r\n", "\n"][run % 2].join([header, *lines, ""]) for run, lines in enumerate(runs)]
+    return list(enumerate([None, *texts]))
 
 
 def _segmenter_epochs(rng: random.Random) -> list[tuple]:

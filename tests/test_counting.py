@@ -94,7 +94,8 @@ def test_eligible_images(spark, folder):
         return next((name for name, passed in checks.items() if not passed), None)
 
     pictures = folder.pictures()
-    expected = [(i.image_id, i.loose_class, i.loose_truth, reason(i)) for i in folder.class_images() if i.is_direct_child]
+    images = [image for image in folder.class_images() if image.is_direct_child]
+    expected = [(image.image_id, image.loose_class, image.loose_truth, reason(image)) for image in images]
     assert_same_rows(files.eligible_images(spark, folder.path), expected)
 
 
@@ -109,7 +110,7 @@ def test_evaluate_cascade(spark, folder):
 def test_compare_methods(spark, folder):
     direct, cascade, expected = direct_outcomes(folder), cascade_outcomes(folder), []
     for class_id in folder.kinds():
-        common = [(truth, n, cascade[key][2]) for key, (kind, truth, n) in direct.items() if kind == class_id and key in cascade]
+        common = [(*direct[key][1:], cascade[key][2]) for key in direct.keys() & cascade if direct[key][0] == class_id]
         right = [(a == truth, b == truth) for truth, a, b in common]
         cases = [right.count((a, b)) for a in (True, False) for b in (True, False)]
         expected.append((class_id, len(common), *cases, sum(a == b for _, a, b in common)))
@@ -118,7 +119,8 @@ def test_compare_methods(spark, folder):
 
 def test_a_sample_of_everything_is_the_full_evaluation(spark, folder):
     eligible = [i.loose_class for i in folder.class_images() if i.is_direct_child and i.loose_truth]
-    expected = [(key, *[eligible.count(key)] * 2, *rest) for key, _, *rest in accuracy(folder, cascade_outcomes(folder))]
+    full = accuracy(folder, cascade_outcomes(folder))
+    expected = [(key, eligible.count(key), eligible.count(key), *rest) for key, _, *rest in full]
     assert_same_rows(counting.sampled_accuracy(spark, folder.path), expected)
 
 
@@ -168,8 +170,10 @@ def test_evaluations_leave_their_reports(spark, odd, tmp_path):
     evaluated = stored("direct/images").where("skip_reason IS NULL").select(outcome)
     assert_same_rows(evaluated, [(key, *rest) for key, rest in direct_outcomes(odd).items()])
     assert ("yard", "Unused") in tuples(stored("direct/missing_folders").select("dataset", "class_name"))
-    assert_same_rows(stored("cascade/report").select(outcome), [(key, *rest) for key, rest in cascade_outcomes(odd).items()])
+    reported = stored("cascade/report").select(outcome)
+    assert_same_rows(reported, [(key, *rest) for key, rest in cascade_outcomes(odd).items()])
     parts = sorted((tmp_path / "cascade/report").glob("part-*"))
     names = [row for part in parts for row in tuples(spark.read.parquet(str(part)).select("class_id", "file_name"))]
     assert names == sorted(names)
-    assert {row.folder for row in stored("cascade/unmatched_folders").collect()} == {"Bore 10", "background", "unsorted"}
+    unmatched = {row.folder for row in stored("cascade/unmatched_folders").collect()}
+    assert unmatched == {"Bore 10", "background", "unsorted"}

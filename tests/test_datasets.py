@@ -15,7 +15,7 @@ from tallyframe.queries import files, files_sql, training
 from tallyframe.sources.tables import SCHEMAS, Tables
 from tests import by_hand, made_up
 from tests.by_hand import digest
-from tests.support import assert_same_rows
+from tests.support import Folder, assert_same_rows
 
 
 def augmented_ids(folder) -> dict[int, str]:
@@ -56,7 +56,8 @@ def test_enhance_dataset(spark, folder):
         outcome = ("unreadable", None, None)
         if row.image_id in pictures:
             edges = digest(by_hand.edges(pictures[row.image_id]))
-            outcome = ("unlabelled", edges, None) if text is None else ("labelled", edges, sha256(text.encode()).hexdigest())
+            copy = None if text is None else sha256(text.encode()).hexdigest()
+            outcome = ("labelled" if copy else "unlabelled", edges, copy)
         expected.append((row.image_id, row.dataset, split, name, *outcome))
     assert_same_rows(training.enhance_dataset(spark, folder.path), expected)
 
@@ -68,10 +69,19 @@ def test_the_enhanced_dataset_is_a_dataset_again_after_any_number_of_runs(spark,
     pictures, maps = odd.pictures(), target["image_files"].where("file_bytes IS NOT NULL").collect()
     assert len(maps) == report.where("outcome <> 'unreadable'").count()
     for row in maps:
-        assert by_hand.decode(row.file_bytes) == by_hand.each(lambda e: (e, e, e), by_hand.edges(pictures[row.image_id]))
+        edges = by_hand.edges(pictures[row.image_id])
+        assert by_hand.decode(row.file_bytes) == by_hand.each(lambda e: (e, e, e), edges)
     assert target["label_files"].exceptAll(source["label_files"]).isEmpty()
 
 
+def test_a_job_does_not_replace_data_that_it_did_not_write(spark, tmp_path):
+    source = Folder.of(tmp_path, {"image_files": [(1, "yard", "train/images/a.png", made_up.START, b"")]})
+    tables = Tables(spark, source.path)
+    with pytest.raises(FileExistsError):
+        datasets.enhance_dataset(tables["image_files"], tables["label_files"], source.path)
+    assert len(source["image_files"]) == 1
+
+
 def test_every_epoch_is_a_new_permutation(spark, large):
     places = defaultdict(dict)
     for row in files.assign_batches(spark, large.path).collect():
@@ -114,7 +124,8 @@ def test_training_pairs_are_stored_as_floats_by_split(spark, odd, tmp_path):
         expected = np.array(by_hand.resized(odd.pictures()[row.image_id], 8))[..., ::-1] / 255
         assert np.allclose(np.frombuffer(row.input_values, "<f4").reshape(8, 8, 3), expected)
     assert {path.name for path in tmp_path.glob("pairs/*/")} == {"split_name=train", "split_name=valid"}
-    assert spark.read.parquet(f"{tmp_path}/annotations/usable=false").count() == len(odd.sql(files_sql.COCO_PROBLEMS_SQL))
+    problems = odd.sql(files_sql.COCO_PROBLEMS_SQL)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/annotations/usable=false").select(problems.column_names), problems)
 
 
 def test_augmented_boxes_follow_their_draws(spark, folder):
@@ -151,7 +162,8 @@ def test_augmented_pixels_move_like_the_boxes(marked, tmp_path):
 
 
 def test_mosaic_tiles(spark, folder):
-    rows, pipes, datasets_of = training.mosaic_dataset(spark, folder.path).collect(), folder.pipes(), augmented_ids(folder)
+    rows = training.mosaic_dataset(spark, folder.path).collect()
+    pipes, datasets_of = folder.pipes(), augmented_ids(folder)
     assert sorted(row[:2] for row in rows) == [(key, tile) for key in sorted(datasets_of) for tile in range(4)]
     for key, tile, source, cut_x, cut_y, boxes in rows:
         assert datasets_of[source] == datasets_of[key] and (tile > 0 or source == key)

@@ -19,7 +19,8 @@ def tables(request):
 def test_confidence_quantiles(spark, tables):
     exact = tables.sql(f"""
         WITH {BOXES}
-        SELECT model_name, class_id, list(conf ORDER BY conf) FROM sound JOIN detector_calls USING (call_id) GROUP BY ALL
+        SELECT model_name, class_id, list(conf ORDER BY conf)
+        FROM sound JOIN detector_calls USING (call_id) GROUP BY ALL
     """)
     groups = {(model, class_id): confs for model, class_id, confs in tuples(exact)}
     for model, class_id, count, *quantiles in boxes.approx_confidence_quantiles(spark, tables.path).collect():

@@ -105,7 +105,8 @@ def test_recolour(picture, hue, saturation, value):
         h, s, v = colorsys.rgb_to_hsv(*pixel[::-1])
         return colorsys.hsv_to_rgb(h * hue % 1, min(s * saturation, 1), min(v * value, 255))[::-1]
 
-    assert np.allclose(canvas.recolour(picture, hue, saturation, value), by_hand.each(changed, plain(picture)), atol=0.51)
+    expected = by_hand.each(changed, plain(picture))
+    assert np.allclose(canvas.recolour(picture, hue, saturation, value), expected, atol=0.51)
 
 
 @repeatably
@@ -131,8 +132,10 @@ def test_suppression_in_small_waves_and_chunks(boxes, by_class):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(graphs, "_WAVE_BOXES", 7)
         patch.setattr(graphs, "_PAIRS_AT_ONCE", 5)
-        kept = graphs.suppress(*columns(boxes), [0, 0.3, 0.5], np.array([box[0] for box in boxes]) if by_class else None)
-    assert [np.flatnonzero(row).tolist() for row in kept] == [by_hand.suppress(boxes, t, by_class) for t in (0, 0.3, 0.5)]
+        classes = np.array([box[0] for box in boxes]) if by_class else None
+        kept = graphs.suppress(*columns(boxes), [0, 0.3, 0.5], classes)
+    expected = [by_hand.suppress(boxes, iou, by_class) for iou in (0, 0.3, 0.5)]
+    assert [np.flatnonzero(row).tolist() for row in kept] == expected
 
 
 @repeatably

@@ -6,8 +6,10 @@ from itertools import accumulate, combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tallyframe.operators import clustering, detections, matching, pairs, ranking, suppression
-from tests import by_hand
+from tallyframe.operators import clustering, detections, groups, matching, pairs, ranking, suppression
+from tallyframe.operators.frames import with_recorded_boxes
+from tallyframe.operators.pictures import annotate_images
+from tests import by_hand, made_up
 from tests.support import assert_same_rows
 
 LIMIT = 40
@@ -37,8 +39,9 @@ def table(spark, calls):
 
 
 @pytest.fixture(params=[LIMIT, 10_000], ids=["by joins", "in tasks"])
-def limit(request, spark):
-    """Both ways, with Arrow batches so short that groups span several."""
+def limit(request, spark, monkeypatch):
+    """Both ways, with Arrow batches so short that groups span several, and cells that overflow."""
+    monkeypatch.setattr(suppression, "_CONTENDERS", 128)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 97)
     yield request.param
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
@@ -97,7 +100,7 @@ def test_matching(spark, limit, by_class):
         f"call_id bigint, model_name string, truths array<struct<line_no int, {BOX}>>",
     )
     matches = matching.match_detections(judged, table(spark, CALLS), ious, by_class, max_group_rows=limit)
-    assert_same_rows(matches.select("call_id", "model_name", "box_no", "line_no", "truth_class_id", "iou", "hits"), expected)
+    assert_same_rows(matches.drop("class_id", "conf"), expected)
 
 
 @pytest.mark.parametrize("iou", [0, 0.05, 0.3])
@@ -107,6 +110,24 @@ def test_overlapping_pairs_across_grid_levels(spark, iou):
     assert_same_rows(pairs.overlapping_boxes(table(spark, {3: boxes}), iou).select("box_a", "box_b"), expected)
 
 
+def test_drawing(spark, limit):
+    picture = by_hand.grid(70, 50, lambda x, y: (x, y, 0))
+    calls = {1: CALLS[1], 2: CALLS[2][:150] + [(0, 0.5, 9, 9, 2, 30), (0, 0.5, -1, -1, 0, 99)], 3: CALLS[3], 4: []}
+    calls[5] = CALLS[5]
+    contents = [(call, made_up.bmp(picture)) for call in calls]
+    files = spark.createDataFrame(contents, "image_id bigint, file_bytes binary")
+    own_calls = files.selectExpr("image_id", "image_id AS call_id")
+    drawn = annotate_images(with_recorded_boxes(files, own_calls, table(spark, calls), max_group_rows=limit))
+    expected = [(call, len(boxes), by_hand.digest(by_hand.framed(picture, boxes)[0])) for call, boxes in calls.items()]
+    assert_same_rows(drawn.select("call_id", "box_count", "out_sha256"), expected)
+
+
+def test_a_salted_join_equals_a_plain_one(spark):
+    rows = spark.range(300).selectExpr("id", "IF(id % 3 = 0, 0, id % 50) AS key")
+    lookup = spark.range(40).selectExpr("id AS key", "-id AS value")
+    assert_same_rows(groups.salted_join(rows, lookup, "key", "id", limit=10), rows.join(lookup, "key"))
+
+
 def test_counting_across_words_and_negative_numbers(spark):
     numbers = [-(2**31), -65, -64, -1, 0, 63, 64, 2**31 - 1]
     boxes = spark.createDataFrame([(call, n) for call in (1, 2) for n in numbers * 2], "call_id bigint, box_no int")
@@ -115,7 +136,8 @@ def test_counting_across_words_and_negative_numbers(spark):
 
 def test_bucketed_windows_equal_whole_ones(spark):
     values = random.Random(1).choices(range(1000), k=200)
-    rows = spark.createDataFrame([(key, at, v) for key in "ab" for at, v in enumerate(values)], "key string, at int, v int")
+    numbered = [(key, at, value) for key in "ab" for at, value in enumerate(values)]
+    rows = spark.createDataFrame(numbered, "key string, at int, v int")
     bucket = F.expr("at div 17")
     rows = ranking.running_sums(rows, ["key"], bucket, ["at"], {"total": "v"})
     rows = ranking.earlier_minimum(rows, ["key"], bucket, ["at"], "v", "lowest")

@@ -34,7 +34,8 @@ def trained_segmenter(spark, medium, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def trained_detector(spark, medium, tmp_path_factory):
-    target, inputs = tmp_path_factory.mktemp("detector"), read(spark, medium, "image_files", "label_files", "pipe_classes")
+    target = tmp_path_factory.mktemp("detector")
+    inputs = read(spark, medium, "image_files", "label_files", "pipe_classes")
     return target, inputs, detector.train_detector(*inputs, str(target)).toPandas()
 
 
@@ -53,7 +54,8 @@ def test_the_saved_segmenter_is_the_epoch_of_lowest_validation_loss(spark, train
 def test_nothing_is_scored_without_training_pictures(spark, odd, tmp_path):
     files, coco_files = read(spark, odd, "image_files", "coco_files")
     rows = segmenter.train_segmenter(files.where("file_path LIKE 'valid/%'"), coco_files, str(tmp_path)).collect()
-    assert any(row.foreground_pixels for row in rows) and {(row.wrong_pixels, row.loss) for row in rows} == {(None, None)}
+    assert any(row.foreground_pixels for row in rows)
+    assert {(row.wrong_pixels, row.loss) for row in rows} == {(None, None)}
 
 
 def test_the_detector_learns_and_logs_its_epochs(spark, trained_detector):
@@ -101,7 +103,7 @@ def test_calibration_finds_the_minimum_of_its_loss(spark, request, tables):
 def test_calibration_copes_with_one_sided_separable_and_extreme_examples(spark):
     rows = [("sure", 0.5, 9, 9), ("split", 0.1, 10**7, 0), ("split", 0.9, 10**7, 10**7), ("flat", 0.5, 4, 1)]
     rows += [("wild", 1e6, 1, 1), ("wild", 0.2, 50, 10), ("wild", 0.8, 50, 40)]
-    outcomes = spark.createDataFrame(rows, "model_name string, conf float, boxes bigint, hits bigint").coalesce(1).cache()
+    outcomes = spark.createDataFrame(rows, "model_name string, conf float, boxes bigint, hits bigint").cache()
     chances = calibration.with_match_chance(outcomes, calibration.fit_curves(outcomes))
     expected = chances.groupBy("model_name").agg(F.sum(F.col("chance") * F.col("boxes")))
     assert_same_rows(expected, [("sure", None), ("split", 1e7), ("flat", 1.0), ("wild", 51.0)], tolerance=1e-6)
@@ -122,7 +124,8 @@ def test_the_learned_count_beats_the_threshold_and_can_be_loaded(spark, large, t
     result = correction.learn_count_correction(*inputs, str(tmp_path))
     plain, learned = result.selectExpr(*(f"avg(abs({n}_count - truth_count))" for n in ("plain", "learned"))).first()
     assert learned <= 0.8 * plain
-    again = correction.with_learned_count(correction.count_features(inputs[1]), correction.load_count_model(str(tmp_path)))
+    model = correction.load_count_model(str(tmp_path))
+    again = correction.with_learned_count(correction.count_features(inputs[1]), model)
     assert result.join(again, ["call_id", "plain_count", "learned_count"], "anti").isEmpty()
 
 

@@ -71,7 +71,8 @@ def test_cascade_boxes(spark, folder):
 def counts(folder):
     for row, mask in recorded(folder):
         boxes, regions = len(survivors(row, mask)), len(by_hand.regions(mask, diagonal=True))
-        yield row.image_id, boxes, regions, boxes or regions, "detector" if boxes else "segmenter" if regions else "none"
+        counted_by = "detector" if boxes else "segmenter" if regions else "none"
+        yield row.image_id, boxes, regions, boxes or regions, counted_by
 
 
 def test_fallback_count(spark, folder):

@@ -37,7 +37,7 @@ def network(path, constant: np.ndarray | None = None) -> str:
 
 
 def test_an_onnx_detectors_candidates_become_boxes_on_the_picture(spark, tmp_path):
-    candidates = [(32, 32, 16, 16, 0.5, 0), (32, 33, 16, 16, 0.75, 0), (32, 32, 16, 16, 0, 0.5), (9, 20, 4, 4, 0.125, 0)]
+    candidates = [(32, 32, 16, 16, 0.5, 0), (32, 33, 16, 16, 0.75, 0), (32, 32, 16, 16, 0, 0.5), (9, 20, 4, 4, 0.1, 0)]
     model = OnnxDetector(network(tmp_path / "d.onnx", np.array(candidates).T[None]), input_size=64)
     files = spark.createDataFrame([(made_up.bmp([[(0, 0, 0)] * 128] * 64),)], "file_bytes binary")
     boxes = detect_objects(files, model).first().boxes

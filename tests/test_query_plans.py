@@ -9,14 +9,13 @@ from tallyframe import runtime
 from tallyframe.models.colour import BrightnessSegmenter, ColourDetector
 from tallyframe.operators import counting, labels, messages
 from tallyframe.queries import boxes, files, quality
-from tallyframe.sources import tables
 from tallyframe.sources.tables import Tables
 
 
 @pytest.fixture
 def plan(spark, monkeypatch):
     """The plan that a DataFrame gets when its tables are large."""
-    monkeypatch.setattr(tables, "_BYTES_PER_CORE", 0)
+    monkeypatch.setattr(runtime, "_BYTES_PER_CORE", 0)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "5000"}
     for key, value in settings.items():
         spark.conf.set(key, value)
@@ -56,7 +55,7 @@ def test_pictures_and_labels_are_processed_where_they_are_read(spark, odd, plan)
 
 def test_messages_are_not_parsed_again_for_each_filter(spark, odd, plan):
     text = plan(messages.respond(Tables(spark, odd.path)["count_requests"], ColourDetector()))
-    assert (text.count("from_json("), text.count("unbase64("), text.count("MapInArrow")) == (2, 1, 1)
+    assert (text.count("from_json("), text.count("regexp_replace("), text.count("MapInArrow")) == (2, 1, 1)
 
 
 @pytest.mark.parametrize("query", [boxes.suppress_overlaps, boxes.cluster_boxes])

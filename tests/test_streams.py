@@ -31,7 +31,8 @@ def hourly_totals(folder):
     hours = defaultdict(Counter)
     for record in folder.records():
         status, count, _ = by_hand.answer(record.msg_value) or ("dropped", None, None)
-        hours[record.sent_at.replace(minute=0, second=0, microsecond=0)].update({"all": 1, status: 1, "pipes": count or 0})
+        hour = record.sent_at.replace(minute=0, second=0, microsecond=0)
+        hours[hour].update({"all": 1, status: 1, "pipes": count or 0})
     return [(hour, *(n[name] for name in ("all", "dropped", "success", "error", "pipes"))) for hour, n in hours.items()]
 
 
