@@ -39,6 +39,28 @@ def connected_runs(plane: np.ndarray, diagonal: bool) -> Runs:
     return Runs(start // stride, start % stride, stop % stride, value, region)
 
 
+def inscribed_discs(foreground: np.ndarray, min_radius: int) -> np.ndarray:
+    """The corners of the discs that just fit into the foreground, largest first, by eroding it layer by layer."""
+
+    def shrunk(mask: np.ndarray, diagonal: bool) -> np.ndarray:
+        padded = np.pad(mask, 1)
+        across = padded[:, :-2] & padded[:, 1:-1] & padded[:, 2:]
+        down = across if diagonal else padded[:, 1:-1]
+        return across[1:-1] & down[:-2] & down[2:]
+
+    inner = foreground[:-2, 1:-1] & foreground[2:, 1:-1] & foreground[1:-1, :-2] & foreground[1:-1, 2:]
+    discs, radius, foreground = [np.empty((0, 4))], 1, foreground.copy()
+    # A single dark pixel is dirt on a cap, not a gap between two.
+    foreground[1:-1, 1:-1] |= inner
+    while foreground.any():
+        deeper = shrunk(foreground, diagonal=radius % 2 == 0)
+        if radius >= min_radius:
+            y, x = np.nonzero(foreground & shrunk(shrunk(~deeper, True), True))
+            discs.append(np.column_stack([x - radius, y - radius, x + radius, y + radius]) + 0.5)
+        foreground, radius = deeper, radius + 1
+    return np.vstack(discs[::-1])
+
+
 class StretchedMask:
     """A map of foreground cells, stretched over a picture by nearest neighbour.
 

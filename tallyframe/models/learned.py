@@ -7,6 +7,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from tallyframe.defaults import CASCADE_IOU
+from tallyframe.kernels import graphs
+from tallyframe.kernels.regions import inscribed_discs
 from tallyframe.models.base import Detections, Detector, Segmenter
 from tallyframe.models.colour import ColourDetector
 from tallyframe.sources.folders import read_file
@@ -23,8 +26,10 @@ _SAMPLES = 5
 
 REGION_FEATURES = 8
 
-# Differences below this many levels are texture, not caps.
+# Smaller differences in level, and smaller discs, are texture rather than caps.
 _MIN_CONTRAST = 20
+_MIN_RADIUS = 3
+_MIN_RELATIVE_WIDTH = 0.7
 
 
 def pack_weights(weights: Weights) -> bytes:
@@ -77,18 +82,28 @@ class PixelClassifier(Segmenter):
 
 
 def propose_regions(picture: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The corners of each patch of one colour, and ``REGION_FEATURES`` numbers about its colour and shape."""
+    """Corners of what may be pipes, and ``REGION_FEATURES`` numbers about the colour and shape of each.
+
+    Proposals are the patches of one colour and, since touching pipes form one patch, the discs within them.
+    """
     # Lighting varies, so colours are split halfway between the picture's own dark and bright parts.
-    dark, bright = np.percentile(np.maximum.reduce([picture[::2, ::2, channel] for channel in range(3)]), [5, 99.5])
+    brightness = np.maximum.reduce([picture[..., channel] for channel in range(3)])
+    dark, bright = np.percentile(brightness[::2, ::2], [5, 99.5])
     level = int(max((dark + bright) / 2, min(dark + _MIN_CONTRAST, 255)))
-    _, fill, corners = ColourDetector(level).find(picture)
+    patches, discs = ColourDetector(level).find(picture), inscribed_discs(brightness >= level, _MIN_RADIUS)
+    widths = discs[:, 2] - discs[:, 0]
+    discs = discs[widths >= _MIN_RELATIVE_WIDTH * widths.max(initial=0)]
+    corners = np.vstack([patches.corners, discs])
+    distinct = graphs.suppress(np.zeros(len(corners), np.int64), corners.T, [CASCADE_IOU])[0]
+    corners, fill = corners[distinct], np.append(patches.conf, np.full(len(discs), np.pi / 4))[distinct]
+
     size = corners[:, 2:] - corners[:, :2]
     x, y = (corners[:, :2].T[..., None] + size.T[..., None] * np.array([0.25, 0.5, 0.75])).astype(np.int64)
     colour = picture[y[:, :, None], x[:, None, :]].mean(axis=(1, 2)) / level
     area = np.log(size.prod(axis=1))
     typical = np.median(area) if len(area) else 0
     shape = [fill, abs(np.log(size[:, 0] / size[:, 1])), abs(area - typical), area / 10]
-    return corners.astype(np.float64), np.column_stack([np.ones(len(fill)), colour, *shape])
+    return corners, np.column_stack([np.ones(len(fill)), colour, *shape])
 
 
 def box_scale(corners: np.ndarray) -> np.ndarray:
@@ -105,7 +120,7 @@ def judge_regions(weights: Weights, corners: np.ndarray, features: np.ndarray) -
 
 @dataclass(frozen=True)
 class RegionDetector(Detector):
-    """Two stages: colour patches are proposed, then a linear head classifies them and corrects their boxes."""
+    """Two stages: regions are proposed, then a linear head classifies them and corrects their boxes."""
 
     path: str
 

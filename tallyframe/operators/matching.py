@@ -144,7 +144,7 @@ def _match_by_joins(
     pairs = materialize(
         overlap_join(overlap_cells(boxes, min(least)), overlap_cells(truths, min(least)), rivals)
         .where(f"iou >= {double_literal(min(least))}")
-        .select(*(f"a.{key}" for key in keys), "box_no", "conf", "line_no", "truth_class_id", "iou")
+        .select(*(f"a.{key}" for key in keys), "a.box_no", "a.conf", "b.line_no", "b.truth_class_id", "iou")
         .selectExpr("*", f"posexplode(array({thresholds})) AS (step, threshold)")
         .where("iou >= threshold")
     )
