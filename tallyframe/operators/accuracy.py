@@ -90,7 +90,7 @@ def class_accuracy(calls: DataFrame, detections: DataFrame, truth: DataFrame, cl
 
 
 def in_report_order(outcomes: DataFrame) -> DataFrame:
-    """Add ``file_name``, and ``place``, which numbers the images of a class by that name."""
+    """Sort by class and ``file_name``, and number the images of each class as ``place``."""
     named = outcomes.withColumn("file_name", paths.file_name())
     return number_by_range(named, ["class_id"], ["file_name", "image_id"], "place")
 

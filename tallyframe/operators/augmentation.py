@@ -19,7 +19,7 @@ from tallyframe.kernels.codec import DEFAULT_CODEC, Codec
 from tallyframe.operators.pictures import Deliver, map_pictures, with_readable
 from tallyframe.operators.ranking import number_by_draw, with_group_size
 from tallyframe.operators.rowwise import each_row, map_rows
-from tallyframe.runtime import materialize, spread
+from tallyframe.runtime import join_bulky, materialize, spread
 
 
 @dataclass(frozen=True)
@@ -113,9 +113,9 @@ def compose_mosaics(
         return {"out_bytes": codec.encode(mosaic)}
 
     readable = materialize(with_readable(images.select("dataset", "image_id", "file_bytes"), codec).where("readable"))
+    sources = images.selectExpr("image_id AS source_id", "file_bytes", "truths")
     placed = (
-        draw_mosaic_tiles(readable, seed)
-        .join(images.selectExpr("image_id AS source_id", "file_bytes", "truths"), "source_id")
+        join_bulky(sources, draw_mosaic_tiles(readable, seed), "source_id")
         .selectExpr("*", "cut_x - IF(tile % 2 = 0, 0.5D, 0) AS origin_x", "cut_y - IF(tile < 2, 0.5D, 0) AS origin_y")
         .withColumn("boxes", F.filter(_moved_boxes("origin_x + {0} / 2", "origin_y + {0} / 2"), lambda box: box.kept))
     )

@@ -15,6 +15,7 @@ from tallyframe.kernels.codec import DEFAULT_CODEC, Codec
 from tallyframe.kernels.regions import StretchedMask
 from tallyframe.operators.pictures import IMAGE, Deliver, map_pictures, to_image
 from tallyframe.operators.rowwise import each_row, map_rows
+from tallyframe.runtime import join_bulky
 
 ROI = ("roi_x1", "roi_y1", "roi_x2", "roi_y2")
 ROI_COLUMNS = ", ".join(f"{name} int" for name in ROI)
@@ -144,7 +145,7 @@ def segmentation_metrics(maps: DataFrame, annotated: DataFrame) -> DataFrame:
         cells, correct, losses = (np.bincount(truth, weights) for weights in (None, right, loss))
         return {"scores": [(at, cells[at], int(correct[at]), losses[at]) for at in np.flatnonzero(cells)]}
 
-    paired = maps.where(is_well_formed(MASK_LABELS)).join(annotated.select("image_id", "annotations"), "image_id")
+    paired = join_bulky(maps.where(is_well_formed(MASK_LABELS)), annotated.select("image_id", "annotations"))
     inputs = ["probs", "map_size", "img_width", "img_height", "annotations"]
     adds = "scores array<struct<label: int, cells: bigint, correct: bigint, loss: double>>"
     return (

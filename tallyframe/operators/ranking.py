@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.runtime import materialize
+from tallyframe.runtime import broadcast_if_small, materialize
 
 # Narrow rows that one task sorts in well under a second.
 BUCKET_ROWS = 50_000
@@ -61,13 +61,21 @@ def number_rows(
 
 
 def number_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number rows in an order that has no natural buckets, such as by name.
+    """Number rows in an order that has no natural buckets, such as by name, with one distributed sort.
 
-    Spark's range partitioning finds the buckets. It samples, so its outcome is stored before it is
-    used twice.
+    The sort samples its ranges, so its outcome is stored before it is used twice. Unless there are about
+    a million groups, the result is still in that order.
     """
-    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
-    return number_rows(ranged, keys, F.col("_range"), order, name).drop("_range")
+    ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    ranged = materialize(ranged.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    through = F.sum("rows").over(Window.partitionBy(*keys).orderBy("_range"))
+    shifts = materialize(
+        ranged.groupBy(*keys, "_range")
+        .agg(F.expr("count(*) AS rows"), F.expr("max(_id) AS last"))
+        .select(*keys, "_range", (through - F.col("last")).alias("_shift"))
+    )
+    shifted = ranged.join(broadcast_if_small(shifts, shifts.count()), [*keys, "_range"])
+    return shifted.selectExpr(*rows.columns, f"_id + _shift AS {name}")
 
 
 def with_group_size(rows: DataFrame, keys: Sequence[str], name: str = "group_size") -> DataFrame:

@@ -19,7 +19,7 @@ from tallyframe.operators.labels import attach_annotations, with_label, with_lab
 from tallyframe.operators.masks import Foreground, binarize_masks
 from tallyframe.operators.pictures import Deliver, enhance_edges, map_pictures, pixel_digest
 from tallyframe.operators.rowwise import each_row
-from tallyframe.runtime import materialize, spread
+from tallyframe.runtime import join_bulky, materialize
 from tallyframe.sources.coco import audit_coco, usable_annotations
 from tallyframe.sources.folders import write_tree
 from tallyframe.sources.sinks import write_pictures, write_table
@@ -97,9 +97,9 @@ def build_training_set(
 
     # Writing with partitionBy would first sort these very large rows by split.
     def write_split(split: str) -> DataFrame:
-        contents = spread(files.where(paths.in_split([split])).select("image_id", "file_bytes"), "image_id")
+        contents = files.where(paths.in_split([split])).select("image_id", "file_bytes")
         pairs = (
-            map_pictures(contents.join(planned, "image_id"), each_row(pair), adds, ["annotations"], codec=codec)
+            map_pictures(join_bulky(contents, planned), each_row(pair), adds, ["annotations"], codec=codec)
             .where("readable")
             .withColumns({"annotations": F.expr("bigint(size(annotations))"), "mask_sha256": F.sha2("mask", 256)})
         )

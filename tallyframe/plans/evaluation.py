@@ -34,10 +34,6 @@ def _outcomes(scored: DataFrame, count: str) -> DataFrame:
     )
 
 
-def _write_report(outcomes: DataFrame, path: str) -> DataFrame:
-    return write_table(accuracy.in_report_order(outcomes).orderBy("class_id", "place"), path)
-
-
 def eligible_images(
     files: DataFrame, label_files: DataFrame, classes: DataFrame, codec: Codec = DEFAULT_CODEC
 ) -> DataFrame:
@@ -85,7 +81,7 @@ def evaluate_cascade(
     images = _to_score(catalog.cascade_images(files, classes), label_files)
     scored = count_cascade(images, segmenter, detector, settings, codec)
     outcomes = write_table(_outcomes(scored, "final_count"), f"{target}/images").where("skip_reason IS NULL")
-    _write_report(outcomes.drop("label_state", "skip_reason"), f"{target}/report")
+    write_table(accuracy.in_report_order(outcomes.drop("label_state", "skip_reason")), f"{target}/report")
     unmatched = catalog.resolve_classes(files, classes).where("loose_class_id IS NULL")
     write_table(unmatched.select("dataset", "folder", "files"), f"{target}/unmatched_folders")
     return write_table(accuracy.accuracy_by_class(outcomes, classes), f"{target}/accuracy")
@@ -103,7 +99,7 @@ def evaluation_report(
     counts = replay_cascade(outputs, settings).select("image_id", "final_count")
     outcomes = counts.join(accuracy.cascade_truth(files, label_files, classes), "image_id")
     judged = materialize(outcomes.selectExpr("*", "final_count = truth_count AS correct"))
-    return _write_report(judged, f"{target}/report")
+    return write_table(accuracy.in_report_order(judged), f"{target}/report")
 
 
 def compare_methods(

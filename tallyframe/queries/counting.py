@@ -17,7 +17,7 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _class_folders(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     tables = Tables(spark, data_dir)
-    return tables.balanced("image_files"), tables["label_files"], tables["pipe_classes"]
+    return tables.balanced("image_files"), tables.balanced("label_files"), tables["pipe_classes"]
 
 
 def count_objects(spark: SparkSession, data_dir: str) -> DataFrame:

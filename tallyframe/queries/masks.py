@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyframe.operators import counting, masks, pictures
 from tallyframe.operators.labels import attach_annotations, with_label_boxes
 from tallyframe.plans.datasets import export_masks
-from tallyframe.runtime import scratch_folder
+from tallyframe.runtime import join_bulky, scratch_folder
 from tallyframe.sources.coco import read_coco
 from tallyframe.sources.tables import Tables
 
@@ -44,8 +44,8 @@ def count_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crop_to_roi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each picture cut down to its region of interest."""
-    contents = Tables(spark, data_dir).balanced("image_files").select("image_id", "file_bytes")
-    crops = pictures.crop_to_roi(contents.join(mask_roi(spark, data_dir).where("roi_x1 IS NOT NULL"), "image_id"))
+    contents = Tables(spark, data_dir)["image_files"].select("image_id", "file_bytes")
+    crops = pictures.crop_to_roi(join_bulky(contents, mask_roi(spark, data_dir).where("roi_x1 IS NOT NULL")))
     return crops.where("readable").select(
         "image_id",
         F.col("image.width").alias("crop_width"),

@@ -80,6 +80,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
 
 
+def join_bulky(bulky: DataFrame, details: DataFrame, key: str = "image_id") -> DataFrame:
+    """An inner join of pictures or maps with facts about them, spread for the costly step that follows.
+
+    Such rows compress so well that Spark, going by file sizes, would take them for small and broadcast them.
+    """
+    return spread(bulky, key).join(details.hint("merge"), key)
+
+
 def balance(rows: DataFrame) -> DataFrame:
     """Deal a small table of costly rows out to all cores. A large one has splits enough and stays put."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
