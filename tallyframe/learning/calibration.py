@@ -37,6 +37,7 @@ def calibrate_confidence(
     judged = judged_calls(calls, files.where(paths.in_split(("train", "valid"))), label_files)
     outcomes = materialize(
         match_detections(judged, sound_boxes(detections, truncate=False), MATCH_IOUS[:1])
+        .where("box_no IS NOT NULL")
         .groupBy("model_name", F.expr("top_folder = 'train' AS trains"), "conf")
         .agg(F.expr("count(*) AS boxes"), F.expr("sum(hits) AS hits"))
     )

@@ -227,11 +227,11 @@ def _validate(images: DataFrame, history: list[Weights], classes: DataFrame) ->
         "epoch int, image_id bigint, box_no int, class_id bigint, conf double, "
         "x1 double, y1 double, x2 double, y2 double"
     )
-    boxes = images.select("image_id", F.inline("proposals")).mapInArrow(detect, schema)
+    boxes = materialize(images.select("image_id", F.inline("proposals")).mapInArrow(detect, schema))
     judged = images.selectExpr("image_id", "truths", f"explode(sequence(1, {len(history)})) AS epoch")
-    matches = materialize(match_detections(judged, boxes, keys=["epoch", *_IMAGE]))
-    truths = materialize(metrics.count_truths(judged, classes, ["epoch"]))
-    at_threshold = metrics.precision_recall(truths, matches.where(passes_direct()), ["epoch"])
-    overall = at_threshold.join(metrics.mean_average_precision(truths, matches, ["epoch"]), ["epoch", "class_name"])
+    keys = ["epoch", *_IMAGE]
+    counted = match_detections(judged, boxes.where(passes_direct()), MATCH_IOUS[:1], keys=keys)
+    ranked = metrics.mean_average_precision(match_detections(judged, boxes, keys=keys), classes, ["epoch"])
+    overall = metrics.precision_recall(counted, classes, ["epoch"]).join(ranked, ["epoch", "class_name"])
     scores = overall.where("class_name = 'all'").withColumnsRenamed({"ap50": "map50", "ap50_95": "map50_95"})
     return scores.select("epoch", *_SCORES)

@@ -17,7 +17,7 @@ from tallyframe.defaults import CASCADE_IOU, CLUSTER_RADIUS, CROWD_SIZE
 from tallyframe.functions.boxes import CORNERS
 from tallyframe.functions.scalars import double_literal
 from tallyframe.kernels import graphs
-from tallyframe.operators.detections import CALL, best_first, count_boxes, distinct_boxes
+from tallyframe.operators.detections import CALL, VISITING_ORDER, count_boxes, distinct_boxes
 from tallyframe.operators.groups import (
     MAX_GROUP_ROWS,
     corner_matrix,
@@ -47,7 +47,7 @@ def cluster_boxes(boxes: DataFrame, radius: float = CLUSTER_RADIUS, max_group_ro
 
     ordinary, large = split_by_size(boxes.select(*CALL, "box_no", *CORNERS), CALL, max_group_rows)
     schema = with_fields(ordinary.schema, "cluster_id int, cluster_size bigint, call_size bigint")
-    clustered = map_groups(ordinary, CALL, ["box_no"], label, schema)
+    clustered = map_groups(ordinary, CALL, [("box_no", "ascending")], label, schema)
     return clustered if large is None else clustered.unionByName(_cluster_by_joins(large, radius, max_group_rows))
 
 
@@ -89,7 +89,7 @@ def crowd_adjusted_count(
 
     ordinary, large = split_by_size(boxes.select(*CALL, "box_no", "conf", *CORNERS), CALL, max_group_rows)
     schema = with_fields(boxes.select(*CALL).schema, "confident bigint, kept bigint, clusters bigint")
-    tallies = map_groups(ordinary, CALL, best_first(), tally, schema)
+    tallies = map_groups(ordinary, CALL, VISITING_ORDER, tally, schema)
     if large is not None:
         survivors = suppress_overlaps(large, iou, max_group_rows=max_group_rows)
         tallies = tallies.unionByName(
@@ -174,7 +174,8 @@ def _components_in_tasks(edges: DataFrame) -> DataFrame:
         return pa.table([rows["call_id"].take(first % len(rows)), ends[first], ends[first][root]], schema.names)
 
     schema = with_fields(edges.select(*CALL).schema, "member bigint, successor bigint")
-    return map_groups(edges, CALL, ["node", "other"], connect, schema, identity=["node", "other"])
+    order = [("node", "ascending"), ("other", "ascending")]
+    return map_groups(edges, CALL, order, connect, schema, identity=["node", "other"])
 
 
 def _replace(rows: DataFrame, column: str, successors: DataFrame) -> DataFrame:

@@ -15,14 +15,18 @@ from tallyframe.defaults import CASCADE_CONFIDENCE, DIRECT_CONFIDENCE, MAX_DETEC
 from tallyframe.functions import paths
 from tallyframe.functions.boxes import CORNERS, captions, corners, is_sound, passes_cascade, passes_direct
 from tallyframe.operators.catalog import with_class
+from tallyframe.operators.groups import split_by_size
 from tallyframe.operators.ranking import BUCKET_ROWS, number_rows
 
 CALL = ("call_id",)
 
+# The order in which boxes are visited: by falling confidence, then in model order.
+VISITING_ORDER = (("conf", "descending"), ("box_no", "ascending"))
+
 
 def best_first() -> list[Column]:
-    """The order in which boxes are visited: by falling confidence, then in model order."""
-    return [F.desc("conf"), F.asc("box_no")]
+    """``VISITING_ORDER`` for Spark."""
+    return [F.desc(name) if direction == "descending" else F.asc(name) for name, direction in VISITING_ORDER]
 
 
 def distinct_boxes(boxes: DataFrame, keys: Sequence[str] = CALL) -> DataFrame:
@@ -99,10 +103,18 @@ def latest_calls(calls: DataFrame, keys: Sequence[str] = ("image_id", "model_nam
     return calls.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
 
 
-def number_detections(boxes: DataFrame) -> DataFrame:
-    """Number each call's boxes from 1 in model order and caption them."""
-    bucket = F.expr(f"box_no div {BUCKET_ROWS}")
-    numbered = number_rows(distinct_boxes(boxes), CALL, bucket, ["box_no"], "ordinal")
+def number_detections(boxes: DataFrame, max_group_rows: int = BUCKET_ROWS) -> DataFrame:
+    """Number each call's boxes from 1 in model order and caption them. Only large calls need buckets."""
+    ordinary, large = split_by_size(boxes, CALL, max_group_rows)
+    in_order = Window.partitionBy(*CALL).orderBy("box_no")
+    numbered = (
+        ordinary.withColumns({"ordinal": F.dense_rank().over(in_order), "previous": F.lag("box_no").over(in_order)})
+        .where("previous IS DISTINCT FROM box_no")
+        .drop("previous")
+    )
+    if large is not None:
+        bucket = F.expr(f"box_no div {max_group_rows}")
+        numbered = numbered.unionByName(number_rows(distinct_boxes(large), CALL, bucket, ["box_no"], "ordinal"))
     return numbered.select("call_id", "box_no", F.expr("int(ordinal) AS ordinal"), *captions("ordinal"))
 
 

@@ -8,7 +8,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,13 +19,25 @@ from tallyframe.runtime import broadcast_if_small, materialize, ship_package
 MAX_GROUP_ROWS = 10_000
 
 
+def large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
+    """The keys and ``group_size`` of groups above the limit, if any. This runs a job that shuffles only counts."""
+    large = rows.groupBy(*keys).agg(F.expr("count(*) AS group_size")).where(f"group_size > {limit}")
+    if large.isEmpty():
+        return None
+    large = materialize(large)
+    return broadcast_if_small(large, large.count())
+
+
+def set_apart(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows outside ``groups``, and those inside."""
+    outside, inside = (rows.join(groups, list(keys), how).select(rows.columns) for how in ("anti", "semi"))
+    return outside, inside
+
+
 def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups up to ``limit`` rows, and those of larger groups or None if there are none."""
-    large = _large_groups(rows, keys, limit)
-    if large is None:
-        return rows, None
-    small_rows, large_rows = (rows.join(large, list(keys), how).select(rows.columns) for how in ("anti", "semi"))
-    return small_rows, large_rows
+    large = large_groups(rows, keys, limit)
+    return (rows, None) if large is None else set_apart(rows, large, keys)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, identity: str, limit: int = MAX_GROUP_ROWS) -> DataFrame:
@@ -33,7 +45,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, identity: str, lim
 
     Adaptive execution judges skew by a join's input, and misses narrow rows that meet a wide ``lookup`` row.
     """
-    hot = _large_groups(rows, [key], limit)
+    hot = large_groups(rows, [key], limit)
     if hot is None:
         return rows.join(lookup, key)
 
@@ -45,46 +57,40 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, identity: str, lim
     return salted(rows, f"pmod(xxhash64({identity}), {parts})").join(copies, [key, "salt"]).drop("salt")
 
 
-def _large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
-    """The keys and ``group_size`` of groups above the limit. This runs a job, which shuffles only partial counts."""
-    large = rows.groupBy(*keys).agg(F.expr("count(*) AS group_size")).where(f"group_size > {limit}")
-    if large.isEmpty():
-        return None
-    large = materialize(large)
-    return broadcast_if_small(large, large.count())
-
-
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column | str],
+    order: Sequence[tuple[str, str]],
     work: Callable[[pa.Table, np.ndarray], pa.Table],
     schema: StructType,
     identity: Sequence[str] = ("box_no",),
 ) -> DataFrame:
     """Call ``work`` with many whole groups at a time, in ``order``, and each row's group number.
 
-    ``keys`` are never null. Rows of a group with the same ``identity`` are copies, which ``order`` puts
-    side by side; only one is passed on. ``applyInArrow`` would make one call and one Arrow stream per
+    ``keys`` are never null, and ``order`` holds Arrow sort keys. Rows of a group with the same ``identity``
+    are copies, of which one is passed on. ``applyInArrow`` would make one call and one Arrow stream per
     group, which costs far more than the work on a picture's few dozen boxes.
     """
     ship_package(rows.sparkSession)
 
+    def on_whole_groups(table: pa.Table) -> list[pa.RecordBatch]:
+        table = table.combine_chunks().sort_by([*((key, "ascending") for key in keys), *order])
+        table = table.filter(_differs_from_previous(table, [*keys, *identity]))
+        return work(table, _differs_from_previous(table, keys).cumsum() - 1).to_batches()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished: list[pa.RecordBatch] = []
         for batch in batches:
-            table = pa.Table.from_batches([*unfinished, batch]).combine_chunks()
-            table = table.filter(_differs_from_previous(table, [*keys, *identity]))
-            group = _differs_from_previous(table, keys).cumsum() - 1
-            last = int(np.searchsorted(group, group[-1]))
+            table = pa.Table.from_batches([*unfinished, batch])
+            last = np.flatnonzero(_differs_from_previous(table, keys))[-1]
             if last:
-                yield from work(table.slice(0, last), group[:last]).to_batches()
+                yield from on_whole_groups(table.slice(0, last))
             unfinished = table.slice(last).to_batches()
         if unfinished:
-            table = pa.Table.from_batches(unfinished)
-            yield from work(table, np.zeros(len(table), np.int64)).to_batches()
+            yield from on_whole_groups(pa.Table.from_batches(unfinished))
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+    # On a single key Spark sorts by radix, which is why the order within groups is left to Arrow.
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
 
 
 def _differs_from_previous(table: pa.Table, columns: Sequence[str]) -> np.ndarray:

@@ -19,14 +19,15 @@ from tallyframe.functions import paths
 from tallyframe.functions.boxes import CORNERS, MAX_COORDINATE
 from tallyframe.functions.scalars import double_literal
 from tallyframe.kernels import graphs
-from tallyframe.operators.detections import CALL, best_first, distinct_boxes
+from tallyframe.operators.detections import CALL, VISITING_ORDER, distinct_boxes
 from tallyframe.operators.groups import (
     MAX_GROUP_ROWS,
     corner_matrix,
     flatten_lists,
+    large_groups,
     map_groups,
     salted_join,
-    split_by_size,
+    set_apart,
     union_all,
     with_fields,
 )
@@ -40,6 +41,7 @@ _TOLERANCE = 1e-9
 # Label coordinates are unchecked. Those beyond this are too far out to match any sound box.
 _REACH = 10 * MAX_COORDINATE
 
+_BOX = ("box_no", "class_id", "conf")
 _OUTCOME = "line_no int, truth_class_id bigint, iou double, hits int"
 
 
@@ -73,15 +75,21 @@ def match_detections(
     keys: Sequence[str] = CALL,
     max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
-    """One row per box of a judged call: the call's columns, ``box_no``, ``class_id``, ``conf`` and the outcome.
+    """A full outer join of each judged call's boxes with its true boxes, beside the call's other columns.
 
-    Bit i of ``hits`` is set if the box is matched at ``ious[i]``. ``line_no``, ``truth_class_id`` and
-    ``iou`` describe the match at the first threshold, and are null without one.
+    A box is ``box_no``, ``class_id`` and ``conf``; a true box is ``line_no`` and ``truth_class_id``. They
+    share a row, with their ``iou``, if they are matched at the first threshold. Bit i of ``hits`` is set
+    if the row's box is matched at ``ious[i]``.
     """
     least = [iou - _TOLERANCE for iou in ious]
-    ordinary, large = split_by_size(boxes.select(*keys, "box_no", "class_id", "conf", *CORNERS), keys, max_group_rows)
-    matched = _match_in_tasks(judged, ordinary, least, by_class, keys)
-    return matched if large is None else matched.unionByName(_match_by_joins(judged, large, least, by_class, keys))
+    boxes = boxes.select(*keys, *_BOX, *CORNERS)
+    large = large_groups(boxes, keys, max_group_rows)
+    if large is None:
+        return _match_in_tasks(judged, boxes, least, by_class, keys)
+    small_calls, large_calls = set_apart(judged, large, keys)
+    small_boxes, large_boxes = set_apart(boxes, large, keys)
+    matched = _match_in_tasks(small_calls, small_boxes, least, by_class, keys)
+    return matched.unionByName(_match_by_joins(large_calls, large_boxes, least, by_class, keys))
 
 
 def _match_in_tasks(
@@ -89,66 +97,83 @@ def _match_in_tasks(
 ) -> DataFrame:
     """Each call's own row travels in the same shuffle as its boxes, in place of a join before or after."""
     call_columns = [name for name in judged.columns if name != "truths"]
-    box_columns = ["box_no", "class_id", "conf"]
 
     def match(rows: pa.Table, group: np.ndarray) -> pa.Table:
         is_call = rows["box_no"].is_null().to_numpy()
         wanted = ~is_call & np.isin(group, group[is_call])
-        calls, found = rows.filter(is_call), rows.select([*box_columns, *CORNERS]).filter(wanted)
-        call_of_box = np.searchsorted(group[is_call], group[wanted])
-        outcome = _outcomes(found, call_of_box, *flatten_lists(calls["truths"]), least, by_class)
-        columns = calls.select(call_columns).take(call_of_box).columns + found.select(box_columns).columns
-        return pa.table(columns + outcome, schema.names)
+        calls, found = rows.filter(is_call), rows.select([*_BOX, *CORNERS]).filter(wanted)
+        truths, call_of_truth = flatten_lists(calls["truths"])
+        call = np.concatenate([np.searchsorted(group[is_call], group[wanted]), call_of_truth])
+        partner, overlap, hits = _partners(found, truths, call, least, by_class)
+
+        # Each box makes a row, and so does each true box that no box took.
+        missed = np.setdiff1d(np.arange(len(truths)), partner)
+        owner, truth = np.append(np.arange(len(found)), len(found) + missed), np.append(partner, missed)
+        no_box, no_truth = owner >= len(found), truth < 0
+        columns = [
+            *calls.select(call_columns).take(call[owner]).columns,
+            *found.select(_BOX).take(pa.array(owner, mask=no_box)).columns,
+            *truths.select(["line_no", "class_id"]).take(pa.array(truth, mask=no_truth)).columns,
+            pa.array(np.pad(overlap, (0, len(missed))), mask=no_box | no_truth),
+            np.pad(hits, (0, len(missed))),
+        ]
+        return pa.table(columns, schema.names)
 
     together = boxes.unionByName(judged, allowMissingColumns=True)
-    schema = with_fields(together.select(*call_columns, *box_columns).schema, _OUTCOME)
-    return map_groups(together, keys, best_first(), match, schema)
-
-
-def _outcomes(
-    boxes: pa.Table,
-    call_of_box: np.ndarray,
-    truths: pa.Table,
-    call_of_truth: np.ndarray,
-    least: Sequence[float],
-    by_class: bool,
-) -> list[pa.Array]:
-    in_reach = (abs(corner_matrix(truths)) <= _REACH).all(axis=0)
-    truths, group = truths.filter(in_reach), np.concatenate([call_of_box, call_of_truth[in_reach]])
+    schema = with_fields(together.select(*call_columns, *_BOX).schema, _OUTCOME)
+    return map_groups(together, keys, VISITING_ORDER, match, schema)
+
+
+def _partners(
+    boxes: pa.Table, truths: pa.Table, call: np.ndarray, least: Sequence[float], by_class: bool
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each box's true box at the first threshold or -1, their overlap, and its hits. ``call`` covers both tables."""
     if by_class:
         classes = np.concatenate([boxes["class_id"].to_numpy(), truths["class_id"].to_numpy()])
         kinds, kind = np.unique(classes, return_inverse=True)
-        group = group * len(kinds) + kind
-    corners = np.hstack([corner_matrix(boxes), corner_matrix(truths)])
-    hits, partner, overlap = np.zeros(len(boxes), np.int32), np.zeros(len(boxes), np.int64), np.zeros(len(boxes))
-    for step, (box, truth, iou) in enumerate(graphs.match(group, corners, len(boxes), least)):
+        call = call * len(kinds) + kind
+    true_corners = corner_matrix(truths)
+    corners = np.hstack([corner_matrix(boxes), np.where((abs(true_corners) <= _REACH).all(axis=0), true_corners, 0)])
+    partner, overlap, hits = np.full(len(boxes), -1), np.zeros(len(boxes)), np.zeros(len(boxes), np.int32)
+    for step, (box, truth, iou) in enumerate(graphs.match(call, corners, len(boxes), least)):
         hits[box] |= 1 << step
         if step == 0:
             partner[box], overlap[box] = truth, iou
-    missed = hits & 1 == 0
-    partners = truths.select(["line_no", "class_id"]).take(pa.array(partner, mask=missed))
-    return [*partners.columns, pa.array(overlap, mask=missed), pa.array(hits)]
+    return partner, overlap, hits
 
 
 def _match_by_joins(
     judged: DataFrame, boxes: DataFrame, least: Sequence[float], by_class: bool, keys: Sequence[str]
 ) -> DataFrame:
-    """Take every candidate pair that is the first choice of both its ends, until no pair is left."""
     keys = list(keys)
     rivals = [*keys, "class_id"] if by_class else keys
-    boxes = materialize(distinct_boxes(boxes, keys))
-    judged = materialize(judged.join(boxes.select(keys).distinct(), keys, "semi"))
-    truths = judged.select(*keys, F.inline("truths")).where(" AND ".join(f"abs({x}) <= {_REACH}" for x in CORNERS))
-    truths = truths.withColumn("truth_class_id", F.col("class_id"))
-    thresholds = ", ".join(map(double_literal, least))
-    pairs = materialize(
-        overlap_join(overlap_cells(boxes, min(least)), overlap_cells(truths, min(least)), rivals)
+    judged, boxes = materialize(judged), materialize(distinct_boxes(boxes, keys))
+    truths = judged.select(*keys, F.inline("truths")).withColumn("truth_class_id", F.col("class_id"))
+    in_reach = truths.where(" AND ".join(f"abs({corner}) <= {_REACH}" for corner in CORNERS))
+    candidates = (
+        overlap_join(overlap_cells(boxes, min(least)), overlap_cells(in_reach, min(least)), rivals)
         .where(f"iou >= {double_literal(min(least))}")
         .select(*(f"a.{key}" for key in keys), "a.box_no", "a.conf", "b.line_no", "b.truth_class_id", "iou")
-        .selectExpr("*", f"posexplode(array({thresholds})) AS (step, threshold)")
+        .select("*", F.posexplode(F.lit(list(least))).alias("step", "threshold"))
         .where("iou >= threshold")
     )
+    partner = [F.expr(f"max(IF(step = 0, {name}, NULL)) AS {name}") for name in ("line_no", "truth_class_id", "iou")]
+    hits = F.expr("bit_or(shiftleft(1, step)) AS hits")
+    outcomes = _take_first_choices(candidates, keys).groupBy(*keys, "box_no").agg(*partner, hits)
+    missed = truths.select(*keys, "line_no", "truth_class_id").join(outcomes, [*keys, "line_no"], "anti")
+    return (
+        boxes.drop(*CORNERS)
+        .join(outcomes, [*keys, "box_no"], "left")
+        .unionByName(missed, allowMissingColumns=True)
+        .fillna(0, ["hits"])
+        .join(judged.drop("truths"), keys)
+    )
+
+
+def _take_first_choices(candidates: DataFrame, keys: list[str]) -> DataFrame:
+    """Take every pair that is the first choice of both its ends, until no pair has two free ends."""
     box_end, truth_end = [*keys, "step", "box_no"], [*keys, "step", "line_no"]
+    pairs = materialize(candidates)
     taken = [pairs.limit(0)]
     while not pairs.isEmpty():
         box_choice = pairs.groupBy(box_end).agg(F.expr("min_by(line_no, struct(-iou, line_no)) AS line_no"))
@@ -156,9 +181,4 @@ def _match_by_joins(
         mutual = materialize(truth_choice.select("pair.*").join(box_choice, [*box_end, "line_no"], "semi"))
         taken.append(mutual)
         pairs = materialize(pairs.join(mutual, truth_end, "anti").join(mutual, box_end, "anti"))
-    outcomes = union_all(taken).groupBy(*keys, "box_no").agg(
-        *(F.expr(f"max(IF(step = 0, {name}, NULL)) AS {name}") for name in ("line_no", "truth_class_id", "iou")),
-        F.expr("bit_or(shiftleft(1, step)) AS hits"),
-    )
-    matched = boxes.drop(*CORNERS).join(outcomes, [*keys, "box_no"], "left").fillna(0, ["hits"])
-    return matched.join(judged.drop("truths"), keys)
+    return union_all(taken)

@@ -1,13 +1,13 @@
-"""Detection quality: precision, recall, average precision and confusion between classes.
+"""Detection quality from the result of ``match_detections``, which each operator reads once.
 
-``judged`` is the result of ``judged_calls`` and ``matches`` that of ``match_detections``.
+Results have a row for each group and kind of pipe that has true boxes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.defaults import BACKGROUND, MATCH_IOUS
@@ -21,14 +21,22 @@ BY_FOLDER = ("model_name", "top_folder")
 # Precision is averaged over the recalls 0, 1/100, ..., 1.
 _RECALL_STEPS = 100
 
-_CURVE_BUCKETS = 1024
+_CURVE_BUCKETS = 256
 _HISTOGRAM_BINS = 4096
 
 
-def count_truths(judged: DataFrame, classes: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The number of true boxes per group and kind of pipe that has any."""
-    boxes = judged.select(*by, F.explode("truths.class_id").alias("class_id"))
-    return boxes.groupBy(*by, "class_id").agg(F.expr("count(*) AS truths")).join(pipe_kinds(classes), "class_id")
+def _tally(matches: DataFrame, by: Sequence[Column | str], curves: int = 1) -> DataFrame:
+    """``truths``, ``boxes`` and, as ``hits_0`` and so on, the hits at the first thresholds, per group and class."""
+    return matches.groupBy(*by, F.expr("nvl(class_id, truth_class_id) AS class_id")).agg(
+        F.expr("count(line_no) AS truths"),
+        F.expr("count(box_no) AS boxes"),
+        *(F.expr(f"sum(getbit(hits, {curve})) AS hits_{curve}") for curve in range(curves)),
+    )
+
+
+def _totals(tallies: DataFrame, keys: list[str], classes: DataFrame) -> DataFrame:
+    sums = map(F.expr, ["sum(truths) AS truths", "sum(boxes) AS boxes", "sum(hits_0) AS hits"])
+    return tallies.groupBy(keys).agg(*sums).where("truths > 0").join(pipe_kinds(classes), "class_id")
 
 
 def _with_all_classes(per_class: DataFrame, by: Sequence[str], sums: Sequence[str], means: Sequence[str]) -> DataFrame:
@@ -41,49 +49,44 @@ def _with_all_classes(per_class: DataFrame, by: Sequence[str], sums: Sequence[st
     )
 
 
-def precision_recall(truths: DataFrame, matches: DataFrame, by: Sequence[str] = BY_FOLDER) -> DataFrame:
-    """Precision and recall at the first overlap threshold, for the groups and classes of ``count_truths``."""
-    found = matches.groupBy(*by, "class_id").agg(F.expr("count(*) AS boxes"), F.expr("sum(hits & 1) AS hits"))
-    per_class = (
-        truths.join(found, [*by, "class_id"], "left")
-        .fillna(0, ["boxes", "hits"])
-        .selectExpr("*", "nvl(try_divide(hits, boxes), 0) AS box_precision", "hits / truths AS box_recall")
+def precision_recall(matches: DataFrame, classes: DataFrame, by: Sequence[str] = BY_FOLDER) -> DataFrame:
+    """Precision and recall at the first overlap threshold."""
+    per_class = _totals(_tally(matches, by), [*by, "class_id"], classes).selectExpr(
+        "*", "nvl(try_divide(hits, boxes), 0) AS box_precision", "hits / truths AS box_recall"
     )
     return _with_all_classes(per_class, by, ["truths", "boxes", "hits"], ["box_precision", "box_recall"])
 
 
-def mean_average_precision(truths: DataFrame, matches: DataFrame, by: Sequence[str] = BY_FOLDER) -> DataFrame:
-    """Exact average precision at IoU 0.50 and over 0.50 to 0.95, for the groups and classes of ``count_truths``."""
-    keys = [*by, "class_id"]
+def mean_average_precision(matches: DataFrame, classes: DataFrame, by: Sequence[str] = BY_FOLDER) -> DataFrame:
+    """Exact average precision at IoU 0.50 and over 0.50 to 0.95."""
+    keys, curves = [*by, "class_id"], len(MATCH_IOUS)
+    cutoffs = materialize(_tally(matches, [*by, "conf"], curves))
+    totals = _totals(cutoffs, keys, classes)
     per_class = (
-        _average_precisions(truths, matches, keys, len(MATCH_IOUS))
+        _area_under(_exact_points(cutoffs, keys, curves), totals, keys)
         .groupBy(keys)
-        .agg(F.expr("sum(IF(curve = 0, ap, 0)) AS ap50"), F.expr(f"sum(ap) / {len(MATCH_IOUS)} AS ap50_95"))
+        .agg(F.expr("sum(IF(curve = 0, ap, 0)) AS ap50"), F.expr(f"sum(ap) / {curves} AS ap50_95"))
     )
-    complete = truths.join(per_class, keys, "left").fillna(0, ["ap50", "ap50_95"])
+    complete = totals.join(per_class, keys, "left").fillna(0, ["ap50", "ap50_95"])
     return _with_all_classes(complete, by, ["truths"], ["ap50", "ap50_95"])
 
 
-def _average_precisions(truths: DataFrame, matches: DataFrame, keys: list[str], curves: int) -> DataFrame:
-    """``ap`` of the first ``curves`` thresholds. Each distinct confidence is a cutoff, so ties enter together."""
+def _exact_points(cutoffs: DataFrame, keys: list[str], curves: int) -> DataFrame:
+    """A point on each ``curve`` for each distinct confidence that adds a hit; tied boxes enter together."""
     hits = [f"hits_{curve}" for curve in range(curves)]
-    cutoffs = matches.groupBy(*keys, "conf").agg(
-        F.expr("count(*) AS boxes"), *(F.expr(f"sum(getbit(hits, {bit})) AS {name}") for bit, name in enumerate(hits))
-    )
-    bucket = F.expr(f"-floor(conf * {_CURVE_BUCKETS})")
     sums = {f"all_{name}": name for name in ["boxes", *hits]}
-    totals = running_sums(materialize(cutoffs), keys, bucket, [F.desc("conf")], sums)
+    bucket = F.expr(f"-floor(conf * {_CURVE_BUCKETS})")
+    running = running_sums(cutoffs.where("boxes > 0"), keys, bucket, [F.desc("conf")], sums)
     found = ", ".join(f"IF({name} > 0, all_{name}, NULL)" for name in hits)
-    points = totals.selectExpr(*keys, "all_boxes AS shown", f"posexplode(array({found})) AS (curve, found)")
-    return _area_under(points, truths, keys)
+    return running.selectExpr(*keys, "all_boxes AS shown", f"posexplode(array({found})) AS (curve, found)")
 
 
-def _area_under(points: DataFrame, truths: DataFrame, keys: list[str]) -> DataFrame:
+def _area_under(points: DataFrame, totals: DataFrame, keys: list[str]) -> DataFrame:
     """Interpolated average precision of each ``curve``, from points of ``found`` hits among ``shown`` boxes."""
     downward = Window.partitionBy(*keys, "curve").orderBy(F.desc("recall_step"))
     return (
         points.where("found > 0")
-        .join(truths, keys)
+        .join(totals, keys)
         .groupBy(*keys, "curve", F.expr(f"{_RECALL_STEPS} * found div truths AS recall_step"))
         .agg(F.expr("max(found / shown) AS precision"))
         .withColumn("best", F.max("precision").over(downward))
@@ -94,69 +97,45 @@ def _area_under(points: DataFrame, truths: DataFrame, keys: list[str]) -> DataFr
 
 
 def approx_average_precision(
-    truths: DataFrame, matches: DataFrame, by: Sequence[str] = ("model_name",), max_error: float = 0.01
+    matches: DataFrame, classes: DataFrame, by: Sequence[str] = ("model_name",), max_error: float = 0.01
 ) -> DataFrame:
     """Average precision at the first threshold, within ``max_error``, from a histogram of confidences.
 
     Putting a bin's hits last or first bounds the true value from both sides. A group whose bounds are
-    too far apart is worked out exactly.
+    too far apart is read again and worked out exactly.
     """
     keys = [*by, "class_id"]
-    downward = Window.partitionBy(keys).orderBy(F.desc("bin"))
-    bins = materialize(
-        matches.groupBy(*keys, F.expr(f"width_bucket(conf, 0, 1, {_HISTOGRAM_BINS}) AS bin"))
-        .agg(F.expr("count(*) AS boxes"), F.expr("sum(hits & 1) AS hits"))
-        .withColumns({"found": F.sum("hits").over(downward), "through": F.sum("boxes").over(downward)})
-    )
-    points = bins.selectExpr(*keys, "found", "posexplode(array(through, through - boxes + hits)) AS (curve, shown)")
+    bins = materialize(_tally(matches, [*by, F.expr(f"width_bucket(conf, 0, 1, {_HISTOGRAM_BINS}) AS bin")]))
+    totals, downward = _totals(bins, keys, classes), Window.partitionBy(keys).orderBy(F.desc("bin"))
+    points = bins.withColumns({"found": F.sum("hits_0").over(downward), "through": F.sum("boxes").over(downward)})
+    points = points.selectExpr(*keys, "found", "posexplode(array(through, through - boxes + hits_0)) AS (curve, shown)")
     bounds = materialize(
-        _area_under(points, truths, keys)
+        _area_under(points, totals, keys)
         .groupBy(keys)
         .agg(F.expr("avg(ap) AS ap"), F.expr(f"(max(ap) - min(ap)) / 2 < {max_error} AS close"))
     )
     estimates, vague = bounds.where("close").drop("close"), bounds.where("NOT close")
     if not vague.isEmpty():
-        exact = _average_precisions(truths, matches.join(vague, keys, "semi"), keys, curves=1)
-        estimates = estimates.unionByName(exact.drop("curve"))
-    totals = bins.groupBy(keys).agg(F.sum("boxes").alias("boxes"), F.sum("hits").alias("hits"))
-    return (
-        truths.join(totals, keys, "left")
-        .join(estimates, keys, "left")
-        .selectExpr(*keys, "truths", "nvl(boxes, 0) AS boxes", "nvl(hits, 0) AS hits", "nvl(ap, 0) AS ap50")
-    )
+        cutoffs = materialize(_tally(matches.join(vague, keys, "semi"), [*by, "conf"]))
+        estimates = estimates.unionByName(_area_under(_exact_points(cutoffs, keys, 1), totals, keys).drop("curve"))
+    return totals.join(estimates, keys, "left").selectExpr(*keys, "truths", "boxes", "hits", "nvl(ap, 0) AS ap50")
 
 
 def class_confusion(judged: DataFrame, boxes: DataFrame, classes: DataFrame) -> DataFrame:
-    """Each model's cases by true and predicted class, matching across classes at IoU 0.50.
+    """Each model's cases by true and predicted class, matching the known kinds across classes at IoU 0.50.
 
     A box without a partner is imagined and a true box without one is missed; both pair with ``background``.
     """
     kinds = pipe_kinds(classes)
-    judged = (
-        judged.withColumn("kinds", kinds.selectExpr("collect_list(class_id)").scalar())
-        .selectExpr("call_id", "model_name", "filter(truths, box -> array_contains(kinds, box.class_id)) AS truths")
-    )
-    matches = match_detections(judged, boxes.join(kinds, "class_id", "semi"), MATCH_IOUS[:1], by_class=False)
-    # Every true box starts as missed, and each match takes one away again.
-    missed = judged.selectExpr(
-        "model_name", "explode(truths.class_id) AS true_id", "NULL AS predicted_id", "1L AS cases"
-    )
-    found = (
-        matches.groupBy("model_name", "truth_class_id", "class_id")
-        .count()
-        .selectExpr(
-            "model_name",
-            "truth_class_id AS true_id",
-            "stack(2, class_id, count, NULL, -count) AS (predicted_id, cases)",
-        )
+    judged = judged.withColumn("kinds", kinds.selectExpr("collect_list(class_id)").scalar()).selectExpr(
+        "call_id", "model_name", "filter(truths, box -> array_contains(kinds, box.class_id)) AS truths"
     )
     return (
-        found.unionByName(missed)
-        .groupBy("model_name", "true_id", "predicted_id")
-        .agg(F.sum("cases").alias("cases"))
-        .where("cases > 0")
-        .join(kinds.toDF("true_id", "true_class"), "true_id", "left")
-        .join(kinds.toDF("predicted_id", "predicted_class"), "predicted_id", "left")
+        match_detections(judged, boxes.join(kinds, "class_id", "semi"), MATCH_IOUS[:1], by_class=False)
+        .groupBy("model_name", "truth_class_id", "class_id")
+        .agg(F.expr("count(*) AS cases"))
+        .join(kinds.toDF("truth_class_id", "true_class"), "truth_class_id", "left")
+        .join(kinds.toDF("class_id", "predicted_class"), "class_id", "left")
         .select("model_name", "true_class", "predicted_class", "cases")
         .fillna(BACKGROUND, ["true_class", "predicted_class"])
     )

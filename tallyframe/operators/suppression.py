@@ -18,7 +18,7 @@ from tallyframe.defaults import CASCADE_IOU
 from tallyframe.functions.boxes import CORNERS
 from tallyframe.functions.scalars import double_literal
 from tallyframe.kernels import graphs
-from tallyframe.operators.detections import CALL, best_first, distinct_boxes
+from tallyframe.operators.detections import CALL, VISITING_ORDER, best_first, distinct_boxes
 from tallyframe.operators.groups import (
     MAX_GROUP_ROWS,
     corner_matrix,
@@ -59,7 +59,7 @@ def count_survivors(boxes: DataFrame, ious: Sequence[float], max_group_rows: int
 
     ordinary, large = split_by_size(boxes.select(*CALL, "box_no", "conf", *CORNERS), CALL, max_group_rows)
     schema = with_fields(boxes.select(*CALL).schema, "kept array<bigint>")
-    counts = map_groups(ordinary, CALL, best_first(), count, schema)
+    counts = map_groups(ordinary, CALL, VISITING_ORDER, count, schema)
     if large is None:
         return counts
     survivors = union_all(
@@ -91,7 +91,7 @@ def _suppress_in_tasks(boxes: DataFrame, iou: float, by_class: bool) -> DataFram
         kept = graphs.suppress(group, corner_matrix(rows), [iou], classes)[0]
         return rows.filter(kept).append_column("place", pa.array(graphs.places(group[kept]) + 1, pa.int32()))
 
-    return map_groups(boxes, CALL, best_first(), keep, with_fields(boxes.schema, "place int"))
+    return map_groups(boxes, CALL, VISITING_ORDER, keep, with_fields(boxes.schema, "place int"))
 
 
 def _suppress_in_passes(boxes: DataFrame, iou: float, by_class: bool, max_group_rows: int) -> DataFrame:

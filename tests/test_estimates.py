@@ -1,12 +1,13 @@
 """Approximate queries stay within their bounds of the exact figures."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyframe.operators import matching, metrics
+from tallyframe.operators.catalog import class_table
 from tallyframe.operators.detections import sound_boxes
 from tallyframe.queries import boxes, quality
 from tallyframe.queries.boxes_sql import BOXES
+from tallyframe.runtime import materialize
 from tallyframe.sources.tables import Tables
 from tests.support import assert_same_rows, tuples
 
@@ -49,11 +50,11 @@ def test_images_per_class(spark, tables):
 def test_average_precision(spark, tables):
     source = Tables(spark, tables.path)
     judged = matching.judged_calls(source["detector_calls"], source["image_files"], source["label_files"])
-    truths = metrics.count_truths(judged, source["pipe_classes"], ["model_name"])
     matches = matching.match_detections(judged, sound_boxes(source["detections"], truncate=False))
+    inputs = (materialize(matches), source["pipe_classes"], ["model_name"])
     exact = (
-        metrics.mean_average_precision(truths, matches, ["model_name"])
-        .join(metrics.precision_recall(truths, matches, ["model_name"]), ["model_name", "class_name", "truths"])
+        metrics.mean_average_precision(*inputs)
+        .join(metrics.precision_recall(*inputs), ["model_name", "class_name", "truths"])
         .join(source["pipe_classes"], "class_name")
     )
     estimates = quality.approx_average_precision(spark, tables.path)
@@ -62,7 +63,13 @@ def test_average_precision(spark, tables):
 
 def test_confidences_too_close_for_the_histogram_are_ranked_exactly(spark):
     matches = spark.range(200).selectExpr(
-        "'m' AS model_name", "id % 2 AS class_id", "0.5D + id * 1e-7 AS conf", "int((id >= 100) = (id % 2 = 0)) AS hits"
+        "'m' AS model_name",
+        "id AS box_no",
+        "id % 2 AS class_id",
+        "0.5D + id * 1e-7 AS conf",
+        "int((id >= 100) = (class_id = 0)) AS hits",
+        "IF(hits = 1, id, NULL) AS line_no",
+        "IF(hits = 1, class_id, NULL) AS truth_class_id",
     )
-    truths = matches.groupBy("model_name", "class_id").agg(F.sum("hits").alias("truths"))
-    assert_same_rows(metrics.approx_average_precision(truths, matches).select("class_id", "ap50"), [(0, 1.0), (1, 0.5)])
+    estimates = metrics.approx_average_precision(matches, class_table(spark, ["hits first", "hits last"]))
+    assert_same_rows(estimates.select("class_id", "ap50"), [(0, 1.0), (1, 0.5)])

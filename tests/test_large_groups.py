@@ -89,9 +89,11 @@ def test_crowd_adjusted_count(spark, limit):
 def test_matching(spark, limit, by_class):
     truths = {1: CALLS[1][::2], 2: scatter(6, 200, 110, [8, 12, 30]), 3: [], 5: CALLS[5][:3], 6: CALLS[1]}
     ious, expected = [0.5, 0.7], []
-    for call in truths.keys() & CALLS.keys():
-        taken = [by_hand.match(CALLS[call], truths[call], iou, by_class) for iou in ious]
-        for number, box in enumerate(CALLS[call]):
+    for call in truths:
+        taken = [by_hand.match(CALLS.get(call, []), truths[call], iou, by_class) for iou in ious]
+        missed = set(range(len(truths[call]))) - set(taken[0].values())
+        expected += [(call, f"m{call}", None, line, truths[call][line][0], None, 0) for line in missed]
+        for number, box in enumerate(CALLS.get(call, [])):
             line = taken[0].get(number)
             partner = (None, None) if line is None else (truths[call][line][0], by_hand.iou(box, truths[call][line]))
             expected.append((call, f"m{call}", number, line, *partner, (number in taken[0]) + 2 * (number in taken[1])))
@@ -110,6 +112,12 @@ def test_overlapping_pairs_across_grid_levels(spark, iou):
     assert_same_rows(pairs.overlapping_boxes(table(spark, {3: boxes}), iou).select("box_a", "box_b"), expected)
 
 
+def test_numbering(spark, limit):
+    numbered = detections.number_detections(table(spark, CALLS).where("box_no % 2 = 0"), limit)
+    expected = [(call, number, number // 2 + 1) for call, boxes in CALLS.items() for number in range(0, len(boxes), 2)]
+    assert_same_rows(numbered.select("call_id", "box_no", "ordinal"), expected)
+
+
 def test_drawing(spark, limit):
     picture = by_hand.grid(70, 50, lambda x, y: (x, y, 0))
     calls = {1: CALLS[1], 2: CALLS[2][:150] + [(0, 0.5, 9, 9, 2, 30), (0, 0.5, -1, -1, 0, 99)], 3: CALLS[3], 4: []}
