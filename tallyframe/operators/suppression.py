@@ -8,9 +8,11 @@ exactly the same result.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,9 +34,10 @@ from tallyframe.operators.pairs import CELL, overlap_cells, overlap_join
 from tallyframe.operators.ranking import number_by_range
 from tallyframe.runtime import materialize, ship_package
 
-# The best boxes of a cell, and of a call, that one pass looks at; the others wait for a later pass.
-# Up to this number Spark cuts each task's share before the shuffle.
-_CONTENDERS = 1000
+# A pass looks at the best boxes of each cell, and of each of the lanes that a call is dealt into. The
+# others wait for a later pass.
+_CONTENDERS = 256
+_LANES = 48
 
 
 def suppress_overlaps(
@@ -62,10 +65,15 @@ def count_survivors(boxes: DataFrame, ious: Sequence[float], max_group_rows: int
     counts = map_groups(ordinary, CALL, VISITING_ORDER, count, schema)
     if large is None:
         return counts
-    survivors = union_all(
-        _suppress_in_passes(large, iou, False, max_group_rows).select(*CALL, F.lit(step).alias("step"))
-        for step, iou in enumerate(ious)
-    )
+
+    def survivors_at(step: int) -> DataFrame:
+        return _suppress_in_passes(large, ious[step], False, max_group_rows).select(*CALL, F.lit(step).alias("step"))
+
+    # One threshold's passes are small jobs that leave most cores idle, so all thresholds run side by side.
+    with ThreadPoolExecutor(len(ious)) as pool:
+        jobs = [inheritable_thread_target(boxes.sparkSession)(survivors_at) for _ in ious]
+        running = [pool.submit(job, step) for step, job in enumerate(jobs)]
+        survivors = union_all(future.result() for future in running)
     per_step = F.array(*(F.expr(f"count_if(step = {step})") for step in range(len(ious))))
     return counts.unionByName(survivors.groupBy(*CALL).agg(per_step.alias("kept")))
 
@@ -115,8 +123,15 @@ def _suppress_in_passes(boxes: DataFrame, iou: float, by_class: bool, max_group_
 
 def _leading_winners(boxes: DataFrame, iou: float, by_class: bool) -> DataFrame:
     """The survivors among each call's best boxes, which depend on no others. This unravels long chains."""
-    rank = F.row_number().over(Window.partitionBy(*CALL).orderBy(*best_first()))
-    leaders = boxes.withColumn("rank", rank).where(f"rank <= {_CONTENDERS}")
+    lane = Window.partitionBy(*CALL, F.expr(f"pmod(xxhash64(box_no), {_LANES})")).orderBy(*best_first())
+    earlier = Window.partitionBy(*CALL).orderBy(*best_first()).rowsBetween(Window.unboundedPreceding, -1)
+    # Merged, the lanes' best boxes are the call's best boxes up to where the first lane runs out.
+    leaders = (
+        boxes.withColumn("rank", F.row_number().over(lane))
+        .where(f"rank <= {_CONTENDERS}")
+        .withColumn("deepest", F.max("rank").over(earlier))
+        .where(f"nvl(deepest, 0) < {_CONTENDERS}")
+    )
     return _suppress_in_tasks(leaders, iou, by_class).select(*CALL, "box_no")
 
 

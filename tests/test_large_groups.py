@@ -42,6 +42,7 @@ def table(spark, calls):
 def limit(request, spark, monkeypatch):
     """Both ways, with Arrow batches so short that groups span several, and cells that overflow."""
     monkeypatch.setattr(suppression, "_CONTENDERS", 128)
+    monkeypatch.setattr(suppression, "_LANES", 4)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 97)
     yield request.param
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
