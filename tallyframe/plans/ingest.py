@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions import paths
-from tallyframe.runtime import materialize, spread
+from tallyframe.runtime import materialize
 from tallyframe.sources.folders import list_tree, load_files
 from tallyframe.sources.keyed import KeyedTable
 
@@ -31,7 +31,7 @@ def ingest_folders(spark: SparkSession, root: str, target: str, dataset: str | N
     unseen = list_tree(spark, root, dataset).join(table.read(), [*table.keys, "byte_count", "modified_ns"], "anti")
     changed = materialize(unseen)
     if not changed.isEmpty():
-        loaded = load_files(spread(changed, "path"), root).where("file_bytes IS NOT NULL")
+        loaded = load_files(changed, root).where("file_bytes IS NOT NULL")
         described = loaded.withColumns(
             {
                 "layout": paths.layout(),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Mapping
@@ -12,13 +13,16 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Narrow key tables of up to this many rows take a few tens of megabytes as a hash table.
 MAX_BROADCAST_ROWS = 1_000_000
 
-# Spark's default split size: a table with less than this per core cannot be relied on to occupy them all.
-_BYTES_PER_CORE = 128 << 20
+# Spark's default split size. A table with less than one split per core cannot be relied on to occupy them all.
+_SPLIT_BYTES = 128 << 20
 
 _ARCHIVE_NAME = "tallyframe-package.zip"
+_shipping = threading.Lock()
 
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -37,7 +41,17 @@ _SESSION_SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. They also run on any session that the caller already has."""
     builder = SparkSession.builder.appName("tallyframe").config(map={**_SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    fit_shuffles_to_machine(spark)
+    return spark
+
+
+def fit_shuffles_to_machine(spark: SparkSession) -> bool:
+    """On a single machine, use a shuffle partition per core unless the user chose a number. Says whether it did."""
+    applies = spark.sparkContext.master.startswith("local") and spark.conf.get(SHUFFLE_PARTITIONS, None) is None
+    if applies:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return applies
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -69,15 +83,16 @@ def broadcast_if_small(keys: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(keys) if row_count <= MAX_BROADCAST_ROWS else keys
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by ``keys`` into enough partitions for every core.
+def spread(rows: DataFrame, *keys: str, total_bytes: int = 0) -> DataFrame:
+    """Shuffle by ``keys`` into enough partitions for every core, and for ``total_bytes`` if known.
 
     Adaptive execution sizes partitions by bytes, which starves stages that spend milliseconds on a
     row. A join or aggregation on the same keys reuses this shuffle.
     """
     spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS, None) or 0)
+    partitions = max(configured, spark.sparkContext.defaultParallelism, total_bytes // _SPLIT_BYTES)
+    return rows.repartition(partitions, *keys)
 
 
 def join_bulky(bulky: DataFrame, details: DataFrame, key: str = "image_id") -> DataFrame:
@@ -92,7 +107,7 @@ def balance(rows: DataFrame) -> DataFrame:
     """Deal a small table of costly rows out to all cores. A large one has splits enough and stays put."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.repartition(cores) if size < cores * _BYTES_PER_CORE else rows
+    return rows.repartition(cores) if size < cores * _SPLIT_BYTES else rows
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -119,13 +134,17 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, unless it was submitted as an archive."""
-    package = Path(__file__).parent
-    if not package.is_dir() or any(name.endswith(_ARCHIVE_NAME) for name in spark.sparkContext.listFiles):
-        return
+    package, context = Path(__file__).parent, spark.sparkContext
+    with _shipping:
+        if package.is_dir() and not any(name.endswith(_ARCHIVE_NAME) for name in context.listFiles):
+            target = f"{scratch_folder(spark, 'package')}/{_ARCHIVE_NAME}"
+            write_file(spark, target, _zipped(package))
+            context.addPyFile(target)
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    target = f"{scratch_folder(spark, 'package')}/{_ARCHIVE_NAME}"
-    write_file(spark, target, content.getvalue())
-    spark.sparkContext.addPyFile(target)
+    return content.getvalue()

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyframe.functions.paths import LABEL_EXTENSION, has_extension
 from tallyframe.operators.rowwise import each_row, map_rows
-from tallyframe.runtime import qualified, ship_package, spread
+from tallyframe.runtime import materialize, qualified, ship_package, spread
 
 # Both layouts keep their files three folders below the root.
 _FOLDER_LEVELS = 3
@@ -65,8 +65,8 @@ def list_tree(spark: SparkSession, root: str, dataset: str | None = None) -> Dat
     root = qualified(spark, root)
     entries = spark.createDataFrame(pa.Table.from_pylist([{"path": "", "is_file": False}], _ENTRY))
     for level in range(_FOLDER_LEVELS + 1):
-        listed = entries.mapInArrow(partial(_descend, root, level == _FOLDER_LEVELS), from_arrow_schema(_ENTRY))
-        entries = spread(listed, "path")
+        descend = partial(_descend, root, level == _FOLDER_LEVELS)
+        entries = (spread(entries, "path") if level else entries).mapInArrow(descend, from_arrow_schema(_ENTRY))
     parts = F.array(F.lit(dataset), "path") if dataset else F.split("path", "/", 2)
     return (
         entries.where(F.col("is_file") & (F.size(parts) == 2))
@@ -76,8 +76,12 @@ def list_tree(spark: SparkSession, root: str, dataset: str | None = None) -> Dat
 
 
 def load_files(listing: DataFrame, root: str) -> DataFrame:
-    """Add ``file_bytes`` to rows of ``list_tree``; null if a file has gone or may not be read."""
+    """Add ``file_bytes`` to stored rows of ``list_tree``; null if a file has gone or may not be read.
+
+    Names are dealt out first, so that even one huge folder is read by many tasks.
+    """
     root = qualified(listing.sparkSession, root)
+    names = spread(listing, "path", total_bytes=listing.agg(F.sum("byte_count")).first()[0] or 0)
 
     def load(path: str) -> dict:
         try:
@@ -85,12 +89,12 @@ def load_files(listing: DataFrame, root: str) -> DataFrame:
         except (FileNotFoundError, PermissionError):
             return {}
 
-    return map_rows(listing, each_row(load), reads=["path"], adds="file_bytes binary", drops=["path"])
+    return map_rows(names, each_row(load), reads=["path"], adds="file_bytes binary", drops=["path"])
 
 
 def read_tree(spark: SparkSession, root: str, dataset: str | None = None) -> tuple[DataFrame, DataFrame]:
     """A tree as the tables ``image_files`` and ``label_files``. An image's id is a hash of its path."""
-    listing = list_tree(spark, root, dataset)
+    listing = materialize(list_tree(spark, root, dataset))
     is_label = has_extension([LABEL_EXTENSION])
     images = load_files(listing.where(~is_label), root).selectExpr(
         "xxhash64(dataset, file_path) AS image_id",

@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyframe.runtime import SHUFFLE_PARTITIONS, fit_shuffles_to_machine
+
 
 def start(writer: DataStreamWriter, checkpoint: str, drain: bool) -> StreamingQuery:
     """Start a stream that keeps its progress in ``checkpoint``. Any failure of its sink ends it."""
-    writer = writer.option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if drain else writer).start()
+    spark, writer = SparkSession.active(), writer.option("checkpointLocation", checkpoint)
+    # State is never coalesced, so every batch would pay for 200 partitions. A stream keeps its starting settings.
+    fitted = fit_shuffles_to_machine(spark)
+    try:
+        return (writer.trigger(availableNow=True) if drain else writer).start()
+    finally:
+        if fitted:
+            spark.conf.unset(SHUFFLE_PARTITIONS)

@@ -15,7 +15,7 @@ from tallyframe.sources.tables import Tables
 @pytest.fixture
 def plan(spark, monkeypatch):
     """The plan that a DataFrame gets when its tables are large."""
-    monkeypatch.setattr(runtime, "_BYTES_PER_CORE", 0)
+    monkeypatch.setattr(runtime, "_SPLIT_BYTES", 1)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "5000"}
     for key, value in settings.items():
         spark.conf.set(key, value)
