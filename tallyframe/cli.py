@@ -63,11 +63,12 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 _OPTIONS = {
-    "name": {"help": "a function of tallyframe.queries"},
+    "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
     "--tables": {"help": "folder of the input tables"},
     "--target": {"required": True, "help": "where the output goes"},
     "--tree": {"help": "folder tree of loose image and label files, in place of their tables"},
     "--dataset": {"help": "the tree is this one dataset, not a folder of datasets"},
+    "--ingested": {"help": "file table that ingest made, in place of the image and label tables"},
     "--classes": {"nargs": "+", "help": "class names in the order of their ids, in place of their table"},
     "--coco": {"nargs": 3, "action": "append", "metavar": ("DATASET", "SPLIT", "FILE"), "help": "an annotation file"},
     "--logs": {"help": "pattern of CSV log files, in place of their table"},
@@ -90,15 +91,16 @@ _OPTIONS = {
     "--clock": {"type": datetime.fromisoformat, "help": "processing time to report; by default now"},
     "--checkpoint": {"required": True, "help": "shared folder in which the stream keeps its progress"},
     "--drain": {"action": "store_true", "help": "stop once the stream has caught up"},
+    "--files-per-batch": {"type": int, "help": "most new files of a table that one batch takes"},
     "--servers": {"help": "Kafka bootstrap servers, in place of the request table"},
     "--topic": {"default": topics.REQUEST_TOPIC, "help": "Kafka topic of the requests"},
     "--response-topic": {"default": topics.RESPONSE_TOPIC, "help": "Kafka topic of the responses"},
     "--responses": {"help": "folder for the responses, in place of their topic"},
 }
 _TABLES = ("--tables", "--target")
-_PICTURES = (*_TABLES, "--tree", "--dataset", "--codec")
+_PICTURES = (*_TABLES, "--tree", "--dataset", "--ingested", "--codec")
 _CASCADE = ("--segmenter", "--detector", "--confidence", "--iou", "--mask-threshold", "--margin", "--invert")
-_STREAM = ("--checkpoint", "--drain")
+_STREAM = ("--checkpoint", "--drain", "--files-per-batch")
 _REQUESTS = (*_STREAM, "--servers", "--topic", "--detector", "--codec")
 
 
@@ -254,13 +256,13 @@ class Jobs:
     @_options(*_TABLES, *_STREAM, "--codec")
     def stream_edges(self):
         """Make edge maps of images as they arrive."""
-        files, table = self._tables.stream("image_files"), training.edge_maps(self.spark, self.args.target)
+        files, table = self._arrivals("image_files"), training.edge_maps(self.spark, self.args.target)
         return training.enhance_arrivals(files, table, self.args.checkpoint, self.args.codec, self.args.drain)
 
     @_options(*_TABLES, *_STREAM)
     def stream_counts(self):
         """Keep every image's current count under every model."""
-        inputs = (self._tables.stream("detector_calls"), self._tables["detections"])
+        inputs = (self._arrivals("detector_calls"), self._tables["detections"])
         table = calls.latest_counts(self.spark, self.args.target)
         return calls.keep_latest_counts(*inputs, table, self.args.checkpoint, self.args.drain)
 
@@ -269,13 +271,13 @@ class Jobs:
         """Keep each model's accuracy per day."""
         tables, table = self._tables, calls.daily_accuracy(self.spark, self.args.target)
         truth = direct_truth(tables["image_files"], tables["label_files"], tables["pipe_classes"])
-        inputs = (tables.stream("detector_calls"), tables["detections"], truth)
+        inputs = (self._arrivals("detector_calls"), tables["detections"], truth)
         return calls.keep_daily_accuracy(*inputs, table, self.args.checkpoint, self.args.drain)
 
     @_options(*_TABLES, *_STREAM)
     def stream_checkpoints(self):
         """Keep the best epoch of each running segmenter training."""
-        reports = self._tables.stream("segmenter_epochs")
+        reports = self._arrivals("segmenter_epochs")
         table = training.best_checkpoints(self.spark, self.args.target)
         return training.keep_best_checkpoints(reports, table, self.args.checkpoint, self.args.drain)
 
@@ -288,9 +290,15 @@ class Jobs:
     def _tables(self) -> Tables:
         return Tables(self.spark, self._required("tables"))
 
+    def _arrivals(self, name: str) -> DataFrame:
+        return self._tables.stream(name, self.args.files_per_batch)
+
     def _files(self) -> tuple[DataFrame, DataFrame]:
         if self.args.tree:
             return folders.read_tree(self.spark, self.args.tree, self.args.dataset)
+        if self.args.ingested:
+            files = ingest.file_table(self.spark, self.args.ingested).read()
+            return folders.as_image_files(files), folders.as_label_files(files)
         return self._tables.balanced("image_files"), self._tables["label_files"]
 
     def _class_folders(self) -> tuple[DataFrame, ...]:
@@ -319,7 +327,7 @@ class Jobs:
         if args.servers:
             records = topics.Topic(args.servers, args.topic).read(self.spark)
         else:
-            records = self._tables.stream("count_requests")
+            records = self._arrivals("count_requests")
         return job(records, output, args.checkpoint, args.detector, args.codec, args.drain)
 
 

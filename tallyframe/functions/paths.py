@@ -55,6 +55,11 @@ def has_extension(extensions: Sequence[str] = IMAGE_EXTENSIONS, ignore_case: boo
     return F.col("file_path").rlike(rf"{'(?i)' if ignore_case else ''}\.({'|'.join(extensions)})\z")
 
 
+def is_label_file() -> Column:
+    """Whether the path is that of a text file."""
+    return has_extension([LABEL_EXTENSION])
+
+
 def in_split(splits: Sequence[str] = SPLITS) -> Column:
     """Whether the file lies directly in the image folder of one of ``splits``.
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyframe.functions.paths import LABEL_EXTENSION, has_extension
+from tallyframe.functions.paths import is_label_file
 from tallyframe.operators.rowwise import each_row, map_rows
 from tallyframe.runtime import materialize, qualified, ship_package, spread
 
@@ -93,20 +93,27 @@ def load_files(listing: DataFrame, root: str) -> DataFrame:
 
 
 def read_tree(spark: SparkSession, root: str, dataset: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """A tree as the tables ``image_files`` and ``label_files``. An image's id is a hash of its path."""
+    """A tree as the tables ``image_files`` and ``label_files``."""
     listing = materialize(list_tree(spark, root, dataset))
-    is_label = has_extension([LABEL_EXTENSION])
-    images = load_files(listing.where(~is_label), root).selectExpr(
+    images, labels = (load_files(listing.where(kind), root) for kind in (~is_label_file(), is_label_file()))
+    return as_image_files(images), as_label_files(labels)
+
+
+def as_image_files(files: DataFrame) -> DataFrame:
+    """Loaded files, other than label files, as rows of ``image_files``. An image's id is a hash of its path."""
+    return files.where(~is_label_file()).selectExpr(
         "xxhash64(dataset, file_path) AS image_id",
         "dataset",
         "file_path",
         "timestamp_micros(modified_ns div 1000) AS modified_at",
         "file_bytes",
     )
-    labels = load_files(listing.where(is_label), root).selectExpr(
-        "dataset", "file_path", "try_validate_utf8(string(file_bytes)) AS file_text"
-    )
-    return images, labels
+
+
+def as_label_files(files: DataFrame) -> DataFrame:
+    """Loaded label files as rows of ``label_files``; the text is null unless it is UTF-8."""
+    text = "try_validate_utf8(string(file_bytes)) AS file_text"
+    return files.where(is_label_file()).selectExpr("dataset", "file_path", text)
 
 
 def write_tree(files: DataFrame, root: str) -> None:
