@@ -20,6 +20,16 @@ _LEFTOVER = np.array([np.isin(range(256), np.arange(rest) * (256 // max(rest, 1)
 # Thousandths of B, G and R in gray (ITU-R BT.601).
 GRAY_WEIGHTS = (114, 587, 299)
 
+# The contrast stretch, and the weights of a picture and of its blurred copy in sharpening.
+CONTRAST_GAIN = 1.2
+CONTRAST_OFFSET = 10
+SHARPEN_WEIGHTS = (1.2, -0.2)
+
+# Separable filters. A Sobel filter is the slope along one axis and the narrow blur along the other.
+NARROW_BLUR = (1, 2, 1)
+WIDE_BLUR = (1, 4, 6, 4, 1)
+SLOPE = (-1, 0, 1)
+
 # Linear sRGB in B, G, R order to CIE XYZ, and the D65 white point.
 _BGR_TO_XYZ = ((0.180423, 0.357580, 0.412453), (0.072169, 0.715160, 0.212671), (0.950227, 0.119193, 0.019334))
 _WHITE = (0.950456, 1.0, 1.088754)
@@ -32,18 +42,18 @@ _LAB_KNEE = 6 / 29
 
 
 def equalized_gray(picture: np.ndarray) -> np.ndarray:
-    """Gray, stretched to 1.2 g + 10 and equalized by tiles."""
+    """Gray, with its contrast stretched and then equalized by tiles."""
     weighted = sum(picture[..., channel] * np.int32(weight) for channel, weight in enumerate(GRAY_WEIGHTS))
-    return _equalize_tiles(np.minimum((12 * ((weighted + 500) // 1000) + 105) // 10, 255))
+    gray = (weighted + 500) // 1000
+    return _equalize_tiles(_mix([CONTRAST_GAIN], [gray], CONTRAST_OFFSET))
 
 
 def edge_map(picture: np.ndarray) -> np.ndarray:
     """Edge strength: equalize, blur, sharpen, take Sobel gradients and thicken by one pixel."""
-    blurred = (_filter(equalized_gray(picture).astype(np.uint16), (1, 2, 1), (1, 2, 1)) + 8) >> 4
-    smooth = (_filter(blurred, (1, 4, 6, 4, 1), (1, 4, 6, 4, 1)) + 128) >> 8
-    sharp = ((12 * blurred.astype(np.int16) - 2 * smooth.astype(np.int16) + 5) // 10).clip(0, 255)
-    across = np.minimum(abs(_filter(sharp, (1, 2, 1), (-1, 0, 1))), 255)
-    down = np.minimum(abs(_filter(sharp, (-1, 0, 1), (1, 2, 1))), 255)
+    blurred = _smoothed(equalized_gray(picture), NARROW_BLUR)
+    sharp = _mix(SHARPEN_WEIGHTS, [blurred, _smoothed(blurred, WIDE_BLUR)])
+    across = np.minimum(abs(_filter(sharp, NARROW_BLUR, SLOPE)), 255)
+    down = np.minimum(abs(_filter(sharp, SLOPE, NARROW_BLUR)), 255)
     edges = ((across + down + 1) >> 1).astype(np.uint8)
     edges[1:] = np.maximum(edges[1:], edges[:-1])
     edges[:, 1:] = np.maximum(edges[:, 1:], edges[:, :-1])
@@ -89,6 +99,17 @@ def _filter(plane: np.ndarray, down: Sequence[int], across: Sequence[int]) -> np
     return sum(weight * plane[:, at : at + width] for at, weight in enumerate(across) if weight)
 
 
+def _smoothed(plane: np.ndarray, weights: Sequence[int]) -> np.ndarray:
+    total = sum(weights) ** 2
+    return ((_filter(plane.astype(np.uint16), weights, weights) + total // 2) // total).astype(np.int16)
+
+
+def _mix(weights: Sequence[float], planes: Sequence[np.ndarray], offset: int = 0) -> np.ndarray:
+    """A weighted sum as pixel values, worked out in whole tenths."""
+    tenths = sum(round(10 * weight) * plane for weight, plane in zip(weights, planes)) + 10 * offset
+    return ((tenths + 5) // 10).clip(0, 255)
+
+
 def _tile_mappings(plane: np.ndarray) -> np.ndarray:
     """For each tile, the new value of each level, from its clipped histogram."""
     area = plane.size // TILES**2

@@ -60,7 +60,9 @@ def is_well_formed(channels: int = 1) -> Column:
     return F.expr(f"({sizes} AND array_size(probs) = {channels}D * map_size * map_size) <=> true")
 
 
-def _over_masks(maps: DataFrame, foreground: Foreground, adds: str, measure: Callable[[StretchedMask], dict]):
+def _over_masks(
+    maps: DataFrame, foreground: Foreground, adds: str, measure: Callable[[StretchedMask], dict]
+) -> DataFrame:
     def run(probs: np.ndarray | None, size: int, width: int, height: int) -> dict:
         return {} if probs is None else measure(foreground.mask(probs.reshape(size, size, 1), width, height))
 

@@ -13,15 +13,14 @@ from pyspark.sql import functions as F
 from tallyframe.defaults import BACKGROUND, MATCH_IOUS
 from tallyframe.operators.catalog import pipe_kinds
 from tallyframe.operators.matching import match_detections
-from tallyframe.operators.ranking import running_sums
-from tallyframe.runtime import materialize
+from tallyframe.operators.ranking import BUCKET_ROWS, running_sums
+from tallyframe.runtime import broadcast_if_small, materialize
 
 BY_FOLDER = ("model_name", "top_folder")
 
 # Precision is averaged over the recalls 0, 1/100, ..., 1.
 _RECALL_STEPS = 100
 
-_CURVE_BUCKETS = 256
 _HISTOGRAM_BINS = 4096
 
 
@@ -39,6 +38,12 @@ def _totals(tallies: DataFrame, keys: list[str], classes: DataFrame) -> DataFram
     return tallies.groupBy(keys).agg(*sums).where("truths > 0").join(pipe_kinds(classes), "class_id")
 
 
+def _with_totals(tallies: DataFrame, totals: DataFrame, keys: list[str]) -> DataFrame:
+    """The tallies that hold boxes, with their group's ``group_truths`` and ``group_boxes``."""
+    sizes = totals.selectExpr(*keys, "truths AS group_truths", "boxes AS group_boxes")
+    return tallies.where("boxes > 0").join(broadcast_if_small(sizes, sizes.count()), keys)
+
+
 def _with_all_classes(per_class: DataFrame, by: Sequence[str], sums: Sequence[str], means: Sequence[str]) -> DataFrame:
     """The rows per class, and per group one named ``all`` with summed counts and unweighted means."""
     return (
@@ -61,9 +66,9 @@ def mean_average_precision(matches: DataFrame, classes: DataFrame, by: Sequence[
     """Exact average precision at IoU 0.50 and over 0.50 to 0.95."""
     keys, curves = [*by, "class_id"], len(MATCH_IOUS)
     cutoffs = materialize(_tally(matches, [*by, "conf"], curves))
-    totals = _totals(cutoffs, keys, classes)
+    totals = materialize(_totals(cutoffs, keys, classes))
     per_class = (
-        _area_under(_exact_points(cutoffs, keys, curves), totals, keys)
+        _exact_areas(_with_totals(cutoffs, totals, keys), keys, curves)
         .groupBy(keys)
         .agg(F.expr("sum(IF(curve = 0, ap, 0)) AS ap50"), F.expr(f"sum(ap) / {curves} AS ap50_95"))
     )
@@ -71,23 +76,23 @@ def mean_average_precision(matches: DataFrame, classes: DataFrame, by: Sequence[
     return _with_all_classes(complete, by, ["truths"], ["ap50", "ap50_95"])
 
 
-def _exact_points(cutoffs: DataFrame, keys: list[str], curves: int) -> DataFrame:
-    """A point on each ``curve`` for each distinct confidence that adds a hit; tied boxes enter together."""
+def _exact_areas(cutoffs: DataFrame, keys: list[str], curves: int) -> DataFrame:
+    """``ap`` of each ``curve``, with a point for each distinct confidence, so that tied boxes enter together."""
     hits = [f"hits_{curve}" for curve in range(curves)]
     sums = {f"all_{name}": name for name in ["boxes", *hits]}
-    bucket = F.expr(f"-floor(conf * {_CURVE_BUCKETS})")
-    running = running_sums(cutoffs.where("boxes > 0"), keys, bucket, [F.desc("conf")], sums)
+    bucket = F.expr(f"-floor(double(conf) * (group_boxes div {BUCKET_ROWS}))")
+    running = running_sums(cutoffs, keys, bucket, [F.desc("conf")], sums)
     found = ", ".join(f"IF({name} > 0, all_{name}, NULL)" for name in hits)
-    return running.selectExpr(*keys, "all_boxes AS shown", f"posexplode(array({found})) AS (curve, found)")
+    points = running.selectExpr("*", "all_boxes AS shown", f"posexplode(array({found})) AS (curve, found)")
+    return _area_under(points, keys)
 
 
-def _area_under(points: DataFrame, totals: DataFrame, keys: list[str]) -> DataFrame:
+def _area_under(points: DataFrame, keys: list[str]) -> DataFrame:
     """Interpolated average precision of each ``curve``, from points of ``found`` hits among ``shown`` boxes."""
     downward = Window.partitionBy(*keys, "curve").orderBy(F.desc("recall_step"))
     return (
         points.where("found > 0")
-        .join(totals, keys)
-        .groupBy(*keys, "curve", F.expr(f"{_RECALL_STEPS} * found div truths AS recall_step"))
+        .groupBy(*keys, "curve", F.expr(f"{_RECALL_STEPS} * found div group_truths AS recall_step"))
         .agg(F.expr("max(found / shown) AS precision"))
         .withColumn("best", F.max("precision").over(downward))
         .withColumn("next_step", F.lead("recall_step", 1, -1).over(downward))
@@ -106,18 +111,22 @@ def approx_average_precision(
     """
     keys = [*by, "class_id"]
     bins = materialize(_tally(matches, [*by, F.expr(f"width_bucket(conf, 0, 1, {_HISTOGRAM_BINS}) AS bin")]))
-    totals, downward = _totals(bins, keys, classes), Window.partitionBy(keys).orderBy(F.desc("bin"))
-    points = bins.withColumns({"found": F.sum("hits_0").over(downward), "through": F.sum("boxes").over(downward)})
-    points = points.selectExpr(*keys, "found", "posexplode(array(through, through - boxes + hits_0)) AS (curve, shown)")
+    totals = materialize(_totals(bins, keys, classes))
+    downward = Window.partitionBy(keys).orderBy(F.desc("bin"))
+    points = (
+        _with_totals(bins, totals, keys)
+        .withColumns({"found": F.sum("hits_0").over(downward), "through": F.sum("boxes").over(downward)})
+        .selectExpr("*", "posexplode(array(through, through - boxes + hits_0)) AS (curve, shown)")
+    )
     bounds = materialize(
-        _area_under(points, totals, keys)
+        _area_under(points, keys)
         .groupBy(keys)
         .agg(F.expr("avg(ap) AS ap"), F.expr(f"(max(ap) - min(ap)) / 2 < {max_error} AS close"))
     )
     estimates, vague = bounds.where("close").drop("close"), bounds.where("NOT close")
     if not vague.isEmpty():
         cutoffs = materialize(_tally(matches.join(vague, keys, "semi"), [*by, "conf"]))
-        estimates = estimates.unionByName(_area_under(_exact_points(cutoffs, keys, 1), totals, keys).drop("curve"))
+        estimates = estimates.unionByName(_exact_areas(_with_totals(cutoffs, totals, keys), keys, 1).drop("curve"))
     return totals.join(estimates, keys, "left").selectExpr(*keys, "truths", "boxes", "hits", "nvl(ap, 0) AS ap50")
 
 

@@ -6,9 +6,10 @@ from itertools import accumulate, combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tallyframe.operators import clustering, detections, groups, matching, pairs, ranking, suppression
+from tallyframe.operators import clustering, detections, groups, matching, metrics, pairs, ranking, suppression
 from tallyframe.operators.frames import with_recorded_boxes
 from tallyframe.operators.pictures import annotate_images
+from tallyframe.queries import quality, quality_sql
 from tests import by_hand, made_up
 from tests.support import assert_same_rows
 
@@ -143,6 +144,11 @@ def test_counting_across_words_and_negative_numbers(spark):
     assert_same_rows(detections.count_boxes(boxes), [(1, 8), (2, 8)])
 
 
+def test_average_precision_over_many_buckets(spark, odd, monkeypatch):
+    monkeypatch.setattr(metrics, "BUCKET_ROWS", 3)
+    assert_same_rows(quality.mean_average_precision(spark, odd.path), odd.sql(quality_sql.AVERAGE_PRECISION_SQL))
+
+
 def test_bucketed_windows_equal_whole_ones(spark):
     values = random.Random(1).choices(range(1000), k=200)
     numbered = [(key, at, value) for key in "ab" for at, value in enumerate(values)]
