@@ -7,13 +7,15 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Narrow key tables of up to this many rows take a few tens of megabytes as a hash table.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -78,6 +80,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table: smaller, and later steps read only the columns they need.
+
+    Nothing depends on the shuffles that led to the table any more, so Spark is told to release them at once.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, purpose)
+    with session_setting(spark, _RELEASE_SHUFFLES, "true"):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one setting for the actions inside the block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def broadcast_if_small(keys: DataFrame, row_count: int) -> DataFrame:
     """Broadcast a narrow table of known length; beyond the limit it is joined by shuffle."""
     return F.broadcast(keys) if row_count <= MAX_BROADCAST_ROWS else keys

@@ -30,7 +30,8 @@ _ENTRY = pa.schema({"path": pa.string(), "is_file": pa.bool_(), "byte_count": pa
 
 
 @lru_cache(maxsize=16)
-def _open_root(uri: str) -> tuple[fs.FileSystem, str]:
+def open_root(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system that serves a Hadoop-style URI, and the path within it."""
     if "://" in uri and not uri.startswith("file:"):
         return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe=":/@"))
     return fs.LocalFileSystem(), os.path.abspath(uri.removeprefix("file:"))
@@ -38,13 +39,13 @@ def _open_root(uri: str) -> tuple[fs.FileSystem, str]:
 
 def read_file(uri: str, below: str = "") -> bytes:
     """The bytes of the file at ``uri``, or of the file with the relative path ``below`` it."""
-    file_system, base = _open_root(uri)
+    file_system, base = open_root(uri)
     with file_system.open_input_stream(f"{base}/{below}" if below else base, compression=None) as stream:
         return stream.read()
 
 
 def _descend(root: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, base = _open_root(root)
+    file_system, base = open_root(root)
     for batch in batches:
         yield batch.filter(batch["is_file"])
         for folder in (entry["path"] for entry in batch.to_pylist() if not entry["is_file"]):
@@ -124,7 +125,7 @@ def write_tree(files: DataFrame, root: str) -> None:
     root = qualified(files.sparkSession, root)
 
     def save(dataset: str, file_path: str, content: bytes) -> dict:
-        file_system, base = _open_root(root)
+        file_system, base = open_root(root)
         relative = f"{dataset}/{file_path}"
         if {"", ".", ".."} & set(relative.split("/")):
             raise ValueError(f"{relative!r} is not a plain path below the root.")
@@ -133,7 +134,7 @@ def write_tree(files: DataFrame, root: str) -> None:
             stream.write(content)
         return {"saved": True}
 
-    file_system, base = _open_root(root)
+    file_system, base = open_root(root)
     file_system.create_dir(base)
     columns = ["dataset", "file_path", "file_bytes"]
     present = files.where("file_bytes IS NOT NULL").select(columns)
