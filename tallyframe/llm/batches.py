@@ -138,5 +138,28 @@ class PhraseHashes:
         return scramble((self._sums[stops] - self._sums[starts]) * self._inverse_powers[starts])
 
 
+class Memo:
+    """Applies a costly function of a byte string to whole arrays, once for each distinct value.
+
+    The first ``capacity`` short values are remembered between calls. Frequent words come early, so those are the
+    ones worth keeping.
+    """
+
+    _LONGEST_KEPT = 64
+
+    def __init__(self, function: Callable[[bytes], object], returns: pa.DataType, capacity: int = 400_000):
+        self._function, self._capacity = function, capacity
+        self._keys, self._results = pa.array([], pa.large_binary()), pa.array([], returns)
+
+    def __call__(self, values: pa.Array) -> pa.Array:
+        known = len(self._keys)
+        coded = pa.concat_arrays([self._keys, values.cast(pa.large_binary())]).dictionary_encode()
+        fresh = coded.dictionary[known:].to_numpy(zero_copy_only=False)
+        results = pa.concat_arrays([self._results, pa.array(map(self._function, fresh), self._results.type)])
+        kept = np.flatnonzero(pc.binary_length(coded.dictionary).to_numpy() <= self._LONGEST_KEPT)[: self._capacity]
+        self._keys, self._results = coded.dictionary.take(kept), results.take(kept)
+        return results.take(coded.indices[known:])
+
+
 def _as_array(values: object, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,11 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema("page_id bigint, url string, html string").parquet(f"{data_dir}/pages.parquet")
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The path of a vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return f"{folder or os.environ['TOKENIZER_DIR']}/{name}"
+
+
 def whole_text(column: str = "text") -> Column:
     """A text column in which null is the empty text and broken UTF-8 is replaced."""
     return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))
