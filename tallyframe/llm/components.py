@@ -1,0 +1,45 @@
+"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyframe.runtime import store
+
+
+def smallest_connected(links: DataFrame) -> DataFrame:
+    """From links between the ids in two columns: each ``node`` with the smallest id of its component as ``root``.
+
+    Roots themselves are not listed. The number of rounds grows with the logarithm of the longest path. A step is an
+    aggregation and a join, so a node's neighbours are never gathered in one row, and each round is stored.
+    """
+    one, other = links.columns
+    edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root")).where("node != root")
+    while True:
+        edges = store(_small_star(_large_star(edges)), "components")
+        if _are_stars(edges):
+            return edges
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("inline(array(struct(node, root AS other), struct(root AS node, node AS other)))")
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Hand each node's larger neighbours to the smallest node around it."""
+    smallest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("smallest"))
+    return edges.join(smallest, "root", "left").select("node", F.coalesce("smallest", "root").alias("root"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Hand each node, and its smaller neighbours, to the smallest of them."""
+    smallest = edges.groupBy("node").agg(F.min("root").alias("smallest"))
+    moved = edges.join(smallest, "node").selectExpr("if(root = smallest, node, root) AS node", "smallest AS root")
+    return moved.distinct()
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a smaller neighbour has no other."""
+    around = _both_ways(edges).groupBy("node").agg(F.min("other").alias("smallest"), F.count("*").alias("degree"))
+    return around.where("smallest < node AND degree > 1").count() == 0
