@@ -1,14 +1,22 @@
-"""Ready-made ``(spark, data_dir)`` queries over the tables ``documents`` and ``pages``."""
+"""Ready-made ``(spark, data_dir)`` queries over the tables ``documents`` and ``pages``.
+
+Each runs one operator over its whole table. Where the operator's output is bulky, the query returns digests of it.
+Vocabularies come from the folder that the environment variable ``TOKENIZER_DIR`` names.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import mixing, quality
-from tallyframe.llm.corpus import read_documents
+from tallyframe.llm import bpe, extraction, mixing, near_duplicates, quality, substrings, token_counts, token_files, warc
+from tallyframe.llm.corpus import read_documents, read_pages, tokenizer_file, whole_text, words
 from tallyframe.runtime import scratch_folder
 
+BYTE_BPE = "byte_bpe_50k.json"
+SENTENCE_PIECES = "piece_bpe_32k.model"
+END_OF_DOCUMENT_ID = 2
+
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measurements and failure bits, with the verdicts of the base and the default policy."""
@@ -18,6 +26,55 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*leading, *(name for name in judged.columns if name not in leading))
 
 
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of tokens, and the digests of its ids and of the text that they decode to."""
+    encoded = bpe.encode_documents(read_documents(spark, data_dir), tokenizer_file(BYTE_BPE), with_decoded=True)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates, and whether it is the one to keep."""
+    return near_duplicates.near_duplicate_classes(read_documents(spark, data_dir))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from every document when the sources weigh 5, 2, 1, 5, 2, 1 and so on."""
     return mixing.plan_mix(read_documents(spark, data_dir)).summary()
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words every document loses to earlier ones, and the digest of the words it keeps."""
+    kept = F.sha2(F.concat_ws(" ", words(whole_text())), 256).alias("kept_sha256")
+    return substrings.cut_repeats(read_documents(spark, data_dir)).select("doc_id", "n_words", "n_removed", kept)
+
+
+def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files, and give each one's place, length and checksum as read back."""
+    folder = scratch_folder(spark, "tokens")
+    token_files.write_token_files(read_documents(spark, data_dir), folder, tokenizer_file(BYTE_BPE), END_OF_DOCUMENT_ID)
+    stored = token_files.read_token_files(spark, folder, as_bytes=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's article, without markup and page furniture."""
+    return extraction.extract_text(read_pages(spark, data_dir))
+
+
+def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of words, of greedy word pieces and of unknown tokens."""
+    vocabulary = token_counts.WordPieces.from_sentencepiece(tokenizer_file(SENTENCE_PIECES))
+    return token_counts.count_tokens(read_documents(spark, data_dir), vocabulary)
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as web archives, and give each one's record type and payload as read back."""
+    folder = scratch_folder(spark, "warc")
+    warc.write_warc(read_pages(spark, data_dir), folder)
+    stored = warc.resolve_revisits(warc.read_warc(spark, folder))
+    return stored.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "n_segments", "problem")
