@@ -130,7 +130,7 @@ class _Page:
         lines, blanks = [], 0
         for blanks_before, fragments in self._blocks:
             blanks += blanks_before
-            kept = [(unescape(text), at) for text, at in fragments if not at.furniture or at.furniture.is_wrapper]
+            kept = [(_unescape(text), at) for text, at in fragments if not at.furniture or at.furniture.is_wrapper]
             if text := " ".join("".join(text for text, _ in kept).split()):
                 link_chars = sum(len(" ".join(text.split())) + 1 for text, at in kept if at.in_link)
                 place = next(at for text, at in kept if text.strip())
@@ -145,6 +145,11 @@ class _Page:
         self._blanks += name in _CONTAINERS and self._stack[-1].furniture is None
 
 
+def _unescape(text: str) -> str:
+    """Python refuses to read very long numbers, so references are first cut to what could be a code point."""
+    return unescape(re.sub("&#0*([0-9]{1,8})[0-9]*", r"&#\1", text) if "&#" in text else text)
+
+
 def _child_of(parent: _Element, name: str, attributes: str) -> _Element:
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)} if attributes else {}
     is_main = name == "main" or values.get("role") == "main"
