@@ -80,7 +80,7 @@ class WeightedSets:
 
 def signatures(sets: WeightedSets, coordinates: int, seed: int = 0) -> np.ndarray:
     """A row of ``coordinates`` dart fingerprints for each set."""
-    earliest = np.full((len(sets), coordinates), _NO_DART)
+    earliest = np.full((len(sets), coordinates), _NO_DART, np.uint64)
     # This many darts leave no coordinate empty in seven sets of eight. The others go on to later ranks.
     expected_darts = coordinates * (math.log(coordinates) + 2)
     ranks_per_round = np.ceil(expected_darts / sets.norms).astype(np.int64)
