@@ -7,18 +7,84 @@ from pyspark.sql import functions as F
 
 DATA_URI_PREFIX = "data:image"
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+# The parser would otherwise refuse strings of over 20 million characters, 1,000 digits and 1,000 levels of nesting.
+JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
+}
+
+# Its limit on the length of a key has no option. Keys of this many characters are well below it.
+_LONG_KEY = 10_000
+
+# What may stand between the quotes of a JSON string: anything, and one correctly written character.
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_STRING_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+
+# The first bytes of common image formats, in hex.
+_FILE_SIGNATURES = {
+    "png": "89504E47",
+    "bmp": "424D",
+    "jpeg": "FFD8FF",
+    "gif": "47494638",
+    "tiff": "49492A00|4D4D002A",
+    "webp": "52494646.{8}57454250",
+}
+
+
+def strict_json(text: str) -> Column:
+    """``text`` if it is exactly one strict JSON value, of any size and depth; otherwise null.
+
+    Keys that are too long for Spark's parser come back empty, which no lookup by name can notice.
+    """
+    long_key_or_string = rf'(?s)"(?:{_STRING_CHARACTER}{{{_LONG_KEY},}}+(?="\s*+:)|({_STRING_BODY}))("?)'
+    shortened = F.array(F.regexp_replace(text, long_key_or_string, '"$1$2'))
+    second_try = F.get(F.filter(shortened, _is_json), 0)
+    return F.when(_is_json(F.col(text)), F.col(text)).when(F.octet_length(text) > _LONG_KEY, second_try)
 
 
-def is_json(text: str) -> Column:
-    """Whether ``text`` is exactly one strict JSON value.
+def _is_json(text: Column) -> Column:
+    """``from_json`` ignores whatever follows the first value, so the text is made a field that the parser must skip.
 
-    ``from_json`` stops after the first value and ignores what follows. So the text is read as the
-    first of two array elements. The second is the text's own hash, which the text cannot imitate.
+    Only a single value is in order both as a field and as the content of an array. The parser has got past it if it
+    reaches the next field, the text's own hash, which the text cannot imitate.
     """
-    seal = f"string(xxhash64({text}))"
-    elements = f"from_json(concat('[', {text}, ',', {seal}, ']'), 'array<string>', {_STRICT})"
-    return F.expr(f"slice({elements}, 2, 2) <=> array({seal})")
+
+    def is_skipped(opening: str, closing: str) -> Column:
+        wrapped = F.concat(F.lit('{"":' + opening), text, F.lit(closing + ',"seal":"'), _seal(text), F.lit('"}'))
+        return F.from_json(wrapped, "seal string", JSON_OPTIONS)["seal"].eqNullSafe(_seal(text))
+
+    return is_skipped("", "") & is_skipped("[", "]")
+
+
+def _seal(text: Column | str) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def string_field(json: str, key: str) -> Column:
+    """Whether a valid JSON object ``has_key``, and that key's last value as ``text`` if it is a string.
+
+    Read as a string, the number 12 could not be told from the text "12". So a value of any other type is first
+    handed over to a nameless key, and the object's hash takes its place.
+    """
+    spellings = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in key)
+    replacement = F.concat(F.lit('$0"'), _seal(json), F.lit('","":'))
+    strings_only = F.regexp_replace(json, F.lit(rf'"{spellings}"\s*+:\s*+(?!")'), replacement)
+    value = F.array(F.from_json(strings_only, f"{key} string", JSON_OPTIONS)[key])
+    described = F.transform(value, lambda v: F.struct(v.isNotNull().alias("has_key"), F.when(v != _seal(json), v).alias("text")))
+    return described[0]
+
+
+def without_listed_strings(json: Column) -> Column:
+    """Valid JSON with every string that is an array's element emptied, so that none can pass for an object."""
+    value_or_key = rf':\s*+"{_STRING_BODY}|"{_STRING_BODY}(?="\s*+:)'
+    return F.regexp_replace(json, rf'(?:({value_or_key})|("){_STRING_BODY})"', '$1$2"')
+
+
+def file_format(content: str) -> Column:
+    """The image format that a file's first bytes announce, or null."""
+    start = F.hex(F.substring(content, 1, 12))
+    return F.coalesce(*(F.when(start.rlike(rf"\A(?:{magic})"), name) for name, magic in _FILE_SIGNATURES.items()))
 
 
 def has_data_uri(text: str) -> Column:

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.encoding import from_base64, has_data_uri, is_json, without_data_uri
+from tallyframe.functions.encoding import from_base64, has_data_uri, strict_json, string_field, without_data_uri
 from tallyframe.kernels.codec import DEFAULT_CODEC, Codec
 from tallyframe.models.base import Detector
 from tallyframe.operators.inference import detect_objects
@@ -34,7 +34,7 @@ _VERDICT = r"""
     CASE WHEN msg_value IS NULL THEN 'null_value'
          WHEN json IS NULL THEN 'bad_json'
          WHEN json NOT RLIKE r'\A\s*+\{' THEN 'not_object'
-         WHEN image_text IS NOT NULL OR array_contains(json_object_keys(json), 'image') THEN 'accepted'
+         WHEN field.has_key THEN 'accepted'
          ELSE 'no_image'
     END
 """
@@ -49,15 +49,13 @@ def distinct_records(records: DataFrame) -> DataFrame:
 def parse_requests(records: DataFrame) -> DataFrame:
     """Add ``request_id``, a ``verdict`` on the message, and ``image_text`` if its image is a string."""
     text = records.withColumn("json", F.expr("try_validate_utf8(string(msg_value))"))
-    strict = evaluate_once(text, "json", F.when(is_json("json"), F.col("json")))
-    # Read as a string, the number 1234 could not be told from the text "1234".
-    typed = evaluate_once(strict, "value", F.expr("from_json(json, 'image variant').image"))
-    parsed = evaluate_once(typed, "image_text", F.expr("IF(schema_of_variant(value) = 'STRING', string(value), NULL)"))
+    strict = evaluate_once(text, "json", strict_json("json"))
+    parsed = evaluate_once(strict, "field", string_field("json", "image"))
     return parsed.selectExpr(
         *records.columns,
         "nvl(msg_key, concat(msg_partition, '-', msg_offset)) AS request_id",
         f"{_VERDICT} AS verdict",
-        "image_text",
+        "field.text AS image_text",
     )
 
 
@@ -113,16 +111,3 @@ def respond(
     """One response for each record that is a request."""
     requests = accepted_requests(records).select(*RECORD, "request_id", "image_text")
     return build_responses(answer_requests(requests, detector, codec=codec), clock)
-
-
-def split_by_status(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The successes and the errors, each without the other's columns. Split stored rows, or they are scored twice."""
-    return (
-        responses.where("status = 'success'").drop("cause", "error_message"),
-        responses.where("status = 'error'").drop("total_pipe", "out_image"),
-    )
-
-
-def union_responses(successes: DataFrame, errors: DataFrame) -> DataFrame:
-    """Both kinds of response in one table."""
-    return successes.unionByName(errors, allowMissingColumns=True)

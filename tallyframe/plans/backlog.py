@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyframe.kernels.codec import DEFAULT_CODEC, Codec
 from tallyframe.models.base import Detector
 from tallyframe.operators import messages
 from tallyframe.sources.sinks import write_pictures
 
+_RESPONSE = "msg_partition int, msg_offset bigint, request_id string, status string, total_pipe int, response string"
+
 
 def screen_requests(records: DataFrame, target: str) -> DataFrame:
     """Give each record a verdict. ``records/route=quarantine`` keeps the rejected ones with their raw value."""
@@ -30,5 +34,11 @@ def backfill_responses(
 ) -> DataFrame:
     """Answer each request once, into ``responses/status=success`` and ``responses/status=error``."""
     responses = messages.respond(messages.distinct_records(records), detector, codec, clock)
-    columns = [*messages.RECORD, "request_id", "status", "total_pipe", "response"]
-    return write_pictures(responses.select(columns), f"{target}/responses", ["status"]).select(columns)
+    write_pictures(responses.select(StructType.fromDDL(_RESPONSE).names), f"{target}/responses", ["status"])
+    return read_responses(records.sparkSession, target)
+
+
+def read_responses(spark: SparkSession, target: str, status: str | None = None) -> DataFrame:
+    """The successes and errors of a backfill in one table, or only the folder of one ``status``."""
+    stored = spark.read.schema(_RESPONSE).parquet(f"{target}/responses").select(StructType.fromDDL(_RESPONSE).names)
+    return stored.where(F.col("status") == status) if status else stored

@@ -66,7 +66,9 @@ documents AS MATERIALIZED (
         SELECT *, 'annotations', json_extract(body, '$.annotations[*]') FROM documents WHERE ok
     )
 ), names AS (
-    SELECT coco_id, (entry ->> '$.id') AS id, (entry ->> '$.file_name') AS file_name FROM entries WHERE part = 'images'
+    SELECT coco_id, (entry ->> '$.id') AS id,
+           if(json_type(entry, '$.file_name') = 'VARCHAR', (entry ->> '$.file_name'), NULL) AS file_name
+    FROM entries WHERE part = 'images'
     QUALIFY row_number() OVER (PARTITION BY coco_id, id ORDER BY place DESC) = 1
 ), audited AS (
     SELECT *, CASE WHEN file_name IS NULL THEN 'unknown_image'

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyframe.defaults import MASK_LABELS
 from tallyframe.functions.boxes import CORNERS, MAX_COORDINATE
-from tallyframe.functions.encoding import is_json
+from tallyframe.functions.encoding import JSON_OPTIONS, strict_json, string_field, without_listed_strings
 from tallyframe.operators.rowwise import evaluate_once
 
 # Entries stay text at first and are parsed one by one, so that a wrong type spoils only its own entry.
 _DOCUMENT = "images array<string>, annotations array<string>"
-_ENTRY = "id string, file_name string, image_id string, category_id bigint, bbox array<double>"
+_ENTRY = "id string, image_id string, category_id bigint, bbox array<double>"
 
 _PROBLEM = f"""
     CASE WHEN ann_no IS NULL THEN 'unusable_document'
@@ -71,20 +71,25 @@ def read_coco(coco_files: DataFrame) -> DataFrame:
 
 
 def _entries(coco_files: DataFrame) -> DataFrame:
-    """Both lists of each document as rows. ``ann_no`` is negative for images and null if it is unusable."""
-    parsed = F.when(is_json("file_text"), F.from_json("file_text", _DOCUMENT))
+    """Both lists of each document as rows. ``ann_no`` is negative for images and null if it is unusable.
+
+    An entry that is not an object has no fields, and a ``file_name`` that is not a string is null.
+    """
+    parsed = F.from_json(without_listed_strings(strict_json("file_text")), _DOCUMENT, JSON_OPTIONS)
     source = ["coco_id", "dataset", "split_name"]
     listed = evaluate_once(coco_files, "document", parsed).selectExpr(
         *source,
         "IF(document.annotations IS NOT NULL, array_size(document.images), NULL) AS images",
         "posexplode_outer(concat(document.images, document.annotations)) AS (place, text)",
     )
-    entries = evaluate_once(listed.where("place IS NOT NULL OR images IS NULL"), "entry", F.from_json("text", _ENTRY))
-    return entries.selectExpr(
+    listed = listed.where("place IS NOT NULL OR images IS NULL")
+    entries = evaluate_once(listed, "entry", F.from_json("text", _ENTRY, JSON_OPTIONS))
+    named = entries.withColumn("file_name", F.when(F.expr("place < images"), string_field("text", "file_name")["text"]))
+    return named.selectExpr(
         *source,
         "place - images AS ann_no",
         "IF(place < images, entry.id, entry.image_id) AS image_key",
-        "entry.file_name",
+        "file_name",
         "entry.category_id",
         "entry.bbox",
     )

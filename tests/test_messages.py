@@ -8,7 +8,7 @@ from itertools import product
 
 from tallyframe.functions.encoding import from_base64
 from tallyframe.models.colour import ColourDetector
-from tallyframe.operators.messages import respond, split_by_status, union_responses
+from tallyframe.operators.messages import respond
 from tallyframe.plans import backlog
 from tallyframe.queries import messages
 from tallyframe.sources import topics
@@ -75,11 +75,12 @@ def test_a_second_backfill_leaves_the_same_responses(spark, odd, tmp_path):
     assert {path.name for path in tmp_path.glob("responses/*/")} == {"status=success", "status=error"}
 
 
-def test_responses_can_be_split_and_put_together(spark, odd):
-    responses = respond(Tables(spark, odd.path)["count_requests"], ColourDetector(), clock=messages.BACKFILL_CLOCK)
-    successes, errors = split_by_status(responses)
-    assert "error_message" not in successes.columns and "total_pipe" not in errors.columns
-    assert_same_rows(union_responses(successes, errors).select(responses.columns), responses)
+def test_responses_can_be_split_and_put_together(spark, odd, tmp_path):
+    responses = backlog.backfill_responses(Tables(spark, odd.path)["count_requests"], str(tmp_path), ColourDetector())
+    successes, errors = (backlog.read_responses(spark, str(tmp_path), kind).collect() for kind in ("success", "error"))
+    assert successes and all("error_message" not in json.loads(row.response) for row in successes)
+    assert errors and all("total_pipe" not in json.loads(row.response) for row in errors)
+    assert_same_rows(successes + errors, responses)
 
 
 def test_kafka_records_in_and_out(spark):
