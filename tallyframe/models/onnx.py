@@ -8,7 +8,7 @@ from importlib import import_module
 import numpy as np
 from pyspark import TaskContext
 
-from tallyframe.defaults import DETECTOR_IOU, DETECTOR_SIZE, MAX_DETECTIONS, SEGMENTER_SIZE
+from tallyframe.defaults import DETECTOR_IOU, DETECTOR_SIZE, SEGMENTER_SIZE
 from tallyframe.kernels import canvas, graphs
 from tallyframe.models.base import Detections, Detector, Segmenter
 from tallyframe.sources.folders import read_file
@@ -29,14 +29,15 @@ def _network(path: str):
 class OnnxDetector(Detector):
     """A single-stage detector from 1 x 3 x size x size to 1 x (cx, cy, w, h, class scores) x candidates.
 
-    Pictures are padded to a square. Candidates are cleaned up by suppression within each class.
+    Pictures are padded to a square. Candidates above ``min_confidence`` are cleaned up by suppression
+    within each class. All survivors are returned unless ``max_detections`` is given.
     """
 
     path: str
     input_size: int = DETECTOR_SIZE
     min_confidence: float = 0.25
     iou: float = DETECTOR_IOU
-    max_detections: int = MAX_DETECTIONS
+    max_detections: int | None = None
     channel_order: str = "RGB"
 
     def load(self):
