@@ -106,20 +106,35 @@ def match(
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Greedy one-to-one matching of the first ``boxes`` columns with the true boxes after them.
 
-    Yields the matched boxes, their partners and their overlaps for each threshold.
+    Yields the matched boxes, their partners and their overlaps for each threshold. Boxes enter in waves, and meet
+    only the true boxes that are still free.
     """
-    box, truth, overlap = _overlaps(group, corners, min(ious), side=np.arange(len(group)) < boxes)
-    preference = np.lexsort((truth, -overlap, box))
-    box, truth, overlap = box[preference], truth[preference], overlap[preference]
-    for iou in ious:
-        chosen, taken = np.zeros(len(box), bool), np.zeros(len(group), bool)
-        edges = np.flatnonzero(overlap >= iou)
-        while len(edges):
-            # A pair that comes first for both of its ends is one that the sequential scan takes too.
-            best = np.full(len(group), len(box))
-            np.minimum.at(best, box[edges], edges)
-            np.minimum.at(best, truth[edges], edges)
-            mutual = edges[(best[box[edges]] == edges) & (best[truth[edges]] == edges)]
-            chosen[mutual] = taken[box[mutual]] = taken[truth[mutual]] = True
-            edges = edges[~(taken[box[edges]] | taken[truth[edges]])]
-        yield box[chosen], truth[chosen] - boxes, overlap[chosen]
+    taken, found = np.zeros((len(ious), len(group)), bool), [[] for _ in ious]
+    for wave in np.split(np.arange(boxes), range(2 * _WAVE_BOXES, boxes, 2 * _WAVE_BOXES)):
+        free = boxes + np.flatnonzero(np.isin(group[boxes:], group[wave]) & ~taken[:, boxes:].all(axis=0))
+        rows = np.append(wave[np.isin(group[wave], group[free])], free)
+        box, truth, overlap = _overlaps(group[rows], corners[:, rows], min(ious), side=rows < boxes)
+        preference = np.lexsort((truth, -overlap, box))
+        box, truth, overlap = rows[box[preference]], rows[truth[preference]], overlap[preference]
+        for iou, is_taken, pairs in zip(ious, taken, found):
+            chosen = _take_in_order(box, truth, np.flatnonzero((overlap >= iou) & ~is_taken[truth]), is_taken)
+            pairs.append((box[chosen], truth[chosen] - boxes, overlap[chosen]))
+    return (tuple(map(np.concatenate, zip(*pairs))) for pairs in found)
+
+
+def _take_in_order(box: np.ndarray, truth: np.ndarray, edges: np.ndarray, taken: np.ndarray) -> np.ndarray:
+    """Let each box in turn take the first of its ``edges`` whose true box is free."""
+    chosen, before = np.zeros(len(box), bool), np.inf
+    while 0 < len(edges) < 0.75 * before:
+        # A pair that comes first for both of its ends is one that the sequential scan takes too.
+        best = np.full(len(taken), len(box))
+        np.minimum.at(best, box[edges], edges)
+        np.minimum.at(best, truth[edges], edges)
+        mutual = edges[(best[box[edges]] == edges) & (best[truth[edges]] == edges)]
+        chosen[mutual] = taken[box[mutual]] = taken[truth[mutual]] = True
+        before, edges = len(edges), edges[~(taken[box[edges]] | taken[truth[edges]])]
+    # In a pile each such round settles one pair, so what is left is scanned box by box.
+    for own in np.split(edges, np.flatnonzero(np.diff(box[edges])) + 1):
+        first = own[~taken[truth[own]]][:1]
+        chosen[first] = taken[truth[first]] = True
+    return chosen

@@ -1,8 +1,8 @@
 """One-to-one matching of detected boxes with labelled ones, as in the COCO evaluation (Lin et al., 2014).
 
 Boxes are visited best first, and each takes the free true box that it overlaps most. Ordinary calls are
-shuffled once and matched inside a task. Calls too large for that are matched by joins, with the same
-result. A call's true boxes come from one label file and so always fit in a row.
+shuffled once and matched inside a task. Calls too large for that are first thinned out in heats, with the
+same result. A call's true boxes come from one label file and so always fit in a row.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from tallyframe.defaults import MATCH_IOUS
 from tallyframe.functions import paths
 from tallyframe.functions.boxes import CORNERS, MAX_COORDINATE
-from tallyframe.functions.scalars import double_literal
 from tallyframe.kernels import graphs
 from tallyframe.operators.detections import CALL, VISITING_ORDER, distinct_boxes
 from tallyframe.operators.groups import (
@@ -28,12 +27,10 @@ from tallyframe.operators.groups import (
     map_groups,
     salted_join,
     set_apart,
-    union_all,
     with_fields,
 )
 from tallyframe.operators.labels import with_label_boxes
-from tallyframe.operators.pairs import overlap_cells, overlap_join
-from tallyframe.runtime import materialize
+from tallyframe.runtime import broadcast_if_small, materialize
 
 # An overlap that misses a threshold by no more than floating-point error still reaches it.
 _TOLERANCE = 1e-9
@@ -55,6 +52,12 @@ def truths_in_pixels(width: str, height: str) -> Column:
     """)
 
 
+def true_corners(truths: pa.Table) -> np.ndarray:
+    """The ``corner_matrix`` of true boxes, in which those that are out of any box's reach have no area."""
+    corners = corner_matrix(truths)
+    return np.where((abs(corners) <= _REACH).all(axis=0), corners, 0)
+
+
 def judged_calls(calls: DataFrame, files: DataFrame, label_files: DataFrame) -> DataFrame:
     """The calls on images with a readable label file, with ``top_folder`` and the true boxes ``truths``."""
     labelled = (
@@ -89,7 +92,7 @@ def match_detections(
     small_calls, large_calls = set_apart(judged, large, keys)
     small_boxes, large_boxes = set_apart(boxes, large, keys)
     matched = _match_in_tasks(small_calls, small_boxes, least, by_class, keys)
-    return matched.unionByName(_match_by_joins(large_calls, large_boxes, least, by_class, keys))
+    return matched.unionByName(_match_in_heats(large_calls, large_boxes, least, by_class, keys, max_group_rows))
 
 
 def _match_in_tasks(
@@ -132,8 +135,7 @@ def _partners(
         classes = np.concatenate([boxes["class_id"].to_numpy(), truths["class_id"].to_numpy()])
         kinds, kind = np.unique(classes, return_inverse=True)
         call = call * len(kinds) + kind
-    true_corners = corner_matrix(truths)
-    corners = np.hstack([corner_matrix(boxes), np.where((abs(true_corners) <= _REACH).all(axis=0), true_corners, 0)])
+    corners = np.hstack([corner_matrix(boxes), true_corners(truths)])
     partner, overlap, hits = np.full(len(boxes), -1), np.zeros(len(boxes)), np.zeros(len(boxes), np.int32)
     for step, (box, truth, iou) in enumerate(graphs.match(call, corners, len(boxes), least)):
         hits[box] |= 1 << step
@@ -142,43 +144,31 @@ def _partners(
     return partner, overlap, hits
 
 
-def _match_by_joins(
-    judged: DataFrame, boxes: DataFrame, least: Sequence[float], by_class: bool, keys: Sequence[str]
+def _match_in_heats(
+    judged: DataFrame, boxes: DataFrame, least: Sequence[float], by_class: bool, keys: Sequence[str], heat_rows: int
 ) -> DataFrame:
+    """Deal a call's boxes into heats, match each with all true boxes, and go on with the winners until one is left.
+
+    More rivals can only leave a box fewer free true boxes. So a box that gets none in its heat gets none in the
+    whole call, and as it takes nothing, the others do not miss it. A heat has at least four times as many boxes as
+    can win, so the number of rounds is logarithmic.
+    """
     keys = list(keys)
-    rivals = [*keys, "class_id"] if by_class else keys
     judged, boxes = materialize(judged), materialize(distinct_boxes(boxes, keys))
-    truths = judged.select(*keys, F.inline("truths")).withColumn("truth_class_id", F.col("class_id"))
-    in_reach = truths.where(" AND ".join(f"abs({corner}) <= {_REACH}" for corner in CORNERS))
-    candidates = (
-        overlap_join(overlap_cells(boxes, min(least)), overlap_cells(in_reach, min(least)), rivals)
-        .where(f"iou >= {double_literal(min(least))}")
-        .select(*(f"a.{key}" for key in keys), "a.box_no", "a.conf", "b.line_no", "b.truth_class_id", "iou")
-        .select("*", F.posexplode(F.lit(list(least))).alias("step", "threshold"))
-        .where("iou >= threshold")
-    )
-    partner = [F.expr(f"max(IF(step = 0, {name}, NULL)) AS {name}") for name in ("line_no", "truth_class_id", "iou")]
-    hits = F.expr("bit_or(shiftleft(1, step)) AS hits")
-    outcomes = _take_first_choices(candidates, keys).groupBy(*keys, "box_no").agg(*partner, hits)
-    missed = truths.select(*keys, "line_no", "truth_class_id").join(outcomes, [*keys, "line_no"], "anti")
-    return (
-        boxes.drop(*CORNERS)
-        .join(outcomes, [*keys, "box_no"], "left")
-        .unionByName(missed, allowMissingColumns=True)
-        .fillna(0, ["hits"])
-        .join(judged.drop("truths"), keys)
-    )
-
-
-def _take_first_choices(candidates: DataFrame, keys: list[str]) -> DataFrame:
-    """Take every pair that is the first choice of both its ends, until no pair has two free ends."""
-    box_end, truth_end = [*keys, "step", "box_no"], [*keys, "step", "line_no"]
-    pairs = materialize(candidates)
-    taken = [pairs.limit(0)]
-    while not pairs.isEmpty():
-        box_choice = pairs.groupBy(box_end).agg(F.expr("min_by(line_no, struct(-iou, line_no)) AS line_no"))
-        truth_choice = pairs.groupBy(truth_end).agg(F.expr("min_by(struct(*), struct(-conf, box_no)) AS pair"))
-        mutual = materialize(truth_choice.select("pair.*").join(box_choice, [*box_end, "line_no"], "semi"))
-        taken.append(mutual)
-        pairs = materialize(pairs.join(mutual, truth_end, "anti").join(mutual, box_end, "anti"))
-    return union_all(taken)
+    heat_size = f"greatest({heat_rows}, {4 * len(least)} * size(truths))"
+    contenders = boxes
+    while True:
+        sizes = contenders.groupBy(keys).count().join(judged, keys)
+        heats = materialize(sizes.selectExpr(*keys, f"ceil(count / {heat_size}) AS heats"))
+        calls, most_heats = heats.selectExpr("count(*)", "nvl(max(heats), 1)").first()
+        if most_heats == 1:
+            break
+        heats = broadcast_if_small(heats, calls)
+        dealt = contenders.join(heats, keys).selectExpr(*boxes.columns, "pmod(xxhash64(box_no), heats) AS heat")
+        copies = judged.join(heats, keys).selectExpr(*keys, "truths", "explode(sequence(0, heats - 1)) AS heat")
+        winners = _match_in_tasks(copies, dealt, least, by_class, [*keys, "heat"]).where("hits <> 0")
+        contenders = materialize(contenders.join(winners, [*keys, "box_no"], "semi"))
+
+    losers = boxes.drop(*CORNERS).join(contenders, [*keys, "box_no"], "anti").join(judged.drop("truths"), keys)
+    finals = _match_in_tasks(judged, contenders, least, by_class, keys)
+    return finals.unionByName(losers.withColumn("hits", F.lit(0)), allowMissingColumns=True)

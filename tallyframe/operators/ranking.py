@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.runtime import broadcast_if_small, materialize
+from tallyframe.runtime import broadcast_if_small, fits_broadcast, materialize
 
 # Narrow rows that one task sorts in well under a second.
 BUCKET_ROWS = 50_000
@@ -63,8 +63,7 @@ def number_rows(
 def number_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Number rows in an order that has no natural buckets, such as by name, with one distributed sort.
 
-    The sort samples its ranges, so its outcome is stored before it is used twice. Unless there are about
-    a million groups, the result is still in that order.
+    The sort samples its ranges, so its outcome is stored before it is used twice. The result is in that order.
     """
     ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     ranged = materialize(ranged.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
@@ -74,8 +73,11 @@ def number_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
         .agg(F.expr("count(*) AS rows"), F.expr("max(_id) AS last"))
         .select(*keys, "_range", (through - F.col("last")).alias("_shift"))
     )
-    shifted = ranged.join(broadcast_if_small(shifts, shifts.count()), [*keys, "_range"])
-    return shifted.selectExpr(*rows.columns, f"_id + _shift AS {name}")
+    count = shifts.count()
+    shifted = ranged.join(broadcast_if_small(shifts, count), [*keys, "_range"])
+    numbered = shifted.selectExpr(*rows.columns, f"_id + _shift AS {name}")
+    # A broadcast join leaves the rows in their order; a shuffle does not.
+    return numbered if fits_broadcast(count) else numbered.orderBy(*keys, name)
 
 
 def with_group_size(rows: DataFrame, keys: Sequence[str], name: str = "group_size") -> DataFrame:

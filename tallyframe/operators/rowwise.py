@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +38,6 @@ def map_rows(
     new_fields, reads = to_arrow_schema(added), list(reads)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _reuse_freed_memory()
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
@@ -50,11 +48,6 @@ def map_rows(
     return rows.mapInArrow(run, StructType(carried.fields + added.fields))
 
 
-def _reuse_freed_memory() -> None:
-    """Once glibc has freed a block this large, it keeps smaller ones, so pictures stop paying for fresh pages."""
-    np.empty(30 << 20, np.uint8)
-
-
 def _values(column: pa.Array) -> list:
     """Python values, but arrays of floats as NumPy arrays with NaN for null."""
     if pa.types.is_list(column.type) and pa.types.is_floating(column.type.value_type):

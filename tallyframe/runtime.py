@@ -36,6 +36,9 @@ _SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Python workers keep freed blocks of up to these sizes, so that each picture does not pay for fresh pages.
+    "spark.executorEnv.MALLOC_MMAP_THRESHOLD_": str(30 << 20),
+    "spark.executorEnv.MALLOC_TRIM_THRESHOLD_": str(60 << 20),
     "spark.ui.enabled": "false",
 }
 
@@ -106,9 +109,14 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
             spark.conf.set(key, before)
 
 
+def fits_broadcast(row_count: int) -> bool:
+    """Whether a narrow table of this length may be broadcast."""
+    return row_count <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(keys: DataFrame, row_count: int) -> DataFrame:
     """Broadcast a narrow table of known length; beyond the limit it is joined by shuffle."""
-    return F.broadcast(keys) if row_count <= MAX_BROADCAST_ROWS else keys
+    return F.broadcast(keys) if fits_broadcast(row_count) else keys
 
 
 def spread(rows: DataFrame, *keys: str, total_bytes: int = 0) -> DataFrame:
@@ -131,10 +139,17 @@ def join_bulky(bulky: DataFrame, details: DataFrame, key: str = "image_id") -> D
     return spread(bulky, key).join(details.hint("merge"), key)
 
 
-def balance(rows: DataFrame) -> DataFrame:
+def select_bulky(bulky: DataFrame, wanted: DataFrame, key: str = "image_id") -> DataFrame:
+    """Like ``join_bulky`` for narrow facts, which are counted first: if they are few, the pictures stay in place."""
+    wanted = materialize(wanted)
+    return bulky.join(F.broadcast(wanted), key) if fits_broadcast(wanted.count()) else join_bulky(bulky, wanted, key)
+
+
+def balance(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Deal a small table of costly rows out to all cores. A large one has splits enough and stays put."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    measured = rows if sized_like is None else sized_like
+    size = int(measured._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     return rows.repartition(cores) if size < cores * _SPLIT_BYTES else rows
 
 
@@ -144,6 +159,12 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.exists(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute URI, which means the same file on every machine."""
     file_system, location = hadoop_path(spark, path)

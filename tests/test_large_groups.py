@@ -6,6 +6,7 @@ from itertools import accumulate, combinations
 import pytest
 from pyspark.sql import functions as F
 
+from tallyframe import runtime
 from tallyframe.operators import clustering, detections, groups, matching, metrics, pairs, ranking, suppression
 from tallyframe.operators.frames import with_recorded_boxes
 from tallyframe.operators.pictures import annotate_images
@@ -107,6 +108,34 @@ def test_matching(spark, limit, by_class):
     assert_same_rows(matches.drop("class_id", "conf"), expected)
 
 
+def test_a_pile_on_repeated_label_lines_is_matched_in_a_few_rounds(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(matching, "materialize", lambda rows: stored.append(rows) or runtime.materialize(rows))
+    corners = "0D AS x1, 0D AS y1, 9D AS x2, 9D AS y2"
+    pile = spark.sql(f"SELECT 1L call_id, int(id) box_no, 0L class_id, id / 2E4 conf, {corners} FROM range(20000)")
+    truths = f"transform(sequence(1, 500), line -> struct(line AS line_no, 0L AS class_id, {corners}))"
+    matches = matching.match_detections(spark.sql(f"SELECT 1L call_id, {truths} truths"), pile)
+    expected = [(n, 20_000 - n, 1023) if n >= 19_500 else (n, None, 0) for n in range(20_000)]
+    assert_same_rows(matches.select("box_no", "line_no", "hits"), expected)
+    assert len(stored) <= 5
+
+
+def test_a_dense_cell_is_joined_in_blocks(spark):
+    piled = table(spark, {1: CALLS[1], 5: CALLS[5]})
+    for join in (pairs.overlapping_boxes, pairs.nearby_boxes):
+        assert_same_rows(join(piled, block_boxes=LIMIT), join(piled))
+    left, _, keys = pairs.in_blocks(pairs.overlap_cells(piled.distinct(), 0.3), LIMIT)
+    assert left.groupBy(*keys, *pairs.CELL).count().agg(F.max("count")).first()[0] < 1.5 * LIMIT
+
+
+def test_numbered_rows_stay_in_order_without_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 0)
+    with runtime.session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        rows = spark.range(60).selectExpr("id % 20 AS key", "-id AS name")
+        numbered = ranking.number_by_range(rows, ["key"], ["name"], "place").collect()
+    assert [(row.key, row.place) for row in numbered] == [(key, place) for key in range(20) for place in (1, 2, 3)]
+
+
 @pytest.mark.parametrize("iou", [0, 0.05, 0.3])
 def test_overlapping_pairs_across_grid_levels(spark, iou):
     boxes = CALLS[3] + [(0, 0.5, -(10**6), -(10**6), side, side) for side in (0, 9, 500_000)]
