@@ -29,11 +29,6 @@ def with_skip_reason(images: DataFrame, label_files: DataFrame) -> DataFrame:
     return with_truth_count(images, label_files).withColumn("skip_reason", F.expr(_SKIP_REASON))
 
 
-def without_skipped_content(images: DataFrame) -> DataFrame:
-    """Blank the files of skipped images, so that they stay in the report but are not scored."""
-    return images.withColumn("file_bytes", F.expr("IF(skip_reason IS NULL, file_bytes, NULL)"))
-
-
 def skip_unreadable(images: DataFrame) -> DataFrame:
     """Fold ``readable`` into ``skip_reason``."""
     reason = F.expr("nvl(skip_reason, IF(readable, NULL, 'unreadable'))")

@@ -1,7 +1,7 @@
 """Random changes to training pictures, with their boxes following the pixels.
 
-Both operators take the result of ``with_label_boxes``. Draws are hashes of the seed and the image's id.
-Spark draws them and moves the boxes, in fractions of the picture; Python moves only the pixels.
+Draws are hashes of the seed and the image's id. Spark draws them and moves the boxes, in fractions of the
+picture; Python moves only the pixels. The two are kept apart, so no picture is shuffled to meet its label.
 """
 
 from __future__ import annotations
@@ -16,10 +16,10 @@ from tallyframe.defaults import DETECTOR_SIZE, SEED
 from tallyframe.functions.scalars import uniform
 from tallyframe.kernels import canvas
 from tallyframe.kernels.codec import DEFAULT_CODEC, Codec
-from tallyframe.operators.pictures import Deliver, map_pictures, with_readable
+from tallyframe.operators.pictures import Deliver, map_pictures
 from tallyframe.operators.ranking import number_by_draw, with_group_size
 from tallyframe.operators.rowwise import each_row, map_rows
-from tallyframe.runtime import join_bulky, materialize, spread
+from tallyframe.runtime import join_bulky
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,7 @@ def _moved_boxes(x: str, y: str) -> Column:
 def augment_images(
     images: DataFrame, changes: Augmentation = Augmentation(), seed: int = SEED, codec: Codec = DEFAULT_CODEC
 ) -> DataFrame:
-    """The readable images flipped, zoomed, shifted and recoloured, with their draws and moved ``boxes``."""
+    """The readable images flipped, zoomed, shifted and recoloured, with their draws."""
 
     def around(centre: float, reach: float, name: str) -> Column:
         return uniform(seed, name, "image_id", low=centre - reach, high=centre + reach)
@@ -70,13 +70,20 @@ def augment_images(
         "saturation_gain": around(1, changes.saturation, "saturation"),
         "value_gain": around(1, changes.value, "value"),
     }
+    drawn = images.withColumns(draws)
+    redrawn = map_pictures(drawn, each_row(redraw), reads=list(draws), deliver=Deliver.FILE, codec=codec)
+    return redrawn.where("readable").drop("readable")
+
+
+def augment_boxes(drawn: DataFrame) -> DataFrame:
+    """Move ``truths`` by the draws of ``augment_images``: the ``boxes`` that stay in view, and the ``lost_boxes``."""
     moved = _moved_boxes(
         x="0.5D + zoom * (IF(flipped, 1 - {0}, {0}) - 0.5D) + shift_x",
         y="0.5D + zoom * ({0} - 0.5D) + shift_y",
     )
-    drawn = images.withColumns(draws).withColumn("boxes", moved).drop("truths")
-    redrawn = map_pictures(drawn, each_row(redraw), reads=list(draws), deliver=Deliver.FILE, codec=codec)
-    return redrawn.where("readable").drop("readable")
+    return drawn.select("image_id", moved.alias("moved")).selectExpr(
+        "image_id", "filter(moved, box -> box.kept) AS boxes", "filter(moved, box -> NOT box.kept) AS lost_boxes"
+    )
 
 
 def draw_mosaic_tiles(images: DataFrame, seed: int = SEED) -> DataFrame:
@@ -100,31 +107,43 @@ def draw_mosaic_tiles(images: DataFrame, seed: int = SEED) -> DataFrame:
     )
 
 
+def with_tile_boxes(tiles: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Add each tile's origin, and as ``boxes`` those of its source's ``truths`` that are visible in the mosaic."""
+    visible = F.filter(_moved_boxes("origin_x + {0} / 2", "origin_y + {0} / 2"), lambda box: box.kept)
+    return (
+        tiles.join(labelled.selectExpr("image_id AS source_id", "truths"), "source_id")
+        .selectExpr("*", "cut_x - IF(tile % 2 = 0, 0.5D, 0) AS origin_x", "cut_y - IF(tile < 2, 0.5D, 0) AS origin_y")
+        .withColumn("boxes", visible)
+        .drop("truths")
+    )
+
+
 def compose_mosaics(
-    images: DataFrame, size: int = DETECTOR_SIZE, seed: int = SEED, codec: Codec = DEFAULT_CODEC
+    pictures: DataFrame, tiles: DataFrame, size: int = DETECTOR_SIZE, codec: Codec = DEFAULT_CODEC
 ) -> DataFrame:
-    """A square mosaic as ``out_bytes`` for each readable image, and its ``tiles`` with their visible boxes."""
+    """A square mosaic as ``out_bytes`` for each image in the result of ``with_tile_boxes``, and its ``tiles``.
 
-    def compose(parts: list[dict]) -> dict:
+    The pictures are shuffled once by id. From there three copies travel to the mosaics that drew them, while a
+    mosaic's own picture is already in place.
+    """
+
+    def compose(own: bytes, others: list[bytes], origins: list[dict]) -> dict:
         mosaic = canvas.blank(size, size)
-        for part in parts:
-            left, top = part["origin_x"], part["origin_y"]
-            canvas.paste(mosaic, codec.decode(part["file_bytes"]), left, top, left + 0.5, top + 0.5)
+        for content, origin in zip([own, *others], origins, strict=True):
+            left, top = origin["origin_x"], origin["origin_y"]
+            canvas.paste(mosaic, codec.decode(content), left, top, left + 0.5, top + 0.5)
         return {"out_bytes": codec.encode(mosaic)}
 
-    readable = materialize(with_readable(images.select("dataset", "image_id", "file_bytes"), codec).where("readable"))
-    sources = images.selectExpr("image_id AS source_id", "file_bytes", "truths")
-    placed = (
-        join_bulky(sources, draw_mosaic_tiles(readable, seed), "source_id")
-        .selectExpr("*", "cut_x - IF(tile % 2 = 0, 0.5D, 0) AS origin_x", "cut_y - IF(tile < 2, 0.5D, 0) AS origin_y")
-        .withColumn("boxes", F.filter(_moved_boxes("origin_x + {0} / 2", "origin_y + {0} / 2"), lambda box: box.kept))
+    contents = pictures.select("image_id", "file_bytes")
+    borrowed = (
+        join_bulky(contents, tiles.where("tile > 0").selectExpr("source_id AS image_id", "image_id AS mosaic", "tile"))
+        .groupBy(F.col("mosaic").alias("image_id"))
+        .agg(F.expr("sort_array(collect_list(struct(tile, file_bytes))).file_bytes AS others"))
     )
-    gathered = (
-        spread(placed.drop("truths"), "image_id")
-        .groupBy("image_id", "dataset", "cut_x", "cut_y")
-        .agg(
-            F.expr("sort_array(collect_list(struct(tile, source_id, boxes))) AS tiles"),
-            F.expr("collect_list(struct(origin_x, origin_y, file_bytes)) AS parts"),
-        )
+    layouts = tiles.groupBy("image_id", "dataset", "cut_x", "cut_y").agg(
+        F.expr("sort_array(collect_list(struct(tile, source_id, boxes))) AS tiles"),
+        F.expr("sort_array(collect_list(struct(tile, origin_x, origin_y))) AS origins"),
     )
-    return map_rows(gathered, each_row(compose), ["parts"], "out_bytes binary", drops=["parts"])
+    parts = ["file_bytes", "others", "origins"]
+    gathered = join_bulky(contents, layouts).join(borrowed.hint("merge"), "image_id")
+    return map_rows(gathered, each_row(compose), parts, "out_bytes binary", drops=parts)

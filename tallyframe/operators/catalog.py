@@ -63,10 +63,14 @@ def split_sizes(files: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
 
 
 def with_class(folders: DataFrame, classes: DataFrame, loose: bool, name: str = "class_id") -> DataFrame:
-    """Add the class that ``folder`` names, or null. A loose match ignores case and spaces."""
+    """Add the class that ``folder`` names, or null. A loose match ignores case and spaces.
+
+    The classes are looked up in a map, so rows that hold pictures are never shuffled to meet them.
+    """
     spelling = paths.loose_name if loose else F.col
-    known = pipe_kinds(classes).groupBy(spelling("class_name").alias("_spelling")).agg(F.min("class_id").alias(name))
-    return folders.join(known, spelling("folder") == F.col("_spelling"), "left").drop("_spelling")
+    known = pipe_kinds(classes).groupBy(spelling("class_name").alias("spelling")).agg(F.min("class_id").alias("id"))
+    by_spelling = known.selectExpr("map_from_entries(collect_list(struct(spelling, id)))").scalar()
+    return folders.withColumn(name, F.try_element_at(by_spelling, spelling("folder")))
 
 
 def resolve_classes(files: DataFrame, classes: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from tallyframe.kernels.canvas import FRAME_THICKNESS
 from tallyframe.kernels.codec import DEFAULT_CODEC, Codec
 from tallyframe.operators.detections import CALL, count_boxes
 from tallyframe.operators.groups import MAX_GROUP_ROWS, split_by_size
-from tallyframe.operators.pictures import decode_images
+from tallyframe.operators.pictures import with_size
+from tallyframe.runtime import join_bulky, materialize
 
 
 def with_recorded_boxes(
@@ -25,7 +26,8 @@ def with_recorded_boxes(
     A call with too many boxes for one row gets an equivalent list whose length the picture's size bounds.
     """
     calls = calls.select("call_id", "image_id")
-    ordinary, large = split_by_size(boxes.select("call_id", "box_no", *CORNERS), CALL, max_group_rows)
+    drawn = boxes.select("call_id", "box_no", *CORNERS).join(calls, "call_id", "semi")
+    ordinary, large = split_by_size(materialize(drawn), CALL, max_group_rows)
     gathered = (
         calls.join(ordinary, "call_id")
         .groupBy("call_id", "image_id")
@@ -34,8 +36,8 @@ def with_recorded_boxes(
     )
     if large is not None:
         counted = calls.join(count_boxes(large).withColumnRenamed("boxes", "box_count"), "call_id")
-        sized = decode_images(files.select("image_id", "file_bytes").join(counted, "image_id"), codec)
-        on_picture = large.join(sized.select("call_id", "image.width", "image.height"), "call_id")
+        sized = with_size(join_bulky(files.select("image_id", "file_bytes"), counted), codec)
+        on_picture = large.join(sized.select("call_id", "width", "height"), "call_id")
         gathered = gathered.unionByName(counted.join(_longest_sides(on_picture), "call_id", "left").drop("call_id"))
     joined = files.join(calls, "image_id", "left").join(gathered, "image_id", "left")
     return joined.withColumn("boxes", F.expr("nvl(boxes, array())")).fillna(0, ["box_count"])

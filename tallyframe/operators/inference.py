@@ -29,18 +29,24 @@ def detect_objects(
     prepare: Callable[[np.ndarray], np.ndarray] | None = None,
     deliver: Deliver = Deliver.NOTHING,
     codec: Codec = DEFAULT_CODEC,
+    with_size: bool = False,
 ) -> DataFrame:
     """Add all ``boxes`` that the detector finds in each picture, after ``prepare`` if given.
 
-    The picture that is delivered is the one that the detector saw.
+    The picture that is delivered is the one that the detector saw. ``with_size`` adds its ``img_width`` and
+    ``img_height``.
     """
     score = Scorer(detector, Detector)
 
     def detect(batch: Sequence[tuple]) -> list[dict]:
         pictures = [prepare(picture) if prepare else picture for (picture,) in batch]
-        return [{"picture": picture, "boxes": to_boxes(found)} for picture, found in zip(pictures, score(pictures))]
+        return [
+            {"picture": picture, "boxes": to_boxes(found), "img_width": picture.shape[1], "img_height": len(picture)}
+            for picture, found in zip(pictures, score(pictures))
+        ]
 
-    return map_pictures(rows, detect, f"boxes {BOXES}", deliver=deliver, codec=codec)
+    adds = f"boxes {BOXES}" + (", img_width int, img_height int" if with_size else "")
+    return map_pictures(rows, detect, adds, deliver=deliver, codec=codec)
 
 
 def _label_shares(probs: np.ndarray) -> Iterator[tuple[int, int, float]]:
@@ -52,12 +58,10 @@ def _label_shares(probs: np.ndarray) -> Iterator[tuple[int, int, float]]:
         yield label, np.count_nonzero(won), plane.mean(dtype=np.float64)
 
 
-def segment_images(
-    rows: DataFrame, segmenter: Segmenter, with_probs: bool = True, codec: Codec = DEFAULT_CODEC
-) -> DataFrame:
+def segment_images(rows: DataFrame, segmenter: Segmenter, codec: Codec = DEFAULT_CODEC) -> DataFrame:
     """Add ``labels``: for each label, the pixels where it is the most probable and its mean probability.
 
-    Unless switched off, the whole map is added too, in the columns of ``softmax_maps``.
+    The whole map is added too, in the columns of ``softmax_maps``.
     """
     score = Scorer(segmenter, Segmenter)
 
@@ -67,7 +71,7 @@ def segment_images(
             "img_width": picture.shape[1],
             "img_height": picture.shape[0],
             "map_size": len(probs),
-            "probs": probs.astype(np.float32).ravel() if with_probs else None,
+            "probs": probs.astype(np.float32).ravel(),
         }
 
     def segment(batch: Sequence[tuple]) -> list[dict]:
@@ -76,4 +80,4 @@ def segment_images(
 
     adds = "labels array<struct<mask_label: int, pixels: bigint, mean_prob: double>>"
     whole_map = ", img_width int, img_height int, map_size int, probs array<float>"
-    return map_pictures(rows, segment, adds + whole_map if with_probs else adds, codec=codec)
+    return map_pictures(rows, segment, adds + whole_map, codec=codec)

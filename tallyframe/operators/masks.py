@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyframe.defaults import MASK_LABELS, MASK_THRESHOLD, MIN_PROBABILITY, ROI_MARGIN, SEGMENTER_SIZE
 from tallyframe.kernels import canvas
-from tallyframe.kernels.codec import DEFAULT_CODEC, Codec
 from tallyframe.kernels.regions import StretchedMask
-from tallyframe.operators.pictures import IMAGE, Deliver, map_pictures, to_image
+from tallyframe.operators.pictures import IMAGE, to_image
 from tallyframe.operators.rowwise import each_row, map_rows
 from tallyframe.runtime import join_bulky
 
@@ -108,25 +107,23 @@ def roi_coverage(regions: DataFrame, labelled: DataFrame) -> DataFrame:
     )
 
 
-def rasterize_masks(
-    rows: DataFrame, size: int = SEGMENTER_SIZE, deliver: Deliver = Deliver.PIXELS, codec: Codec = DEFAULT_CODEC
-) -> DataFrame:
-    """Paint each picture's ``annotations`` into a square class mask, which is delivered in its place.
+def rasterize_masks(rows: DataFrame, size: int = SEGMENTER_SIZE) -> DataFrame:
+    """Paint the ``annotations`` of pictures of ``width`` and ``height`` into a square class ``mask`` each.
 
     ``labels`` lists the labels that occur, with their pixels and the sums of their coordinates.
     """
 
-    def paint(picture: np.ndarray, annotations: list[dict]) -> dict:
-        mask = canvas.paint_mask(annotations, picture.shape[1], picture.shape[0], size)
+    def paint(annotations: list[dict], width: int, height: int) -> dict:
+        mask = canvas.paint_mask(annotations, width, height, size)
         labels, position = [], np.arange(size)
         for label in sorted({0, *(box["mask_label"] for box in annotations)}):
             per_column, per_row = ((mask == label).sum(axis=axis, dtype=np.int32) for axis in (0, 1))
             if per_row.any():
                 labels.append((label, per_row.sum(), per_column @ position, per_row @ position))
-        return {"picture": mask, "labels": labels}
+        return {"mask": to_image(mask), "labels": labels}
 
-    adds = "labels array<struct<mask_label: int, pixels: bigint, sum_x: bigint, sum_y: bigint>>"
-    return map_pictures(rows, each_row(paint), adds, ["annotations"], deliver, codec)
+    adds = f"mask {IMAGE}, labels array<struct<mask_label: int, pixels: bigint, sum_x: bigint, sum_y: bigint>>"
+    return map_rows(rows, each_row(paint), ["annotations", "width", "height"], adds, drops=["annotations"])
 
 
 def cell_scores(probs: np.ndarray, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

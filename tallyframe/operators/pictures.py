@@ -111,6 +111,12 @@ def with_readable(rows: DataFrame, codec: Codec = DEFAULT_CODEC) -> DataFrame:
     return map_pictures(rows, each_row(lambda picture: {}), codec=codec)
 
 
+def with_size(rows: DataFrame, codec: Codec = DEFAULT_CODEC) -> DataFrame:
+    """Only ``readable``, ``width`` and ``height``, in place of the file."""
+    measure = each_row(lambda picture: {"width": picture.shape[1], "height": picture.shape[0]})
+    return map_pictures(rows, measure, "width int, height int", codec=codec)
+
+
 def decode_images(rows: DataFrame, codec: Codec = DEFAULT_CODEC) -> DataFrame:
     """Three-channel pixels as ``image``, and the sum of their values."""
 
@@ -172,34 +178,31 @@ def overlay_edges(
 
 
 def normalize_brightness(rows: DataFrame, deliver: Deliver = Deliver.PIXELS, codec: Codec = DEFAULT_CODEC) -> DataFrame:
-    """Pictures with even lighting and their old colours, and their channel means."""
+    """Pictures with even lighting and their old colours, and their size and channel means."""
 
     def brighten(picture: np.ndarray) -> dict:
         result = enhance.brighten(picture)
-        return {"picture": result, **_channel_means(result)}
+        return {"picture": result, "width": result.shape[1], "height": result.shape[0], **_channel_means(result)}
 
-    return map_pictures(rows, each_row(brighten), _CHANNEL_MEANS, deliver=deliver, codec=codec)
+    adds = f"width int, height int, {_CHANNEL_MEANS}"
+    return map_pictures(rows, each_row(brighten), adds, deliver=deliver, codec=codec)
 
 
 def model_inputs(
-    rows: DataFrame,
-    size: int = SEGMENTER_SIZE,
-    channel_order: str = "RGB",
-    with_values: bool = True,
-    codec: Codec = DEFAULT_CODEC,
+    rows: DataFrame, size: int = SEGMENTER_SIZE, channel_order: str = "RGB", codec: Codec = DEFAULT_CODEC
 ) -> DataFrame:
     """Square segmenter inputs in ``channel_order``, with their channel means from 0 to 1.
 
-    ``input_bytes`` holds them as bytes, and ``input_values``, unless switched off, as floats from 0 to 1.
+    ``input_bytes`` holds them as bytes, and ``input_values`` as floats from 0 to 1.
     """
 
     def prepare(picture: np.ndarray) -> dict:
         resized = canvas.resize(picture, size, size)
         ordered = in_order(resized, channel_order)
-        values = unit_scale(ordered).ravel() if with_values else None
+        values = unit_scale(ordered).ravel()
         return {"input_bytes": ordered.tobytes(), "input_values": values, **_channel_means(resized, 255)}
 
-    adds = f"input_bytes binary, {_CHANNEL_MEANS}" + (", input_values array<float>" if with_values else "")
+    adds = f"input_bytes binary, {_CHANNEL_MEANS}, input_values array<float>"
     return map_pictures(rows, each_row(prepare), adds, codec=codec)
 
 

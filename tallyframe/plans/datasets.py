@@ -13,22 +13,19 @@ from tallyframe.functions import paths
 from tallyframe.kernels import canvas
 from tallyframe.kernels.codec import DEFAULT_CODEC, Codec, swap_channels
 from tallyframe.models.base import unit_scale
-from tallyframe.operators.augmentation import Augmentation, augment_images, compose_mosaics
+from tallyframe.operators import augmentation
+from tallyframe.operators.augmentation import Augmentation
 from tallyframe.operators.catalog import assign_batches, with_split
 from tallyframe.operators.labels import attach_annotations, with_label, with_label_boxes
-from tallyframe.operators.masks import Foreground, binarize_masks
-from tallyframe.operators.pictures import Deliver, enhance_edges, map_pictures, pixel_digest
+from tallyframe.operators.pictures import Deliver, enhance_edges, map_pictures, with_readable
 from tallyframe.operators.rowwise import each_row
 from tallyframe.runtime import join_bulky, materialize
 from tallyframe.sources.coco import audit_coco, usable_annotations
 from tallyframe.sources.folders import write_tree
-from tallyframe.sources.sinks import write_pictures, write_table
+from tallyframe.sources.sinks import write_dense, write_pictures, write_table
 
 _FILE = ("image_id", "dataset", "file_path", "file_bytes")
 
-# Spark reads a row group's values in one batch. These shrink so much that its byte limit would not bound them.
-_DENSE_ROWS = {"parquet.block.row.count.limit": "64", "parquet.enable.dictionary": "false"}
-
 
 def enhance_dataset(
     files: DataFrame, label_files: DataFrame, target: str, as_tree: bool = False, codec: Codec = DEFAULT_CODEC
@@ -92,18 +89,19 @@ def build_training_set(
 
     batches = assign_batches(files, 1, batch_size, seed).select("image_id", "batch_no")
     annotated = attach_annotations(files, import_annotations(coco_files, target)).join(batches, "image_id")
-    planned = materialize(annotated.select("image_id", "dataset", "batch_no", "annotations"))
+    planned = materialize(annotated.select("image_id", "dataset", "split_name", "batch_no", "annotations"))
     adds = "input_values binary, image_sha256 string, mask binary, foreground_pixels bigint"
 
     # Writing with partitionBy would first sort these very large rows by split.
     def write_split(split: str) -> DataFrame:
         contents = files.where(paths.in_split([split])).select("image_id", "file_bytes")
+        wanted = planned.where(F.col("split_name") == split).drop("split_name")
         pairs = (
-            map_pictures(join_bulky(contents, planned), each_row(pair), adds, ["annotations"], codec=codec)
+            map_pictures(join_bulky(contents, wanted), each_row(pair), adds, ["annotations"], codec=codec)
             .where("readable")
             .withColumns({"annotations": F.expr("bigint(size(annotations))"), "mask_sha256": F.sha2("mask", 256)})
         )
-        stored = write_pictures(pairs.drop("readable"), f"{target}/pairs/split_name={split}", **_DENSE_ROWS)
+        stored = write_dense(pairs.drop("readable"), f"{target}/pairs/split_name={split}")
         return stored.withColumn("split_name", F.lit(split))
 
     return write_split("train").unionByName(write_split("valid"))
@@ -117,12 +115,11 @@ def augment_dataset(
     seed: int = SEED,
     codec: Codec = DEFAULT_CODEC,
 ) -> DataFrame:
-    """Write a changed copy of each training picture to ``augmented``, with its ``boxes`` and ``lost_boxes``."""
-    images = with_label_boxes(files.where(paths.for_augmentation()).select(*_FILE), label_files)
-    augmented = augment_images(images, changes, seed, codec).withColumns(
-        {"boxes": F.expr("filter(boxes, box -> box.kept)"), "lost_boxes": F.expr("filter(boxes, box -> NOT box.kept)")}
-    )
-    return write_pictures(augmented, f"{target}/augmented")
+    """Write a changed copy of each training picture to ``augmented`` and its moved labels to ``boxes``; return both."""
+    pictures = augmentation.augment_images(files.where(paths.for_augmentation()).select(*_FILE), changes, seed, codec)
+    augmented = write_pictures(pictures, f"{target}/augmented")
+    boxes = write_table(augmentation.augment_boxes(with_label_boxes(augmented, label_files)), f"{target}/boxes")
+    return augmented.join(boxes.hint("merge"), "image_id")
 
 
 def mosaic_dataset(
@@ -134,11 +131,8 @@ def mosaic_dataset(
     codec: Codec = DEFAULT_CODEC,
 ) -> DataFrame:
     """Write one mosaic per training picture to ``mosaics``, with the boxes of each of its tiles."""
-    images = with_label_boxes(files.where(paths.for_augmentation()).select(*_FILE), label_files)
-    return write_pictures(compose_mosaics(images, size, seed, codec), f"{target}/mosaics")
-
-
-def export_masks(maps: DataFrame, target: str, foreground: Foreground = Foreground()) -> DataFrame:
-    """Write recorded maps as black-and-white ``masks``. ``masks/well_formed=false`` reports malformed maps."""
-    masks = binarize_masks(maps.drop("boxes"), foreground).withColumn("mask_sha256", pixel_digest("mask"))
-    return write_pictures(masks, f"{target}/masks", ["well_formed"], **_DENSE_ROWS).where("well_formed")
+    pictures = files.where(paths.for_augmentation()).select(*_FILE)
+    readable = materialize(with_readable(pictures, codec).where("readable"))
+    tiles = augmentation.draw_mosaic_tiles(readable, seed)
+    tiles = materialize(augmentation.with_tile_boxes(tiles, with_label_boxes(readable, label_files)))
+    return write_pictures(augmentation.compose_mosaics(pictures, tiles, size, codec), f"{target}/mosaics")

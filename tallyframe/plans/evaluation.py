@@ -1,4 +1,8 @@
-"""Jobs that measure how often a method counts the pictures of the class folders exactly right."""
+"""Jobs that measure how often a method counts the pictures of the class folders exactly right.
+
+Pictures are scored where they are read, and only their counts go on to meet the labels. Scoring the few
+pictures that turn out to have no label costs far less than shuffling all of them to find out.
+"""
 
 from __future__ import annotations
 
@@ -7,29 +11,36 @@ from pyspark.sql import functions as F
 
 from tallyframe.defaults import DIRECT_CONFIDENCE, SEED
 from tallyframe.functions import paths
+from tallyframe.functions.encoding import file_format
 from tallyframe.functions.scalars import uniform
 from tallyframe.kernels.codec import DEFAULT_CODEC, Codec
 from tallyframe.models.base import Detector, Segmenter
 from tallyframe.operators import accuracy, catalog
 from tallyframe.operators.counting import CascadeSettings, count_cascade, count_direct, replay_cascade
 from tallyframe.operators.pictures import with_readable
-from tallyframe.runtime import broadcast_if_small, materialize, spread
+from tallyframe.runtime import materialize, spread
 from tallyframe.sources.sinks import write_table
 
 SAMPLE_SIZE = 100
 
-_IMAGE = ("image_id", "dataset", "file_path", "class_id", "label_state", "truth_count", "skip_reason")
+_IMAGE = ("image_id", "dataset", "file_path", "class_id")
+
+
+def _to_score(images: DataFrame) -> DataFrame:
+    """Files in folders of no class are blanked, so that they stay in the report but are not scored."""
+    content = F.expr("IF(class_id IS NOT NULL, file_bytes, NULL) AS file_bytes")
+    return images.select(*_IMAGE, file_format("file_bytes").alias("file_format"), content)
 
 
-def _to_score(images: DataFrame, label_files: DataFrame) -> DataFrame:
-    judged = accuracy.with_skip_reason(images, label_files)
-    return accuracy.without_skipped_content(judged).select(*_IMAGE, "file_bytes")
+def _judged(scored: DataFrame, label_files: DataFrame) -> DataFrame:
+    return accuracy.skip_unreadable(accuracy.with_skip_reason(scored, label_files))
 
 
-def _outcomes(scored: DataFrame, count: str) -> DataFrame:
-    return accuracy.skip_unreadable(scored).selectExpr(
-        *_IMAGE,
-        f"IF(skip_reason IS NULL, bigint({count}), NULL) AS predicted_count",
+def _outcomes(scored: DataFrame, label_files: DataFrame, **counts: str) -> DataFrame:
+    """``file_format`` tells a picture in a format that the codec lacks from a file that is no picture."""
+    return _judged(scored, label_files).selectExpr(
+        *(*_IMAGE, "file_format", "label_state", "truth_count", "skip_reason"),
+        *(f"IF(skip_reason IS NULL, bigint({count}), NULL) AS {name}" for name, count in counts.items()),
         "predicted_count = truth_count AS correct",
     )
 
@@ -38,8 +49,8 @@ def eligible_images(
     files: DataFrame, label_files: DataFrame, classes: DataFrame, codec: Codec = DEFAULT_CODEC
 ) -> DataFrame:
     """A dry run of ``evaluate_cascade``: each image's true count, and why it would be skipped."""
-    images = _to_score(catalog.cascade_images(files, classes), label_files)
-    return accuracy.skip_unreadable(with_readable(images, codec))
+    images = _to_score(catalog.cascade_images(files, classes)).drop("file_format")
+    return _judged(with_readable(images, codec), label_files)
 
 
 def evaluate_direct(
@@ -56,9 +67,10 @@ def evaluate_direct(
     ``images`` gets each image's truth, prediction and outcome, or the reason for skipping it, and
     ``missing_folders`` the classes that a dataset has no folder for.
     """
-    images = _to_score(catalog.direct_images(files, classes), label_files)
+    images = _to_score(catalog.direct_images(files, classes))
     scored = count_direct(images, detector, threshold, own_class_only=True, codec=codec)
-    outcomes = write_table(_outcomes(scored, "total_pipe"), f"{target}/images").where("skip_reason IS NULL")
+    outcomes = _outcomes(scored, label_files, predicted_count="total_pipe")
+    outcomes = write_table(outcomes, f"{target}/images").where("skip_reason IS NULL")
     write_table(catalog.missing_class_folders(files, classes), f"{target}/missing_folders")
     return write_table(accuracy.accuracy_by_class(outcomes, classes), f"{target}/accuracy")
 
@@ -78,10 +90,12 @@ def evaluate_cascade(
     ``images`` gets each image's outcome or the reason for skipping it, ``report`` the evaluated ones in
     file-name order within their class, and ``unmatched_folders`` the folders that name no class.
     """
-    images = _to_score(catalog.cascade_images(files, classes), label_files)
+    images = _to_score(catalog.cascade_images(files, classes))
     scored = count_cascade(images, segmenter, detector, settings, codec)
-    outcomes = write_table(_outcomes(scored, "final_count"), f"{target}/images").where("skip_reason IS NULL")
-    write_table(accuracy.in_report_order(outcomes.drop("label_state", "skip_reason")), f"{target}/report")
+    counts = {"detector_count": "detector_count", "region_count": "region_count", "predicted_count": "final_count"}
+    outcomes = write_table(_outcomes(scored, label_files, **counts), f"{target}/images").where("skip_reason IS NULL")
+    reported = outcomes.select(*_IMAGE, "truth_count", "predicted_count", "correct")
+    write_table(accuracy.in_report_order(reported), f"{target}/report")
     unmatched = catalog.resolve_classes(files, classes).where("loose_class_id IS NULL")
     write_table(unmatched.select("dataset", "folder", "files"), f"{target}/unmatched_folders")
     return write_table(accuracy.accuracy_by_class(outcomes, classes), f"{target}/accuracy")
@@ -111,11 +125,10 @@ def compare_methods(
     codec: Codec = DEFAULT_CODEC,
 ) -> DataFrame:
     """Per class, which method is right on the images that both are evaluated on."""
-    images = accuracy.with_skip_reason(catalog.direct_images(files.where(paths.for_cascade()), classes), label_files)
-    common = images.where("skip_reason IS NULL").select("class_id", "truth_count", "file_bytes")
-    direct = count_direct(common.selectExpr("*", "file_bytes AS original"), detector, own_class_only=True, codec=codec)
-    again = direct.where("readable").selectExpr("class_id", "truth_count", "total_pipe", "original AS file_bytes")
-    both = count_cascade(again, segmenter, detector, codec=codec)
+    images = catalog.direct_images(files.where(paths.for_cascade()), classes).select(*_IMAGE, "file_bytes")
+    direct = count_direct(images.selectExpr("*", "file_bytes AS original"), detector, own_class_only=True, codec=codec)
+    again = direct.where("readable").selectExpr(*_IMAGE, "total_pipe", "original AS file_bytes")
+    both = _judged(count_cascade(again, segmenter, detector, codec=codec), label_files).where("skip_reason IS NULL")
     cases = {
         "images": "true",
         "both_right": "total_pipe = truth_count AND final_count = truth_count",
@@ -141,12 +154,15 @@ def sampled_accuracy(
 ) -> DataFrame:
     """The cascade's accuracy per class, from a uniform sample of each class that is listed in ``sample``.
 
-    The sample is drawn from paths and labels alone, and only its pictures are shuffled and scored.
+    The sample is drawn from paths and labels alone, and its ids, at most ``sample_size`` per class, become a
+    filter of the scan. Only its pictures are shuffled and scored.
     """
     population = materialize(accuracy.cascade_truth(files, label_files, classes))
     by_draw = Window.partitionBy("class_id").orderBy(uniform(seed, "sample", "image_id"), "image_id")
-    drawn = population.withColumn("draw", F.row_number().over(by_draw)).where(f"draw <= {sample_size}")
-    pictures = files.select("image_id", "file_bytes").join(broadcast_if_small(drawn, drawn.count()), "image_id")
+    drawn = materialize(population.withColumn("draw", F.row_number().over(by_draw)).where(f"draw <= {sample_size}"))
+    is_drawn = F.col("image_id").isin(drawn.select("image_id").toArrow()["image_id"].to_pylist())
+    pictures = files.where(paths.for_cascade() & is_drawn).select("image_id", "file_bytes")
+    pictures = pictures.join(F.broadcast(drawn), "image_id")
     scored = count_cascade(spread(pictures, "image_id"), segmenter, detector, codec=codec)
     sample = write_table(
         scored.selectExpr(*drawn.columns, "readable", "final_count", "final_count = truth_count AS correct"),

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators import counting, masks, pictures
 from tallyframe.operators.labels import attach_annotations, with_label_boxes
-from tallyframe.plans.datasets import export_masks
-from tallyframe.runtime import join_bulky, scratch_folder
+from tallyframe.plans import exports
+from tallyframe.runtime import scratch_folder
 from tallyframe.sources.coco import read_coco
 from tallyframe.sources.tables import Tables
 
@@ -20,14 +20,13 @@ def _outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def rasterize_masks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pixels of each label in every training image's class mask."""
     tables = Tables(spark, data_dir)
-    annotated = attach_annotations(tables.balanced("image_files"), read_coco(tables.balanced("coco_files")))
-    painted = masks.rasterize_masks(annotated.select("image_id", "file_bytes", "annotations"))
-    return painted.select("image_id", F.inline("labels"))
+    inputs = tables.balanced("image_files"), tables.balanced("coco_files")
+    return exports.export_class_masks(*inputs, scratch_folder(spark, "masks")).select("image_id", F.inline("labels"))
 
 
 def binarize_masks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each probability map as a black-and-white mask at its picture's size."""
-    exported = export_masks(_outputs(spark, data_dir), scratch_folder(spark, "masks"))
+    exported = exports.export_masks(_outputs(spark, data_dir), scratch_folder(spark, "masks"))
     return exported.select("image_id", "foreground_pixels", "mask_sha256")
 
 
@@ -44,9 +43,8 @@ def count_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crop_to_roi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each picture cut down to its region of interest."""
-    contents = Tables(spark, data_dir)["image_files"].select("image_id", "file_bytes")
-    crops = pictures.crop_to_roi(join_bulky(contents, mask_roi(spark, data_dir).where("roi_x1 IS NOT NULL")))
-    return crops.where("readable").select(
+    contents = Tables(spark, data_dir).balanced("image_files").select("image_id", "file_bytes")
+    return exports.export_crops(contents, _outputs(spark, data_dir), scratch_folder(spark, "crops")).select(
         "image_id",
         F.col("image.width").alias("crop_width"),
         F.col("image.height").alias("crop_height"),

@@ -5,7 +5,7 @@ from math import isfinite, log
 
 from tallyframe.operators.counting import CascadeSettings, replay_cascade
 from tallyframe.operators.masks import Foreground
-from tallyframe.plans.datasets import export_masks
+from tallyframe.plans.exports import export_masks
 from tallyframe.queries import masks, quality
 from tallyframe.sources.tables import SCHEMAS, Tables
 from tests import by_hand
