@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions import paths
-from tallyframe.runtime import materialize
+from tallyframe.runtime import broadcast_if_small, fits_broadcast, materialize
 from tallyframe.sources.folders import list_tree, load_files
 from tallyframe.sources.keyed import KeyedTable
 
@@ -16,9 +16,28 @@ _SCHEMA = (
 )
 
 
-def file_table(spark: SparkSession, path: str) -> KeyedTable:
+class FileTable(KeyedTable):
+    """A keyed table whose rows hold whole files. Versions are resolved on the keys alone.
+
+    The few rows that a later load has replaced are filtered out where they are read. Only when they have become
+    too many to broadcast is the table written anew.
+    """
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        replaced = materialize(self._replaced(rows))
+        return rows.join(broadcast_if_small(replaced, replaced.count()), [*self.keys, "version"], "anti")
+
+    def _needs_snapshot(self, version: int) -> bool:
+        return not fits_broadcast(self._replaced(self._scan(self._current_folders())).count())
+
+    def _replaced(self, rows: DataFrame) -> DataFrame:
+        newest = F.max("version").over(Window.partitionBy(*self.keys)).alias("newest")
+        return rows.select(*self.keys, "version", newest).where("version < newest").drop("newest")
+
+
+def file_table(spark: SparkSession, path: str) -> FileTable:
     """The table that ``ingest_folders`` maintains."""
-    return KeyedTable(spark, path, _SCHEMA, ("dataset", "file_path"))
+    return FileTable(spark, path, _SCHEMA, ("dataset", "file_path"))
 
 
 def ingest_folders(spark: SparkSession, root: str, target: str, dataset: str | None = None) -> DataFrame:

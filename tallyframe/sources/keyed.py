@@ -41,19 +41,27 @@ class KeyedTable:
         if version < self.last_version():
             raise ValueError(f"{self.path} is already past version {version}; was it written from another checkpoint?")
         self._write(rows, "changes", version)
-        if version - max(self._versions("snapshot"), default=-1) >= self.snapshot_every:
+        if self._needs_snapshot(version):
             self._write(self.read(), "snapshot", version)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        snapshot = max(self._versions("snapshot"), default=-1)
-        folders = [self._folder("snapshot", snapshot)] if snapshot >= 0 else []
-        folders += [self._folder("changes", version) for version in self._versions("changes") if version > snapshot]
-        if not folders:
+        if not (folders := self._current_folders()):
             return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self.spark.read.schema(f"{self.schema}, version bigint").option("basePath", self.path).parquet(*folders)
+        rows = self._scan(folders)
         return (self._merge(rows) if len(folders) > 1 else rows).select(self._columns())
 
+    def _needs_snapshot(self, version: int) -> bool:
+        return version - max(self._versions("snapshot"), default=-1) >= self.snapshot_every
+
+    def _current_folders(self) -> list[str]:
+        snapshot = max(self._versions("snapshot"), default=-1)
+        folders = [self._folder("snapshot", snapshot)] if snapshot >= 0 else []
+        return folders + [self._folder("changes", later) for later in self._versions("changes") if later > snapshot]
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(f"{self.schema}, version bigint").option("basePath", self.path).parquet(*folders)
+
     def _merge(self, rows: DataFrame) -> DataFrame:
         if self.combine:
             return rows.groupBy(*self.keys).agg(*map(F.expr, self.combine))

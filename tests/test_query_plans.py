@@ -4,11 +4,14 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyframe import runtime
 from tallyframe.models.colour import BrightnessSegmenter, ColourDetector
 from tallyframe.operators import counting, labels, messages
-from tallyframe.queries import boxes, files, quality
+from tallyframe.plans.ingest import ingest_folders
+from tallyframe.queries import boxes, files, masks, quality, training
+from tallyframe.queries import counting as counts
 from tallyframe.sources.tables import Tables
 
 
@@ -42,6 +45,57 @@ def test_table_queries_stay_in_the_jvm_and_read_no_pixels(spark, odd, plan, quer
     assert not re.findall("Python|InArrow|Cartesian|Broadcast|file_bytes", plan(query(spark, odd.path)))
 
 
+def shuffled_columns(rows) -> set[str]:
+    """The names of the columns that cross any exchange."""
+    text = rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\nInput .*", text))))
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The DataFrames that are written as Parquet during a test."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments, **options):
+        frames.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return frames
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        counts.evaluate_direct,
+        counts.evaluate_cascade,
+        counts.compare_methods,
+        files.eligible_images,
+        training.augment_dataset,
+        masks.rasterize_masks,
+    ],
+)
+def test_no_picture_is_shuffled_to_meet_its_label(spark, odd, plan, written, query):
+    result = query(spark, odd.path)
+    shuffled = set().union(*map(shuffled_columns, [result, *written]))
+    assert "dataset" in shuffled and not shuffled & {"file_bytes", "out_bytes", "original", "image", "mask"}
+
+
+def test_the_sample_is_a_filter_of_the_scan(spark, odd, plan, written):
+    counts.sampled_accuracy(spark, odd.path)
+    assert re.search(r"PushedFilters: \[.*StringStartsWith\(file_path,type/\).*In\(image_id", plan(written[0]))
+
+
+def test_ingested_files_are_read_without_a_shuffle(spark, plan, tmp_path):
+    (tmp_path / "tree").mkdir()
+    for load in (1, 2, 3):
+        (tmp_path / "tree/changing.png").write_bytes(b"x" * load)
+        (tmp_path / f"tree/{load}.png").write_bytes(b"")
+        table = ingest_folders(spark, f"{tmp_path}/tree", f"{tmp_path}/table", "yard")
+    assert not shuffled_columns(table)
+    assert sorted(row.file_bytes for row in table.collect()) == [b"", b"", b"", b"xxx"]
+
+
 def test_pictures_and_labels_are_processed_where_they_are_read(spark, odd, plan):
     source, detector = Tables(spark, odd.path), ColourDetector()
     results = [
@@ -55,7 +109,8 @@ def test_pictures_and_labels_are_processed_where_they_are_read(spark, odd, plan)
 
 def test_messages_are_not_parsed_again_for_each_filter(spark, odd, plan):
     text = plan(messages.respond(Tables(spark, odd.path)["count_requests"], ColourDetector()))
-    assert (text.count("from_json("), text.count("regexp_replace("), text.count("MapInArrow")) == (2, 1, 1)
+    # Two parses check a message, two more a rejected one with its long keys cut, and one reads the image.
+    assert (text.count("from_json("), text.count("regexp_replace("), text.count("MapInArrow")) == (5, 3, 1)
 
 
 @pytest.mark.parametrize("query", [boxes.suppress_overlaps, boxes.cluster_boxes])
