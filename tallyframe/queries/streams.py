@@ -16,6 +16,11 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).stream("count_requests")
 
 
+def _balanced_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the streams that have no shuffle of their own."""
+    return Tables(spark, data_dir).balanced_stream("count_requests")
+
+
 def _checkpoint(spark: SparkSession) -> str:
     return scratch_folder(spark, "progress")
 
@@ -23,15 +28,15 @@ def _checkpoint(spark: SparkSession) -> str:
 def count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count or error with which the stream answers each request."""
     sink = ResponseFiles(scratch_folder(spark, "responses"))
-    stream = requests.count_stream(_records(spark, data_dir), sink, _checkpoint(spark), ColourDetector(), drain=True)
-    stream.awaitTermination()
+    records = _balanced_records(spark, data_dir)
+    requests.count_stream(records, sink, _checkpoint(spark), ColourDetector(), drain=True).awaitTermination()
     return sink.read(spark).drop("processed_time", "out_image")
 
 
 def isolate_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that the stream routes to its error output, with their cause."""
     table = requests.routed_requests(spark, scratch_folder(spark, "routed"))
-    records = _records(spark, data_dir)
+    records = _balanced_records(spark, data_dir)
     requests.isolate_failures(records, table, _checkpoint(spark), ColourDetector(), drain=True).awaitTermination()
     return table.read().where("status = 'error'").select("msg_partition", "msg_offset", "request_id", "cause")
 

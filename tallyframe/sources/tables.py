@@ -46,6 +46,10 @@ class Tables:
         """A table whose rows are costly to process, such as pictures, in enough parts for all cores."""
         return balance(self[name])
 
+    def balanced_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """Like ``stream``, for rows that are costly to process. Those of a large table are not shuffled."""
+        return balance(self.stream(name, files_per_batch), sized_like=self[name])
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its files, including those that are added later."""
         reader = self.spark.readStream.schema(SCHEMAS[name])

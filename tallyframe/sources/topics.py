@@ -44,8 +44,12 @@ class Topic:
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The topic as a stream with the columns of ``count_requests``."""
-        return from_kafka_records(spark.readStream.format("kafka").options(**self.source_options()).load())
+        """The topic as a stream with the columns of ``count_requests``.
+
+        Busy partitions are read by several tasks, so the pictures reach all cores without a shuffle.
+        """
+        reader = spark.readStream.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
+        return from_kafka_records(reader.options(**self.source_options()).load())
 
     def writer(self, responses: DataFrame) -> DataStreamWriter:
         """Kafka delivers at least once; the key lets consumers drop repeats."""

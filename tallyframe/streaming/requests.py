@@ -15,7 +15,6 @@ from tallyframe.kernels.codec import DEFAULT_CODEC, Codec
 from tallyframe.models.base import Detector
 from tallyframe.operators import messages
 from tallyframe.operators.messages import RECORD
-from tallyframe.runtime import spread
 from tallyframe.sources.keyed import KeyedTable
 from tallyframe.sources.sinks import AppendedTable
 from tallyframe.sources.topics import ResponseSink
@@ -30,8 +29,8 @@ def count_stream(
     codec: Codec = DEFAULT_CODEC,
     drain: bool = False,
 ) -> StreamingQuery:
-    """Answer every request with a count or an error. Records are dealt out, so no busy partition holds up a batch."""
-    return start(sink.writer(messages.respond(spread(records), detector, codec)), checkpoint, drain)
+    """Answer every request with a count or an error, without a shuffle or any state."""
+    return start(sink.writer(messages.respond(records, detector, codec)), checkpoint, drain)
 
 
 def routed_requests(spark: SparkSession, path: str) -> AppendedTable:
@@ -52,7 +51,7 @@ def isolate_failures(
     drain: bool = False,
 ) -> StreamingQuery:
     """Route each request, with its raw value, by whether it can be counted; failures get their cause."""
-    requests = messages.accepted_requests(spread(records)).select(*RECORD, "request_id", "msg_value", "image_text")
+    requests = messages.accepted_requests(records).select(*RECORD, "request_id", "msg_value", "image_text")
     return start(table.writer(messages.answer_requests(requests, detector, echo=False, codec=codec)), checkpoint, drain)
 
 
