@@ -6,7 +6,10 @@ can come more than once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.defaults import PATIENCE
@@ -14,47 +17,98 @@ from tallyframe.functions.scalars import is_finite
 from tallyframe.operators.ranking import BUCKET_ROWS, earlier_minimum, number_by_range
 
 
-def _validated(reports: DataFrame) -> DataFrame:
-    return reports.where(is_finite("val_loss")).select("run_id", "epoch_no", "val_loss")
+@dataclass(frozen=True)
+class Monitor:
+    """The logged ``metric`` by which epochs are compared, and whether more of it is better."""
+
+    metric: str
+    maximize: bool
+
+    def value(self) -> Column:
+        """The metric where it is finite; otherwise null."""
+        return F.when(is_finite(self.metric), F.col(self.metric))
+
+    def cost(self) -> Column:
+        """The ``value`` turned so that less is better."""
+        return -self.value() if self.maximize else self.value()
+
+
+DETECTOR_MONITOR = Monitor("map50_95", maximize=True)
+SEGMENTER_MONITOR = Monitor("val_loss", maximize=False)
 
 
-def improving_epochs(reports: DataFrame) -> DataFrame:
-    """The epochs whose validation loss is below all earlier ones of their run, with the ``previous_best``."""
+def improving_epochs(reports: DataFrame, monitor: Monitor = SEGMENTER_MONITOR) -> DataFrame:
+    """The epochs whose metric beats all earlier ones of their run, with the ``previous_best``."""
+    epochs = reports.select("run_id", "epoch_no", monitor.metric, monitor.cost().alias("cost")).dropna().distinct()
     bucket = F.expr(f"epoch_no div {BUCKET_ROWS}")
-    epochs = _validated(reports).distinct()
-    compared = earlier_minimum(epochs, ["run_id"], bucket, ["epoch_no"], "val_loss", "previous_best")
-    return compared.where("previous_best IS NULL OR val_loss < previous_best")
+    compared = earlier_minimum(epochs, ["run_id"], bucket, ["epoch_no"], "cost", "least")
+    previous_best = f"{'-' if monitor.maximize else ''}least AS previous_best"
+    return compared.where("least IS NULL OR cost < least").selectExpr("run_id", "epoch_no", monitor.metric, previous_best)
 
 
-def stalled_runs(epochs: DataFrame, patience: int = PATIENCE) -> DataFrame:
-    """Where each run first goes ``patience`` epochs without a better mAP50-95, and its best epoch until then."""
-    so_far = Window.partitionBy("run_id").orderBy("epoch")
-    best = F.expr("max(IF(map50_95 IS NOT NULL, struct(map50_95 AS score, -epoch AS earliness), NULL))").over(so_far)
-    return (
-        epochs.select("run_id", "epoch", best.alias("best"))
-        .where("best IS NOT NULL")
-        .withColumn("stalled", F.expr(f"IF(epoch + best.earliness >= {patience}, epoch, NULL)"))
-        .groupBy("run_id")
-        .agg(F.expr("min(stalled) AS stop_epoch"), F.expr("nvl(min_by(best, stalled), max(best)) AS best"))
-        .selectExpr("run_id", "stop_epoch", "-best.earliness AS best_epoch_no", "best.score AS best_map50_95")
+def stalled_runs(epochs: DataFrame, patience: int = PATIENCE, monitor: Monitor = DETECTOR_MONITOR) -> DataFrame:
+    """Where each run first goes ``patience`` epochs without a better metric, and its best epoch until then."""
+    best = F.min(_standing(monitor, monitor)).over(Window.partitionBy("run_id").orderBy("epoch"))
+    return _stops(epochs.select("run_id", "epoch", best.alias("best")), ["run_id"], patience).selectExpr(
+        "run_id", "stop_epoch", "best.epoch AS best_epoch_no", f"best.score AS best_{monitor.metric}"
     )
 
 
-def best_epoch(epochs: DataFrame, reports: DataFrame) -> DataFrame:
-    """Each run's best epoch, the earliest on a tie, and the run's ``place`` among those of its kind.
+def best_epoch(
+    epochs: DataFrame,
+    reports: DataFrame,
+    detector_monitor: Monitor = DETECTOR_MONITOR,
+    segmenter_monitor: Monitor = SEGMENTER_MONITOR,
+) -> DataFrame:
+    """Each run's best epoch, the earliest on a tie, and the run's ``place`` among those of its kind."""
+
+    def best(log: DataFrame, kind: str, monitor: Monitor) -> DataFrame:
+        per_run = log.groupBy("run_id").agg(F.min(_standing(monitor, monitor)).alias("best"))
+        return per_run.where("best IS NOT NULL").selectExpr(f"'{kind}' AS model_kind", "run_id", "best.*")
+
+    detectors = best(epochs, "detector", detector_monitor)
+    segmenters = best(reports.withColumnRenamed("epoch_no", "epoch"), "segmenter", segmenter_monitor)
+    return number_by_range(detectors.unionByName(segmenters), ["model_kind"], ["cost", "run_id"], "place").drop("cost")
 
-    Detectors are judged by the highest mAP50-95 and segmenters by the lowest validation loss.
-    """
 
-    def best(scores: DataFrame, kind: str, sign: int) -> DataFrame:
-        lowest = F.expr(f"min(IF(score IS NOT NULL, struct({sign} * score AS cost, epoch, score), NULL)) AS best")
-        return scores.groupBy("run_id").agg(lowest).where("best IS NOT NULL").selectExpr(
-            f"'{kind}' AS model_kind", "run_id", "best.*"
+def replay_checkpoints(
+    log: DataFrame, monitors: Sequence[Monitor], judge: Monitor, patience: int = PATIENCE
+) -> DataFrame:
+    """What checkpointing and early stopping by each of ``monitors`` would have made of each run.
+
+    ``log`` has one row per ``run_id`` and ``epoch``. A result has the ``checkpoint_epoch`` with its ``score`` by the
+    metric of ``judge``, the ``stop_epoch`` if any, the ``saves`` until then and the ``epochs_spared`` after it.
+    """
+    keys = ["run_id", "metric"]
+    standings = (F.struct(F.lit(one.metric).alias("metric"), _standing(one, judge).alias("own")) for one in monitors)
+    rows = log.select("run_id", "epoch", F.inline(F.array(*standings)))
+    compared = earlier_minimum(rows, keys, F.expr(f"epoch div {BUCKET_ROWS}"), ["epoch"], "own", "earlier")
+    replayed = compared.select(*keys, "epoch", F.least("own", "earlier").alias("best"))
+    stops = _stops(replayed, keys, patience).selectExpr(*keys, "best.epoch AS checkpoint_epoch", "best.score", "stop_epoch")
+    return (
+        replayed.join(stops, keys)
+        .groupBy(stops.columns)
+        .agg(
+            F.expr("count_if(epoch = best.epoch AND epoch <= checkpoint_epoch) AS saves"),
+            F.expr("count_if(epoch > stop_epoch) AS epochs_spared"),
         )
+    )
 
-    detectors = best(epochs.selectExpr("run_id", "epoch", "map50_95 AS score"), "detector", -1)
-    segmenters = best(_validated(reports).toDF("run_id", "epoch", "score"), "segmenter", 1)
-    return number_by_range(detectors.unionByName(segmenters), ["model_kind"], ["cost", "run_id"], "place").drop("cost")
+
+def _standing(monitor: Monitor, judge: Monitor) -> Column:
+    """An epoch as a value that is least for the best one, and for the earliest on a tie; null without a metric."""
+    standing = F.struct(monitor.cost().alias("cost"), "epoch", judge.value().alias("score"))
+    return F.when(is_finite(monitor.metric), standing)
+
+
+def _stops(epochs: DataFrame, keys: list[str], patience: int) -> DataFrame:
+    """From the ``best`` standing so far at each epoch: the ``stop_epoch``, and the ``best`` there or at the end."""
+    return (
+        epochs.where("best IS NOT NULL")
+        .withColumn("stalled", F.expr(f"IF(bigint(epoch) - best.epoch >= {patience}, epoch, NULL)"))
+        .groupBy(keys)
+        .agg(F.expr("min(stalled) AS stop_epoch"), F.expr("nvl(min_by(best, stalled), min(best)) AS best"))
+    )
 
 
 def run_summary(epochs: DataFrame) -> DataFrame:

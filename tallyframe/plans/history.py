@@ -1,11 +1,18 @@
-"""The per-epoch history of all detector training runs, for spreadsheets and plots."""
+"""Jobs over the histories of training runs."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyframe.defaults import PATIENCE
+from tallyframe.operators.groups import union_all
+from tallyframe.operators.runs import DETECTOR_MONITOR, SEGMENTER_MONITOR, Monitor, replay_checkpoints
+from tallyframe.runtime import materialize
 from tallyframe.sources.logs import read_training_logs
-from tallyframe.sources.sinks import write_csv
+from tallyframe.sources.sinks import write_csv, write_table
 
 # The exported columns and their headers.
 HISTORY_HEADERS = {
@@ -20,8 +27,55 @@ HISTORY_HEADERS = {
     "map50_95": "mAP50-95",
 }
 
+# Every logged metric by which a checkpoint could sensibly be chosen.
+DETECTOR_MONITORS = (
+    *(Monitor(metric, maximize=True) for metric in ("box_precision", "box_recall", "map50", "map50_95")),
+    *(Monitor(metric, maximize=False) for metric in ("val_box_loss", "val_class_loss", "val_dfl_loss")),
+)
+SEGMENTER_MONITORS = (Monitor("val_accuracy", maximize=True), Monitor("val_loss", maximize=False))
+
 
 def export_training_metrics(logs: DataFrame, target: str) -> DataFrame:
-    """Write the training losses and validation scores of every epoch to ``history`` as CSV."""
+    """Write the training losses and validation scores of every epoch to ``history`` as CSV.
+
+    For logs that were read from files, ``runs`` says which file each ``run_id`` stands for.
+    """
+    if "run_path" in logs.columns:
+        write_csv(logs.select("run_id", "run_path"), f"{target}/runs")
     history = read_training_logs(logs).select(*HISTORY_HEADERS)
     return write_csv(history.toDF(*HISTORY_HEADERS.values()), f"{target}/history").toDF(*HISTORY_HEADERS)
+
+
+def compare_checkpoint_rules(
+    logs: DataFrame,
+    reports: DataFrame,
+    target: str,
+    detector_monitors: Sequence[Monitor] = DETECTOR_MONITORS,
+    segmenter_monitors: Sequence[Monitor] = SEGMENTER_MONITORS,
+    patience: int = PATIENCE,
+) -> DataFrame:
+    """For each monitored metric, how good the kept weights are and how many epochs early stopping spares.
+
+    Detector checkpoints are judged by their mAP50-95 and segmenter checkpoints by their validation loss.
+    ``checkpoints`` gets each run's checkpoint and stop under each metric.
+    """
+    distinct_reports = reports.withColumnRenamed("epoch_no", "epoch").dropDuplicates(["run_id", "epoch"])
+    kinds = {
+        "detector": (read_training_logs(logs), detector_monitors, DETECTOR_MONITOR),
+        "segmenter": (distinct_reports, segmenter_monitors, SEGMENTER_MONITOR),
+    }
+    replays = union_all(
+        replay_checkpoints(materialize(log), monitors, judge, patience).withColumn("model_kind", F.lit(kind))
+        for kind, (log, monitors, judge) in kinds.items()
+        if monitors
+    )
+    counts = {"runs": "count(*)", "stopped_runs": "count(stop_epoch)", "saves": "sum(saves)"}
+    counts["epochs_spared"] = "sum(epochs_spared)"
+    totals = (
+        write_table(replays, f"{target}/checkpoints")
+        .groupBy("model_kind", "metric")
+        .agg(*(F.expr(f"{count} AS {name}") for name, count in counts.items()), F.expr("avg(score) AS mean_score"))
+    )
+    rules = [(kind, monitor.metric) for kind, (_, monitors, _) in kinds.items() for monitor in monitors]
+    listed = logs.sparkSession.createDataFrame(rules, "model_kind string, metric string")
+    return listed.join(totals, listed.columns, "left").fillna(0, list(counts))

@@ -36,6 +36,12 @@ def best_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.best_epoch(read_training_logs(spark, data_dir), Tables(spark, data_dir)["segmenter_epochs"])
 
 
+def compare_checkpoint_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every choice of monitored metric would have fared as the rule for checkpoints and early stopping."""
+    tables, target = Tables(spark, data_dir), scratch_folder(spark, "rules")
+    return history.compare_checkpoint_rules(tables["training_logs"], tables["segmenter_epochs"], target)
+
+
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each detector run's length, epoch times and final validation losses."""
     return runs.run_summary(read_training_logs(spark, data_dir))

@@ -65,6 +65,44 @@ best AS (
 SELECT * EXCLUDE cost, row_number() OVER (PARTITION BY model_kind ORDER BY cost, run_id) AS place FROM best
 """
 
+CHECKPOINT_RULES_SQL = f"""
+WITH {_EPOCHS},
+rules AS (
+    SELECT 'detector' AS model_kind, unnest(
+        ['box_precision', 'box_recall', 'map50', 'map50_95', 'val_box_loss', 'val_class_loss', 'val_dfl_loss']
+    ) AS metric
+    UNION ALL
+    SELECT 'segmenter', unnest(['val_accuracy', 'val_loss'])
+), logged AS MATERIALIZED (
+    SELECT model_kind, metric, run_id, epoch, if(isfinite(score), score, NULL) AS score,
+           if(isfinite(value), if(metric LIKE '%loss', value, -value), NULL) AS cost
+    FROM (
+        SELECT 'detector' AS model_kind, map50_95 AS score, * FROM epochs
+        UNION ALL BY NAME
+        SELECT DISTINCT 'segmenter' AS model_kind, val_loss AS score, run_id, epoch_no AS epoch, val_accuracy, val_loss
+        FROM segmenter_epochs
+    ) UNPIVOT INCLUDE NULLS (value FOR metric IN (COLUMNS(* EXCLUDE (model_kind, score, run_id, epoch))))
+    JOIN rules USING (model_kind, metric)
+), marked AS MATERIALIZED (
+    SELECT *, cost < coalesce(min(cost) OVER (run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 'inf') AS improves
+    FROM logged WINDOW run AS (PARTITION BY model_kind, metric, run_id ORDER BY epoch)
+), stopped AS (
+    SELECT *, min(if(epoch - latest >= 100, epoch, NULL)) OVER (PARTITION BY model_kind, metric, run_id) AS stop
+    FROM (
+        SELECT *, max(if(improves, epoch, NULL)) OVER (PARTITION BY model_kind, metric, run_id ORDER BY epoch) AS latest
+        FROM marked
+    )
+), runs AS (
+    SELECT model_kind, metric, run_id, stop, count(*) FILTER (epoch > stop) AS spared,
+           list(score ORDER BY epoch) FILTER (improves AND (stop IS NULL OR epoch < stop)) AS saved
+    FROM stopped GROUP BY model_kind, metric, run_id, stop HAVING len(saved) > 0
+)
+SELECT model_kind, metric, count(run_id) AS runs, count(stop) AS stopped_runs,
+       coalesce(sum(len(saved)), 0)::BIGINT AS saves, coalesce(sum(spared), 0)::BIGINT AS epochs_spared,
+       avg(saved[-1]) AS mean_score
+FROM rules LEFT JOIN runs USING (model_kind, metric) GROUP BY ALL
+"""
+
 RUN_SUMMARY_SQL = f"""
 WITH {_EPOCHS},
 spans AS (
