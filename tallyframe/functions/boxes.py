@@ -63,8 +63,8 @@ def is_sound() -> Column:
     return F.expr(_sound(""))
 
 
-def passes_direct(threshold: float = DIRECT_CONFIDENCE) -> Column:
-    """The direct method's rule: the confidence, as a double, reaches the threshold."""
+def passes_direct(threshold: float | str = DIRECT_CONFIDENCE) -> Column:
+    """The direct method's rule: the confidence, as a double, reaches the threshold, a number or a column's name."""
     return F.expr(_passes_direct("", threshold))
 
 

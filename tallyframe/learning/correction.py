@@ -6,18 +6,22 @@ overlapping boxes have been suppressed.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.defaults import DIRECT_CONFIDENCE
 from tallyframe.functions import paths
-from tallyframe.functions.boxes import CORNERS
-from tallyframe.operators.detections import sound_boxes, with_direct_count
+from tallyframe.functions.boxes import CORNERS, passes_direct
+from tallyframe.learning.thresholds import load_all_thresholds
+from tallyframe.operators.detections import count_boxes, sound_boxes, with_direct_count
 from tallyframe.operators.labels import with_label_classes
 from tallyframe.operators.suppression import suppress_overlaps
-from tallyframe.runtime import materialize
-from tallyframe.sources.sinks import claim_folder
+from tallyframe.runtime import broadcast_if_small, materialize
+from tallyframe.sources.sinks import write_table
 
 _BANDS = 10
 
@@ -25,6 +29,14 @@ _BANDS = 10
 _RIDGE = 0.01
 
 
+@dataclass(frozen=True)
+class CountModel:
+    """The count is ``intercept`` plus the surviving boxes of each band times that band's worth."""
+
+    intercept: float
+    worths: list[float]
+
+
 def count_features(detections: DataFrame) -> DataFrame:
     """For each call with a sound box: ``plain_count``, its ``survivors`` and their number per band."""
     kept = suppress_overlaps(sound_boxes(detections, truncate=False).select("call_id", "box_no", "conf", *CORNERS))
@@ -37,17 +49,43 @@ def count_features(detections: DataFrame) -> DataFrame:
     return with_direct_count(banded, detections).withColumnRenamed("total_pipe", "plain_count")
 
 
-def with_learned_count(features: DataFrame, model: LinearRegressionModel | None) -> DataFrame:
+def with_learned_count(features: DataFrame, model: CountModel | None) -> DataFrame:
     """Add ``learned_count`` to rows of ``count_features``; without a model it is the plain count."""
     if model is None:
         return features.withColumn("learned_count", F.col("plain_count"))
-    predicted = model.transform(features.withColumn("features", array_to_vector(F.col("bands"))))
-    return predicted.selectExpr(*features.columns, "bigint(greatest(rint(prediction), 0)) AS learned_count")
+    prediction = sum((F.col("bands")[band] * worth for band, worth in enumerate(model.worths)), F.lit(model.intercept))
+    return features.withColumn("learned_count", F.greatest(F.rint(prediction), F.lit(0)).cast("bigint"))
+
 
+def load_count_model(spark: SparkSession, target: str) -> CountModel | None:
+    """The model that ``learn_count_correction`` saved, or None if it had nothing to train on. Fails if it never ran."""
+    saved = spark.read.parquet(f"{target}/model").first()
+    return saved and CountModel(*saved)
 
-def load_count_model(target: str) -> LinearRegressionModel:
-    """The model that ``learn_count_correction`` saved."""
-    return LinearRegressionModel.load(f"{target}/model")
+
+def count_corrected(
+    calls: DataFrame, detections: DataFrame, correction_folder: str, thresholds_folder: str, target: str
+) -> DataFrame:
+    """Write to ``counts`` every call's count by the default threshold, by the tuned ones and by the learned model.
+
+    The two folders are the targets of ``learn_count_correction`` and ``tune_class_thresholds``. Nothing is trained
+    here and no label is read. A call without sound boxes counts 0 in all three ways.
+    """
+    spark = calls.sparkSession
+    model, thresholds = load_count_model(spark, correction_folder), load_all_thresholds(spark, thresholds_folder)
+    rated = (
+        sound_boxes(detections)
+        .join(calls.select("call_id", "model_name"), "call_id")
+        .join(broadcast_if_small(thresholds, thresholds.count()), ["model_name", "class_id"], "left")
+        .fillna(DIRECT_CONFIDENCE, ["threshold"])
+    )
+    counts = (
+        calls.select("call_id")
+        .join(count_boxes(rated, counts={"tuned_count": passes_direct("threshold")}), "call_id", "left")
+        .join(with_learned_count(count_features(detections), model), "call_id", "left")
+        .selectExpr("call_id", "plain_count", "tuned_count", "learned_count AS corrected_count")
+    )
+    return write_table(counts.fillna(0), f"{target}/counts")
 
 
 def learn_count_correction(
@@ -67,7 +105,10 @@ def learn_count_correction(
         # Errors grow with the count; without the weight a few crowded pictures would decide the fit.
         weighted = training.withColumns({"features": array_to_vector(F.col("bands")), "weight": 1 / F.col("survivors")})
         regression = LinearRegression(labelCol="truth_count", weightCol="weight", regParam=_RIDGE, solver="normal")
-        model = regression.fit(weighted)
-        model.write().overwrite().save(claim_folder(calls.sparkSession, f"{target}/model"))
+        fitted = regression.fit(weighted)
+        model = CountModel(fitted.intercept, fitted.coefficients.toArray().tolist())
+    saved = [(model.intercept, model.worths)] if model else []
+    saved = calls.sparkSession.createDataFrame(saved, "intercept double, worths array<double>")
+    write_table(saved.coalesce(1), f"{target}/model")
     held_out = with_learned_count(examples.where("split_name <> 'train'"), model)
     return held_out.select("call_id", "truth_count", "plain_count", "learned_count")

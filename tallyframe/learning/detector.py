@@ -1,39 +1,43 @@
 """Fine-tuning the head of the two-stage detector.
 
 The pictures are decoded once, into proposals with their features and targets. An epoch then sums the
-gradient and curvature over all proposals on the cluster and takes one damped Newton step.
+gradient and curvature over all proposals on the cluster and takes one damped Newton step. It is then
+validated, logged and saved, so a run that breaks off loses at most one epoch.
 """
 
 from __future__ import annotations
 
+import csv
 import logging
 import time
 from collections.abc import Iterator
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyframe.defaults import MATCH_IOUS, MIN_PROBABILITY
 from tallyframe.functions import paths
-from tallyframe.functions.boxes import passes_direct
 from tallyframe.kernels.codec import DEFAULT_CODEC, Codec
+from tallyframe.learning.validation import SCORES, validate
 from tallyframe.models import learned
 from tallyframe.models.learned import REGION_FEATURES, Weights
-from tallyframe.operators import metrics
 from tallyframe.operators.catalog import pipe_kinds
 from tallyframe.operators.groups import corner_matrix
 from tallyframe.operators.labels import with_label_boxes
 from tallyframe.operators.matching import match_detections, truths_in_pixels
 from tallyframe.operators.pictures import map_pictures
 from tallyframe.operators.rowwise import each_row
-from tallyframe.runtime import materialize, qualified, write_file
+from tallyframe.runtime import exists, materialize, qualified, write_file
+from tallyframe.sources.folders import read_file
 from tallyframe.sources.logs import LOG_FIELDS
 
-DETECTOR_EPOCHS = 8
+# Training ends after this many epochs without a better score, or once an epoch changes the loss by less than this share.
+DETECTOR_PATIENCE = 5
+_CONVERGED = 1e-3
 
 # The curvature has (features x classes) squared entries, which bounds the classes that one head can have.
 MAX_CLASSES = 100
@@ -43,9 +47,8 @@ _DAMPING = 1e-4
 _MAX_STEP = 5.0
 
 _IMAGE = ["image_id"]
-_SCORES = ("box_precision", "box_recall", "map50", "map50_95")
 _LOSSES = ("box_loss", "class_loss", "val_box_loss", "val_class_loss")
-_LOG = pa.schema({"epoch": pa.int32(), **dict.fromkeys([*_LOSSES, *_SCORES], pa.float64()), "is_best": pa.bool_()})
+_LOG = pa.schema({"epoch": pa.int32(), **dict.fromkeys([*_LOSSES, *SCORES], pa.float64()), "is_best": pa.bool_()})
 
 _logger = logging.getLogger(__name__)
 
@@ -55,40 +58,80 @@ def train_detector(
     label_files: DataFrame,
     classes: DataFrame,
     target: str,
-    epochs: int = DETECTOR_EPOCHS,
+    epochs: int | None = None,
     resume_from: str | None = None,
     codec: Codec = DEFAULT_CODEC,
+    patience: int = DETECTOR_PATIENCE,
 ) -> DataFrame:
-    """Train on the train split, from scratch or from earlier weights, and return the log of the epochs.
+    """Train on the train split until it converges or stalls, at most ``epochs``, and return the target's whole log.
 
-    ``last.npz`` is saved after every epoch, and ``best.npz`` gets the weights with the highest mAP50-95 on
-    the valid split; both are for ``RegionDetector``. ``results.csv`` is a log for ``read_training_logs``.
+    Training starts from ``resume_from``, else from the target's ``last.npz``, else from scratch. An earlier log in
+    the target is continued. ``best.npz`` is replaced only by weights with a higher mAP50-95 on the valid split, or
+    without one a lower loss. Both files are for ``RegionDetector``; ``results.csv`` is for ``read_training_logs``.
     """
-    spark, began = files.sparkSession, time.monotonic()
-    weights = _initial_weights(classes, qualified(spark, resume_from) if resume_from else None)
+    run = _Run(files.sparkSession, target)
+    weights = _initial_weights(classes, qualified(run.spark, resume_from) if resume_from else run.saved("last.npz"))
     images = materialize(_propose(files, label_files, weights["class_ids"].tolist(), codec))
-    examples = materialize(_with_targets(images))
-
-    history, log, sums = [], [], _sum_terms(examples, weights)
-    for epoch in range(1, epochs + 1 if "train" in sums else 1):
-        weights = _step(weights, sums["train"])
-        write_file(spark, f"{target}/last.npz", learned.pack_weights(weights))
-        sums = _sum_terms(examples, weights)
-        losses = dict(zip(_LOSSES, [*_losses(sums["train"]), *_losses(sums.get("valid"))]))
-        history.append(weights)
-        log.append({"epoch": epoch, "seconds": time.monotonic() - began, **losses, "is_best": False})
-        _logger.info("Epoch %d of %d: %s", epoch, epochs, losses)
-
-    if log:
-        for scores in _validate(images.where("split_name = 'valid'"), history, classes).collect():
-            log[scores.epoch - 1].update(scores.asDict())
-        best = max(log, key=lambda entry: entry.get("map50_95", -entry["class_loss"]))
-        best["is_best"] = True
-        write_file(spark, f"{target}/best.npz", learned.pack_weights(history[best["epoch"] - 1]))
-    lines = [LOG_FIELDS, *([entry.get(name) for name in LOG_FIELDS] for entry in log)]
-    text = "".join(",".join("" if value is None else str(value) for value in line) + "\n" for line in lines)
-    write_file(spark, f"{target}/results.csv", text.encode())
-    return spark.createDataFrame(pa.Table.from_pylist(log, _LOG))
+    examples, held_out = materialize(_with_targets(images)), images.where("split_name = 'valid'")
+
+    def measure(candidate: Weights) -> tuple[dict, dict]:
+        totals = _sum_terms(examples, candidate)
+        losses = dict(zip(_LOSSES, [*_losses(totals["train"]), *_losses(totals.get("valid"))]))
+        return totals, losses | validate(held_out, candidate)
+
+    sums = _sum_terms(examples, weights)
+    if "train" not in sums:
+        return run.table()
+    # The earlier best is measured anew, since the data may have changed.
+    best = _fitness(measure(_initial_weights(classes, path))[1]) if (path := run.saved("best.npz")) else -np.inf
+    first_epoch = run.last_epoch + 1
+    for epoch in islice(count(first_epoch), epochs):
+        weights, loss_before = _step(weights, sums["train"]), _losses(sums["train"])[1]
+        sums, results = measure(weights)
+        run.record(epoch, weights, results, is_best=_fitness(results) > best)
+        best = max(best, _fitness(results))
+        has_stalled = epoch - max(run.best_epoch, first_epoch - 1) >= patience
+        if has_stalled or abs(loss_before - results["class_loss"]) <= _CONVERGED * loss_before:
+            break
+    return run.table()
+
+
+class _Run:
+    """The files of a training run, which a later run continues."""
+
+    def __init__(self, spark: SparkSession, target: str):
+        self.spark, self._root = spark, qualified(spark, target)
+        lines = read_file(path).decode().splitlines() if (path := self.saved("results.csv")) else []
+        self._log = [{name: float(value) for name, value in line.items() if value} for line in csv.DictReader(lines)]
+        self._log = [entry | {"epoch": int(entry["epoch"])} for entry in self._log]
+        self._began = time.monotonic() - (self._log[-1]["seconds"] if self._log else 0)
+        self.best_epoch = int(learned.read_weights(path)["epoch"]) if (path := self.saved("best.npz")) else 0
+
+    @property
+    def last_epoch(self) -> int:
+        return self._log[-1]["epoch"] if self._log else 0
+
+    def saved(self, name: str) -> str | None:
+        return path if exists(self.spark, path := f"{self._root}/{name}") else None
+
+    def record(self, epoch: int, weights: Weights, results: dict, is_best: bool) -> None:
+        _logger.info("Epoch %d: %s", epoch, results)
+        self._log.append({"epoch": epoch, "seconds": time.monotonic() - self._began, **results})
+        lines = [LOG_FIELDS, *([entry.get(name) for name in LOG_FIELDS] for entry in self._log)]
+        text = "".join(",".join("" if value is None else str(value) for value in line) + "\n" for line in lines)
+        write_file(self.spark, f"{self._root}/results.csv", text.encode())
+        for name in ["best.npz", "last.npz"] if is_best else ["last.npz"]:
+            write_file(self.spark, f"{self._root}/{name}", learned.pack_weights(weights | {"epoch": epoch}))
+        if is_best:
+            self.best_epoch = epoch
+
+    def table(self) -> DataFrame:
+        marked = [entry | {"is_best": entry["epoch"] == self.best_epoch} for entry in self._log]
+        return self.spark.createDataFrame(pa.Table.from_pylist(marked, _LOG))
+
+
+def _fitness(results: dict) -> float:
+    return results.get("map50_95", -results["class_loss"])
 
 
 def _initial_weights(classes: DataFrame, resume_from: str | None) -> Weights:
@@ -112,15 +155,17 @@ def _propose(files: DataFrame, label_files: DataFrame, class_ids: list[int], cod
         proposals = [(number, *box, values) for number, (box, values) in enumerate(zip(corners.tolist(), features))]
         return {"width": picture.shape[1], "height": picture.shape[0], "proposals": proposals}
 
-    images = files.where(paths.in_split(("train", "valid")))
-    labelled = with_label_boxes(images, label_files).where("truths IS NOT NULL")
-    known = F.filter("truths", lambda box: box.class_id.isin(class_ids)).alias("truths")
-    pictures = labelled.select("image_id", paths.top_folder().alias("split_name"), known, "file_bytes")
+    images = files.where(paths.in_split(("train", "valid")) & paths.has_extension())
+    pictures = images.select("image_id", "dataset", "file_path", "file_bytes")
     proposal = "struct<box_no: int, x1: double, y1: double, x2: double, y2: double, features: array<double>>"
     adds = f"width int, height int, proposals array<{proposal}>"
-    proposed = map_pictures(pictures, each_row(propose), adds, codec=codec)
-    return proposed.where("readable").select(
-        "image_id", "split_name", "proposals", truths_in_pixels("width", "height").alias("truths")
+    proposed = map_pictures(pictures, each_row(propose), adds, codec=codec).where("readable")
+    return (
+        with_label_boxes(proposed, label_files)
+        .where("truths IS NOT NULL")
+        .withColumn("truths", F.filter("truths", lambda box: box.class_id.isin(class_ids)))
+        .withColumns({"split_name": paths.top_folder(), "truths": truths_in_pixels("width", "height")})
+        .select("image_id", "split_name", "proposals", "truths")
     )
 
 
@@ -196,9 +241,9 @@ def _sum_terms(examples: DataFrame, weights: Weights) -> dict[str, dict[str, np.
 def _step(weights: Weights, sums: dict[str, np.ndarray]) -> Weights:
     stepped = dict(weights)
     for part in ("head", "correction"):
-        values, count = weights[part].ravel(), max(sums[f"{part}_count"].item(), 1)
-        gradient = sums[f"{part}_gradient"] / count + _WEIGHT_DECAY * values
-        curvature = sums[f"{part}_curvature"].reshape(len(values), -1) / count + _DAMPING * np.eye(len(values))
+        values, cases = weights[part].ravel(), max(sums[f"{part}_count"].item(), 1)
+        gradient = sums[f"{part}_gradient"] / cases + _WEIGHT_DECAY * values
+        curvature = sums[f"{part}_curvature"].reshape(len(values), -1) / cases + _DAMPING * np.eye(len(values))
         step = np.linalg.solve(curvature, gradient)
         stepped[part] = (values - step / max(1, abs(step).max() / _MAX_STEP)).reshape(weights[part].shape)
     return stepped
@@ -210,28 +255,3 @@ def _losses(sums: dict[str, np.ndarray] | None) -> list[float | None]:
         (sums[f"{part}_loss"] / sums[f"{part}_count"]).item() if sums and sums[f"{part}_count"].item() else None
         for part in ("correction", "head")
     ]
-
-
-def _validate(images: DataFrame, history: list[Weights], classes: DataFrame) -> DataFrame:
-    """The scores over all classes of every epoch's weights, in one job."""
-
-    def detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            corners, features = corner_matrix(batch).T, _matrix(batch["features"], REGION_FEATURES)
-            for epoch, weights in enumerate(history, 1):
-                found = learned.judge_regions(weights, corners, features)
-                columns = [np.full(len(batch), epoch, np.int32), batch["image_id"], batch["box_no"], *found[:2]]
-                yield pa.record_batch([*columns, *found.corners.T], schema.names)
-
-    schema = StructType.fromDDL(
-        "epoch int, image_id bigint, box_no int, class_id bigint, conf double, "
-        "x1 double, y1 double, x2 double, y2 double"
-    )
-    boxes = materialize(images.select("image_id", F.inline("proposals")).mapInArrow(detect, schema))
-    judged = images.selectExpr("image_id", "truths", f"explode(sequence(1, {len(history)})) AS epoch")
-    keys = ["epoch", *_IMAGE]
-    counted = match_detections(judged, boxes.where(passes_direct()), MATCH_IOUS[:1], keys=keys)
-    ranked = metrics.mean_average_precision(match_detections(judged, boxes, keys=keys), classes, ["epoch"])
-    overall = metrics.precision_recall(counted, classes, ["epoch"]).join(ranked, ["epoch", "class_name"])
-    scores = overall.where("class_name = 'all'").withColumnsRenamed({"ap50": "map50", "ap50_95": "map50_95"})
-    return scores.select("epoch", *_SCORES)

@@ -57,7 +57,12 @@ def tune_class_thresholds(
     return write_table(thresholds, f"{target}/thresholds")
 
 
+def load_all_thresholds(spark: SparkSession, target: str) -> DataFrame:
+    """The saved ``threshold`` of each ``model_name`` and ``class_id``."""
+    saved = spark.read.parquet(f"{target}/thresholds")
+    return saved.selectExpr("model_name", "class_id", "threshold_pct / 100 AS threshold")
+
+
 def load_thresholds(spark: SparkSession, target: str, model_name: str) -> DataFrame:
     """One model's saved ``threshold`` per ``class_id``, as ``count_class_objects`` takes them."""
-    saved = spark.read.parquet(f"{target}/thresholds").where(F.col("model_name") == model_name)
-    return saved.selectExpr("class_id", "threshold_pct / 100 AS threshold")
+    return load_all_thresholds(spark, target).where(F.col("model_name") == model_name).drop("model_name")

@@ -24,12 +24,11 @@ COLOURS = _LEVELS**3
 _STRIDE = 4
 _SAMPLES = 5
 
-REGION_FEATURES = 8
+REGION_FEATURES = 10
 
 # Smaller differences in level, and smaller discs, are texture rather than caps.
 _MIN_CONTRAST = 20
 _MIN_RADIUS = 3
-_MIN_RELATIVE_WIDTH = 0.7
 
 
 def pack_weights(weights: Weights) -> bytes:
@@ -91,18 +90,20 @@ def propose_regions(picture: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     dark, bright = np.percentile(brightness[::2, ::2], [5, 99.5])
     level = int(max((dark + bright) / 2, min(dark + _MIN_CONTRAST, 255)))
     patches, discs = ColourDetector(level).find(picture), inscribed_discs(brightness >= level, _MIN_RADIUS)
-    widths = discs[:, 2] - discs[:, 0]
-    discs = discs[widths >= _MIN_RELATIVE_WIDTH * widths.max(initial=0)]
     corners = np.vstack([patches.corners, discs])
     distinct = graphs.suppress(np.zeros(len(corners), np.int64), corners.T, [CASCADE_IOU])[0]
     corners, fill = corners[distinct], np.append(patches.conf, np.full(len(discs), np.pi / 4))[distinct]
+    # A disc much narrower than the widest is often just the gap between pipes. The head learns how often.
+    widths = np.append(np.zeros(len(patches.conf)), discs[:, 2] - discs[:, 0])
+    is_disc = widths[distinct] > 0
+    narrowness = is_disc * (1 - widths[distinct] / widths.max(initial=1))
 
     size = corners[:, 2:] - corners[:, :2]
     x, y = (corners[:, :2].T[..., None] + size.T[..., None] * np.array([0.25, 0.5, 0.75])).astype(np.int64)
     colour = picture[y[:, :, None], x[:, None, :]].mean(axis=(1, 2)) / level
     area = np.log(size.prod(axis=1))
     typical = np.median(area) if len(area) else 0
-    shape = [fill, abs(np.log(size[:, 0] / size[:, 1])), abs(area - typical), area / 10]
+    shape = [fill, abs(np.log(size[:, 0] / size[:, 1])), abs(area - typical), area / 10, is_disc, narrowness]
     return corners, np.column_stack([np.ones(len(fill)), colour, *shape])
 
 

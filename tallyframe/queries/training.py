@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.functions.boxes import CORNERS
-from tallyframe.learning import calibration, correction, detector, segmenter, thresholds
+from tallyframe.learning import calibration, cascade, correction, detector, segmenter, thresholds
 from tallyframe.plans import datasets
 from tallyframe.runtime import scratch_folder
 from tallyframe.sources.tables import Tables
 
+_WARM_UP_EPOCHS = 3
+
 
 def _labelled_pictures(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     tables = Tables(spark, data_dir)
@@ -58,9 +60,18 @@ def train_segmenter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_detector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The losses and validation scores of each epoch of a new detector run."""
-    classes = Tables(spark, data_dir)["pipe_classes"]
-    return detector.train_detector(*_labelled_pictures(spark, data_dir), classes, scratch_folder(spark, "detector"))
+    """The losses and validation scores of each epoch: a short run from scratch, then one that resumes from it."""
+    inputs = (*_labelled_pictures(spark, data_dir), Tables(spark, data_dir)["pipe_classes"])
+    target = scratch_folder(spark, "detector")
+    detector.train_detector(*inputs, target, _WARM_UP_EPOCHS)
+    return detector.train_detector(*inputs, target)
+
+
+def train_and_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts of a newly trained cascade on the pictures of the class folders, beside the true ones."""
+    tables = Tables(spark, data_dir)
+    inputs = (*_labelled_pictures(spark, data_dir), tables["pipe_classes"], tables.balanced("coco_files"))
+    return cascade.train_and_count(*inputs, scratch_folder(spark, "cascade"))
 
 
 def tune_class_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +88,11 @@ def calibrate_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_count_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The true, plain and learned count of each held-out call."""
     return correction.learn_count_correction(*_labelled_calls(spark, data_dir), scratch_folder(spark, "correction"))
+
+
+def count_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every call's plain count, and its counts by newly tuned thresholds and by a newly learned correction."""
+    inputs, target = _labelled_calls(spark, data_dir), scratch_folder(spark, "corrected")
+    correction.learn_count_correction(*inputs, target)
+    thresholds.tune_class_thresholds(*inputs, Tables(spark, data_dir)["pipe_classes"], target)
+    return correction.count_corrected(*inputs[:2], target, target, target)

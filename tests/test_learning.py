@@ -1,18 +1,22 @@
 """Fitted models are judged on held-out pictures, and again after being saved and loaded."""
 
+from shutil import copytree
+
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallyframe.learning import calibration, correction, detector, segmenter, thresholds
-from tallyframe.models.learned import PixelClassifier, RegionDetector
+from tallyframe.models.learned import PixelClassifier, RegionDetector, pack_weights, read_weights
 from tallyframe.operators.counting import CascadeSettings, count_cascade
 from tallyframe.operators.labels import with_label_classes
 from tallyframe.operators.masks import Foreground
-from tallyframe.queries import training
+from tallyframe.queries import counting, training
 from tallyframe.queries.boxes_sql import CALL_COUNTS
 from tallyframe.queries.files_sql import FILES, PIPES
 from tallyframe.queries.quality_sql import BOX_MATCHES_SQL
+from tallyframe.queries.training_sql import BEST_THRESHOLDS_SQL
 from tallyframe.sources.logs import read_log_files, read_training_logs
 from tallyframe.sources.tables import Tables
 from tests.support import assert_same_rows
@@ -73,6 +77,32 @@ def test_resuming_continues_where_the_last_run_stopped(trained_detector, tmp_pat
     assert resumed.first().class_loss == pytest.approx(log.class_loss[1])
 
 
+def test_training_stops_by_its_rule(trained_detector):
+    log = trained_detector[2]
+    has_stalled = log.epoch.max() - log[log.is_best].epoch.item() == detector.DETECTOR_PATIENCE
+    assert has_stalled or log.class_loss.pct_change().abs().iloc[-1] <= 1e-3
+
+
+def test_a_worse_resumed_run_leaves_the_best_weights_and_the_history(trained_detector, tmp_path):
+    original, inputs, log = trained_detector
+    target = copytree(original, tmp_path / "run")
+    weights = read_weights(f"{target}/best.npz")
+    (tmp_path / "untrained.npz").write_bytes(pack_weights(weights | {"head": 0 * weights["head"]}))
+    longer = detector.train_detector(*inputs, str(target), epochs=1, resume_from=f"{tmp_path}/untrained.npz").toPandas()
+    assert list(longer.epoch) == list(range(1, len(log) + 2)) and longer.iloc[:-1].equals(log)
+    assert (target / "best.npz").read_bytes() == (original / "best.npz").read_bytes()
+    assert (target / "results.csv").read_text().startswith((original / "results.csv").read_text())
+
+
+def test_the_trained_cascade_counts_at_least_as_well_as_the_colour_rules(spark, large):
+    trained = training.train_and_count(spark, large.path)
+    by_rules = counting.cascade_count(spark, large.path).selectExpr("image_id", "final_count AS by_rules")
+    both = trained.join(by_rules, "image_id").toPandas()
+    assert len(both) >= 500
+    assert both.final_count.equals(both.detector_count.where(both.detector_count > 0, both.region_count))
+    assert (both.final_count == both.truth_count).sum() >= (both.by_rules == both.truth_count).sum()
+
+
 def test_the_trained_models_count_unseen_pictures(trained_segmenter, trained_detector):
     target, (files, label_files, _), _ = trained_detector
     unseen = with_label_classes(files.where("file_path LIKE 'type/%'"), label_files).where("size(label_classes) > 0")
@@ -124,7 +154,7 @@ def test_the_learned_count_beats_the_threshold_and_can_be_loaded(spark, large, t
     result = correction.learn_count_correction(*inputs, str(tmp_path))
     plain, learned = result.selectExpr(*(f"avg(abs({n}_count - truth_count))" for n in ("plain", "learned"))).first()
     assert learned <= 0.8 * plain
-    model = correction.load_count_model(str(tmp_path))
+    model = correction.load_count_model(spark, str(tmp_path))
     again = correction.with_learned_count(correction.count_features(inputs[1]), model)
     assert result.join(again, ["call_id", "plain_count", "learned_count"], "anti").isEmpty()
 
@@ -139,3 +169,18 @@ def test_without_training_calls_the_plain_count_stands(spark, odd, tmp_path):
         WHERE in_split AND top_folder <> 'train' AND call_id IN (SELECT call_id FROM sound) GROUP BY ALL
     """)
     assert_same_rows(result, expected)
+
+
+def test_counting_with_the_saved_correction_and_thresholds(spark, odd, tmp_path):
+    expected = odd.sql(f"""
+        WITH tuned AS ({BEST_THRESHOLDS_SQL}), {CALL_COUNTS}
+        SELECT call_id, total_pipe, count(*) FILTER (conf::DOUBLE >= coalesce(threshold_pct, 34) / 100)
+        FROM detector_calls JOIN (SELECT call_id, total_pipe FROM call_counts) USING (call_id)
+        LEFT JOIN sound USING (call_id) LEFT JOIN tuned USING (model_name, class_id) GROUP BY ALL
+    """)
+    counts = training.count_corrected(spark, odd.path)
+    assert_same_rows(counts.drop("corrected_count"), expected)
+    learned = training.learn_count_correction(spark, odd.path).select("call_id", "learned_count")
+    assert_same_rows(counts.join(learned, "call_id", "semi").select("call_id", "corrected_count"), learned)
+    with pytest.raises(AnalysisException, match="model"):
+        correction.count_corrected(*labelled_calls(spark, odd)[:2], *[str(tmp_path)] * 3)
