@@ -13,7 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.defaults import CASCADE_CONFIDENCE, CASCADE_IOU, CROWD_SIZE, DIRECT_CONFIDENCE, STRONG_EDGE
+from tallyframe.defaults import (
+    CASCADE_CONFIDENCE,
+    CASCADE_IOU,
+    CLUSTER_RADIUS,
+    CROWD_SIZE,
+    DIRECT_CONFIDENCE,
+    STRONG_EDGE,
+)
 from tallyframe.functions import boxes
 from tallyframe.kernels import enhance
 from tallyframe.kernels.codec import DEFAULT_CODEC, Codec
@@ -27,13 +34,18 @@ from tallyframe.operators.suppression import suppress_elements
 
 @dataclass(frozen=True)
 class CascadeSettings:
-    """The cascade's thresholds. ``own_class_only`` counts only boxes of each row's ``class_id``."""
+    """The cascade's thresholds. ``own_class_only`` counts only boxes of each row's ``class_id``.
+
+    With ``merge_crowds``, a picture of more than ``crowd_size`` boxes counts those within ``crowd_radius`` as one.
+    """
 
     foreground: masks.Foreground = masks.Foreground()
     confidence: float = CASCADE_CONFIDENCE
     iou: float = CASCADE_IOU
     merge_crowds: bool = False
     own_class_only: bool = False
+    crowd_size: int = CROWD_SIZE
+    crowd_radius: float = CLUSTER_RADIUS
 
 
 def frame_boxes(detected: DataFrame, codec: Codec = DEFAULT_CODEC) -> DataFrame:
@@ -106,12 +118,14 @@ def _surviving(scored: DataFrame, settings: CascadeSettings) -> DataFrame:
 
 
 def with_fallback(rows: DataFrame, settings: CascadeSettings = CascadeSettings()) -> DataFrame:
-    """Add ``detector_count``, ``final_count`` and ``counted_by``, from ``boxes`` and ``region_count``."""
-    count = "bigint(array_size(boxes))"
+    """From ``boxes`` and ``region_count``: ``kept_count``, ``crowded``, both counts and what it was ``counted_by``."""
+    count = "kept_count"
     if settings.merge_crowds:
-        rows, count = with_cluster_count(rows), f"IF({count} > {CROWD_SIZE}, clusters, {count})"
+        rows, count = with_cluster_count(rows, radius=settings.crowd_radius), "IF(crowded, clusters, kept_count)"
     return rows.selectExpr(
         "*",
+        "bigint(array_size(boxes)) AS kept_count",
+        f"kept_count > {settings.crowd_size} AS crowded",
         f"{count} AS detector_count",
         "IF(detector_count > 0, detector_count, region_count) AS final_count",
         "IF(detector_count > 0, 'detector', IF(region_count > 0, 'segmenter', 'none')) AS counted_by",

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyframe.models.colour import BrightnessSegmenter, ColourDetector
+from tallyframe.operators.counting import CascadeSettings
 from tallyframe.operators.masks import ROI
-from tallyframe.plans import counting, evaluation
+from tallyframe.plans import counting, evaluation, recording
 from tallyframe.runtime import scratch_folder
 from tallyframe.sources.tables import Tables
 
+# The times of the two scheduled runs that ``record_detections`` replays.
+RECORDING_CLOCKS = (datetime(2025, 3, 7, tzinfo=UTC), datetime(2025, 3, 10, tzinfo=UTC))
+
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).balanced("image_files")
@@ -41,6 +48,20 @@ def cascade_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("image_id", *ROI, "detector_count", "region_count", "final_count")
 
 
+def cascade_count_merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cascade's counts for each picture when the nearby boxes of a crowd count as one."""
+    models, target = (BrightnessSegmenter(), ColourDetector()), scratch_folder(spark, "counts")
+    counts = counting.cascade_count(_files(spark, data_dir), target, *models, CascadeSettings(merge_crowds=True))
+    return counts.select("image_id", *ROI, "kept_count", "crowded", "detector_count", "region_count", "final_count")
+
+
+def record_detections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls and boxes on record after two runs: over the pictures that were there at the first, then over all."""
+    files, target, (first, second) = _files(spark, data_dir), scratch_folder(spark, "recorded"), RECORDING_CLOCKS
+    recording.record_detections(files.where(F.col("modified_at") < first), target, ColourDetector(), "stand-in", first)
+    return recording.record_detections(files, target, ColourDetector(), "stand-in", second)
+
+
 def preview_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each untouched picture with all its boxes drawn."""
     previews = counting.preview_detections(_files(spark, data_dir), scratch_folder(spark, "previews"), ColourDetector())

@@ -7,8 +7,8 @@ from tallyframe.plans import counting as jobs
 from tallyframe.plans import evaluation
 from tallyframe.queries import counting, files
 from tallyframe.sources.tables import Tables
-from tests import by_hand
-from tests.support import assert_same_rows, tuples
+from tests import by_hand, made_up
+from tests.support import Folder, assert_same_rows, tuples
 
 MODELS = (BrightnessSegmenter(), ColourDetector())
 
@@ -67,6 +67,22 @@ def test_cascade_count(spark, folder):
     assert_same_rows(counting.cascade_count(spark, folder.path), expected)
 
 
+def test_crowds_of_more_than_fifty_are_merged(spark, tmp_path):
+    def stack(pipes):
+        """Rows of 17 pipes, whose centres are exactly 20 pixels apart within a row and 21 between rows."""
+
+        def colour(x, y):
+            is_pipe = 8 <= x % 20 < 14 and 8 <= y % 21 < 14 and y // 21 * 17 + x // 20 < pipes
+            return (0, 0, 255) if is_pipe else (0, 0, 0)
+
+        return made_up.bmp(by_hand.grid(340, 63, colour))
+
+    rows = [(pipes, "yard", f"{pipes}.bmp", made_up.START, stack(pipes)) for pipes in (0, 50, 51)]
+    counts = counting.cascade_count_merged(spark, Folder.of(tmp_path, {"image_files": rows}).path)
+    expected = [(0, 0, False, 0, 0, 0), (50, 50, False, 50, 50, 50), (51, 51, True, 3, 51, 3)]
+    assert_same_rows(counts.drop("roi_x1", "roi_y1", "roi_x2", "roi_y2"), expected)
+
+
 def test_preview_detections(spark, folder):
     expected = [
         (key, len(by_hand.detect(picture)), by_hand.digest(by_hand.framed(picture, by_hand.detect(picture))[0]))
