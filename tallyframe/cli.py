@@ -8,7 +8,8 @@ import logging
 import pkgutil
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from dataclasses import replace
+from datetime import UTC, datetime
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe import defaults, queries
 from tallyframe.kernels.codec import JpegCodec, PngCodec
-from tallyframe.learning import calibration, correction, detector, segmenter, thresholds
+from tallyframe.learning import calibration, cascade, correction, detector, segmenter, thresholds
 from tallyframe.models.colour import BrightnessSegmenter, ColourDetector, ColourSegmenter
 from tallyframe.models.learned import PixelClassifier, RegionDetector
 from tallyframe.models.onnx import OnnxDetector, OnnxSegmenter
@@ -25,7 +26,8 @@ from tallyframe.operators.catalog import class_table
 from tallyframe.operators.counting import CascadeSettings
 from tallyframe.operators.groups import union_all
 from tallyframe.operators.masks import Foreground
-from tallyframe.plans import backlog, counting, datasets, evaluation, history, ingest
+from tallyframe.operators.runs import Monitor
+from tallyframe.plans import backlog, counting, datasets, evaluation, exports, history, ingest, recording
 from tallyframe.runtime import build_session
 from tallyframe.sources import coco, folders, logs, topics
 from tallyframe.sources.sinks import write_table
@@ -51,6 +53,25 @@ def component(description: str):
     return (_BUILT_IN.get(name) or pkgutil.resolve_name(name))(*path)
 
 
+def monitor(description: str) -> Monitor:
+    """A monitored metric from ``METRIC=max`` or ``METRIC=min``."""
+    metric, direction = description.split("=")
+    return Monitor(metric, maximize=bool(["min", "max"].index(direction)))
+
+
+def setting(description: str) -> tuple[str, str]:
+    """A key and its value from ``KEY=VALUE``."""
+    key, value = description.split("=", 1)
+    return key, value
+
+
+def kafka_topics(args: Namespace) -> tuple[topics.Topic, topics.Topic]:
+    """The request and the response topic. Settings of the client, such as authentication, hold for both."""
+    client = {key: value for key, value in args.kafka if key.startswith("kafka.")}
+    responses = topics.Topic(args.servers, getattr(args, "response_topic", topics.RESPONSE_TOPIC), client)
+    return topics.Topic(args.servers, args.topic, dict(args.kafka)), responses
+
+
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The functions of ``tallyframe.queries`` by name."""
     modules = [import_module(found.name) for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")]
@@ -73,6 +94,9 @@ _OPTIONS = {
     "--coco": {"nargs": 3, "action": "append", "metavar": ("DATASET", "SPLIT", "FILE"), "help": "an annotation file"},
     "--logs": {"help": "pattern of CSV log files, in place of their table"},
     "--detector": {"type": component, "required": True, "help": "such as colour-detector or onnx-detector=PATH"},
+    "--min-confidence": {"type": float, "help": "an ONNX detector's own floor; by default 0.25"},
+    "--max-detections": {"type": int, "help": "most boxes that an ONNX detector returns; by default all"},
+    "--model-name": {"required": True, "help": "the name under which the detector's calls are recorded"},
     "--segmenter": {"type": component, "required": True, "help": "such as brightness-segmenter or onnx-segmenter=PATH"},
     "--codec": {"type": component, "default": "png", "help": "png, jpeg or module:callable"},
     "--threshold": {"type": float, "default": defaults.DIRECT_CONFIDENCE, "help": "least confidence that counts"},
@@ -83,25 +107,38 @@ _OPTIONS = {
     "--margin": {"type": int, "default": defaults.ROI_MARGIN, "help": "pixels around the foreground"},
     "--invert": {"action": "store_true", "help": "the segmenter's first channel is background"},
     "--merge-crowds": {"action": "store_true", "help": "count clusters in crowded pictures"},
+    "--crowd-size": {"type": int, "default": defaults.CROWD_SIZE, "help": "more boxes than this are a crowd"},
+    "--crowd-radius": {"type": float, "default": defaults.CLUSTER_RADIUS, "help": "pixels within which boxes merge"},
+    "--correction": {"required": True, "help": "target of learn-count"},
+    "--thresholds": {"required": True, "help": "target of tune-thresholds"},
+    "--detector-metrics": {"type": monitor, "nargs": "*", "default": history.DETECTOR_MONITORS, "help": "NAME=max|min"},
+    "--segmenter-metrics": {"type": monitor, "nargs": "*", "default": history.SEGMENTER_MONITORS, "help": "likewise"},
+    "--patience": {"type": int, "help": "epochs without improvement after which a run stops"},
     "--size": {"type": int, "default": defaults.SEGMENTER_SIZE, "help": "side of the square pairs"},
     "--batch-size": {"type": int, "default": defaults.BATCH_SIZE},
     "--seed": {"type": int, "default": defaults.SEED},
-    "--epochs": {"type": int},
+    "--epochs": {"type": int, "help": "most epochs to train"},
     "--resume-from": {"help": "weights of an earlier run"},
     "--clock": {"type": datetime.fromisoformat, "help": "processing time to report; by default now"},
     "--checkpoint": {"required": True, "help": "shared folder in which the stream keeps its progress"},
     "--drain": {"action": "store_true", "help": "stop once the stream has caught up"},
     "--files-per-batch": {"type": int, "help": "most new files of a table that one batch takes"},
     "--servers": {"help": "Kafka bootstrap servers, in place of the request table"},
+    "--kafka": {"type": setting, "action": "append", "default": [], "help": "KEY=VALUE for Spark's Kafka source"},
     "--topic": {"default": topics.REQUEST_TOPIC, "help": "Kafka topic of the requests"},
     "--response-topic": {"default": topics.RESPONSE_TOPIC, "help": "Kafka topic of the responses"},
     "--responses": {"help": "folder for the responses, in place of their topic"},
 }
 _TABLES = ("--tables", "--target")
 _PICTURES = (*_TABLES, "--tree", "--dataset", "--ingested", "--codec")
-_CASCADE = ("--segmenter", "--detector", "--confidence", "--iou", "--mask-threshold", "--margin", "--invert")
+_DETECTOR = ("--detector", "--min-confidence", "--max-detections")
+_FOREGROUND = ("--mask-threshold", "--margin", "--invert")
+_CROWDS = ("--merge-crowds", "--crowd-size", "--crowd-radius")
+_CASCADE = ("--segmenter", *_DETECTOR, "--confidence", "--iou", *_FOREGROUND, *_CROWDS)
 _STREAM = ("--checkpoint", "--drain", "--files-per-batch")
-_REQUESTS = (*_STREAM, "--servers", "--topic", "--detector", "--codec")
+_REQUESTS = (*_STREAM, "--servers", "--topic", "--kafka", *_DETECTOR, "--codec")
+
+_logger = logging.getLogger(__name__)
 
 
 def _options(*names: str) -> Callable:
@@ -128,13 +165,13 @@ class Jobs:
         """Merge the new and changed files of a folder tree into a file table."""
         return ingest.ingest_folders(self.spark, self._required("tree"), self.args.target, self.args.dataset)
 
-    @_options(*_TABLES, "--detector", "--threshold", "--codec")
+    @_options(*_TABLES, *_DETECTOR, "--threshold", "--codec")
     def count(self):
         """Count the picture of each stored request by the direct method."""
         records, args = self._tables["count_requests"], self.args
         return counting.count_objects(records, args.target, args.detector, args.threshold, args.codec)
 
-    @_options(*_PICTURES, "--classes", "--detector", "--threshold", "--tuned")
+    @_options(*_PICTURES, "--classes", *_DETECTOR, "--threshold", "--tuned")
     def count_class(self):
         """Count the expected class in each picture of the class folders."""
         (files, _, classes), args = self._class_folders(), self.args
@@ -143,31 +180,68 @@ class Jobs:
             files, classes, args.target, args.detector, args.threshold, tuned, args.codec
         )
 
-    @_options(*_PICTURES, *_CASCADE, "--merge-crowds")
+    @_options(*_PICTURES, *_CASCADE)
     def cascade(self):
         """Count each picture by the cascade."""
         return counting.cascade_count(self._files()[0], self.args.target, *self._cascade())
 
-    @_options(*_PICTURES, "--detector")
+    @_options(*_PICTURES, *_DETECTOR)
     def preview(self):
         """Draw all detected boxes on each picture."""
         return counting.preview_detections(self._files()[0], self.args.target, self.args.detector, self.args.codec)
 
-    @_options(*_PICTURES, "--detector")
+    @_options(*_PICTURES, *_DETECTOR)
     def count_brightened(self):
         """Count each picture before and after evening out its lighting."""
         return counting.count_brightened(self._files()[0], self.args.target, self.args.detector, self.args.codec)
 
-    @_options(*_PICTURES, "--classes", "--detector", "--threshold")
+    @_options(*_PICTURES, "--classes", *_DETECTOR, "--threshold")
     def evaluate_direct(self):
         """Measure the direct method's exact-count accuracy per class."""
         inputs, args = self._class_folders(), self.args
-        return evaluation.evaluate_direct(*inputs, args.target, args.detector, args.threshold, args.codec)
+        accuracy = evaluation.evaluate_direct(*inputs, args.target, args.detector, args.threshold, args.codec)
+        self._warn_of_unreadable()
+        return accuracy
 
-    @_options(*_PICTURES, "--classes", *_CASCADE, "--merge-crowds")
+    @_options(*_PICTURES, "--classes", *_CASCADE)
     def evaluate_cascade(self):
         """Measure the cascade's exact-count accuracy per class."""
-        return evaluation.evaluate_cascade(*self._class_folders(), self.args.target, *self._cascade())
+        accuracy = evaluation.evaluate_cascade(*self._class_folders(), self.args.target, *self._cascade())
+        self._warn_of_unreadable()
+        return accuracy
+
+    @_options(*_PICTURES, *_DETECTOR, "--model-name", "--clock")
+    def record(self):
+        """Score the pictures that a detector has not seen, and add them to its tables of calls and boxes."""
+        files, args, clock = self._files()[0], self.args, self.args.clock or datetime.now(UTC)
+        return recording.record_detections(files, args.target, args.detector, args.model_name, clock, args.codec)
+
+    @_options(*_PICTURES)
+    def export_brightened(self):
+        """Store each picture with its lighting evened out."""
+        return exports.export_brightened(self._files()[0], self.args.target, self.args.codec)
+
+    @_options(*_PICTURES, "--segmenter")
+    def export_inputs(self):
+        """Store each picture as the floats that a segmenter takes."""
+        return exports.export_model_inputs(self._files()[0], self.args.target, self.args.segmenter, self.args.codec)
+
+    @_options(*_PICTURES, "--segmenter")
+    def export_probabilities(self):
+        """Store a segmenter's probabilities for every pixel and label."""
+        return exports.export_probabilities(self._files()[0], self.args.target, self.args.segmenter, self.args.codec)
+
+    @_options(*_PICTURES, "--coco", "--size")
+    def export_masks(self):
+        """Store the training pictures' annotations as class masks."""
+        inputs, args = (self._files()[0], self._coco_files()), self.args
+        return exports.export_class_masks(*inputs, args.target, args.size, args.codec)
+
+    @_options(*_PICTURES, *_FOREGROUND)
+    def export_crops(self):
+        """Store each picture's region of interest by the recorded maps."""
+        inputs = self._files()[0], self._tables["cascade_outputs"]
+        return exports.export_crops(*inputs, self.args.target, self._foreground(), self.args.codec)
 
     @_options(*_PICTURES)
     def enhance(self):
@@ -196,11 +270,16 @@ class Jobs:
         inputs, args = (self._files()[0], self._coco_files()), self.args
         return segmenter.train_segmenter(*inputs, args.target, args.epochs or defaults.EPOCHS, args.codec)
 
-    @_options(*_PICTURES, "--classes", "--epochs", "--resume-from")
+    @_options(*_PICTURES, "--classes", "--epochs", "--patience", "--resume-from")
     def train_detector(self):
-        """Train or fine-tune the two-stage detector."""
-        epochs, args = self.args.epochs or detector.DETECTOR_EPOCHS, self.args
-        return detector.train_detector(*self._class_folders(), args.target, epochs, args.resume_from, args.codec)
+        """Train the two-stage detector, or go on with the run in the target."""
+        inputs, args, patience = self._class_folders(), self.args, self.args.patience or detector.DETECTOR_PATIENCE
+        return detector.train_detector(*inputs, args.target, args.epochs, args.resume_from, args.codec, patience)
+
+    @_options(*_PICTURES, "--classes", "--coco")
+    def train_and_count(self):
+        """Train both of the cascade's models and check its counts on the class folders."""
+        return cascade.train_and_count(*self._class_folders(), self._coco_files(), self.args.target, self.args.codec)
 
     @_options(*_TABLES)
     def tune_thresholds(self):
@@ -217,13 +296,25 @@ class Jobs:
         """Learn to predict the count from a call's raw boxes."""
         return correction.learn_count_correction(*self._calls(), self.args.target)
 
+    @_options(*_TABLES, "--correction", "--thresholds")
+    def count_corrected(self):
+        """Count every recorded call with the saved correction and the saved thresholds."""
+        recorded, args = (self._tables["detector_calls"], self._tables["detections"]), self.args
+        return correction.count_corrected(*recorded, args.correction, args.thresholds, args.target)
+
     @_options(*_TABLES, "--logs")
     def export_metrics(self):
         """Write the per-epoch history of all detector runs as CSV."""
-        texts = logs.read_log_files(self.spark, self.args.logs) if self.args.logs else self._tables["training_logs"]
-        return history.export_training_metrics(texts, self.args.target)
+        return history.export_training_metrics(self._logs(), self.args.target)
+
+    @_options(*_TABLES, "--logs", "--detector-metrics", "--segmenter-metrics", "--patience")
+    def compare_rules(self):
+        """Replay all training runs under each choice of monitored metric."""
+        inputs, args = (self._logs(), self._tables["segmenter_epochs"]), self.args
+        rules = args.detector_metrics, args.segmenter_metrics, args.patience or defaults.PATIENCE
+        return history.compare_checkpoint_rules(*inputs, args.target, *rules)
 
-    @_options(*_TABLES, "--detector", "--clock", "--codec")
+    @_options(*_TABLES, *_DETECTOR, "--clock", "--codec")
     def backfill(self):
         """Answer a stored backlog of requests."""
         records, args = self._tables["count_requests"], self.args
@@ -234,8 +325,8 @@ class Jobs:
         """Answer requests as they arrive."""
         if self.args.responses:
             return self._over_requests(requests.count_stream, topics.ResponseFiles(self.args.responses))
-        sink = topics.Topic(self._required("servers"), self.args.response_topic)
-        return self._over_requests(requests.count_stream, sink)
+        self._required("servers")
+        return self._over_requests(requests.count_stream, kafka_topics(self.args)[1])
 
     @_options(*_TABLES, *_REQUESTS)
     def stream_failures(self):
@@ -316,16 +407,29 @@ class Jobs:
     def _calls(self) -> list[DataFrame]:
         return [self._tables[name] for name in ("detector_calls", "detections", "image_files", "label_files")]
 
+    def _logs(self) -> DataFrame:
+        return logs.read_log_files(self.spark, self.args.logs) if self.args.logs else self._tables["training_logs"]
+
+    def _foreground(self) -> Foreground:
+        return Foreground(self.args.mask_threshold, self.args.margin, invert=self.args.invert)
+
     def _cascade(self) -> tuple:
         args = self.args
-        foreground = Foreground(args.mask_threshold, args.margin, invert=args.invert)
-        settings = CascadeSettings(foreground, args.confidence, args.iou, args.merge_crowds)
+        crowds = {name: getattr(args, name) for name in ("merge_crowds", "crowd_size", "crowd_radius")}
+        settings = CascadeSettings(self._foreground(), args.confidence, args.iou, **crowds)
         return args.segmenter, args.detector, settings, args.codec
 
+    def _warn_of_unreadable(self) -> None:
+        """A format of which not one file could be read is more likely unsupported than damaged."""
+        images = self.spark.read.parquet(f"{self.args.target}/images")
+        tried = images.where("file_format IS NOT NULL AND nvl(skip_reason, 'unreadable') = 'unreadable'")
+        for row in tried.select("file_format").subtract(tried.where("skip_reason IS NULL").select("file_format")).collect():
+            _logger.warning("No %s file could be read. Does the format need another --codec?", row.file_format)
+
     def _over_requests(self, job: Callable[..., StreamingQuery], output) -> StreamingQuery:
         args = self.args
         if args.servers:
-            records = topics.Topic(args.servers, args.topic).read(self.spark)
+            records = kafka_topics(args)[0].read(self.spark)
         else:
             records = self._arrivals("count_requests")
         return job(records, output, args.checkpoint, args.detector, args.codec, args.drain)
@@ -344,9 +448,21 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def parse_arguments(arguments: Sequence[str] | None = None) -> Namespace:
+    """The parsed command line, with any limits given for the detector applied to it."""
+    parser = build_parser()
+    args = parser.parse_args(arguments)
+    for limit in ("min_confidence", "max_detections"):
+        if (value := getattr(args, limit, None)) is not None:
+            if not hasattr(args.detector, limit):
+                parser.error(f"This detector has no {limit}.")
+            args.detector = replace(args.detector, **{limit: value})
+    return args
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one job. A batch job shows its first rows; a stream runs until it is stopped or has drained."""
-    args = build_parser().parse_args(arguments)
+    args = parse_arguments(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyframe").setLevel(logging.INFO)
     result = args.job(Jobs(spark or build_session(), args))

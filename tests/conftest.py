@@ -34,19 +34,25 @@ def empty(tmp_path_factory):
     return Folder.of(tmp_path_factory.mktemp("empty"), {"pipe_classes": made_up.CLASSES})
 
 
+def sample_tables(scale: str) -> Folder:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return Folder(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def small():
-    return Folder(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium():
-    return Folder(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large():
-    return Folder(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(params=["odd", "small"])
