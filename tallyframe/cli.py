@@ -423,7 +423,8 @@ class Jobs:
         """A format of which not one file could be read is more likely unsupported than damaged."""
         images = self.spark.read.parquet(f"{self.args.target}/images")
         tried = images.where("file_format IS NOT NULL AND nvl(skip_reason, 'unreadable') = 'unreadable'")
-        for row in tried.select("file_format").subtract(tried.where("skip_reason IS NULL").select("file_format")).collect():
+        readable = tried.where("skip_reason IS NULL").select("file_format")
+        for row in tried.select("file_format").subtract(readable).collect():
             _logger.warning("No %s file could be read. Does the format need another --codec?", row.file_format)
 
     def _over_requests(self, job: Callable[..., StreamingQuery], output) -> StreamingQuery:

@@ -70,9 +70,11 @@ def string_field(json: str, key: str) -> Column:
     spellings = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in key)
     replacement = F.concat(F.lit('$0"'), _seal(json), F.lit('","":'))
     strings_only = F.regexp_replace(json, F.lit(rf'"{spellings}"\s*+:\s*+(?!")'), replacement)
-    value = F.array(F.from_json(strings_only, f"{key} string", JSON_OPTIONS)[key])
-    described = F.transform(value, lambda v: F.struct(v.isNotNull().alias("has_key"), F.when(v != _seal(json), v).alias("text")))
-    return described[0]
+
+    def described(value: Column) -> Column:
+        return F.struct(value.isNotNull().alias("has_key"), F.when(value != _seal(json), value).alias("text"))
+
+    return F.transform(F.array(F.from_json(strings_only, f"{key} string", JSON_OPTIONS)[key]), described)[0]
 
 
 def without_listed_strings(json: Column) -> Column:

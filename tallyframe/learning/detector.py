@@ -35,7 +35,7 @@ from tallyframe.runtime import exists, materialize, qualified, write_file
 from tallyframe.sources.folders import read_file
 from tallyframe.sources.logs import LOG_FIELDS
 
-# Training ends after this many epochs without a better score, or once an epoch changes the loss by less than this share.
+# Training ends after this many epochs without a better score, or once the loss changes by less than this share.
 DETECTOR_PATIENCE = 5
 _CONVERGED = 1e-3
 

@@ -43,7 +43,8 @@ def improving_epochs(reports: DataFrame, monitor: Monitor = SEGMENTER_MONITOR) -
     bucket = F.expr(f"epoch_no div {BUCKET_ROWS}")
     compared = earlier_minimum(epochs, ["run_id"], bucket, ["epoch_no"], "cost", "least")
     previous_best = f"{'-' if monitor.maximize else ''}least AS previous_best"
-    return compared.where("least IS NULL OR cost < least").selectExpr("run_id", "epoch_no", monitor.metric, previous_best)
+    improving = compared.where("least IS NULL OR cost < least")
+    return improving.selectExpr("run_id", "epoch_no", monitor.metric, previous_best)
 
 
 def stalled_runs(epochs: DataFrame, patience: int = PATIENCE, monitor: Monitor = DETECTOR_MONITOR) -> DataFrame:
@@ -84,7 +85,8 @@ def replay_checkpoints(
     rows = log.select("run_id", "epoch", F.inline(F.array(*standings)))
     compared = earlier_minimum(rows, keys, F.expr(f"epoch div {BUCKET_ROWS}"), ["epoch"], "own", "earlier")
     replayed = compared.select(*keys, "epoch", F.least("own", "earlier").alias("best"))
-    stops = _stops(replayed, keys, patience).selectExpr(*keys, "best.epoch AS checkpoint_epoch", "best.score", "stop_epoch")
+    outcome = ("best.epoch AS checkpoint_epoch", "best.score", "stop_epoch")
+    stops = _stops(replayed, keys, patience).selectExpr(*keys, *outcome)
     return (
         replayed.join(stops, keys)
         .groupBy(stops.columns)

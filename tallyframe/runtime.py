@@ -7,8 +7,9 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,9 @@ _SPLIT_BYTES = 128 << 20
 _ARCHIVE_NAME = "tallyframe-package.zip"
 _shipping = threading.Lock()
 
+# The tables that ``store`` has written for the running ``store_outcome``.
+_intermediate_tables: ContextVar[list[str]] = ContextVar("intermediate_tables")
+
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -90,11 +94,26 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose)
+    _intermediate_tables.get([]).append(path)
     with session_setting(spark, _RELEASE_SHUFFLES, "true"):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def store_outcome(build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """``store`` what ``build`` returns, and then delete the tables that it stored on the way there."""
+    noting = _intermediate_tables.set(on_the_way := [])
+    try:
+        rows = build()
+    finally:
+        _intermediate_tables.reset(noting)
+    outcome = store(rows, purpose)
+    for path in on_the_way:
+        file_system, table = hadoop_path(rows.sparkSession, path)
+        file_system.delete(table, True)
+    return outcome
+
+
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change one setting for the actions inside the block."""

@@ -50,7 +50,8 @@ def test_stored_maps_are_scored_against_the_stored_masks(spark, odd, tmp_path):
     exports.export_probabilities(files, str(tmp_path), SmallSegmenter())
     exports.export_class_masks(files, coco_files, str(tmp_path), size=16)
     maps, masks = stored(tmp_path / "softmax_maps.parquet"), stored(tmp_path / "class_masks")
-    right = [np.reshape(maps[key]["probs"], (-1, 8)).argmax(axis=1) == list(row["mask"]["data"]) for key, row in masks.items()]
+    likeliest = {key: np.reshape(row["probs"], (-1, 8)).argmax(axis=1) for key, row in maps.items()}
+    right = [likeliest[key] == list(row["mask"]["data"]) for key, row in masks.items()]
 
     annotated = attach_annotations(files, read_coco(coco_files))
     overall = segmentation_metrics(Tables(spark, str(tmp_path))["softmax_maps"], annotated).where("mask_label = -1")

@@ -44,7 +44,9 @@ def test_an_onnx_detectors_candidates_become_boxes_on_the_picture(spark, tmp_pat
     assert [tuple(box) for box in boxes] == [(0, 0, 0.75, 48, 18, 80, 50), (1, 1, 0.5, 48, 16, 80, 48)]
 
 
-@pytest.mark.parametrize(("limit", "expected"), [({}, 1024), ({"max_detections": 300}, 300), ({"min_confidence": 0.5}, 0)])
+@pytest.mark.parametrize(
+    ("limit", "expected"), [({}, 1024), ({"max_detections": 300}, 300), ({"min_confidence": 0.5}, 0)]
+)
 def test_an_onnx_detector_counts_a_crowd_unless_it_is_limited(tmp_path, limit, expected):
     candidates = [(20 * x + 10, 20 * y + 10, 16, 16, 0.5) for x in range(32) for y in range(32)]
     model = OnnxDetector(network(tmp_path / "d.onnx", np.array(candidates).T[None]), **limit)

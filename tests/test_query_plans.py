@@ -1,6 +1,7 @@
 """Properties of the physical plans that the jobs' cost at scale depends on."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -132,6 +133,14 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert runtime.scratch_folder(spark, "x").startswith(spark.sparkContext.getCheckpointDir())
 
 
+def test_only_the_tables_stored_on_the_way_to_an_outcome_are_deleted(spark):
+    given = runtime.store(spark.range(3), "demo-given")
+    outcome = runtime.store_outcome(lambda: runtime.store(given, "demo-between").union(given), "demo-outcome")
+    left = Path(runtime.shared_folder(spark).removeprefix("file:")).glob("demo-*")
+    assert sorted(table.name.split("-")[1] for table in left) == ["given", "outcome"]
+    assert outcome.count() == 6
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

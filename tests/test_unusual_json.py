@@ -63,7 +63,8 @@ def test_unusual_requests_are_routed_and_totalled(spark, unusual):
 
 
 def test_verdicts_equal_pythons_on_shuffled_tokens(spark):
-    draw, tokens = random.Random(0), [*'{}[],:" \\1', '"image"', '"image":', '"seal":', '"x"', "null", "01", "\t", "NaN"]
+    draw = random.Random(0)
+    tokens = [*'{}[],:" \\1', '"image"', '"image":', '"seal":', '"x"', "null", "01", "\t", "NaN"]
     soups = ["".join(draw.choices(tokens, k=draw.randrange(7))) for _ in range(6000)]
     texts = [*soups, *(f'{{"image":{soup}}}' for soup in soups), f'{{"{"k" * 60_000}\\x": 1, "image": ""}}']
     rows = [(offset, 0, None, text.encode()) for offset, text in enumerate(texts)]

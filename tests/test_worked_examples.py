@@ -38,7 +38,7 @@ def worked(tmp_path_factory):
             (run, "".join(f"{epoch},,,,,,,,{score},,,,,,\n" for epoch, score in scores.items()))
             for run, scores in SCORES.items()
         ],
-        "segmenter_epochs": [(1, n, START, 0, 0, *values) for n, values in enumerate([(3, 0.5), (2, 0.5), (2, 0.75)], 1)],
+        "segmenter_epochs": [(1, 1, START, 0, 0, 3, 0.5), (1, 2, START, 0, 0, 2, 0.5), (1, 3, START, 0, 0, 2, 0.75)],
     }
     return Folder.of(tmp_path_factory.mktemp("worked"), tables).path
 
