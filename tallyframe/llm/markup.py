@@ -24,8 +24,12 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 # Elements of HTML by their effect on the layout.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PARAGRAPHS = _HEADINGS | set("address blockquote br caption dd dl dt figcaption hr li ol p pre summary td th tr ul".split())
-_CONTAINERS = frozenset("article aside body details dialog div figure footer form header main menu nav section table".split())
+_PARAGRAPHS = _HEADINGS.union(
+    "address blockquote br caption dd dl dt figcaption hr li ol p pre summary td th tr ul".split()
+)
+_CONTAINERS = frozenset(
+    "article aside body details dialog div figure footer form header main menu nav section table".split()
+)
 
 # Elements that end where a sibling of these kinds starts, even without an end tag.
 _ENDED_BY_SIBLING = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}

@@ -24,7 +24,7 @@ from tallyframe.llm.corpus import packed, spaced_words, unpacked, whole_text, wo
 from tallyframe.operators.ranking import BUCKET_ROWS, number_rows, running_sums
 from tallyframe.runtime import store
 
-# Sources are weighed by hand, so they are few. The table of sources is collected and broadcast; a longer one is refused.
+# Sources are weighed by hand, so they are few. Their table is collected and broadcast; a longer one is refused.
 MAX_SOURCES = 100_000
 
 # The golden ratio less one. As a decimal it stays exact for any number of slots.

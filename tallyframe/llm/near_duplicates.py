@@ -24,7 +24,7 @@ from tallyframe.llm.batches import lists, map_chunks
 from tallyframe.llm.components import smallest_connected
 from tallyframe.llm.corpus import packed, texts, whole_text
 from tallyframe.llm.darts import WeightedSets, band_keys, signatures
-from tallyframe.runtime import store
+from tallyframe.runtime import store, store_outcome
 
 # Keeps a similarity of exactly the threshold from being lost to rounding.
 _ROUNDING = 1e-9
@@ -48,6 +48,14 @@ class Similarity:
     block_shingles: int = 100_000
     seed: int = 0
 
+    @classmethod
+    def at(cls, threshold: float, miss_chance: float = 1e-3) -> Similarity:
+        """The longest bands of the default signature that miss a pair at ``threshold`` with at most that chance."""
+        size = cls.bands * cls.band_rows
+        fitting = (rows for rows in range(1, size) if (1 - threshold**rows) ** (size // rows) <= miss_chance)
+        band_rows = max(fitting, default=1)
+        return cls(threshold, bands=size // band_rows, band_rows=band_rows)
+
     def sketch(self, chunk: pa.RecordBatch) -> dict:
         sets = WeightedSets.of_shingles(chunk["text"], self.shingle_words)
         keys = band_keys(signatures(sets, self.bands * self.band_rows, self.seed), self.bands)
@@ -95,7 +103,22 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     words, and a very long one is compared whole. Rows that share an id, repeated or not, are versions of one
     document. A row without an id takes no part: its class is null and it is kept. An empty table gives no rows.
     """
-    corpus = texts(docs)
+    return store_outcome(lambda: _classify(texts(docs), similarity), "near-duplicates")
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """One row of each of the ``near_duplicate_classes``, and all rows without an id, with all their columns.
+
+    Of the rows that share the kept id, the one with the smallest text stays.
+    """
+    kept = near_duplicate_classes(docs, similarity).where("kept").select("doc_id")
+    rows = packed(docs).select(F.col("doc.doc_id").cast("long").alias("doc_id"), "doc")
+    smallest = F.min_by("doc", whole_text("doc.text")).alias("doc")
+    single = rows.join(kept, "doc_id", "left_semi").groupBy("doc_id").agg(smallest)
+    return single.select("doc.*").union(docs.where(F.col("doc_id").isNull()))
+
+
+def _classify(corpus: DataFrame, similarity: Similarity) -> DataFrame:
     columns = "doc_id long, digest binary, n_shingles long, buckets array<long>"
     sketches = store(map_chunks(corpus, similarity.sketch, columns), "sketches")
     identified = sketches.where("doc_id IS NOT NULL")
@@ -114,17 +137,6 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     return classified.union(nameless).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each of the ``near_duplicate_classes``, and all rows without an id, with all their columns.
-
-    Of the rows that share the kept id, the one with the smallest text stays.
-    """
-    kept = near_duplicate_classes(docs, similarity).where("kept").select("doc_id")
-    rows = packed(docs).select(F.col("doc.doc_id").cast("long").alias("doc_id"), "doc").join(kept, "doc_id", "left_semi")
-    single = rows.groupBy("doc_id").agg(F.min_by("doc", whole_text("doc.text")).alias("doc"))
-    return single.select("doc.*").union(docs.where(F.col("doc_id").isNull()))
-
-
 def _bucket_members(distinct: DataFrame) -> DataFrame:
     """The texts of each bucket that has several, with the bucket's ``leader``.
 
@@ -159,8 +171,8 @@ def _unsettled(members: DataFrame, followers: DataFrame) -> DataFrame:
     mixed = labelled.groupBy("bucket").agg(
         F.expr("min(label) < max(label) AS is_mixed"), F.expr("max(label) FILTER (WHERE doc_id = group) AS leading")
     )
-    rows = labelled.join(mixed.where("is_mixed"), "bucket")
-    return store(rows.selectExpr("group", "doc_id", "n_shingles", "label", "label != leading AS is_probe").distinct(), "strays")
+    rows = labelled.join(mixed.where("is_mixed"), "bucket").withColumn("is_probe", F.expr("label != leading"))
+    return store(rows.select("group", "doc_id", "n_shingles", "label", "is_probe").distinct(), "strays")
 
 
 def _without_hopeless(groups: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:

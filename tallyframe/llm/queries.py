@@ -9,7 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import bpe, extraction, mixing, near_duplicates, quality, substrings, token_counts, token_files, warc
+from tallyframe.llm import (
+    bpe,
+    extraction,
+    mixing,
+    near_duplicates,
+    quality,
+    substrings,
+    token_counts,
+    token_files,
+    warc,
+)
 from tallyframe.llm.corpus import read_documents, read_pages, tokenizer_file, whole_text, words
 from tallyframe.runtime import scratch_folder
 
@@ -77,4 +87,5 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "warc")
     warc.write_warc(read_pages(spark, data_dir), folder)
     stored = warc.resolve_revisits(warc.read_warc(spark, folder))
-    return stored.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "n_segments", "problem")
+    payload = ("payload_bytes", "payload_digest")
+    return stored.select("page_id", *payload, "record_type", "refers_to", "n_segments", "problem")

@@ -97,8 +97,8 @@ def _index_entries(doc_ids: pa.Array, lengths: np.ndarray) -> np.ndarray:
 
 def _manifest_row(name: str, index: np.ndarray) -> dict:
     ids = index["doc_id"][~index["lacks_id"]].tolist() or [None]
-    sizes = {"n_docs": len(index), "n_tokens": int(index["n_tokens"].sum())}
-    return {field: [value] for field, value in {"file_name": name, "first_id": ids[0], "last_id": ids[-1], **sizes}.items()}
+    sizes = {"n_docs": [len(index)], "n_tokens": [int(index["n_tokens"].sum())]}
+    return {"file_name": [name], "first_id": ids[:1], "last_id": ids[-1:], **sizes}
 
 
 def _read_files(
@@ -111,7 +111,9 @@ def _read_files(
                 yield from _read_documents(SeekableReader(file), entry["start"], wanted, as_bytes)
 
 
-def _read_documents(reader: SeekableReader, file_start: int, wanted: np.ndarray | None, as_bytes: bool) -> Iterator[dict]:
+def _read_documents(
+    reader: SeekableReader, file_start: int, wanted: np.ndarray | None, as_bytes: bool
+) -> Iterator[dict]:
     stored_index = reader.index()
     width, index = stored_index[0], np.frombuffer(stored_index, _DOCUMENT, offset=1)
     starts = offsets_of(index["n_tokens"])[:-1]

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tests.support import Folder
 
 # Names that the operators use for their own working columns and results.
-CLASHING = """anchor bucket buckets class_id content digest doc epoch failures group id ids kept key label measured n_words
-    rest row_id size sketch start starts stops target version""".split()
+CLASHING = """anchor bucket buckets class_id content digest doc epoch failures group id ids kept key label measured
+    n_words rest row_id size sketch start starts stops target version""".split()
 
 
 def split(text: str | None) -> list[str]:

@@ -25,7 +25,7 @@ LAYOUTS = {
     "a long interruption": f"<div><h1>Title</h1>{ONE}</div>{'<div><img></div>' * 5}<div>Short.<br>{TWO}</div>",
     "a misleading wrapper": f'<div class="with-sidebar"><main>{STORY}</main><div class="sidebar">{OTHER}</div></div>',
     "a form around it all": f"<form>{STORY}</form><form><p>{OTHER}</form>",
-    "a header of its own": f"<article><header><h1>Title</h1>By me</header><p>{ONE}<p>Short.<p>{TWO}<footer>Tags</article>",
+    "its own header": f"<article><header><h1>Title</h1>By me</header><p>{ONE}<p>Short.<p>{TWO}<footer>Tags</article>",
     "comments as articles": f'<article>{STORY}<section id="comments"><article>{OTHER}</article></section></article>',
     "only teasers marked": f"<div><div>{STORY}</div></div><article>Read this too</article>",
     "an unclosed advert": f'<div><p class="ad">{OTHER}{STORY}</div>',

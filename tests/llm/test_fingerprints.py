@@ -31,7 +31,8 @@ def test_small_texts_are_compared_exactly(spark):
 
 
 def test_large_texts_are_estimated(spark):
-    [(resemblance, containment, count)] = estimates(spark, BottomK(512), [(" ".join(WORDS[:4004]), " ".join(WORDS[2000:]))])
+    pair = " ".join(WORDS[:4004]), " ".join(WORDS[2000:])
+    [(resemblance, containment, count)] = estimates(spark, BottomK(512), [pair])
     assert resemblance == pytest.approx(2000 / 6000, abs=0.07)
     assert containment == pytest.approx(2000 / 4000, abs=0.07)
     assert count == pytest.approx(4000, rel=0.14)
@@ -46,7 +47,8 @@ def test_merged_parts_give_the_sketch_of_the_whole(spark):
 
 
 def test_odd_rows_and_an_empty_table(spark):
-    found = tuples(fingerprint_documents(documents(spark, ODD_ROWS)).select("doc_id", as_hex(F.col("sketch")).alias("hex")))
+    sketched = fingerprint_documents(documents(spark, ODD_ROWS))
+    found = tuples(sketched.select("doc_id", as_hex(F.col("sketch")).alias("hex")))
     assert [number for number, _ in found] == [number for number, _ in ODD_ROWS]
     assert max(len(digits) for _, digits in found) == 128 * 16
     by_words = {(tuple(split(text)), digits) for (_, text), (_, digits) in zip(ODD_ROWS, found)}

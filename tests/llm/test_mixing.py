@@ -51,8 +51,8 @@ def test_targets_blocks_and_reruns(spark):
 
 
 def test_mixed_documents_of_odd_rows(spark):
-    rows = [(number, text, "odd") for number, text in ODD_ROWS] + [(50, prose(1, 500), "unwanted"), (51, "", "wordless")]
-    docs = documents(spark, rows)
+    rows = [(number, text, "odd") for number, text in ODD_ROWS]
+    docs = documents(spark, [*rows, (50, prose(1, 500), "unwanted"), (51, "", "wordless")])
     mixed = mixing.mix_documents(docs, Recipe({"odd": 1, "wordless": 1}, volume=10, max_epochs=2))
     assert mixed.columns == docs.columns
     assert_same_rows(mixed.select("doc_id", "text"), [row for row in ODD_ROWS if split(row[1])] * 2)

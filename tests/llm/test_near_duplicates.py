@@ -74,6 +74,11 @@ def test_classes_equal_those_of_all_pairs(spark, block_shingles):
     assert_same_rows(found, classes_by_all_pairs(rows))
 
 
+def test_a_lower_threshold_gets_shorter_bands():
+    assert Similarity.at(0.8) == Similarity()
+    assert Similarity.at(0.5) == Similarity(0.5, bands=84, band_rows=3)
+
+
 def test_dropping_odd_rows(spark):
     docs = documents(spark, ODD_ROWS)
     kept = drop_near_duplicates(docs)

@@ -21,7 +21,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
         (12, prose(12, 100).upper(), "a"),
         (13, None, None),
     ]
-    columns = [{"doc_id": number, "text": text, "lang": "en", "source": source, "n_chars": 0} for number, text, source in rows]
+    columns = [{"doc_id": n, "text": text, "lang": "en", "source": source, "n_chars": 0} for n, text, source in rows]
     pq.write_table(pa.Table.from_pylist(columns), tmp_path / "documents.parquet")
 
     encoded = corpus_pipeline.run(spark, str(tmp_path)).collect()

@@ -41,7 +41,8 @@ def cases(spark):
 def test_measurements_equal_plain_counting(spark):
     draw = random.Random(1)
     rows = ODD_ROWS + [(100 + n, "".join(draw.choices(["a ", "b ", "c\n", "<", " \n", "\r"], k=n))) for n in range(90)]
-    assert_same_rows(quality.rule_ledger(documents(spark, rows)).select(BASE), [(n, *measure(text)) for n, text in rows])
+    expected = [(number, *measure(text)) for number, text in rows]
+    assert_same_rows(quality.rule_ledger(documents(spark, rows)).select(BASE), expected)
 
 
 def test_each_rule_sets_its_own_bit(spark):

@@ -71,7 +71,8 @@ def test_many_small_shards_and_crowded_anchors(spark, anchor_passages):
 
 def test_dropping_keeps_columns_and_layout(spark):
     passage = prose("passage", 50)
-    docs = documents(spark, [(1, f" {passage}\n"), (2, f"Title\n\nfirst {passage}\nlast\tline "), (3, passage), (4, None)])
+    rows = [(1, f" {passage}\n"), (2, f"Title\n\nfirst {passage}\nlast\tline "), (3, passage), (4, None)]
+    docs = documents(spark, rows)
     cleaned = drop_repeated_passages(docs)
     assert cleaned.columns == docs.columns
     expected = [(1, f" {passage}\n", len(passage) + 2), (2, "Title\n\nfirst last\tline", 22), (4, None, None)]

@@ -9,6 +9,7 @@ from tests.llm.samples import documents, split
 from tests.support import assert_same_rows
 
 PIECES = st.lists(st.text("abc", max_size=5), max_size=12).map(tuple)
+WORDS = st.lists(st.text("abc", min_size=1, max_size=14), min_size=5)
 
 
 def greedy_count(word, vocabulary):
@@ -21,7 +22,7 @@ def greedy_count(word, vocabulary):
 
 
 @settings(max_examples=400, deadline=None)
-@given(PIECES, PIECES, st.sampled_from(["", "ab", "abc"]), st.lists(st.text("abc", min_size=1, max_size=14), min_size=5))
+@given(PIECES, PIECES, st.sampled_from(["", "ab", "abc"]), WORDS)
 def test_the_automaton_counts_like_greedy_matching(beginnings, continuations, letters, words):
     vocabulary = WordPieces((*beginnings, *letters), (*continuations, *letters))
     automaton = LongestMatchAutomaton(vocabulary)
