@@ -59,8 +59,8 @@ class Recipe:
 class Mix:
     """A planned mix.
 
-    ``rows`` has one row per input row: ``doc_id``, ``source``, ``size`` in words, ``source_size``, the source's
-    ``target`` and ``content``, a hash of source and text that tells rows with the same id apart.
+    ``rows`` has one row per input row: ``row_id``, ``doc_id``, ``source``, ``size`` in words, ``source_size``,
+    the source's ``target`` and ``content``, a hash of source and text that tells rows with the same id apart.
 
     ``pieces`` is the mix itself. In the order of ``slot`` and ``slot_offset``, it takes ``n_words`` words from word
     ``first_word`` on of the row with that ``doc_id`` and ``content``, in that ``epoch``.
@@ -117,16 +117,16 @@ def mix_documents(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """
     readings = (
         plan_mix(docs, recipe)
-        .pieces.groupBy("doc_id", "content", "row_id", "epoch")
+        .pieces.groupBy(F.expr("nvl(doc_id, 0) AS id"), "content", "row_id", "epoch")
         .agg(F.sum("n_words").cast("int").alias("n_words"), F.max("size").alias("size"))
     )
     # Of repeated rows one is enough to read from. The choice only matters if they differ in further columns.
     originals = (
         packed(docs)
-        .groupBy(F.col("doc.doc_id").cast("long").alias("id"), _content().alias("key"))
+        .groupBy(F.expr("nvl(bigint(doc.doc_id), 0) AS id"), _content().alias("content"))
         .agg(F.min_by("doc", F.col("doc").dropFields("text").cast("string")).alias("doc"))
     )
-    read = originals.join(readings, F.expr("id <=> doc_id AND key = content"))
+    read = originals.join(readings, ["id", "content"])
     beginning = F.rtrim(F.concat_ws("", F.slice(spaced_words("doc.text"), 1, "n_words")))
     return unpacked(read, F.when(F.col("n_words") < F.col("size"), beginning).otherwise(F.col("doc.text")))
 
@@ -207,7 +207,7 @@ def _cut_into_blocks(rows: DataFrame, block_words: int, seed: int) -> DataFrame:
 
 
 def _content() -> Column:
-    return F.xxhash64(F.col("doc.source").cast("string"), "doc.text")
+    return F.xxhash64(F.isnull("doc.doc_id"), F.col("doc.source").cast("string"), "doc.text")
 
 
 def _small_table(spark: SparkSession, rows: list[dict], columns: str) -> DataFrame:
