@@ -13,23 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyframe.functions.boxes import CORNERS
-from tallyframe.runtime import broadcast_if_small, materialize, ship_package
+from tallyframe.runtime import broadcast_if_small, compute_summary, ship_package
 
 # A detector at 640 pixels proposes at most 8,400 boxes, so ordinary pictures stay below this.
 MAX_GROUP_ROWS = 10_000
 
-# Up to this many keys of large groups are fetched by the one job that looks for them. More are stored as a table.
-_FEW_GROUPS = 10_000
-
 
 def large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
     """The keys and ``group_size`` of groups above the limit, if any. This runs a job that shuffles only counts."""
-    large = rows.groupBy(*keys).agg(F.expr("count(*) AS group_size")).where(f"group_size > {limit}")
-    first = large.limit(_FEW_GROUPS + 1).toArrow()
-    if len(first) <= _FEW_GROUPS:
-        return F.broadcast(rows.sparkSession.createDataFrame(first, large.schema)) if len(first) else None
-    large = materialize(large)
-    return broadcast_if_small(large, large.count())
+    sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS group_size"))
+    large, count = compute_summary(sizes.where(f"group_size > {limit}"))
+    return broadcast_if_small(large, count) if count else None
 
 
 def set_apart(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -14,7 +14,7 @@ from tallyframe.defaults import BACKGROUND, MATCH_IOUS
 from tallyframe.operators.catalog import pipe_kinds
 from tallyframe.operators.matching import match_detections
 from tallyframe.operators.ranking import BUCKET_ROWS, running_sums
-from tallyframe.runtime import broadcast_if_small, materialize
+from tallyframe.runtime import broadcast_if_small, compute_summary, materialize
 
 BY_FOLDER = ("model_name", "top_folder")
 
@@ -38,10 +38,10 @@ def _totals(tallies: DataFrame, keys: list[str], classes: DataFrame) -> DataFram
     return tallies.groupBy(keys).agg(*sums).where("truths > 0").join(pipe_kinds(classes), "class_id")
 
 
-def _with_totals(tallies: DataFrame, totals: DataFrame, keys: list[str]) -> DataFrame:
-    """The tallies that hold boxes, with their group's ``group_truths`` and ``group_boxes``."""
+def _with_totals(tallies: DataFrame, totals: DataFrame, groups: int, keys: list[str]) -> DataFrame:
+    """The tallies that hold boxes, with ``group_truths`` and ``group_boxes`` from the totals of so many groups."""
     sizes = totals.selectExpr(*keys, "truths AS group_truths", "boxes AS group_boxes")
-    return tallies.where("boxes > 0").join(broadcast_if_small(sizes, sizes.count()), keys)
+    return tallies.where("boxes > 0").join(broadcast_if_small(sizes, groups), keys)
 
 
 def _with_all_classes(per_class: DataFrame, by: Sequence[str], sums: Sequence[str], means: Sequence[str]) -> DataFrame:
@@ -66,9 +66,9 @@ def mean_average_precision(matches: DataFrame, classes: DataFrame, by: Sequence[
     """Exact average precision at IoU 0.50 and over 0.50 to 0.95."""
     keys, curves = [*by, "class_id"], len(MATCH_IOUS)
     cutoffs = materialize(_tally(matches, [*by, "conf"], curves))
-    totals = materialize(_totals(cutoffs, keys, classes))
+    totals, groups = compute_summary(_totals(cutoffs, keys, classes))
     per_class = (
-        _exact_areas(_with_totals(cutoffs, totals, keys), keys, curves)
+        _exact_areas(_with_totals(cutoffs, totals, groups, keys), keys, curves)
         .groupBy(keys)
         .agg(F.expr("sum(IF(curve = 0, ap, 0)) AS ap50"), F.expr(f"sum(ap) / {curves} AS ap50_95"))
     )
@@ -111,10 +111,10 @@ def approx_average_precision(
     """
     keys = [*by, "class_id"]
     bins = materialize(_tally(matches, [*by, F.expr(f"width_bucket(conf, 0, 1, {_HISTOGRAM_BINS}) AS bin")]))
-    totals = materialize(_totals(bins, keys, classes))
+    totals, groups = compute_summary(_totals(bins, keys, classes))
     downward = Window.partitionBy(keys).orderBy(F.desc("bin"))
     points = (
-        _with_totals(bins, totals, keys)
+        _with_totals(bins, totals, groups, keys)
         .withColumns({"found": F.sum("hits_0").over(downward), "through": F.sum("boxes").over(downward)})
         .selectExpr("*", "posexplode(array(through, through - boxes + hits_0)) AS (curve, shown)")
     )
@@ -126,7 +126,8 @@ def approx_average_precision(
     estimates, vague = bounds.where("close").drop("close"), bounds.where("NOT close")
     if not vague.isEmpty():
         cutoffs = materialize(_tally(matches.join(vague, keys, "semi"), [*by, "conf"]))
-        estimates = estimates.unionByName(_exact_areas(_with_totals(cutoffs, totals, keys), keys, 1).drop("curve"))
+        exact = _exact_areas(_with_totals(cutoffs, totals, groups, keys), keys, 1)
+        estimates = estimates.unionByName(exact.drop("curve"))
     return totals.join(estimates, keys, "left").selectExpr(*keys, "truths", "boxes", "hits", "nvl(ap, 0) AS ap50")
 
 

@@ -21,6 +21,9 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Narrow key tables of up to this many rows take a few tens of megabytes as a hash table.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# A summary of up to this many rows is cheaper to fetch than to store.
+_FEW_ROWS = 10_000
+
 # Spark's default split size. A table with less than one split per core cannot be relied on to occupy them all.
 _SPLIT_BYTES = 128 << 20
 
@@ -87,7 +90,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store(rows: DataFrame, purpose: str) -> DataFrame:
+def store(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
     """Like ``materialize``, but as a Parquet table: smaller, and later steps read only the columns they need.
 
     Nothing depends on the shuffles that led to the table any more, so Spark is told to release them at once.
@@ -96,7 +99,7 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     path = scratch_folder(spark, purpose)
     _intermediate_tables.get([]).append(path)
     with session_setting(spark, _RELEASE_SHUFFLES, "true"):
-        rows.write.parquet(path)
+        rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -138,6 +141,15 @@ def broadcast_if_small(keys: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(keys) if fits_broadcast(row_count) else keys
 
 
+def compute_summary(summary: DataFrame) -> tuple[DataFrame, int]:
+    """Compute a narrow table for repeated use, and count its rows. If it is tiny, as expected, that is one job."""
+    first = summary.limit(_FEW_ROWS + 1).toArrow()
+    if len(first) <= _FEW_ROWS:
+        return summary.sparkSession.createDataFrame(first, summary.schema), len(first)
+    stored = materialize(summary)
+    return stored, stored.count()
+
+
 def spread(rows: DataFrame, *keys: str, total_bytes: int = 0) -> DataFrame:
     """Shuffle by ``keys`` into enough partitions for every core, and for ``total_bytes`` if known.
 
