@@ -1,4 +1,4 @@
-"""From records of the request topic to responses. Every step works on batches and on streams alike.
+"""From records of the request topic to responses. Parsing and answering work on batches and on streams alike.
 
 A request is a JSON object whose ``image`` holds an image file in base64.
 """
@@ -41,9 +41,8 @@ _VERDICT = r"""
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """Each record once, however often it was delivered. The shuffle also evens out the topic's partitions."""
-    distinct = records.dropDuplicates(list(RECORD))
-    return distinct if records.isStreaming else balance(distinct)
+    """Each stored record once, however often it was delivered. For streams there is ``first_deliveries``."""
+    return balance(records.dropDuplicates(list(RECORD)))
 
 
 def parse_requests(records: DataFrame) -> DataFrame:

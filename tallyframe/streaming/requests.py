@@ -1,7 +1,7 @@
 """Streams over the request topic.
 
 Senders' clocks can be days behind and every record counts, so nothing here has a watermark. Streams
-that drop redeliveries therefore remember each record's partition and offset, never its picture.
+that drop redeliveries therefore remember one bit for each record, in compressed bitmaps.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from tallyframe.sources.keyed import KeyedTable
 from tallyframe.sources.sinks import AppendedTable
 from tallyframe.sources.topics import ResponseSink
 from tallyframe.streaming.control import start
+from tallyframe.streaming.deliveries import first_deliveries
 
 
 def count_stream(
@@ -70,7 +71,7 @@ def keep_hourly_totals(
     drain: bool = False,
 ) -> StreamingQuery:
     """Count distinct records, their outcomes and their pipes per UTC hour of sending."""
-    parsed = messages.parse_requests(messages.distinct_records(records)).select("sent_at", "verdict", "image_text")
+    parsed = messages.parse_requests(first_deliveries(records, *RECORD)).select("sent_at", "verdict", "image_text")
     totals = (
         messages.answer_requests(parsed, detector, echo=False, codec=codec)
         .groupBy(utc_hour("sent_at").alias("hour_start"))
@@ -103,7 +104,7 @@ def keep_current_answers(
     drain: bool = False,
 ) -> StreamingQuery:
     """Keep the answer to the newest request of each id, and the number of its distinct requests."""
-    requests = messages.accepted_requests(messages.distinct_records(records))
+    requests = messages.accepted_requests(first_deliveries(records, *RECORD))
     answers = messages.answer_requests(
         requests.select(*RECORD, "request_id", "sent_at", "image_text"), detector, echo=False, codec=codec
     )

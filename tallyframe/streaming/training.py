@@ -15,6 +15,7 @@ from tallyframe.runtime import spread
 from tallyframe.sources.keyed import KeyedTable
 from tallyframe.sources.sinks import AppendedTable
 from tallyframe.streaming.control import start
+from tallyframe.streaming.deliveries import first_deliveries
 
 
 def edge_maps(spark: SparkSession, path: str) -> AppendedTable:
@@ -57,8 +58,7 @@ def keep_best_checkpoints(
     """Keep each segmenter run's length and its epoch of lowest validation loss, the earliest on a tie."""
     best = F.min(F.when(is_finite("val_loss"), F.struct("val_loss", "epoch_no"))).alias("best")
     runs = (
-        reports.select("run_id", "epoch_no", "val_loss")
-        .dropDuplicates(["run_id", "epoch_no"])
+        first_deliveries(reports.select("run_id", "epoch_no", "val_loss"), "run_id", "epoch_no", lane_bits=0)
         .groupBy("run_id")
         .agg(F.expr("count(*) AS epochs"), F.expr("max(epoch_no) AS last_epoch"), best)
         .selectExpr("*", "best.epoch_no AS best_epoch_no", "best.val_loss AS best_val_loss")
