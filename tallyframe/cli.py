@@ -22,6 +22,7 @@ from tallyframe.models.colour import BrightnessSegmenter, ColourDetector, Colour
 from tallyframe.models.learned import PixelClassifier, RegionDetector
 from tallyframe.models.onnx import OnnxDetector, OnnxSegmenter
 from tallyframe.operators.accuracy import direct_truth
+from tallyframe.operators.augmentation import Augmentation
 from tallyframe.operators.catalog import class_table
 from tallyframe.operators.counting import CascadeSettings
 from tallyframe.operators.groups import union_all
@@ -118,6 +119,7 @@ _OPTIONS = {
     "--batch-size": {"type": int, "default": defaults.BATCH_SIZE},
     "--seed": {"type": int, "default": defaults.SEED},
     "--epochs": {"type": int, "help": "most epochs to train"},
+    "--augment": {"action": "store_const", "const": Augmentation(), "help": "also train on changed pictures"},
     "--resume-from": {"help": "weights of an earlier run"},
     "--clock": {"type": datetime.fromisoformat, "help": "processing time to report; by default now"},
     "--checkpoint": {"required": True, "help": "shared folder in which the stream keeps its progress"},
@@ -270,11 +272,12 @@ class Jobs:
         inputs, args = (self._files()[0], self._coco_files()), self.args
         return segmenter.train_segmenter(*inputs, args.target, args.epochs or defaults.EPOCHS, args.codec)
 
-    @_options(*_PICTURES, "--classes", "--epochs", "--patience", "--resume-from")
+    @_options(*_PICTURES, "--classes", "--epochs", "--patience", "--resume-from", "--augment")
     def train_detector(self):
         """Train the two-stage detector, or go on with the run in the target."""
-        inputs, args, patience = self._class_folders(), self.args, self.args.patience or detector.DETECTOR_PATIENCE
-        return detector.train_detector(*inputs, args.target, args.epochs, args.resume_from, args.codec, patience)
+        inputs, args = self._class_folders(), self.args
+        rules = {"patience": args.patience or detector.DETECTOR_PATIENCE, "augmentation": args.augment}
+        return detector.train_detector(*inputs, args.target, args.epochs, args.resume_from, args.codec, **rules)
 
     @_options(*_PICTURES, "--classes", "--coco")
     def train_and_count(self):

@@ -25,6 +25,7 @@ from tallyframe.kernels.codec import DEFAULT_CODEC, Codec
 from tallyframe.learning.validation import SCORES, validate
 from tallyframe.models import learned
 from tallyframe.models.learned import REGION_FEATURES, Weights
+from tallyframe.operators.augmentation import Augmentation, augment_boxes, augment_images
 from tallyframe.operators.catalog import pipe_kinds
 from tallyframe.operators.groups import corner_matrix
 from tallyframe.operators.labels import with_label_boxes
@@ -62,16 +63,18 @@ def train_detector(
     resume_from: str | None = None,
     codec: Codec = DEFAULT_CODEC,
     patience: int = DETECTOR_PATIENCE,
+    augmentation: Augmentation | None = None,
 ) -> DataFrame:
     """Train on the train split until it converges or stalls, at most ``epochs``, and return the target's whole log.
 
     Training starts from ``resume_from``, else from the target's ``last.npz``, else from scratch. An earlier log in
     the target is continued. ``best.npz`` is replaced only by weights with a higher mAP50-95 on the valid split, or
     without one a lower loss. Both files are for ``RegionDetector``; ``results.csv`` is for ``read_training_logs``.
+    With ``augmentation`` every training picture is learned from twice: as it is, and randomly changed.
     """
     run = _Run(files.sparkSession, target)
     weights = _initial_weights(classes, qualified(run.spark, resume_from) if resume_from else run.saved("last.npz"))
-    images = materialize(_propose(files, label_files, weights["class_ids"].tolist(), codec))
+    images = materialize(_propose(files, label_files, weights["class_ids"].tolist(), augmentation, codec))
     examples, held_out = materialize(_with_targets(images)), images.where("split_name = 'valid'")
 
     def measure(candidate: Weights) -> tuple[dict, dict]:
@@ -147,7 +150,9 @@ def _initial_weights(classes: DataFrame, resume_from: str | None) -> Weights:
     return weights
 
 
-def _propose(files: DataFrame, label_files: DataFrame, class_ids: list[int], codec: Codec) -> DataFrame:
+def _propose(
+    files: DataFrame, label_files: DataFrame, class_ids: list[int], augmentation: Augmentation | None, codec: Codec
+) -> DataFrame:
     """Each readable, labelled picture of the two splits, with its ``proposals`` and ``truths`` in pixels."""
 
     def propose(picture: np.ndarray) -> dict:
@@ -155,18 +160,25 @@ def _propose(files: DataFrame, label_files: DataFrame, class_ids: list[int], cod
         proposals = [(number, *box, values) for number, (box, values) in enumerate(zip(corners.tolist(), features))]
         return {"width": picture.shape[1], "height": picture.shape[0], "proposals": proposals}
 
+    def labelled(rows: DataFrame) -> DataFrame:
+        proposal = "struct<box_no: int, x1: double, y1: double, x2: double, y2: double, features: array<double>>"
+        adds = f"width int, height int, proposals array<{proposal}>"
+        proposed = map_pictures(rows, each_row(propose), adds, codec=codec).where("readable")
+        known = {"truths": F.filter("truths", lambda box: box.class_id.isin(class_ids))}
+        return with_label_boxes(proposed, label_files).where("truths IS NOT NULL").withColumns(known)
+
     images = files.where(paths.in_split(("train", "valid")) & paths.has_extension())
-    pictures = images.select("image_id", "dataset", "file_path", "file_bytes")
-    proposal = "struct<box_no: int, x1: double, y1: double, x2: double, y2: double, features: array<double>>"
-    adds = f"width int, height int, proposals array<{proposal}>"
-    proposed = map_pictures(pictures, each_row(propose), adds, codec=codec).where("readable")
-    return (
-        with_label_boxes(proposed, label_files)
-        .where("truths IS NOT NULL")
-        .withColumn("truths", F.filter("truths", lambda box: box.class_id.isin(class_ids)))
-        .withColumns({"split_name": paths.top_folder(), "truths": truths_in_pixels("width", "height")})
-        .select("image_id", "split_name", "proposals", "truths")
-    )
+    pictures = images.select("image_id", "dataset", "file_path", paths.top_folder().alias("split_name"), "file_bytes")
+    in_pixels = truths_in_pixels("width", "height").alias("truths")
+    plain = labelled(pictures).select("image_id", "split_name", "proposals", in_pixels)
+    if augmentation is None:
+        return plain
+
+    changed = augment_images(pictures.where("split_name = 'train'"), augmentation, codec=codec)
+    changed = augment_boxes(labelled(changed.withColumnRenamed("out_bytes", "file_bytes")))
+    corners = "box.x1 * width AS x1, box.y1 * height AS y1, box.x2 * width AS x2, box.y2 * height AS y2"
+    in_pixels = f"transform(boxes, box -> struct(box.line_no, box.class_id, {corners}))"
+    return plain.union(changed.selectExpr("xxhash64(image_id, 'changed')", "split_name", "proposals", in_pixels))
 
 
 def _with_targets(images: DataFrame) -> DataFrame:

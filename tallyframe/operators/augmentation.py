@@ -76,14 +76,13 @@ def augment_images(
 
 
 def augment_boxes(drawn: DataFrame) -> DataFrame:
-    """Move ``truths`` by the draws of ``augment_images``: the ``boxes`` that stay in view, and the ``lost_boxes``."""
+    """Move ``truths`` by the draws of ``augment_images``, into ``boxes`` that stay in view and ``lost_boxes``."""
     moved = _moved_boxes(
         x="0.5D + zoom * (IF(flipped, 1 - {0}, {0}) - 0.5D) + shift_x",
         y="0.5D + zoom * ({0} - 0.5D) + shift_y",
     )
-    return drawn.select("image_id", moved.alias("moved")).selectExpr(
-        "image_id", "filter(moved, box -> box.kept) AS boxes", "filter(moved, box -> NOT box.kept) AS lost_boxes"
-    )
+    parted = ("filter(truths, box -> box.kept) AS boxes", "filter(truths, box -> NOT box.kept) AS lost_boxes")
+    return drawn.withColumn("truths", moved).selectExpr("*", *parted).drop("truths")
 
 
 def draw_mosaic_tiles(images: DataFrame, seed: int = SEED) -> DataFrame:

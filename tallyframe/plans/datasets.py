@@ -118,7 +118,8 @@ def augment_dataset(
     """Write a changed copy of each training picture to ``augmented`` and its moved labels to ``boxes``; return both."""
     pictures = augmentation.augment_images(files.where(paths.for_augmentation()).select(*_FILE), changes, seed, codec)
     augmented = write_pictures(pictures, f"{target}/augmented")
-    boxes = write_table(augmentation.augment_boxes(with_label_boxes(augmented, label_files)), f"{target}/boxes")
+    moved = augmentation.augment_boxes(with_label_boxes(augmented, label_files))
+    boxes = write_table(moved.select("image_id", "boxes", "lost_boxes"), f"{target}/boxes")
     return augmented.join(boxes.hint("merge"), "image_id")
 
 

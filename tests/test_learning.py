@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from tallyframe.learning import calibration, correction, detector, segmenter, thresholds
 from tallyframe.models.learned import PixelClassifier, RegionDetector, pack_weights, read_weights
+from tallyframe.operators.augmentation import Augmentation
 from tallyframe.operators.counting import CascadeSettings, count_cascade
-from tallyframe.operators.labels import with_label_classes
+from tallyframe.operators.inference import detect_objects
+from tallyframe.operators.labels import with_label_boxes, with_label_classes
 from tallyframe.operators.masks import Foreground
+from tallyframe.operators.matching import match_detections, truths_in_pixels
+from tallyframe.operators.metrics import mean_average_precision
 from tallyframe.queries import counting, training
 from tallyframe.queries.boxes_sql import CALL_COUNTS
 from tallyframe.queries.files_sql import FILES, PIPES
@@ -70,6 +74,19 @@ def test_the_detector_learns_and_logs_its_epochs(spark, trained_detector):
     assert_same_rows(logged.select("epoch", "map50_95"), zip(log.epoch.tolist(), log.map50_95.tolist()))
 
 
+def test_an_epochs_quick_validation_agrees_with_the_exact_metrics(trained_detector):
+    target, (files, label_files, classes), log = trained_detector
+    held_out = files.where("file_path LIKE 'valid/images/%' AND size(split(file_path, '/')) = 3")
+    found = detect_objects(held_out, RegionDetector(f"{target}/best.npz"), with_size=True).where("readable")
+    labelled = with_label_boxes(found, label_files).where("truths IS NOT NULL").cache()
+    truths = truths_in_pixels("img_width", "img_height").alias("truths")
+    judged = labelled.select("image_id", F.lit(0).alias("run"), truths)
+    matches = match_detections(judged, labelled.select("image_id", F.inline("boxes")), keys=["image_id"])
+    exact = mean_average_precision(matches, classes, ["run"]).where("class_name = 'all'").first()
+    # Stored boxes are cut to whole pixels, which the validation's are not.
+    assert log[log.is_best].map50.item() == pytest.approx(exact.ap50, abs=0.03)
+
+
 def test_resuming_continues_where_the_last_run_stopped(trained_detector, tmp_path):
     _, inputs, log = trained_detector
     detector.train_detector(*inputs, f"{tmp_path}/first", epochs=1)
@@ -83,6 +100,13 @@ def test_training_stops_by_its_rule(trained_detector):
     assert has_stalled or log.class_loss.pct_change().abs().iloc[-1] <= 1e-3
 
 
+def test_mirrored_pictures_teach_the_same_as_the_originals(trained_detector, tmp_path):
+    _, inputs, log = trained_detector
+    mirror = Augmentation(flip=1, zoom=0, shift=0, hue=0, saturation=0, value=0)
+    loss = detector.train_detector(*inputs, str(tmp_path), epochs=1, augmentation=mirror).first().class_loss
+    assert loss != log.class_loss[0] and loss == pytest.approx(log.class_loss[0], rel=0.05)
+
+
 def test_a_worse_resumed_run_leaves_the_best_weights_and_the_history(trained_detector, tmp_path):
     original, inputs, log = trained_detector
     target = copytree(original, tmp_path / "run")
