@@ -162,6 +162,14 @@ def spread(rows: DataFrame, *keys: str, total_bytes: int = 0) -> DataFrame:
     return rows.repartition(partitions, *keys)
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows with an aggregate by the same key, such that adaptive execution can split a hot key.
+
+    It only splits a join whose sides both come straight from a shuffle, so the aggregate is given a stage of its own.
+    """
+    return rows.join(totals.hint("rebalance"), key, how)
+
+
 def join_bulky(bulky: DataFrame, details: DataFrame, key: str = "image_id") -> DataFrame:
     """An inner join of pictures or maps with facts about them, spread for the costly step that follows.
 
