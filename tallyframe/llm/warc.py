@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tallyframe.llm import warc_records as records
 from tallyframe.llm.batches import chunks, map_partitions
 from tallyframe.llm.files import new_folder, open_file, partition_file_name, whole_file
-from tallyframe.runtime import spread, store
+from tallyframe.runtime import join_totals, store
 
 # The standard's name for a revisit that has the same payload as an earlier record.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -124,7 +124,8 @@ def resolve_revisits(archive: DataFrame) -> DataFrame:
     originals = responses.dropDuplicates(["record_id"]).selectExpr(
         "record_id AS refers_to_record", "page_id AS refers_to", "true AS is_found", *content
     )
-    revisits = archive.where("record_type = 'revisit'").drop(*content).join(originals, "refers_to_record", "left")
+    revisits = archive.where("record_type = 'revisit'").drop(*content)
+    revisits = join_totals(revisits, originals, "refers_to_record", "left")
     revisits = revisits.withColumn("problem", F.expr("if(is_found, problem, 'missing_response')")).drop("is_found")
     return responses.withColumn("refers_to", F.lit(None).cast("long")).unionByName(revisits)
 
