@@ -8,13 +8,14 @@ them through the index, and reports the intervals whose matching statistics amon
 
 Only hashes are shuffled until it is known which anchors occur in several documents. Equal passages are indexed once,
 and streamed once for their first holder and once for all later ones, so a million copies cost the shard no more than
-two. An anchor with too many different passages is split into single windows.
+two. If an anchor has too many different passages, these are searched again as a corpus of their own, in which every
+window is its own anchor.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from tallyframe.llm.batches import PhraseHashes, Words, expand, lists, map_chunks, map_partitions, offsets_of, stretches
 from tallyframe.llm.corpus import bind, packed, spaced_words, texts, unpacked, whole_text, words
 from tallyframe.llm.fm_index import FmIndex
-from tallyframe.runtime import store
+from tallyframe.runtime import store, store_outcome
 
 # Rows with the same id are told apart by a hash of their text.
 _TEXT = ["doc_id", "version"]
@@ -37,7 +38,7 @@ _OCCURRENCE = "anchor long, digest long, doc_id long, version long, start int, s
 class Windows:
     """Repeats of ``window_words`` words or more are found. The other settings only affect the cost.
 
-    Anchors are phrases of ``anchor_words``. A shard has about ``shard_words``, and an anchor is split if it has
+    Anchors are phrases of ``anchor_words``. A shard has about ``shard_words``, and an anchor is crowded if it has
     more than ``anchor_passages`` different passages.
     """
 
@@ -59,24 +60,17 @@ class Windows:
         # In a text that repeats itself one anchor can last for ever, so long runs are cut.
         run, part = expand(-(-np.diff(firsts, append=len(start)) // self.window_words))
         firsts = firsts[run] + part * self.window_words
-        stops = start[firsts] + np.diff(firsts, append=len(start)) + self.window_words - 1
-        passages = _occurrences(chunk, all_words, hashes, text[firsts], start[firsts], stops)
-        return passages | {"anchor": anchors[firsts].view(np.int64)}
-
-    def split_passages(self, chunk: pa.RecordBatch) -> dict:
-        """Make a passage of each window of the listed passages. Its anchor is the hash of the whole window."""
-        all_words = Words.of(chunk["text"])
-        text, listed = _listed(chunk)
-        passage, step = expand(listed["stop"] - listed["start"] - self.window_words + 1)
-        start = listed["start"][passage] + step
-        windows = _occurrences(chunk, all_words, PhraseHashes(all_words), text[passage], start, start + self.window_words)
-        return windows | {"anchor": windows["digest"]}
+        n_words = np.diff(firsts, append=len(start)) + self.window_words - 1
+        text, start = text[firsts], start[firsts]
+        digests = hashes.between(all_words.offsets[text] + start, all_words.offsets[text] + start + n_words)
+        identity = {"anchor": anchors[firsts].view(np.int64), "digest": digests.view(np.int64)}
+        return identity | {name: chunk[name].take(text) for name in _TEXT} | {"start": start, "stop": start + n_words}
 
     def search_shards(self, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        """For passages sorted by anchor: the repeated intervals, for the first holder and for later holders."""
+        """For passages sorted by ``route``: the repeated intervals, for the first holder and for later holders."""
         for shard in _shards(batches, self.shard_words):
             all_words = Words.of(shard["text"].combine_chunks())
-            _, owners = np.unique(shard["doc_id"].to_numpy(), return_inverse=True)
+            first_ids, owners = np.unique(shard["doc_id"].to_numpy(), return_inverse=True)
             index = FmIndex(all_words.codes, all_words.offsets, owners)
 
             passage, is_later = expand(1 + shard["has_later"].to_numpy())
@@ -87,8 +81,9 @@ class Windows:
             # A match that ends where the one before it does is a part of that one.
             is_whole = (np.diff(query, prepend=-1) != 0) | (np.diff(start + length, prepend=-1) != 0)
             query, start, length = query[is_whole], start[is_whole], length[is_whole]
-            about = {name: shard[name].to_numpy()[passage[query]] for name in (*_PASSAGE, "doc_id")}
-            yield about | {"first_id": about["doc_id"], "is_later": is_later[query] > 0, "skip": start, "length": length}
+            about = {name: shard[name].to_numpy()[passage[query]] for name in _PASSAGE}
+            holder = {"first_id": first_ids[owners[passage[query]]], "is_later": is_later[query] > 0}
+            yield about | holder | {"skip": start, "length": length}
 
 
 def repeated_spans(docs: DataFrame, windows: Windows = Windows()) -> DataFrame:
@@ -98,25 +93,7 @@ def repeated_spans(docs: DataFrame, windows: Windows = Windows()) -> DataFrame:
     a document with a smaller id, judged on the input as it is. ``version`` is the ``xxhash64`` of the text.
     """
     corpus = texts(docs).where("doc_id IS NOT NULL").withColumn("version", F.xxhash64("text"))
-    occurrences = _with_shared_anchor(map_chunks(corpus, windows.find_passages, _OCCURRENCE))
-    passages = _distinct_passages(occurrences)
-
-    crowded = passages.groupBy("anchor").count().where(F.col("count") > windows.anchor_passages)
-    crowded = store(crowded.select("anchor"), "crowded-anchors")
-    if not crowded.isEmpty():
-        to_split = _with_texts(occurrences.join(crowded, "anchor", "left_semi").drop(*_PASSAGE), corpus)
-        singles = _with_shared_anchor(map_chunks(to_split, windows.split_passages, _OCCURRENCE))
-        occurrences = occurrences.join(crowded, "anchor", "left_anti").unionByName(singles)
-        passages = passages.join(crowded, "anchor", "left_anti").unionByName(_distinct_passages(singles))
-
-    columns = "anchor long, digest long, doc_id long, has_later boolean, n_words int, text string"
-    spelled = map_chunks(_with_texts(passages, corpus), _spell_out, columns)
-    sharded = spelled.repartition("anchor").sortWithinPartitions("anchor")
-    columns = "anchor long, digest long, first_id long, is_later boolean, skip int, length int"
-    matches = store(map_partitions(sharded, windows.search_shards, columns), "matches")
-
-    spans = occurrences.join(matches, _PASSAGE).where("is_later = (doc_id > first_id)")
-    return store(_merged(spans.selectExpr(*_TEXT, "start + skip AS start", "start + skip + length AS stop")), "spans")
+    return store_outcome(lambda: _merged(_repeated_intervals(corpus, windows)), "spans")
 
 
 def cut_repeats(docs: DataFrame, windows: Windows = Windows()) -> DataFrame:
@@ -145,9 +122,34 @@ def drop_repeated_passages(docs: DataFrame, windows: Windows = Windows()) -> Dat
     return unpacked(cut.select("doc", F.explode(left).alias("rest")), F.col("rest"))
 
 
+def _repeated_intervals(corpus: DataFrame, windows: Windows) -> DataFrame:
+    """Intervals from ``start`` to ``stop``, which may overlap, that together cover each text's repeated windows."""
+    occurrences = _with_shared_anchor(map_chunks(corpus, windows.find_passages, _OCCURRENCE))
+    passages = _distinct_passages(occurrences, windows)
+    columns = f"{_OCCURRENCE}, has_later boolean, is_crowded boolean, text string"
+    spelled = store(map_chunks(_with_texts(passages, corpus), _spell_out, columns), "spelled-passages")
+
+    # Later holders match a passage itself, so for them a crowded anchor's passages may go to any shard.
+    routed = spelled.where("has_later OR NOT is_crowded").withColumn("route", F.expr("if(is_crowded, digest, anchor)"))
+    sharded = routed.repartition("route").sortWithinPartitions("route")
+    columns = "anchor long, digest long, first_id long, is_later boolean, skip int, length int"
+    matches = store(map_partitions(sharded, windows.search_shards, columns), "matches")
+    placed = (*_TEXT, "start + skip AS start", "start + skip + length AS stop")
+    intervals = occurrences.join(matches, _PASSAGE).where("is_later = (doc_id > first_id)").selectExpr(*placed)
+
+    crowd = spelled.where("is_crowded")
+    if crowd.count() == 0:
+        return intervals
+    by_window = replace(windows, anchor_words=windows.window_words)
+    within = _repeated_intervals(crowd.selectExpr("doc_id", "digest AS version", "text"), by_window)
+    within = within.selectExpr("doc_id", "version AS digest", "start AS skip", "stop - start AS length")
+    return intervals.union(crowd.join(within, ["doc_id", "digest"]).selectExpr(*placed))
+
+
 def _with_spans(docs: DataFrame, windows: Windows) -> DataFrame:
     identity = {"doc_id": F.col("doc.doc_id").cast("long"), "version": F.xxhash64(whole_text("doc.text"))}
-    return packed(docs).withColumns(identity).join(repeated_spans(docs, windows), _TEXT, "left")
+    # The spans grow with the corpus, and their stored size says little about their size in memory.
+    return packed(docs).withColumns(identity).join(repeated_spans(docs, windows).hint("merge"), _TEXT, "left")
 
 
 def _text_between_spans() -> Column:
@@ -166,11 +168,17 @@ def _with_shared_anchor(occurrences: DataFrame) -> DataFrame:
     return store(stored.join(store(holders.where("is_shared"), "anchors"), "anchor", "left_semi"), "shared-passages")
 
 
-def _distinct_passages(occurrences: DataFrame) -> DataFrame:
-    """Each passage at its first occurrence, and whether a later document has it too."""
+def _distinct_passages(occurrences: DataFrame, windows: Windows) -> DataFrame:
+    """Each passage at its first occurrence, whether a later document has it too, and whether its anchor is crowded."""
     first, last = F.min(F.struct(*_TEXT, "start", "stop")).alias("first"), F.max("doc_id").alias("last_id")
     distinct = occurrences.groupBy(*_PASSAGE).agg(first, last)
-    return store(distinct.selectExpr(*_PASSAGE, "first.*", "last_id > first.doc_id AS has_later"), "distinct-passages")
+    distinct = distinct.selectExpr(*_PASSAGE, "first.*", "last_id > first.doc_id AS has_later")
+    # An anchor that is a whole window has no different passages to speak of.
+    if windows.anchor_words >= windows.window_words:
+        return distinct.withColumn("is_crowded", F.lit(False))
+    distinct = store(distinct, "distinct-passages")
+    crowded = distinct.groupBy("anchor").count().where(F.col("count") > windows.anchor_passages)
+    return distinct.join(crowded, "anchor", "left").withColumn("is_crowded", F.isnotnull("count")).drop("count")
 
 
 def _with_texts(passages: DataFrame, corpus: DataFrame) -> DataFrame:
@@ -180,23 +188,18 @@ def _with_texts(passages: DataFrame, corpus: DataFrame) -> DataFrame:
 
 
 def _merged(spans: DataFrame) -> DataFrame:
-    """Join spans that touch. None lies inside another, so ordering them by start orders them by stop too."""
+    """Join the intervals that overlap or touch."""
     along = Window.partitionBy(*_TEXT).orderBy("start", "stop")
+    reached = F.max("stop").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    reach = F.greatest(reached, "stop")
     ends = spans.select(
         *_TEXT,
-        F.when(F.col("start") <= F.lag("stop").over(along), None).otherwise(F.col("start")).alias("starts"),
-        F.when(F.col("stop") >= F.lead("start").over(along), None).otherwise(F.col("stop")).alias("stops"),
+        F.when(F.col("start") <= reached, None).otherwise(F.col("start")).alias("starts"),
+        F.when(reach >= F.lead("start").over(along), None).otherwise(reach).alias("stops"),
     )
     return ends.groupBy(*_TEXT).agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in ("starts", "stops")))
 
 
-def _occurrences(
-    chunk: pa.RecordBatch, all_words: Words, hashes: PhraseHashes, text: np.ndarray, start: np.ndarray, stop: np.ndarray
-) -> dict:
-    digest = hashes.between(all_words.offsets[text] + start, all_words.offsets[text] + stop).view(np.int64)
-    return {name: chunk[name].take(text) for name in _TEXT} | {"digest": digest, "start": start, "stop": stop}
-
-
 def _listed(chunk: pa.RecordBatch) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """The row of each listed passage, and the passages' fields."""
     passages = chunk["listed"].flatten()
@@ -211,17 +214,17 @@ def _spell_out(chunk: pa.RecordBatch) -> dict:
     passage, step = expand(n_words)
     chosen = all_words.vocabulary.take(all_words.codes[(all_words.offsets[text] + listed["start"])[passage] + step])
     spelled = pc.binary_join(lists(chosen, offsets_of(n_words)), " ")
-    return listed | {"doc_id": chunk["doc_id"].take(text), "n_words": n_words, "text": spelled}
+    return listed | {name: chunk[name].take(text) for name in _TEXT} | {"text": spelled}
 
 
 def _shards(batches: Iterator[pa.RecordBatch], shard_words: int) -> Iterator[pa.Table]:
-    """Cut passages that are sorted by anchor into shards, between anchors."""
+    """Cut passages that are sorted by ``route`` into shards, between routes."""
     waiting = None
     for batch in batches:
         rows = pa.Table.from_batches([*(waiting.to_batches() if waiting else []), batch])
-        anchors = rows["anchor"].to_numpy()
-        firsts = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
-        *whole, (last, _) = stretches(np.add.reduceat(rows["n_words"].to_numpy(), firsts), shard_words)
+        routes, n_words = rows["route"].to_numpy(), rows["stop"].to_numpy() - rows["start"].to_numpy()
+        firsts = np.flatnonzero(np.append(True, routes[1:] != routes[:-1]))
+        *whole, (last, _) = stretches(np.add.reduceat(n_words, firsts), shard_words)
         yield from (rows[firsts[start] : firsts[stop]] for start, stop in whole)
         waiting = rows[firsts[last] :]
     if waiting:
