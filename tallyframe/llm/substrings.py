@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tallyframe.llm.batches import PhraseHashes, Words, expand, lists, map_chunks, map_partitions, offsets_of, stretches
 from tallyframe.llm.corpus import bind, packed, spaced_words, texts, unpacked, whole_text, words
 from tallyframe.llm.fm_index import FmIndex
-from tallyframe.runtime import store, store_outcome
+from tallyframe.runtime import join_totals, store, store_outcome
 
 # Rows with the same id are told apart by a hash of their text.
 _TEXT = ["doc_id", "version"]
@@ -178,7 +178,7 @@ def _distinct_passages(occurrences: DataFrame, windows: Windows) -> DataFrame:
         return distinct.withColumn("is_crowded", F.lit(False))
     distinct = store(distinct, "distinct-passages")
     crowded = distinct.groupBy("anchor").count().where(F.col("count") > windows.anchor_passages)
-    return distinct.join(crowded, "anchor", "left").withColumn("is_crowded", F.isnotnull("count")).drop("count")
+    return join_totals(distinct, crowded, "anchor", "left").withColumn("is_crowded", F.isnotnull("count")).drop("count")
 
 
 def _with_texts(passages: DataFrame, corpus: DataFrame) -> DataFrame:
