@@ -24,7 +24,7 @@ from tallyframe.llm.batches import lists, map_chunks
 from tallyframe.llm.components import smallest_connected
 from tallyframe.llm.corpus import packed, texts, whole_text
 from tallyframe.llm.darts import WeightedSets, band_keys, signatures
-from tallyframe.runtime import store, store_outcome
+from tallyframe.runtime import broadcast_if_small, store, store_outcome
 
 # Keeps a similarity of exactly the threshold from being lost to rounding.
 _ROUNDING = 1e-9
@@ -126,7 +126,8 @@ def _classify(corpus: DataFrame, similarity: Similarity) -> DataFrame:
     distinct = store(identified.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *firsts), "distinct-texts")
 
     members = _bucket_members(distinct)
-    candidates = store(corpus.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "candidates")
+    wanted = members.select("doc_id").distinct()
+    candidates = store(corpus.join(broadcast_if_small(wanted, wanted.count()), "doc_id", "left_semi"), "candidates")
     followers = _link(_with_best_leader(members), candidates, similarity)
     unsettled = _without_hopeless(_unsettled(members, followers), candidates, similarity)
     roots = smallest_connected(followers.union(_link(unsettled, candidates, similarity)))
