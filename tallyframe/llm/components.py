@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.runtime import store
+from tallyframe.runtime import join_totals, store
 
 
 def smallest_connected(links: DataFrame) -> DataFrame:
@@ -29,14 +29,14 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to the smallest node around it."""
     smallest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("smallest"))
-    return edges.join(smallest, "root", "left").select("node", F.coalesce("smallest", "root").alias("root"))
+    return join_totals(edges, smallest, "root", "left").select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node, and its smaller neighbours, to the smallest of them."""
     smallest = edges.groupBy("node").agg(F.min("root").alias("smallest"))
-    moved = edges.join(smallest, "node").selectExpr("if(root = smallest, node, root) AS node", "smallest AS root")
-    return moved.distinct()
+    moved = ("if(root = smallest, node, root) AS node", "smallest AS root")
+    return join_totals(edges, smallest, "node").selectExpr(*moved).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

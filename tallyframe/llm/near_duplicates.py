@@ -24,7 +24,7 @@ from tallyframe.llm.batches import lists, map_chunks
 from tallyframe.llm.components import smallest_connected
 from tallyframe.llm.corpus import packed, texts, whole_text
 from tallyframe.llm.darts import WeightedSets, band_keys, signatures
-from tallyframe.runtime import broadcast_if_small, store, store_outcome
+from tallyframe.runtime import broadcast_if_small, compute_summary, join_totals, store, store_outcome
 
 # Keeps a similarity of exactly the threshold from being lost to rounding.
 _ROUNDING = 1e-9
@@ -145,11 +145,11 @@ def _bucket_members(distinct: DataFrame) -> DataFrame:
     """
     entries = distinct.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").count().where("count > 1")
-    per_text = entries.join(shared, "bucket").groupBy("doc_id", "n_shingles")
+    per_text = join_totals(entries, shared, "bucket").groupBy("doc_id", "n_shingles")
     per_text = per_text.agg(F.sum("count").alias("company"), F.collect_list("bucket").alias("buckets"))
     members = store(per_text, "company").select("*", F.explode("buckets").alias("bucket")).drop("buckets")
     leaders = members.groupBy("bucket").agg(F.max(F.struct("company", "doc_id", "n_shingles")).alias("leader"))
-    return store(members.drop("company").join(leaders, "bucket"), "members")
+    return store(join_totals(members.drop("company"), leaders, "bucket"), "members")
 
 
 def _with_best_leader(members: DataFrame) -> DataFrame:
@@ -172,7 +172,7 @@ def _unsettled(members: DataFrame, followers: DataFrame) -> DataFrame:
     mixed = labelled.groupBy("bucket").agg(
         F.expr("min(label) < max(label) AS is_mixed"), F.expr("max(label) FILTER (WHERE doc_id = group) AS leading")
     )
-    rows = labelled.join(mixed.where("is_mixed"), "bucket").withColumn("is_probe", F.expr("label != leading"))
+    rows = join_totals(labelled, mixed.where("is_mixed"), "bucket").withColumn("is_probe", F.expr("label != leading"))
     return store(rows.select("group", "doc_id", "n_shingles", "label", "is_probe").distinct(), "strays")
 
 
@@ -183,9 +183,10 @@ def _without_hopeless(groups: DataFrame, candidates: DataFrame, similarity: Simi
     much of their own to reach the threshold with any other. Leaving those out loses no link.
     """
     loads = groups.where("is_probe").groupBy("group").agg(F.sum("n_shingles").alias("load"))
-    crowded = loads.where(F.col("load") > _CROWDED_BLOCKS * similarity.block_shingles).select("group")
-    if crowded.count() == 0:
+    crowded, count = compute_summary(loads.where(F.col("load") > _CROWDED_BLOCKS * similarity.block_shingles))
+    if count == 0:
         return groups
+    crowded = broadcast_if_small(crowded, count)
 
     def list_shingles(chunk: pa.RecordBatch) -> dict:
         sets = WeightedSets.of_shingles(chunk["text"], similarity.shingle_words)
@@ -218,7 +219,7 @@ def _link(groups: DataFrame, candidates: DataFrame, similarity: Similarity) -> D
         F.ceil(F.sum(F.when(F.col("is_probe"), F.col("n_shingles"))) / similarity.block_shingles).alias("height"),
         F.ceil(F.sum("n_shingles") / similarity.block_shingles).alias("width"),
     )
-    placed = groups.join(grids.where("height > 0"), "group").selectExpr(
+    placed = join_totals(groups, grids.where("height > 0"), "group").selectExpr(
         "*", "pmod(xxhash64(doc_id), height) AS row", "pmod(xxhash64(doc_id), width) AS column"
     )
     down_the_column = "sequence(column, height * width - 1, width)"
