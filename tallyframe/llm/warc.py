@@ -100,7 +100,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     for the rest of a file that cannot be read to its end. A record must fit in a row.
     """
     listing = spark.read.load(path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    scanned = store(map_partitions(listing.select("path"), _scan_archives, _ddl(_RECORD | _SEGMENT)), "records")
+    scanned = map_partitions(listing.select("path"), _scan_archives, _ddl(_RECORD | _SEGMENT))
+    scanned = store(scanned, "records", compression="zstd")
     # A group is one record. Archives that were copied may repeat its segments, so these are thinned out first.
     segments = (
         scanned.where("origin_id IS NOT NULL")
@@ -110,7 +111,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.collect_list(F.struct("segment_no", "copies", "one.*")).alias("segments"))
     )
     reassembled = map_partitions(segments.select("segments"), _reassemble_all, _ddl(_RECORD))
-    return scanned.where("origin_id IS NULL").select(*_RECORD).unionByName(store(reassembled, "reassembled"))
+    reassembled = store(reassembled, "reassembled", compression="zstd")
+    return scanned.where("origin_id IS NULL").select(*_RECORD).unionByName(reassembled)
 
 
 def resolve_revisits(archive: DataFrame) -> DataFrame:
