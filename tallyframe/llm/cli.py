@@ -23,6 +23,7 @@ _OPTIONS = {
     "threshold": {"type": float, "default": near_duplicates.Similarity.threshold, "help": "least similarity"},
     "window": {"type": int, "default": substrings.Windows.window_words, "help": "least words of a repeated passage"},
     "weights": {"nargs": "+", "required": True, "metavar": "SOURCE=WEIGHT"},
+    "block_words": {"type": int, "default": mixing.Recipe.block_words, "help": "most words of a block"},
     "tokenizer": {"required": True, "help": "JSON file of a byte-level BPE tokenizer"},
     "end_id": {"type": int, "required": True, "help": "the id that ends each document"},
     "vocabulary": {"required": True, "help": "word pieces, one per line, or a SentencePiece .model file"},
@@ -61,8 +62,11 @@ class Jobs:
 
     def mix(self, weights: Sequence[str]):
         """Repeat and leave out documents until the sources have the given weights."""
-        by_source = {source: float(weight) for source, weight in (entry.rsplit("=", 1) for entry in weights)}
-        return self._write(mixing.mix_documents(self._read(), mixing.Recipe(by_source)))
+        return self._write(mixing.mix_documents(self._read(), _recipe(weights)))
+
+    def mix_blocks(self, weights: Sequence[str], block_words: int):
+        """Cut the sources into numbered blocks of equally many words, interleaved at the given weights."""
+        return self._write(mixing.mix_blocks(self._read(), _recipe(weights, block_words)))
 
     def count_tokens(self, vocabulary: str):
         """Count every document's word pieces."""
@@ -99,6 +103,11 @@ class Jobs:
         return write_table(rows, self._target)
 
 
+def _recipe(weights: Sequence[str], block_words: int = mixing.Recipe.block_words) -> mixing.Recipe:
+    by_source = {source: float(weight) for source, weight in (entry.rsplit("=", 1) for entry in weights)}
+    return mixing.Recipe(by_source, block_words=block_words)
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one job and show its first rows."""
     parser = argparse.ArgumentParser(prog="tallyframe.llm", description="Prepare text for language-model training.")

@@ -48,6 +48,11 @@ def spaced_words(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD + r"\s*"), 0)
 
 
+def trim_end(text: Column) -> Column:
+    """A text without the white space after its last word."""
+    return F.rtrim(text, F.lit(" \t\n\v\f\r"))
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once. Spark would compute it anew in every call of a lambda."""
     return F.transform(F.array(value), body)[0]

@@ -3,7 +3,7 @@
 Each source's documents are shuffled, once per epoch, into a stream that ends at the source's target and is cut
 into blocks of equally many words. Slot ``i`` of the mix goes to the source whose stretch of the cumulative weights
 holds the point ``i * golden ratio mod 1``, and a source's n-th slot gets its n-th block. Those points fill the unit
-interval evenly, so every stretch of the mix has the wanted proportions to within a few blocks.
+interval evenly, so every run of slots has the wanted proportions to within a few blocks.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyframe.llm.corpus import packed, spaced_words, unpacked, whole_text, words
+from tallyframe.llm.corpus import bind, packed, spaced_words, trim_end, unpacked, whole_text, words
 from tallyframe.operators.ranking import BUCKET_ROWS, number_rows, running_sums
 from tallyframe.runtime import store
 
@@ -33,6 +33,9 @@ _GOLDEN_STEP = "0.618033988749894848204587"
 # A small corpus gets smaller blocks, so that its sources are still well interleaved.
 _LEAST_SLOTS = 1024
 
+# A text is sent once to each section of so many slots that reads from it.
+_SECTION_SLOTS = 128
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -101,36 +104,52 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> Mix:
     block_words = max(1, min(recipe.block_words, sum(quotas) // _LEAST_SLOTS))
     block_counts = [math.ceil(Fraction(quota, block_words)) for quota in quotas]
     slots = schedule_slots(spark, block_counts)
-    # The schedule can leave a source a slot or two short. Those blocks go after its end.
-    overtime = sum(block_counts) + F.col("block_no") * len(sources) + F.col("source_no")
-    pieces = _cut_into_blocks(rows, block_words, recipe.seed).join(slots, ["source_no", "block_no"], "left")
+    pieces = _cut_into_blocks(rows, block_words, recipe.seed).join(slots.hint("merge"), ["source_no", "block_no"])
     return Mix(
         rows.select("row_id", "doc_id", "content", "source", "size", "source_size", "target"),
-        pieces.withColumn("slot", F.coalesce("slot", overtime)).drop("source_no", "block_no"),
+        pieces.drop("source_no", "block_no"),
     )
 
 
 def mix_documents(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
-    """Carry out ``plan_mix``: each row as often as the mix takes it, with all its columns.
+    """Carry out ``plan_mix``: each row as often as the mix takes it, with all its columns, in the schedule's order.
 
-    The one document that reaches over its source's target is cut there.
+    A reading stands where its first word is due, so the repeats of a document lie in different epochs. The one
+    document that reaches over its source's target is cut there.
     """
     readings = (
         plan_mix(docs, recipe)
-        .pieces.groupBy(F.expr("nvl(doc_id, 0) AS id"), "content", "row_id", "epoch")
-        .agg(F.sum("n_words").cast("int").alias("n_words"), F.max("size").alias("size"))
-    )
-    # Of repeated rows one is enough to read from. The choice only matters if they differ in further columns.
-    originals = (
-        packed(docs)
-        .groupBy(F.expr("nvl(bigint(doc.doc_id), 0) AS id"), _content().alias("content"))
-        .agg(F.min_by("doc", F.col("doc").dropFields("text").cast("string")).alias("doc"))
+        .pieces.groupBy("doc_id", "content", "row_id", "epoch", "size")
+        .agg(F.min(F.struct("slot", "slot_offset", "first_word")).alias("due"), F.sum("n_words").alias("n_words"))
+        .select("*", "due.*")
     )
-    read = originals.join(readings, ["id", "content"])
-    beginning = F.rtrim(F.concat_ws("", F.slice(spaced_words("doc.text"), 1, "n_words")))
+    read = _with_documents(readings, docs).select("doc", F.inline("pieces")).sortWithinPartitions("slot", "slot_offset")
+    beginning = _excerpt(spaced_words(whole_text("doc.text")), F.col("first_word"), F.col("n_words"))
     return unpacked(read, F.when(F.col("n_words") < F.col("size"), beginning).otherwise(F.col("doc.text")))
 
 
+def mix_blocks(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
+    """Carry out ``plan_mix`` as equal blocks, in order: ``slot``, ``source``, ``n_words``, ``doc_ids`` and ``texts``.
+
+    Slots count from 0 without a gap, and only a source's last block can be short. The two lists have an entry for
+    each excerpt of a document, so that a trainer can mark the borders.
+    """
+
+    def excerpts(all_words: Column) -> Column:
+        def with_text(piece: Column) -> Column:
+            return piece.withField("text", _excerpt(all_words, piece["first_word"], piece["n_words"]))
+
+        return F.transform("pieces", with_text)
+
+    cut = _with_documents(plan_mix(docs, recipe).pieces, docs).select(
+        "section", "doc.doc_id", "doc.source", F.inline(bind(spaced_words(whole_text("doc.text")), excerpts))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("slot_offset", "doc_id", "text")))
+    blocks = cut.groupBy("section", "slot", "source").agg(F.sum("n_words").alias("n_words"), in_order.alias("parts"))
+    listed = blocks.selectExpr("slot", "source", "n_words", "parts.doc_id AS doc_ids", "parts.text AS texts")
+    return listed.sortWithinPartitions("slot")
+
+
 def share_out(total: Fraction, weights: Sequence[float], limits: Sequence[int]) -> list[Fraction]:
     """Share ``total`` by weight. Whoever would pass their limit stops there, and the rest is shared anew."""
     if any(weight < 0 for weight in weights):
@@ -144,7 +163,11 @@ def share_out(total: Fraction, weights: Sequence[float], limits: Sequence[int])
 
 
 def schedule_slots(spark: SparkSession, block_counts: Sequence[int]) -> DataFrame:
-    """Deal ``sum(block_counts)`` slots to sources: ``slot``, ``source_no`` and ``block_no``, its rank in the source."""
+    """A ``slot`` from 0 on for each block, with its ``source_no`` and its ``block_no``, the slot's rank in the source.
+
+    A point that falls to a source with no blocks left is passed over. No gap between the first n points is as wide as
+    2 / n, so two points per block always suffice.
+    """
     total, cells = sum(block_counts), len(block_counts)
     # The stretches are filed under equal cells, so that a point finds its stretch by an equi-join.
     cell_width = total // max(cells, 1) + 1
@@ -154,13 +177,14 @@ def schedule_slots(spark: SparkSession, block_counts: Sequence[int]) -> DataFram
         for cell in range((high - count) // cell_width, high // cell_width + 1)
     ]
     point = f"bigint(floor(double(CAST(id AS DECIMAL(13, 0)) * {_GOLDEN_STEP} % 1) * {total})) AS point"
-    dealt = spark.range(total).selectExpr("id AS slot", point).join(
+    dealt = spark.range(2 * total).selectExpr("id AS turn", point).join(
         _small_table(spark, stretches, "cell long, low long, high long, source_no int"),
         F.expr(f"point div {cell_width} = cell AND low <= point AND point < high"),
     )
-    bucket = F.expr(f"slot div {BUCKET_ROWS}")
-    ranked = number_rows(dealt.select("slot", "source_no"), ["source_no"], bucket, ["slot"], "rank")
-    return ranked.selectExpr("slot", "source_no", "rank - 1 AS block_no")
+    turns, bucket = dealt.selectExpr("turn", "source_no", "high - low AS blocks"), F.expr(f"turn div {BUCKET_ROWS}")
+    used = number_rows(turns, ["source_no"], bucket, ["turn"], "rank").where("rank <= blocks")
+    placed = number_rows(store(used, "turns"), [], bucket, ["turn"], "place")
+    return placed.selectExpr("place - 1 AS slot", "source_no", "rank - 1 AS block_no")
 
 
 _SOURCE_COLUMNS = "name string, source_no int, source_rows long, source_size long, target double, quota long"
@@ -206,6 +230,29 @@ def _cut_into_blocks(rows: DataFrame, block_words: int, seed: int) -> DataFrame:
     )
 
 
+def _with_documents(pieces: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each ``doc`` with its ``pieces`` in one ``section`` of the mix, in partitions that follow the sections.
+
+    A row that is repeated a million times thus leaves the join once per section, and multiplies only afterwards. A
+    list has no more pieces than a section has words.
+    """
+    details = F.struct("slot", "slot_offset", "first_word", "n_words", "size")
+    listed = pieces.groupBy(F.expr("nvl(doc_id, 0) AS id"), "content", F.expr(f"slot div {_SECTION_SLOTS} AS section"))
+    listed = listed.agg(F.collect_list(details).alias("pieces"))
+    # Of repeated rows one is enough to read from. The choice only matters if they differ in further columns.
+    originals = (
+        packed(docs)
+        .groupBy(F.expr("nvl(bigint(doc.doc_id), 0) AS id"), _content().alias("content"))
+        .agg(F.min_by("doc", F.col("doc").dropFields("text").cast("string")).alias("doc"))
+    )
+    joined = listed.join(originals.hint("merge"), ["id", "content"])
+    return joined.select("section", "doc", "pieces").repartitionByRange("section")
+
+
+def _excerpt(spaced: Column, first_word: Column, n_words: Column) -> Column:
+    return trim_end(F.concat_ws("", F.slice(spaced, first_word.cast("int") + 1, n_words.cast("int"))))
+
+
 def _content() -> Column:
     return F.xxhash64(F.isnull("doc.doc_id"), F.col("doc.source").cast("string"), "doc.text")
 

@@ -2,6 +2,7 @@ import shlex
 
 from tallyframe.llm import cli
 from tallyframe.llm.token_files import read_token_files
+from tests.llm.samples import documents, prose
 from tests.llm.test_bpe import PATH, ids_of
 
 
@@ -19,3 +20,10 @@ def test_from_pages_through_archives_to_token_files(spark, small, tmp_path):
     texts, stored = {row.doc_id: row.text for row in articles.collect()}, read_token_files(spark, str(tokens)).collect()
     assert len(small["pages"]) == len(texts) > len(stored) > len(texts) / 2
     assert all(row.ids == [*ids_of(texts[row.doc_id]), 50256] for row in stored)
+
+
+def test_mixing_into_blocks(spark, tmp_path):
+    documents(spark, [(1, prose(1, 3000), "a=b"), (2, prose(2, 3000), "c")]).write.parquet(f"{tmp_path}/documents")
+    paths = ["--source", f"{tmp_path}/documents", "--target", f"{tmp_path}/blocks"]
+    cli.main(["mix-blocks", "--weights", "a=b=3", "c=1", "--block-words", "5", *paths], spark)
+    assert dict(spark.read.parquet(paths[-1]).groupBy("source").count().collect()) == {"a=b": 900, "c": 300}

@@ -33,6 +33,41 @@ def test_every_beginning_of_the_schedule_is_in_proportion(spark):
         assert all(abs(seen[number] - (slot + 1) * count / 2400) < 4 for number, count in enumerate(counts))
 
 
+@pytest.mark.parametrize("counts", [[], [1], [1] * 89, [700, 1, 0, 1, 3, 1, 280]])
+def test_every_block_gets_exactly_one_slot(spark, counts, monkeypatch):
+    monkeypatch.setattr(mixing, "BUCKET_ROWS", 100)
+    slots = sorted(tuples(mixing.schedule_slots(spark, counts)))
+    assert [slot for slot, _, _ in slots] == list(range(sum(counts)))
+    blocks = [(source_no, block_no) for source_no, count in enumerate(counts) for block_no in range(count)]
+    assert sorted((source_no, block_no) for _, source_no, block_no in slots) == blocks
+
+
+def test_documents_and_blocks_follow_the_schedule(spark):
+    rows = [(number, prose(number, 10 + number % 7), "rare" if number < 60 else "common") for number in range(600)]
+    docs, recipe = documents(spark, rows), Recipe({"rare": 1, "common": 3}, block_words=6)
+    blocks, mixed = mixing.mix_blocks(docs, recipe).collect(), mixing.mix_documents(docs, recipe).collect()
+
+    assert [block.slot for block in blocks] == list(range(len(blocks)))
+    assert all(block.n_words == len(split(" ".join(block.texts))) <= 6 for block in blocks)
+    assert all(text in rows[number][1] for block in blocks for number, text in zip(block.doc_ids, block.texts))
+    for source in recipe.weights:
+        own = [block for block in blocks if block.source == source]
+        assert {block.n_words for block in own[:-1]} == {6}
+        stream = " ".join(text for block in own for text in block.texts)
+        assert stream == " ".join(row.text for row in mixed if row.source == source)
+    for start in range(0, len(mixed) - 100, 50):
+        seen = totals((row.source, len(split(row.text))) for row in mixed[start : start + 100])
+        assert seen["rare"] / seen.total() == pytest.approx(0.25, abs=0.025)
+
+
+def test_blocks_of_odd_rows(spark):
+    docs = documents(spark, [*ODD_ROWS, *[(None, "one\n two ")] * 300])
+    blocks = mixing.mix_blocks(docs).collect()
+    found = [(n, word) for block in blocks for n, text in zip(block.doc_ids, block.texts) for word in split(text)]
+    assert Counter(found) == Counter((row.doc_id, word) for row in docs.collect() for word in split(row.text))
+    assert "one\n two" in {text for block in blocks for text in block.texts}
+
+
 def test_targets_blocks_and_reruns(spark):
     # By code point the sources are "Z", "a", "é" and null, which weigh 5, 2, 1 and 5.
     sources = ["Z"] * 2 + ["a"] * 60 + ["é"] * 20 + [None] * 38
@@ -65,6 +100,7 @@ def test_the_last_document_is_cut_at_the_target(spark):
 
 def test_an_empty_table(spark):
     assert mixing.mix_documents(documents(spark, [])).isEmpty()
+    assert mixing.mix_blocks(documents(spark, [])).isEmpty()
 
 
 def test_the_query(spark, medium):
