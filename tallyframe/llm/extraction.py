@@ -7,6 +7,7 @@ ends where it dives to nothing.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -24,7 +25,8 @@ from tallyframe.llm.markup import Line, strip_markup
 class LineBlocks:
     """A window of ``window_lines`` surges at ``surge_chars``, or at the page's peak if that is lower.
 
-    An article may be interrupted, so every stretch with ``least_share`` of the largest one's text belongs to it.
+    An article may be interrupted, so every stretch with ``least_share`` of the largest one's text belongs to it, and
+    so does the stretch of the headline.
     """
 
     window_lines: int = 3
@@ -32,10 +34,15 @@ class LineBlocks:
     least_share: float = 0.3
 
     def main_text(self, html: str) -> str:
-        lines, lengths = self._lay_out(strip_markup(html))
-        found = [(sum(lengths[start:stop]), start, stop) for start, stop in self.dense_stretches(lengths)]
-        least = self.least_share * max((size for size, _, _ in found), default=0)
-        return " ".join(line for size, start, stop in found if size >= least for line in lines[start:stop] if line)
+        blocks = strip_markup(html)
+        places, lengths = self._lay_out(blocks)
+        found = [
+            (sum(lengths[start:stop]), blocks[bisect_left(places, start) : bisect_left(places, stop)])
+            for start, stop in self.dense_stretches(lengths)
+        ]
+        least = self.least_share * max((size for size, _ in found), default=0)
+        kept = (stretch for size, stretch in found if size >= least or any(block.is_title for block in stretch))
+        return " ".join(block.text for stretch in kept for block in stretch)
 
     def dense_stretches(self, lengths: Sequence[int]) -> Iterator[tuple[int, int]]:
         """The lines from the foot of each surge to the dive after it, so that short first lines are not lost."""
@@ -51,24 +58,41 @@ class LineBlocks:
                 foot = line if foot is None and lengths[line] else foot
                 has_surged |= block >= surge
 
-    def _lay_out(self, blocks: Sequence[Line]) -> tuple[list[str], list[int]]:
-        """The lines, blank ones included, and the length with which each counts. Links do not count.
+    def _lay_out(self, blocks: Sequence[Line]) -> tuple[list[int], list[int]]:
+        """The line of each block, and the length with which every line counts. Links do not count.
 
         Where the page marks its article, text outside the mark does not count and gaps inside it are no dive.
         """
         landmark = _trusted_landmark(blocks)
-        lines, lengths = [], []
-        for block in blocks:
+        gaps = {} if landmark else self._gaps_around_headline(blocks)
+        places, lengths = [], []
+        for number, block in enumerate(blocks):
             if block.landmark < landmark:
-                blanks, text, length = self.window_lines, "", 0
+                blanks, length = self.window_lines, 0
             elif landmark:
-                blanks, text, length = min(block.blanks_before, self.window_lines - 1), block.text, len(block.text)
+                blanks, length = min(block.blanks_before, self.window_lines - 1), len(block.text)
             else:
                 mostly_links = 2 * block.link_chars > len(block.text)
-                blanks, text, length = block.blanks_before, block.text, 0 if mostly_links else len(block.text)
-            lines += [""] * blanks + [text]
+                blanks, length = gaps.get(number, block.blanks_before), 0 if mostly_links else len(block.text)
             lengths += [0] * blanks + [length]
-        return lines, lengths
+            places.append(len(lengths) - 1)
+        return places, lengths
+
+    def _gaps_around_headline(self, blocks: Sequence[Line]) -> dict[int, int]:
+        """Blank lines to put before some blocks, by their numbers, in place of those that the tags left.
+
+        A container that holds the headline and a surge of prose has a dive at both ends, which parts it from the
+        notices beside it. One that holds little but the headline runs on into the text after it.
+        """
+        title = next((number for number, block in enumerate(blocks) if block.is_title), None)
+        if title is None:
+            return {}
+        borders = [number for number, block in enumerate(blocks) if block.shared_depth < blocks[title].depth]
+        start = max((number for number in borders if number <= title), default=0)
+        stop = min((number for number in borders if number > title), default=len(blocks))
+        if sum(len(block.text) - block.link_chars for block in blocks[title + 1 : stop]) < self.surge_chars:
+            return {start: self.window_lines, stop: 0}
+        return {start: self.window_lines, stop: self.window_lines}
 
 
 def extract_text(pages: DataFrame, method: LineBlocks = LineBlocks()) -> DataFrame:

@@ -38,11 +38,15 @@ _ENDED_BY_SIBLING = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td":
 _FURNITURE = frozenset("aside button dialog footer form header menu nav select svg template".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer
-    header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply
-    share sidebar social sponsor sponsored subscribe widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist
+    comments consent cookie cookies copyright disqus footer gdpr header masthead menu modal nav navbar navigation
+    newsletter notice pager pagination popup promo related replies reply share sidebar signup social sponsor sponsored
+    subscribe toolbar topbar widget""".split()
 )
 
+# Names such as "has-sidebar" or "content-with-ads" tell what an element holds, not what it is.
+_HOLDINGS = re.compile(r"(?<![a-zA-Z])(?:has|no|with|without)(?![a-z])\S*")
+
 
 @dataclass(slots=True)
 class Line:
@@ -51,9 +55,13 @@ class Line:
     text: str
     link_chars: int
     blanks_before: int
+    # A first-level heading that is not a link, as a site's name or a teaser is.
     is_title: bool
     # 2 within an article, 1 within the page's main part, 0 elsewhere.
     landmark: int
+    # How many containers are open here, and how many of them were open at the previous block too.
+    depth: int
+    shared_depth: int
 
 
 def strip_markup(html: str) -> list[Line]:
@@ -87,6 +95,7 @@ class _Element:
     landmark: int = 0
     in_link: bool = False
     in_title: bool = False
+    depth: int = 0
 
 
 class _Page:
@@ -96,9 +105,9 @@ class _Page:
         self._stack, self._open_counts = [_Element("")], Counter()
         # Which of the open elements are blocks, by name.
         self._open_blocks = [""]
-        self._blocks: list[tuple[int, list[tuple[str, _Element]]]] = []
+        self._blocks: list[tuple[int, int, list[tuple[str, _Element]]]] = []
         self._fragments: list[tuple[str, _Element]] = []
-        self._blanks = 0
+        self._blanks = self._least_depth = 0
 
     def add_text(self, text: str) -> None:
         self._fragments.append((text, self._stack[-1]))
@@ -131,21 +140,24 @@ class _Page:
 
     def finish(self) -> list[Line]:
         self._end_block("")
-        lines, blanks = [], 0
-        for blanks_before, fragments in self._blocks:
-            blanks += blanks_before
+        lines, blanks, shared_depth = [], 0, 0
+        for blanks_before, least_depth, fragments in self._blocks:
+            blanks, shared_depth = blanks + blanks_before, min(shared_depth, least_depth)
             kept = [(_unescape(text), at) for text, at in fragments if not at.furniture or at.furniture.is_wrapper]
             if text := " ".join("".join(text for text, _ in kept).split()):
                 link_chars = sum(len(" ".join(text.split())) + 1 for text, at in kept if at.in_link)
                 place = next(at for text, at in kept if text.strip())
-                lines.append(Line(text, min(link_chars, len(text)), blanks, place.in_title, place.landmark))
-                blanks = 0
+                standing = place.in_title and not place.in_link, place.landmark, place.depth, shared_depth
+                lines.append(Line(text, min(link_chars, len(text)), blanks, *standing))
+                blanks, shared_depth = 0, place.depth
         return lines
 
     def _end_block(self, name: str) -> None:
+        depth = self._stack[-1].depth
         if self._fragments:
-            self._blocks.append((self._blanks, self._fragments))
-            self._fragments, self._blanks = [], 0
+            self._blocks.append((self._blanks, self._least_depth, self._fragments))
+            self._fragments, self._blanks, self._least_depth = [], 0, depth
+        self._least_depth = min(self._least_depth, depth)
         self._blanks += name in _CONTAINERS and self._stack[-1].furniture is None
 
 
@@ -160,7 +172,7 @@ def _child_of(parent: _Element, name: str, attributes: str) -> _Element:
     is_article = name == "article" or values.get("itemprop") == "articleBody"
     furniture = parent.furniture
 
-    # Layout wrappers get names such as "with-sidebar", and some sites put the whole page into a form.
+    # Layout wrappers get names such as "sidebar-layout", and some sites put the whole page into a form.
     if is_main or (name == "h1" and (parent.landmark or (furniture and furniture.name == "form"))):
         suspect = furniture
         while suspect and not suspect.is_wrapper and suspect.name not in ("aside", "footer", "nav"):
@@ -173,7 +185,8 @@ def _child_of(parent: _Element, name: str, attributes: str) -> _Element:
 
     landmark = max(parent.landmark, 2 if is_article else 1 if is_main else 0)
     in_link = parent.in_link or (name == "a" and "href" in values)
-    return _Element(name, furniture, landmark, in_link, parent.in_title or name == "h1")
+    depth = parent.depth + (name in _CONTAINERS)
+    return _Element(name, furniture, landmark, in_link, parent.in_title or name == "h1", depth)
 
 
 def _is_furniture(name: str, values: dict[str, str]) -> bool:
@@ -184,5 +197,5 @@ def _is_furniture(name: str, values: dict[str, str]) -> bool:
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     # A heading's id is usually made from its words, so it says nothing about its part in the layout.
     naming = "" if name in _HEADINGS else f"{values.get('class', '')} {values.get('id', '')}"
-    named = (word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", naming))
+    named = (word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", _HOLDINGS.sub("", naming)))
     return is_hidden or values.get("role") in _FURNITURE_ROLES or not _FURNITURE_WORDS.isdisjoint(named)

@@ -14,6 +14,7 @@ from tests.support import assert_same_rows
 
 ONE, TWO, OTHER = prose(1, 60), prose(2, 50), prose(3, 70)
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 6)}</a>' for n in range(9)) + "</ul>"
+NOTE = prose(4, 25)
 STORY = f"<h1>Title</h1><p>{ONE}<p>Short.<p>{TWO}</p>"
 
 LAYOUTS = {
@@ -24,6 +25,11 @@ LAYOUTS = {
     "an advert inside": f'<div><h1>Title</h1><p>{ONE}<div class="ad"><div>{OTHER}</div></div><p>Short.<p>{TWO}</div>',
     "a long interruption": f"<div><h1>Title</h1>{ONE}</div>{'<div><img></div>' * 5}<div>Short.<br>{TWO}</div>",
     "a misleading wrapper": f'<div class="with-sidebar"><main>{STORY}</main><div class="sidebar">{OTHER}</div></div>',
+    "a wrapper and no marks": f'<div class="page has-sidebar noAds"><div id="post-with-comments">{STORY}</div></div>',
+    "unnamed notices": f"<div><div>{NOTE}</div>\n<div>{STORY}</div>\n<div>{NOTE}</div></div>",
+    "the site's name": f"<div><h1><a href='/'>Site</a></h1>{NOTE}</div><div>{STORY}</div>",
+    "a headline set apart": f"<div>Hi</div><div><h1>Title</h1></div><div><div><p>{ONE}<p>Short.<p>{TWO}</div></div>",
+    "a box per paragraph": f"<div><div><h1>Title</h1></div><div>{ONE}</div><div>Short.</div><div>{TWO}</div></div>",
     "a form around it all": f"<form>{STORY}</form><form><p>{OTHER}</form>",
     "its own header": f"<article><header><h1>Title</h1>By me</header><p>{ONE}<p>Short.<p>{TWO}<footer>Tags</article>",
     "comments as articles": f'<article>{STORY}<section id="comments"><article>{OTHER}</article></section></article>',
@@ -39,6 +45,12 @@ def test_the_article_is_found(layout):
     assert LineBlocks().main_text(page) == f"Title {ONE} Short. {TWO}"
 
 
+def test_a_lead_stays_with_a_much_longer_body():
+    body = prose(5, 900)
+    page = f"<div><div><h1>Title</h1><p>{NOTE}</div></div><div><div><p>{body}</div></div>"
+    assert LineBlocks().main_text(page) == f"Title {NOTE} {body}"
+
+
 def test_surges_and_dives():
     lengths = [9, 0, 0, 0, 5, 0, 90, 0, 0, 4, 0, 0, 0, 20, 0, 0, 0, 50, 50]
     assert list(LineBlocks().dense_stretches(lengths)) == [(4, 10), (17, 19)]
