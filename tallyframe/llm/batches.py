@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -47,6 +47,18 @@ def chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.R
             yield batch.slice(start, stop - start)
 
 
+def in_batches(rows: Iterator[dict], names: Iterable[str], batch_bytes: int = 4 << 20) -> Iterator[Columns]:
+    """Turn rows into columns, about ``batch_bytes`` at a time. A value that a row lacks is null."""
+    while True:
+        batch, size = [], 0
+        while size < batch_bytes and (row := next(rows, None)):
+            batch.append(row)
+            size += 1000 + sum(len(value) for value in row.values() if isinstance(value, (bytes, str)))
+        if not batch:
+            return
+        yield {name: [row.get(name) for row in batch] for name in names}
+
+
 def stretches(costs: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:
     """Cut a sequence into stretches that each cost less than ``budget`` without their last item."""
     starts = np.flatnonzero(np.diff(offsets_of(costs)[:-1] // budget, prepend=-1)).tolist()

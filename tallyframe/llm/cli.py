@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyframe.llm import extraction, fingerprints, mixing, near_duplicates, quality, substrings, token_files, warc
 from tallyframe.llm.bpe import encode_documents
 from tallyframe.llm.token_counts import WordPieces, count_tokens
+from tallyframe.llm.web_content import as_pages
 from tallyframe.runtime import build_session
 from tallyframe.sources.sinks import write_table
 
@@ -90,11 +91,8 @@ class Jobs:
         return warc.write_warc(self._read(), self._target)
 
     def read_warc(self):
-        """Read the responses and revisits of web archives as pages, taking their payloads for UTF-8."""
-        records = warc.resolve_revisits(warc.read_warc(self._spark, self._source))
-        html = F.make_valid_utf8(F.col("payload").cast("string"))
-        pages = records.withColumns({"page_id": F.coalesce("page_id", F.xxhash64("record_id")), "html": html})
-        return self._write(pages.drop("payload"))
+        """Read the responses and revisits of web archives as pages."""
+        return self._write(as_pages(warc.resolve_revisits(warc.read_warc(self._spark, self._source))))
 
     def _read(self) -> DataFrame:
         return self._spark.read.parquet(self._source)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm import warc_records as records
-from tallyframe.llm.batches import chunks, map_partitions
+from tallyframe.llm.batches import chunks, in_batches, map_partitions
 from tallyframe.llm.files import new_folder, open_file, partition_file_name, whole_file
 from tallyframe.runtime import join_totals, store
 
@@ -116,17 +116,21 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def resolve_revisits(archive: DataFrame) -> DataFrame:
-    """The responses and revisits of ``read_warc``. A revisit gets its response's payload, and its id as ``refers_to``.
+    """The responses and revisits of ``read_warc``. A revisit gets its response's content, and its id as ``refers_to``.
 
-    A revisit whose response is not in the archive has the problem ``missing_response``. Payloads are shuffled only
-    if the caller selects them.
+    A revisit that names no record refers to the response with its payload digest and the largest ``page_id``. One
+    whose response is not in the archive has the problem ``missing_response``. Payloads are shuffled only if the
+    caller selects them.
     """
-    content = ["payload", "payload_bytes", "payload_digest", "problem"]
-    responses = archive.where("record_type = 'response'")
+    content = ["http_head", "payload", "payload_bytes", "payload_digest", "problem"]
+    responses, revisits = (archive.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
+    holders = responses.groupBy("payload_digest").agg(F.max(F.struct("page_id", "record_id")).alias("holder"))
+    unnamed = join_totals(revisits.where("refers_to_record IS NULL"), holders, "payload_digest", "left")
+    unnamed = unnamed.withColumn("refers_to_record", F.col("holder.record_id")).drop("holder")
     originals = responses.dropDuplicates(["record_id"]).selectExpr(
         "record_id AS refers_to_record", "page_id AS refers_to", "true AS is_found", *content
     )
-    revisits = archive.where("record_type = 'revisit'").drop(*content)
+    revisits = revisits.where("refers_to_record IS NOT NULL").unionByName(unnamed).drop(*content)
     revisits = join_totals(revisits, originals, "refers_to_record", "left")
     revisits = revisits.withColumn("problem", F.expr("if(is_found, problem, 'missing_response')")).drop("is_found")
     return responses.withColumn("refers_to", F.lit(None).cast("long")).unionByName(revisits)
@@ -171,7 +175,7 @@ def _format_page(page: dict, date: str, layout: ArchiveLayout) -> Iterable[bytes
 
 def _scan_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     files = chain.from_iterable(batch["path"].to_pylist() for batch in batches)
-    return _in_batches(chain.from_iterable(map(_scan_archive, files)), _RECORD | _SEGMENT)
+    return in_batches(chain.from_iterable(map(_scan_archive, files)), _RECORD | _SEGMENT)
 
 
 def _scan_archive(file: str) -> Iterator[dict]:
@@ -192,7 +196,7 @@ def _scan_archive(file: str) -> Iterator[dict]:
 
 def _reassemble_all(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     groups = (group.as_py() for batch in batches for group in batch["segments"])
-    return _in_batches(chain.from_iterable(map(_reassemble, groups)), _RECORD)
+    return in_batches(chain.from_iterable(map(_reassemble, groups)), _RECORD)
 
 
 def _reassemble(segments: list[dict]) -> list[dict]:
@@ -239,17 +243,5 @@ def _decode(file: str, fields: dict[str, str], block: bytes) -> dict:
     return record | content | {"http_head": head, "problem": problem}
 
 
-def _in_batches(rows: Iterator[dict], names: Iterable[str]) -> Iterator[dict]:
-    """Turn rows into columns, a few megabytes at a time."""
-    while True:
-        batch, size = [], 0
-        while size < _BATCH_BYTES and (row := next(rows, None)):
-            batch.append(row)
-            size += 1000 + len(row.get("payload") or row.get("block") or b"")
-        if not batch:
-            return
-        yield {name: [row.get(name) for row in batch] for name in names}
-
-
 def _ddl(columns: dict[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
