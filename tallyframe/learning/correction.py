@@ -17,6 +17,7 @@ from tallyframe.defaults import DIRECT_CONFIDENCE
 from tallyframe.functions import paths
 from tallyframe.functions.boxes import CORNERS, passes_direct
 from tallyframe.learning.thresholds import load_all_thresholds
+from tallyframe.operators.accuracy import calls_with_truth
 from tallyframe.operators.detections import count_boxes, sound_boxes, with_direct_count
 from tallyframe.operators.labels import with_label_classes
 from tallyframe.operators.suppression import suppress_overlaps
@@ -98,7 +99,7 @@ def learn_count_correction(
         .withColumn("split_name", paths.top_folder())
         .selectExpr("image_id", "split_name", "bigint(size(label_classes)) AS truth_count")
     )
-    cases = materialize(calls.join(truth, "image_id").select("call_id", "split_name", "truth_count"))
+    cases = materialize(calls_with_truth(calls, truth).select("call_id", "split_name", "truth_count"))
     examples = materialize(cases.join(count_features(detections.join(cases, "call_id", "semi")), "call_id"))
     training, model = examples.where("split_name = 'train'"), None
     if not training.isEmpty():

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.defaults import DIRECT_CONFIDENCE
 from tallyframe.functions import paths
+from tallyframe.operators.accuracy import calls_with_truth
 from tallyframe.operators.catalog import for_each_class
 from tallyframe.operators.detections import sound_boxes
 from tallyframe.operators.labels import with_label_classes
@@ -32,7 +33,7 @@ def tune_class_thresholds(
         .agg(F.expr("count(*) AS truth_count"))
     )
     curves = (
-        confidence_sweep(calls.join(truth, "image_id"), sound_boxes(detections), [*keys, "trains"])
+        confidence_sweep(calls_with_truth(calls, truth), sound_boxes(detections), [*keys, "trains"])
         .groupBy(*keys, "threshold_pct")
         .agg(
             F.expr("sum(IF(trains, calls, 0)) AS train_cases"),

@@ -11,6 +11,7 @@ from tallyframe.defaults import CROWD_SIZE, DIRECT_CONFIDENCE
 from tallyframe.functions import paths
 from tallyframe.operators.catalog import cascade_images, direct_images, for_each_class, pipe_kinds
 from tallyframe.operators.detections import count_boxes, counted_boxes, latest_calls
+from tallyframe.operators.groups import MAX_GROUP_ROWS, salted_join
 from tallyframe.operators.labels import with_truth_count
 from tallyframe.operators.ranking import number_by_range
 
@@ -47,19 +48,31 @@ def cascade_truth(files: DataFrame, label_files: DataFrame, classes: DataFrame)
     return counted.where("truth_count > 0").select("image_id", "file_path", "class_id", "truth_count")
 
 
+def calls_with_truth(calls: DataFrame, truth: DataFrame, limit: int = MAX_GROUP_ROWS) -> DataFrame:
+    """Join calls with the ``truth`` of their images. One scored over ``limit`` times is spread over several tasks."""
+    return salted_join(calls, truth, "image_id", "call_id", limit)
+
+
 def compare_counts(
     calls: DataFrame, detections: DataFrame, truth: DataFrame, threshold: float = DIRECT_CONFIDENCE
 ) -> DataFrame:
     """The calls on images in ``truth``, with their count of the image's class and whether it is right."""
+    return _compare_cases(calls_with_truth(calls, truth), detections, threshold)
+
+
+def compare_latest_counts(
+    calls: DataFrame, detections: DataFrame, truth: DataFrame, threshold: float = DIRECT_CONFIDENCE
+) -> DataFrame:
+    """``compare_counts`` for each model's newest call on each image, among which no image is frequent."""
+    return _compare_cases(latest_calls(calls).join(truth, "image_id"), detections, threshold)
+
+
+def _compare_cases(cases: DataFrame, detections: DataFrame, threshold: float) -> DataFrame:
     predicted = count_boxes(counted_boxes(detections, threshold), ["call_id", "class_id"])
-    return (
-        calls.join(truth, "image_id")
-        .join(predicted, ["call_id", "class_id"], "left")
-        .selectExpr(
-            *("call_id", "image_id", "model_name", "called_at", "class_id", "truth_count"),
-            "nvl(boxes, 0) AS predicted_count",
-            "predicted_count = truth_count AS correct",
-        )
+    return cases.join(predicted, ["call_id", "class_id"], "left").selectExpr(
+        *("call_id", "image_id", "model_name", "called_at", "class_id", "truth_count"),
+        "nvl(boxes, 0) AS predicted_count",
+        "predicted_count = truth_count AS correct",
     )
 
 
@@ -81,7 +94,7 @@ def accuracy_by_class(outcomes: DataFrame, classes: DataFrame) -> DataFrame:
 def class_accuracy(calls: DataFrame, detections: DataFrame, truth: DataFrame, classes: DataFrame) -> DataFrame:
     """Accuracy for every model and kind of pipe, from the model's newest call on each image."""
     expected = for_each_class(calls.select("model_name").distinct(), classes)
-    return _accuracy(expected, compare_counts(latest_calls(calls), detections, truth), ["model_name", "class_id"])
+    return _accuracy(expected, compare_latest_counts(calls, detections, truth), ["model_name", "class_id"])
 
 
 def in_report_order(outcomes: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyframe import runtime
 from tallyframe.operators import clustering, detections, groups, matching, metrics, pairs, ranking, suppression
+from tallyframe.operators.accuracy import calls_with_truth
 from tallyframe.operators.frames import with_recorded_boxes
 from tallyframe.operators.pictures import annotate_images
 from tallyframe.queries import quality, quality_sql
@@ -167,6 +168,19 @@ def test_a_salted_join_equals_a_plain_one(spark):
     assert_same_rows(groups.salted_join(rows, lookup, "key", "id", limit=10), rows.join(lookup, "key"))
 
 
+def test_the_calls_on_a_frequent_image_are_spread_over_tasks(spark):
+    calls = spark.range(3000).selectExpr("id AS call_id", "IF(id % 3 = 0, 1, id) AS image_id")
+    truth = spark.range(2000).selectExpr("id AS image_id", "explode(array(0, 1)) AS class_id")
+    with (
+        runtime.session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        runtime.session_setting(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
+        cases = calls_with_truth(calls, truth, limit=20).withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([case[:-1] for case in cases], calls.join(truth, "image_id"))
+    tasks = [case.task for case in cases if case.image_id == 1]
+    assert max(map(tasks.count, set(tasks))) < len(tasks) / 3
+
+
 def test_counting_across_words_and_negative_numbers(spark):
     numbers = [-(2**31), -65, -64, -1, 0, 63, 64, 2**31 - 1]
     boxes = spark.createDataFrame([(call, n) for call in (1, 2) for n in numbers * 2], "call_id bigint, box_no int")
