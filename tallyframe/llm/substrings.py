@@ -143,7 +143,8 @@ def _repeated_intervals(corpus: DataFrame, windows: Windows) -> DataFrame:
     by_window = replace(windows, anchor_words=windows.window_words)
     within = _repeated_intervals(crowd.selectExpr("doc_id", "digest AS version", "text"), by_window)
     within = within.selectExpr("doc_id", "version AS digest", "start AS skip", "stop - start AS length")
-    return intervals.union(crowd.join(within, ["doc_id", "digest"]).selectExpr(*placed))
+    # The crowd lists a passage once, but its first holder may have it in several places.
+    return intervals.union(occurrences.join(within, ["doc_id", "digest"]).selectExpr(*placed))
 
 
 def _with_spans(docs: DataFrame, windows: Windows) -> DataFrame:

@@ -69,6 +69,17 @@ def test_many_small_shards_and_crowded_anchors(spark, anchor_passages):
     assert_cut_like_all_windows(spark, rows, windows)
 
 
+@pytest.mark.parametrize("anchor_passages", [3, 2000])
+def test_a_crowded_passage_is_cut_wherever_its_first_holder_has_it(spark, anchor_passages):
+    def section(name):
+        return f"{prose(f'before {name}', 40)} {prose('notice', 50)} {prose(f'after {name}', 40)}"
+
+    rows = [(number, section(number)) for number in range(10)]
+    # One document has its section twice, and two texts with the same id have one in common.
+    rows += [(10, f"{section(10)} {section(10)}"), (11, section(11)), (11, f"Revised {section(11)}")]
+    assert_cut_like_all_windows(spark, rows, Windows(anchor_passages=anchor_passages))
+
+
 def test_dropping_keeps_columns_and_layout(spark):
     passage = prose("passage", 50)
     rows = [(1, f" {passage}\n"), (2, f"Title\n\nfirst {passage}\nlast\tline "), (3, passage), (4, None)]
