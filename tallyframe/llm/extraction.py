@@ -26,7 +26,8 @@ class LineBlocks:
     """A window of ``window_lines`` surges at ``surge_chars``, or at the page's peak if that is lower.
 
     An article may be interrupted, so every stretch with ``least_share`` of the largest one's text belongs to it, and
-    so does the stretch of the headline.
+    so does the stretch of the headline. Where the page does not mark its article, so does every stretch in the
+    headline's container, whatever its share.
     """
 
     window_lines: int = 3
@@ -35,14 +36,19 @@ class LineBlocks:
 
     def main_text(self, html: str) -> str:
         blocks = strip_markup(html)
-        places, lengths = self._lay_out(blocks)
+        landmark = _trusted_landmark(blocks)
+        places, lengths = self._lay_out(blocks, landmark)
         found = [
-            (sum(lengths[start:stop]), blocks[bisect_left(places, start) : bisect_left(places, stop)])
+            (sum(lengths[start:stop]), range(bisect_left(places, start), bisect_left(places, stop)))
             for start, stop in self.dense_stretches(lengths)
         ]
         least = self.least_share * max((size for size, _ in found), default=0)
-        kept = (stretch for size, stretch in found if size >= least or any(block.is_title for block in stretch))
-        return " ".join(block.text for stretch in kept for block in stretch)
+        headed = range(0) if landmark else self._under_headline(blocks)
+        kept = []
+        for size, stretch in found:
+            is_whole = size >= least or any(blocks[number].is_title for number in stretch)
+            kept += [blocks[number].text for number in stretch if is_whole or number in headed]
+        return " ".join(kept)
 
     def dense_stretches(self, lengths: Sequence[int]) -> Iterator[tuple[int, int]]:
         """The lines from the foot of each surge to the dive after it, so that short first lines are not lost."""
@@ -58,12 +64,11 @@ class LineBlocks:
                 foot = line if foot is None and lengths[line] else foot
                 has_surged |= block >= surge
 
-    def _lay_out(self, blocks: Sequence[Line]) -> tuple[list[int], list[int]]:
+    def _lay_out(self, blocks: Sequence[Line], landmark: int) -> tuple[list[int], list[int]]:
         """The line of each block, and the length with which every line counts. Links do not count.
 
         Where the page marks its article, text outside the mark does not count and gaps inside it are no dive.
         """
-        landmark = _trusted_landmark(blocks)
         gaps = {} if landmark else self._gaps_around_headline(blocks)
         places, lengths = [], []
         for number, block in enumerate(blocks):
@@ -87,13 +92,21 @@ class LineBlocks:
         title = next((number for number, block in enumerate(blocks) if block.is_title), None)
         if title is None:
             return {}
-        borders = [number for number, block in enumerate(blocks) if block.shared_depth < blocks[title].depth]
-        start = max((number for number in borders if number <= title), default=0)
-        stop = min((number for number in borders if number > title), default=len(blocks))
+        start, stop = _container(blocks, title)
         if sum(len(block.text) - block.link_chars for block in blocks[title + 1 : stop]) < self.surge_chars:
             return {start: self.window_lines, stop: 0}
         return {start: self.window_lines, stop: self.window_lines}
 
+    def _under_headline(self, blocks: Sequence[Line]) -> range:
+        """The blocks of the headline's container. If it holds little else, they run on through that of the prose."""
+        title = next((number for number, block in enumerate(blocks) if block.is_title), None)
+        if title is None:
+            return range(0)
+        start, stop = _container(blocks, title)
+        prose = accumulate(len(block.text) - block.link_chars for block in blocks[title + 1 :])
+        body = next((number for number, chars in enumerate(prose, title + 1) if chars >= self.surge_chars), title)
+        return range(start, max(stop, _container(blocks, body)[1]))
+
 
 def extract_text(pages: DataFrame, method: LineBlocks = LineBlocks()) -> DataFrame:
     """One row per input row, without a shuffle: ``page_id``, ``url``, ``text`` and its code points ``n_chars``.
@@ -112,6 +125,13 @@ def extract_text(pages: DataFrame, method: LineBlocks = LineBlocks()) -> DataFra
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def _container(blocks: Sequence[Line], member: int) -> tuple[int, int]:
+    """Where the innermost container around the block numbered ``member`` starts and stops."""
+    borders = [number for number, block in enumerate(blocks) if block.shared_depth < blocks[member].depth]
+    start = max((number for number in borders if number <= member), default=0)
+    return start, min((number for number in borders if number > member), default=len(blocks))
+
+
 def _trusted_landmark(blocks: Sequence[Line]) -> int:
     """The narrowest mark that holds the title or a fifth of the page's prose. Teasers are marked as articles too."""
     prose = sum(len(block.text) - block.link_chars for block in blocks)

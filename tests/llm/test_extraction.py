@@ -51,6 +51,21 @@ def test_a_lead_stays_with_a_much_longer_body():
     assert LineBlocks().main_text(page) == f"Title {NOTE} {body}"
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<h1>Title</h1>{parts}",
+        "<div>{note}</div><div><h1>Title</h1>{parts}</div><div>{note}</div>",
+        "<div>{note}</div><div><div><h1>Title</h1></div>{parts}</div><div>{note}</div>",
+        "<div>{note}</div><div><h1>Title</h1></div><div>{parts}</div><div>{note}</div>",
+    ],
+)
+def test_a_short_part_after_a_figure_is_kept_but_not_the_notices_beside_the_article(layout):
+    body = prose(5, 900)
+    page = layout.format(note=NOTE, parts=f"<p>{body}</p><div><figure><img></figure></div><p>{TWO}</p>")
+    assert LineBlocks().main_text(page) == f"Title {body} {TWO}"
+
+
 def test_surges_and_dives():
     lengths = [9, 0, 0, 0, 5, 0, 90, 0, 0, 4, 0, 0, 0, 20, 0, 0, 0, 50, 50]
     assert list(LineBlocks().dense_stretches(lengths)) == [(4, 10), (17, 19)]
