@@ -38,21 +38,23 @@ def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[Dat
     return (rows, None) if large is None else set_apart(rows, large, keys)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, identity: str, limit: int = MAX_GROUP_ROWS) -> DataFrame:
-    """An inner join in which a key with more than ``limit`` rows is cut into parts of about that size.
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, identity: str, limit: int = MAX_GROUP_ROWS, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join in which a key with more than ``limit`` rows is cut into parts of about that size.
 
     Adaptive execution judges skew by a join's input, and misses narrow rows that meet a wide ``lookup`` row.
     """
     hot = large_groups(rows, [key], limit)
     if hot is None:
-        return rows.join(lookup, key)
+        return rows.join(lookup, key, how)
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         return side.join(hot, key, "left").selectExpr(*side.columns, f"{salt} AS salt")
 
     parts = f"nvl(group_size div {limit}, 1)"
     copies = salted(lookup, f"explode(sequence(0, {parts} - 1))")
-    return salted(rows, f"pmod(xxhash64({identity}), {parts})").join(copies, [key, "salt"]).drop("salt")
+    return salted(rows, f"pmod(xxhash64({identity}), {parts})").join(copies, [key, "salt"], how).drop("salt")
 
 
 def map_groups(
