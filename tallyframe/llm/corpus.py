@@ -23,6 +23,12 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema("page_id bigint, url string, html string").parquet(f"{data_dir}/pages.parquet")
 
 
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``conv_id``, ``turn``, ``role`` and ``text``."""
+    schema = "conv_id bigint, turn bigint, role string, text string"
+    return spark.read.schema(schema).parquet(f"{data_dir}/conversations.parquet")
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return f"{folder or os.environ['TOKENIZER_DIR']}/{name}"

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm import (
     bpe,
+    divergence,
+    exact_duplicates,
     extraction,
     mixing,
     near_duplicates,
@@ -89,3 +91,14 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = warc.resolve_revisits(warc.read_warc(spark, folder))
     payload = ("payload_bytes", "payload_digest")
     return stored.select("page_id", *payload, "record_type", "refers_to", "n_segments", "problem")
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's vocabulary lies from the other sources of its language, and its 200 most overused terms."""
+    return divergence.source_divergences(read_documents(spark, data_dir))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of texts that are equal but for the case of A to Z. The one with the largest id stays."""
+    sameness = exact_duplicates.Sameness(exact_duplicates.fold_ascii_case, keep_largest=True)
+    return exact_duplicates.exact_duplicates(read_documents(spark, data_dir), sameness)

@@ -68,3 +68,43 @@ REPEATED_PASSAGES_SQL = f"""
            sha256(coalesce(kept, '')) AS kept_sha256
     FROM worded LEFT JOIN rest USING (doc_id)
 """
+
+_ASCII_LOWER = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+SOURCE_DIVERGENCES_SQL = rf"""
+    WITH docs AS (
+        SELECT row_number() OVER () AS row_id, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+               regexp_extract_all({_ASCII_LOWER}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+        FROM documents
+    ),
+    used AS (SELECT row_id, lang, source, unnest(terms) AS term FROM docs),
+    vocabulary AS (SELECT lang, term, count(*) AS n FROM used GROUP BY ALL HAVING count(DISTINCT row_id) >= 3),
+    usual AS (
+        SELECT lang, term, 1 + 1000000000::HUGEINT * (n + 1) // sum(n + 1) OVER (PARTITION BY lang) AS q FROM vocabulary
+    ),
+    counted AS (
+        SELECT lang, source, term, q, coalesce(n, 0) AS n
+        FROM (SELECT DISTINCT lang, source FROM docs) JOIN usual USING (lang)
+        LEFT JOIN (SELECT lang, source, term, count(*) AS n FROM used GROUP BY ALL) USING (lang, source, term)
+    ),
+    shares AS (
+        SELECT *, 1 + 1000000000::HUGEINT * (n + 1) // sum(n + 1) OVER (PARTITION BY lang, source) AS p FROM counted
+    ),
+    padded AS (SELECT lang, source, term, p FROM shares UNION ALL SELECT DISTINCT lang, source, '', 1 FROM docs),
+    findings AS (
+        SELECT lang, a.source, 'pair' AS part, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+        FROM padded a JOIN padded b USING (lang, term) WHERE a.source <> b.source GROUP BY ALL
+        UNION ALL
+        SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE n > 0 AND p > q
+    )
+    SELECT lang, source, part, item, value::BIGINT AS value,
+           (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+    FROM findings QUALIFY part = 'pair' OR rank <= 200
+"""
+
+EXACT_COPIES_SQL = f"""
+    SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+           doc_id = max(doc_id) OVER copies AS kept, sha256(folded) AS text_sha256
+    FROM (SELECT doc_id, {_ASCII_LOWER} AS folded FROM documents)
+    WINDOW copies AS (PARTITION BY folded)
+"""
