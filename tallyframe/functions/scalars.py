@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,11 @@ from pyspark.sql import functions as F
 DECIMAL_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once. Spark would compute it anew in every call of a lambda."""
+    return F.transform(F.array(value), body)[0]
+
+
 def double_literal(value: float) -> str:
     """``value`` as SQL text that is read as a double, not as a decimal."""
     return f"{float(value)!r}D"

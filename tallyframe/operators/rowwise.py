@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tallyframe.runtime import ship_package
 
-# Rows that are in memory as pixels at one time, and that a model gets in one call.
+# The most rows that are in memory as pixels at one time, and that a model gets in one call.
 ROWS_AT_ONCE = 8
 
 BatchWork = Callable[[Sequence[tuple]], Sequence[dict]]
@@ -48,6 +48,12 @@ def map_rows(
     return rows.mapInArrow(run, StructType(carried.fields + added.fields))
 
 
+def for_each_row(rows: DataFrame, action: Callable[..., None]) -> None:
+    """Call ``action`` on the executors with the values of each row. It may be called again if a task is repeated."""
+    done = map_rows(rows, each_row(lambda *values: action(*values) or {}), rows.columns, "done boolean", rows.columns)
+    done.write.format("noop").mode("append").save()
+
+
 def _values(column: pa.Array) -> list:
     """Python values, but arrays of floats as NumPy arrays with NaN for null."""
     if pa.types.is_list(column.type) and pa.types.is_floating(column.type.value_type):

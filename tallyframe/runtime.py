@@ -11,9 +11,11 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -29,6 +31,7 @@ _SPLIT_BYTES = 128 << 20
 
 _ARCHIVE_NAME = "tallyframe-package.zip"
 _shipping = threading.Lock()
+_registered_sources: WeakKeyDictionary[SparkSession, set[type]] = WeakKeyDictionary()
 
 # The tables that ``store`` has written for the running ``store_outcome``.
 _intermediate_tables: ContextVar[list[str]] = ContextVar("intermediate_tables")
@@ -211,7 +214,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def write_file(spark: SparkSession, path: str, content: bytes) -> None:
-    """Store one small file, such as a model's weights."""
+    """Store one small file."""
     file_system, location = hadoop_path(spark, path)
     stream = file_system.create(location)
     try:
@@ -220,6 +223,28 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def replace_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Like ``write_file``, by way of a draft: a crash or a reader finds the old content or the new, never a part."""
+    file_system, location = hadoop_path(spark, path)
+    _, draft = hadoop_path(spark, f"{location.getParent().toString()}/.{uuid.uuid4().hex}.draft")
+    write_file(spark, draft.toString(), content)
+    if not file_system.rename(draft, location):
+        # HDFS replaces a file only when it is told to.
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(draft, location, options)
+
+
+def register_source(spark: SparkSession, source: type[DataSource]) -> str:
+    """Make one of this package's data sources known to the session, and give its name for ``format``."""
+    ship_package(spark)
+    if source not in (registered := _registered_sources.setdefault(spark, set())):
+        spark.dataSource.register(source)
+        registered.add(source)
+    return source.name()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, unless it was submitted as an archive."""
     package, context = Path(__file__).parent, spark.sparkContext
