@@ -1,102 +1,60 @@
-"""Folder trees of loose image and label files, as ``<root>/<dataset>/<file_path>``.
-
-Spark's own file sources skip empty files and names that start with ``_`` or ``.``, and an empty label
-file means something. So executors list and read these trees through Arrow's file systems.
-"""
+"""Folder trees of loose image and label files as tables, and back. ``trees`` has the data source behind this."""
 
 from __future__ import annotations
 
-import os
 import posixpath
-import re
-from collections.abc import Iterator
-from functools import lru_cache, partial
-from urllib.parse import quote
-
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from contextlib import suppress
+from datetime import UTC, datetime
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyframe.functions.paths import is_label_file
-from tallyframe.operators.rowwise import each_row, map_rows
-from tallyframe.runtime import materialize, qualified, ship_package, spread
-
-# Both layouts keep their files three folders below the root.
-_FOLDER_LEVELS = 3
-
-_ENTRY = pa.schema({"path": pa.string(), "is_file": pa.bool_(), "byte_count": pa.int64(), "modified_ns": pa.int64()})
-
-
-@lru_cache(maxsize=16)
-def open_root(uri: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system that serves a Hadoop-style URI, and the path within it."""
-    if "://" in uri and not uri.startswith("file:"):
-        return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe=":/@"))
-    return fs.LocalFileSystem(), os.path.abspath(uri.removeprefix("file:"))
-
+from tallyframe.operators.rowwise import each_row, for_each_row, map_rows
+from tallyframe.runtime import qualified, register_source, spread, store
+from tallyframe.sources.storage import open_root, read_file
+from tallyframe.sources.trees import RESERVED, FileTree, path_in_tree
 
-def read_file(uri: str, below: str = "") -> bytes:
-    """The bytes of the file at ``uri``, or of the file with the relative path ``below`` it."""
-    file_system, base = open_root(uri)
-    with file_system.open_input_stream(f"{base}/{below}" if below else base, compression=None) as stream:
-        return stream.read()
+PATH = ["dataset", "file_path"]
 
 
-def _descend(root: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, base = open_root(root)
-    for batch in batches:
-        yield batch.filter(batch["is_file"])
-        for folder in (entry["path"] for entry in batch.to_pylist() if not entry["is_file"]):
-            found = file_system.get_file_info(fs.FileSelector(posixpath.join(base, folder), recursive=recursive))
-            found = [info for info in found if info.type in (fs.FileType.File, fs.FileType.Directory)]
-            columns = [[info.path[len(base) :].lstrip("/") for info in found]]
-            columns += [[getattr(info, field) for info in found] for field in ("is_file", "size", "mtime_ns")]
-            yield from pa.table(columns, batch.schema).to_batches(10_000)
+def list_tree(spark: SparkSession, root: str, dataset: str | None = None, where: Column | None = None) -> DataFrame:
+    """The files of a tree that meet ``where``: ``dataset``, ``top_folder``, ``file_path``, size and time.
 
-
-def list_tree(spark: SparkSession, root: str, dataset: str | None = None) -> DataFrame:
-    """Every file of a tree: ``path`` below the root, ``dataset``, ``file_path``, its size and time.
-
-    Folders are shuffled after each level, so the listing spreads over the cluster. With ``dataset``
-    the root itself is the one dataset of that name.
+    Conditions on the first two columns, and prefixes of the third, keep other folders from being listed. With
+    ``dataset`` the root itself is the one dataset of that name. The listing is stored: later steps then agree on it,
+    and Spark, which plans all uses of one Python source alike, cannot apply one step's filter to another's scan.
     """
-    ship_package(spark)
-    root = qualified(spark, root)
-    entries = spark.createDataFrame(pa.Table.from_pylist([{"path": "", "is_file": False}], _ENTRY))
-    for level in range(_FOLDER_LEVELS + 1):
-        descend = partial(_descend, root, level == _FOLDER_LEVELS)
-        entries = (spread(entries, "path") if level else entries).mapInArrow(descend, from_arrow_schema(_ENTRY))
-    parts = F.array(F.lit(dataset), "path") if dataset else F.split("path", "/", 2)
-    return (
-        entries.where(F.col("is_file") & (F.size(parts) == 2))
-        .withColumns({"dataset": F.get(parts, 0), "file_path": F.get(parts, 1)})
-        .drop("is_file")
-    )
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    reader = spark.read.format(register_source(spark, FileTree)).option("tasks", spark.sparkContext.defaultParallelism)
+    files = reader.option("dataset", dataset or "").load(qualified(spark, root))
+    return store(files if where is None else files.where(where), "listing")
 
 
-def load_files(listing: DataFrame, root: str) -> DataFrame:
+def load_files(listing: DataFrame, root: str, rooted_at_dataset: bool = False) -> DataFrame:
     """Add ``file_bytes`` to stored rows of ``list_tree``; null if a file has gone or may not be read.
 
     Names are dealt out first, so that even one huge folder is read by many tasks.
     """
     root = qualified(listing.sparkSession, root)
-    names = spread(listing, "path", total_bytes=listing.agg(F.sum("byte_count")).first()[0] or 0)
+    names = spread(listing, *PATH, total_bytes=listing.agg(F.sum("byte_count")).first()[0] or 0)
 
-    def load(path: str) -> dict:
+    def load(dataset: str, file_path: str) -> dict:
         try:
-            return {"file_bytes": read_file(root, path)}
+            return {"file_bytes": read_file(root, file_path if rooted_at_dataset else f"{dataset}/{file_path}")}
         except (FileNotFoundError, PermissionError):
             return {}
 
-    return map_rows(names, each_row(load), reads=["path"], adds="file_bytes binary", drops=["path"])
+    return map_rows(names, each_row(load), reads=PATH, adds="file_bytes binary")
 
 
-def read_tree(spark: SparkSession, root: str, dataset: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """A tree as the tables ``image_files`` and ``label_files``."""
-    listing = materialize(list_tree(spark, root, dataset))
-    images, labels = (load_files(listing.where(kind), root) for kind in (~is_label_file(), is_label_file()))
+def read_tree(
+    spark: SparkSession, root: str, dataset: str | None = None, where: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The files that ``list_tree`` finds, as the tables ``image_files`` and ``label_files``."""
+    listing, kinds = list_tree(spark, root, dataset, where), (~is_label_file(), is_label_file())
+    images, labels = (load_files(listing.where(kind), root, bool(dataset)) for kind in kinds)
     return as_image_files(images), as_label_files(labels)
 
 
@@ -120,23 +78,23 @@ def as_label_files(files: DataFrame) -> DataFrame:
 def write_tree(files: DataFrame, root: str) -> None:
     """Write ``file_bytes`` to ``<root>/<dataset>/<file_path>``; null content makes no file.
 
-    Paths must be distinct. Writing a file again is harmless, so tasks can be repeated.
+    Paths must be distinct. A file appears, or replaces an older one, only as a whole.
     """
+    spark = files.sparkSession
+    writer = files.select(*PATH, "file_bytes").write.format(register_source(spark, FileTree))
+    writer.mode("append").save(qualified(spark, root))
+
+
+def set_aside(files: DataFrame, root: str) -> None:
+    """Take files out of a tree without destroying them: they are kept in a new folder of ``.tallyframe/retired``."""
     root = qualified(files.sparkSession, root)
+    archive = f"{RESERVED}/retired/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+
+    def retire(dataset: str, file_path: str) -> None:
+        (file_system, base), path = open_root(root), path_in_tree(dataset, file_path)
+        file_system.create_dir(posixpath.dirname(f"{base}/{archive}/{path}"))
+        # An earlier attempt of this task may have moved the file already.
+        with suppress(FileNotFoundError):
+            file_system.move(f"{base}/{path}", f"{base}/{archive}/{path}")
 
-    def save(dataset: str, file_path: str, content: bytes) -> dict:
-        file_system, base = open_root(root)
-        relative = f"{dataset}/{file_path}"
-        if {"", ".", ".."} & set(relative.split("/")):
-            raise ValueError(f"{relative!r} is not a plain path below the root.")
-        file_system.create_dir(posixpath.dirname(f"{base}/{relative}"))
-        with file_system.open_output_stream(f"{base}/{relative}", compression=None) as stream:
-            stream.write(content)
-        return {"saved": True}
-
-    file_system, base = open_root(root)
-    file_system.create_dir(base)
-    columns = ["dataset", "file_path", "file_bytes"]
-    present = files.where("file_bytes IS NOT NULL").select(columns)
-    saved = map_rows(present, each_row(save), reads=columns, adds="saved boolean", drops=columns)
-    saved.write.format("noop").mode("append").save()
+    for_each_row(spread(files.select(PATH), *PATH), retire)
