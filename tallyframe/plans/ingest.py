@@ -1,62 +1,67 @@
-"""Keeping a table of files in step with a folder tree."""
+"""Keeping a table of files in step with a folder tree.
+
+Each load appends its files to a Parquet table as a partition ``load_no``, and a file's newest row is its current one.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyframe.functions import paths
-from tallyframe.runtime import broadcast_if_small, fits_broadcast, materialize
-from tallyframe.sources.folders import list_tree, load_files
-from tallyframe.sources.keyed import KeyedTable
+from tallyframe.runtime import broadcast_if_small, materialize
+from tallyframe.sources.folders import PATH, list_tree, load_files
+from tallyframe.sources.sinks import PICTURE_OPTIONS, read_if_present
 
-_SCHEMA = (
+_FILE = (
     "dataset string, file_path string, layout string, byte_count bigint, file_sha256 string, "
     "modified_ns bigint, file_bytes binary"
 )
 
 
-class FileTable(KeyedTable):
-    """A keyed table whose rows hold whole files. Versions are resolved on the keys alone.
-
-    The few rows that a later load has replaced are filtered out where they are read. Only when they have become
-    too many to broadcast is the table written anew.
-    """
-
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        replaced = materialize(self._replaced(rows))
-        return rows.join(broadcast_if_small(replaced, replaced.count()), [*self.keys, "version"], "anti")
-
-    def _needs_snapshot(self, version: int) -> bool:
-        return not fits_broadcast(self._replaced(self._scan(self._current_folders())).count())
-
-    def _replaced(self, rows: DataFrame) -> DataFrame:
-        newest = F.max("version").over(Window.partitionBy(*self.keys)).alias("newest")
-        return rows.select(*self.keys, "version", newest).where("version < newest").drop("newest")
-
-
-def file_table(spark: SparkSession, path: str) -> FileTable:
-    """The table that ``ingest_folders`` maintains."""
-    return FileTable(spark, path, _SCHEMA, ("dataset", "file_path"))
-
-
 def ingest_folders(spark: SparkSession, root: str, target: str, dataset: str | None = None) -> DataFrame:
-    """Merge the new and changed files of a tree into the table at ``target``, and return that table.
+    """Add the new and changed files of a tree to the table at ``target``, and return its ``ingested_files``.
 
-    Only files whose size or modification time differs from the table's are read, and without any
-    nothing is written. Files that have left the tree stay in the table.
+    Only files whose size or modification time differs from the table's are read, and without any nothing is written.
+    Files that have left the tree stay in the table. Those that cannot be opened are tried again by the next load.
     """
-    table = file_table(spark, target)
-    unseen = list_tree(spark, root, dataset).join(table.read(), [*table.keys, "byte_count", "modified_ns"], "anti")
-    changed = materialize(unseen)
+    known = _with_newest_load(_loads(spark, target)).where("load_no = newest")
+    changed = materialize(list_tree(spark, root, dataset).join(known, [*PATH, "byte_count", "modified_ns"], "anti"))
     if not changed.isEmpty():
-        loaded = load_files(changed, root).where("file_bytes IS NOT NULL")
-        described = loaded.withColumns(
+        described = load_files(changed, root, bool(dataset)).withColumns(
             {
                 "layout": paths.layout(),
                 "byte_count": F.expr("bigint(length(file_bytes))"),
                 "file_sha256": F.sha2("file_bytes", 256),
+                "load_no": F.lit(_last_load(spark, target) + 1),
             }
         )
-        table.upsert(described, table.last_version() + 1)
-    return table.read()
+        writer = described.select(*StructType.fromDDL(_FILE).names, "load_no").write.options(**PICTURE_OPTIONS)
+        writer.parquet(target, "append", "load_no")
+    return ingested_files(spark, target)
+
+
+def ingested_files(spark: SparkSession, target: str) -> DataFrame:
+    """The current row of each file. Replaced rows are found on the paths alone; while they are few, no file moves."""
+    loads = _loads(spark, target)
+    replaced = materialize(_with_newest_load(loads).where("load_no < newest").select(*PATH, "load_no"))
+    current = loads.join(broadcast_if_small(replaced, replaced.count()), replaced.columns, "anti")
+    return current.where("byte_count IS NOT NULL").select(StructType.fromDDL(_FILE).names)
+
+
+def unopened_files(spark: SparkSession, target: str) -> DataFrame:
+    """The files that the last load found but could not open."""
+    return _loads(spark, target).where(f"load_no = {_last_load(spark, target)} AND byte_count IS NULL").select(PATH)
+
+
+def _loads(spark: SparkSession, target: str) -> DataFrame:
+    return read_if_present(spark, target, f"{_FILE}, load_no bigint")
+
+
+def _last_load(spark: SparkSession, target: str) -> int:
+    return _loads(spark, target).selectExpr("nvl(max(load_no), -1)").first()[0]
+
+
+def _with_newest_load(loads: DataFrame) -> DataFrame:
+    return loads.where("byte_count IS NOT NULL").withColumn("newest", F.max("load_no").over(Window.partitionBy(PATH)))

@@ -60,7 +60,7 @@ def stream_upsert_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_enhance_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edge maps made from arriving images, per dataset and split."""
     table = training.edge_maps(spark, scratch_folder(spark, "edges"))
-    files = Tables(spark, data_dir).stream("image_files")
+    files = Tables(spark, data_dir).balanced_stream("image_files")
     training.enhance_arrivals(files, table, _checkpoint(spark), drain=True).awaitTermination()
     return training.enhancement_progress(table.read())
 

@@ -10,11 +10,12 @@ import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tallyframe.runtime import hadoop_path, write_file
+from tallyframe.runtime import exists, hadoop_path, write_file
 
 # Parquet checks its buffers every hundred rows by default, which is too seldom for whole pictures.
 PICTURE_OPTIONS = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(32 << 20)}
@@ -59,6 +60,13 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).csv(path, header=True)
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet table, or no rows if nothing has been written there yet."""
+    if exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema).limit(0)
+
+
 @dataclass(frozen=True)
 class AppendedTable:
     """A Parquet table that a stream appends to. Spark's commit log makes each batch count exactly once."""
@@ -76,3 +84,35 @@ class AppendedTable:
     def read(self) -> DataFrame:
         """The rows of all committed batches."""
         return self.spark.read.schema(self.schema).parquet(self.path)
+
+
+@dataclass(frozen=True)
+class BatchTable:
+    """A Parquet table in which each batch of a stream has a partition, with one row for each key that it changed.
+
+    The current rows are a query over it: a key's newest row wins, unless ``combine`` gives an SQL aggregate for each
+    other column.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    keys: Sequence[str]
+    combine: Sequence[str] = ()
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Write a batch's partition, or replace it if the batch is replayed. The signature suits ``foreachBatch``."""
+        if exists(self.spark, f"{self.path}/batch_id={batch_id + 1}"):
+            raise ValueError(f"{self.path} is already past batch {batch_id}; was it written from another checkpoint?")
+        numbered = rows.select(*StructType.fromDDL(self.schema).names, F.lit(batch_id).alias("batch_id"))
+        numbered.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", "batch_id")
+
+    def read(self) -> DataFrame:
+        """The current row of each key."""
+        rows = read_if_present(self.spark, self.path, f"{self.schema}, batch_id bigint")
+        if self.combine:
+            current = rows.groupBy(*self.keys).agg(*map(F.expr, self.combine))
+        else:
+            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch_id"))
+            current = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+        return current.select(StructType.fromDDL(self.schema).names)

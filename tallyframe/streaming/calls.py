@@ -16,33 +16,33 @@ from tallyframe.functions.scalars import utc_day
 from tallyframe.operators.accuracy import ACCURACY_PCT, compare_counts, tally
 from tallyframe.operators.detections import with_direct_count
 from tallyframe.runtime import materialize
-from tallyframe.sources.keyed import KeyedTable
+from tallyframe.sources.sinks import BatchTable
 from tallyframe.streaming.control import start
 
 _OF_NEWEST = "max_by({0}, struct(called_at, call_id)) AS {0}"
 
 
 def _merge_batches(
-    calls: DataFrame, detections: DataFrame, table: KeyedTable, summarize: Callable[[DataFrame, DataFrame], DataFrame]
+    calls: DataFrame, detections: DataFrame, table: BatchTable, summarize: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> DataStreamWriter:
     """A stream-static join would scan all boxes for every batch; the batch's range of ids lets Parquet skip them."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         lowest, highest = batch.agg(F.min("call_id"), F.max("call_id")).first()
-        table.upsert(summarize(batch, detections.where(F.col("call_id").between(lowest, highest))), batch_id)
+        table.write(summarize(batch, detections.where(F.col("call_id").between(lowest, highest))), batch_id)
 
     return calls.writeStream.foreachBatch(merge)
 
 
-def latest_counts(spark: SparkSession, path: str) -> KeyedTable:
+def latest_counts(spark: SparkSession, path: str) -> BatchTable:
     """The table that ``keep_latest_counts`` maintains."""
     schema = "image_id bigint, model_name string, call_id bigint, called_at timestamp, total_pipe bigint, calls bigint"
     combine = [*map(_OF_NEWEST.format, ["call_id", "called_at", "total_pipe"]), "sum(calls) AS calls"]
-    return KeyedTable(spark, path, schema, ["image_id", "model_name"], combine)
+    return BatchTable(spark, path, schema, ["image_id", "model_name"], combine)
 
 
 def keep_latest_counts(
-    calls: DataFrame, detections: DataFrame, table: KeyedTable, checkpoint: str, drain: bool = False
+    calls: DataFrame, detections: DataFrame, table: BatchTable, checkpoint: str, drain: bool = False
 ) -> StreamingQuery:
     """Keep each image's count from each model's newest call, and the number of those calls."""
 
@@ -53,15 +53,15 @@ def keep_latest_counts(
     return start(_merge_batches(calls, detections, table, summarize), checkpoint, drain)
 
 
-def daily_accuracy(spark: SparkSession, path: str) -> KeyedTable:
+def daily_accuracy(spark: SparkSession, path: str) -> BatchTable:
     """The table that ``keep_daily_accuracy`` maintains."""
     schema = "model_name string, call_day date, total bigint, correct bigint, accuracy_pct double"
     combine = ["sum(total) AS total", "sum(correct) AS correct", "100 * sum(correct) / sum(total) AS accuracy_pct"]
-    return KeyedTable(spark, path, schema, ["model_name", "call_day"], combine)
+    return BatchTable(spark, path, schema, ["model_name", "call_day"], combine)
 
 
 def keep_daily_accuracy(
-    calls: DataFrame, detections: DataFrame, truth: DataFrame, table: KeyedTable, checkpoint: str, drain: bool = False
+    calls: DataFrame, detections: DataFrame, truth: DataFrame, table: BatchTable, checkpoint: str, drain: bool = False
 ) -> StreamingQuery:
     """Keep each model's exact-count accuracy per UTC day. ``truth``, from ``direct_truth``, is read at the start."""
     truth = materialize(truth)

@@ -15,8 +15,7 @@ from tallyframe.kernels.codec import DEFAULT_CODEC, Codec
 from tallyframe.models.base import Detector
 from tallyframe.operators import messages
 from tallyframe.operators.messages import RECORD
-from tallyframe.sources.keyed import KeyedTable
-from tallyframe.sources.sinks import AppendedTable
+from tallyframe.sources.sinks import AppendedTable, BatchTable
 from tallyframe.sources.topics import ResponseSink
 from tallyframe.streaming.control import start
 from tallyframe.streaming.deliveries import first_deliveries
@@ -56,15 +55,15 @@ def isolate_failures(
     return start(table.writer(messages.answer_requests(requests, detector, echo=False, codec=codec)), checkpoint, drain)
 
 
-def hourly_totals(spark: SparkSession, path: str) -> KeyedTable:
+def hourly_totals(spark: SparkSession, path: str) -> BatchTable:
     """The table that ``keep_hourly_totals`` maintains."""
     schema = "hour_start timestamp, records bigint, dropped bigint, successes bigint, errors bigint, pipes bigint"
-    return KeyedTable(spark, path, schema, ["hour_start"])
+    return BatchTable(spark, path, schema, ["hour_start"])
 
 
 def keep_hourly_totals(
     records: DataFrame,
-    table: KeyedTable,
+    table: BatchTable,
     checkpoint: str,
     detector: Detector,
     codec: Codec = DEFAULT_CODEC,
@@ -83,21 +82,21 @@ def keep_hourly_totals(
             F.expr("nvl(sum(total_pipe), 0) AS pipes"),
         )
     )
-    return start(totals.writeStream.outputMode("update").foreachBatch(table.upsert), checkpoint, drain)
+    return start(totals.writeStream.outputMode("update").foreachBatch(table.write), checkpoint, drain)
 
 
-def current_answers(spark: SparkSession, path: str) -> KeyedTable:
+def current_answers(spark: SparkSession, path: str) -> BatchTable:
     """The table that ``keep_current_answers`` maintains."""
     schema = (
         "request_id string, msg_partition int, msg_offset bigint, sent_at timestamp, status string, "
         "total_pipe int, attempts bigint"
     )
-    return KeyedTable(spark, path, schema, ["request_id"])
+    return BatchTable(spark, path, schema, ["request_id"])
 
 
 def keep_current_answers(
     records: DataFrame,
-    table: KeyedTable,
+    table: BatchTable,
     checkpoint: str,
     detector: Detector,
     codec: Codec = DEFAULT_CODEC,
@@ -110,4 +109,4 @@ def keep_current_answers(
     )
     newest = F.max(F.struct("sent_at", *RECORD, "status", "total_pipe")).alias("newest")
     current = answers.groupBy("request_id").agg(newest, F.expr("count(*) AS attempts")).select("*", "newest.*")
-    return start(current.writeStream.outputMode("update").foreachBatch(table.upsert), checkpoint, drain)
+    return start(current.writeStream.outputMode("update").foreachBatch(table.write), checkpoint, drain)

@@ -11,9 +11,7 @@ from tallyframe.functions.scalars import is_finite
 from tallyframe.kernels.codec import DEFAULT_CODEC, Codec
 from tallyframe.operators.catalog import with_split
 from tallyframe.operators.pictures import Deliver, enhance_edges
-from tallyframe.runtime import spread
-from tallyframe.sources.keyed import KeyedTable
-from tallyframe.sources.sinks import AppendedTable
+from tallyframe.sources.sinks import AppendedTable, BatchTable
 from tallyframe.streaming.control import start
 from tallyframe.streaming.deliveries import first_deliveries
 
@@ -30,8 +28,8 @@ def edge_maps(spark: SparkSession, path: str) -> AppendedTable:
 def enhance_arrivals(
     files: DataFrame, table: AppendedTable, checkpoint: str, codec: Codec = DEFAULT_CODEC, drain: bool = False
 ) -> StreamingQuery:
-    """Append the edge map of each image that arrives in a split."""
-    images = spread(with_split(files.where(paths.for_enhancement())), "image_id")
+    """Append the edge map of each image that arrives in a split, without a shuffle or any state."""
+    images = with_split(files.where(paths.for_enhancement()))
     enhanced = enhance_edges(images, deliver=Deliver.FILE, codec=codec).withColumnRenamed("out_bytes", "file_bytes")
     return start(table.writer(enhanced), checkpoint, drain)
 
@@ -46,14 +44,14 @@ def enhancement_progress(maps: DataFrame) -> DataFrame:
     )
 
 
-def best_checkpoints(spark: SparkSession, path: str) -> KeyedTable:
+def best_checkpoints(spark: SparkSession, path: str) -> BatchTable:
     """The table that ``keep_best_checkpoints`` maintains."""
     schema = "run_id bigint, epochs bigint, last_epoch int, best_epoch_no int, best_val_loss double"
-    return KeyedTable(spark, path, schema, ["run_id"])
+    return BatchTable(spark, path, schema, ["run_id"])
 
 
 def keep_best_checkpoints(
-    reports: DataFrame, table: KeyedTable, checkpoint: str, drain: bool = False
+    reports: DataFrame, table: BatchTable, checkpoint: str, drain: bool = False
 ) -> StreamingQuery:
     """Keep each segmenter run's length and its epoch of lowest validation loss, the earliest on a tie."""
     best = F.min(F.when(is_finite("val_loss"), F.struct("val_loss", "epoch_no"))).alias("best")
@@ -63,4 +61,4 @@ def keep_best_checkpoints(
         .agg(F.expr("count(*) AS epochs"), F.expr("max(epoch_no) AS last_epoch"), best)
         .selectExpr("*", "best.epoch_no AS best_epoch_no", "best.val_loss AS best_val_loss")
     )
-    return start(runs.writeStream.outputMode("update").foreachBatch(table.upsert), checkpoint, drain)
+    return start(runs.writeStream.outputMode("update").foreachBatch(table.write), checkpoint, drain)

@@ -1,11 +1,16 @@
 """Real folder trees: reading, writing and ingesting them."""
 
+import os
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.datasource import EqualTo, In, StringStartsWith
 
-from tallyframe.plans.ingest import file_table, ingest_folders
-from tallyframe.sources.folders import read_tree, write_tree
+from tallyframe.plans import ingest
+from tallyframe.plans.ingest import ingest_folders, unopened_files
+from tallyframe.sources import trees
+from tallyframe.sources.folders import list_tree, read_tree, write_tree
 from tests.support import assert_same_rows
 
 FILES = {
@@ -42,7 +47,7 @@ def test_a_tree_survives_being_written_and_read(spark, tmp_path):
 def test_paths_from_the_data_cannot_leave_the_root(spark, tmp_path):
     with pytest.raises(Exception, match="not a plain path"):
         write_tree(as_table(spark, {("yard", "../../escaped"): b""}), f"{tmp_path}/tree")
-    assert not (tmp_path / "escaped").exists()
+    assert [path.name for path in tmp_path.rglob("*")] == ["tree"]
 
 
 def test_ingestion_merges_only_what_is_new_or_changed(spark, tmp_path):
@@ -59,5 +64,94 @@ def test_ingestion_merges_only_what_is_new_or_changed(spark, tmp_path):
         for (key, content), layout in zip(FILES.items(), LAYOUTS)
     ]
     assert_same_rows(table, expected)
-    assert file_table(spark, target).last_version() == 1
-    assert spark.read.parquet(f"{target}/kind=changes/version=1").count() == len(FILES) - 1
+    assert_same_rows(spark.read.parquet(target).groupBy("load_no").count(), [(0, 2), (1, len(FILES) - 1)])
+
+
+def test_a_file_that_vanishes_during_ingestion_is_reported(spark, tmp_path, monkeypatch):
+    def list_then_lose_a_file(*arguments):
+        listing = list_tree(*arguments)
+        (tmp_path / "tree/_quay [7]/top.TXT").unlink()
+        return listing
+
+    lay_out(tmp_path / "tree", FILES)
+    monkeypatch.setattr(ingest, "list_tree", list_then_lose_a_file)
+    assert ingest_folders(spark, f"{tmp_path}/tree", f"{tmp_path}/table").count() == len(FILES) - 1
+    assert_same_rows(unopened_files(spark, f"{tmp_path}/table"), [("_quay [7]", "top.TXT")])
+
+
+def read_without_spark(root, filters=(), **options):
+    """The datasets and paths that each task of the source would find."""
+    reader = trees.TreeReader({"path": str(root), **options})
+    reader.pushFilters(list(filters))
+    rows = ([row for batch in reader.read(task) for row in batch.to_pylist()] for task in reader.partitions())
+    return [[(row["dataset"], row["file_path"]) for row in task] for task in rows]
+
+
+@pytest.mark.parametrize(
+    ("filters", "folders"),
+    [
+        ([EqualTo(("dataset",), "yard"), In(("top_folder",), ("Train", "gone", "..", None))], {"yard/Train"}),
+        ([StringStartsWith(("file_path",), "train/im")], {".", "yard", "_quay [7]", "yard/train", "yard/train/images"}),
+        ([EqualTo(("dataset",), "yard"), EqualTo(("dataset",), "_quay [7]")], set()),
+    ],
+)
+def test_filters_leave_other_folders_unlisted(tmp_path, monkeypatch, filters, folders):
+    def noting(path, scan=os.scandir):
+        entries = scan(path)
+        listed.add(os.path.relpath(path, tmp_path))
+        return entries
+
+    lay_out(tmp_path, FILES)
+    listed = set()
+    monkeypatch.setattr(os, "scandir", noting)
+    read_without_spark(tmp_path, filters)
+    assert listed == folders
+
+
+@pytest.mark.parametrize(
+    "condition",
+    [
+        "dataset = 'yard' AND top_folder IN ('train', 'Train')",
+        "top_folder = 'top.TXT'",
+        "startswith(file_path, 'type/Bore') AND byte_count > 0",
+    ],
+)
+def test_spark_pushes_its_filters_to_the_source(spark, tmp_path, condition):
+    lay_out(tmp_path, FILES)
+    expected = list_tree(spark, str(tmp_path)).where(condition).toArrow()
+    # A name that is not UTF-8 makes any listing of this folder fail.
+    lay_out(tmp_path, {("yard", os.fsdecode(b"valid/\xff")): b""})
+    assert len(expected) > 0
+    assert_same_rows(list_tree(spark, str(tmp_path), where=F.expr(condition)), expected)
+    with pytest.raises(UnicodeError):
+        read_without_spark(tmp_path)
+
+
+def test_a_large_folder_and_many_small_ones_are_shared_out(tmp_path):
+    files = {("yard", f"train/images/{'long name ' * 9}{n}.png"): b"" for n in range(2000)}
+    files |= {("yard", f"type/kind {n}/deeper/x.png"): b"" for n in range(40)}
+    lay_out(tmp_path, files)
+    tasks = read_without_spark(tmp_path, tasks="4", lane_bytes="8192")
+    assert sorted(file for task in tasks for file in task) == sorted(files)
+    assert len(tasks) == 4 and max(map(len, tasks)) < len(files) / 3
+
+
+def test_a_store_that_is_not_mounted_gives_the_same_files(tmp_path, monkeypatch):
+    lay_out(tmp_path, FILES | {(".tallyframe", "ledger/part"): b""})
+    monkeypatch.setattr(trees, "is_mounted", lambda uri: False)
+    assert sorted(file for task in read_without_spark(tmp_path, tasks="3") for file in task) == sorted(FILES)
+
+
+def test_a_missing_root_is_an_error(spark, tmp_path):
+    with pytest.raises(Exception, match="There is no folder"):
+        list_tree(spark, f"{tmp_path}/none")
+
+
+def test_a_task_that_fails_leaves_no_part_of_a_file(spark, tmp_path):
+    lay_out(tmp_path, {("yard", "0.png"): b"old"})
+    content = "IF(id < 10500, binary('new'), raise_error('disk full')) AS file_bytes"
+    files = spark.range(11_000, numPartitions=1).selectExpr("'yard' AS dataset", "id || '.png' AS file_path", content)
+    with pytest.raises(Exception, match="disk full"):
+        write_tree(files, str(tmp_path))
+    assert {path.name: path.read_bytes() for path in (tmp_path / "yard").iterdir()} == {"0.png": b"old"}
+    assert list_tree(spark, str(tmp_path)).count() == 1

@@ -3,7 +3,6 @@
 import time
 from collections import Counter, defaultdict
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,7 +10,7 @@ from tallyframe.models.colour import ColourDetector
 from tallyframe.models.learned import RegionDetector
 from tallyframe.operators.accuracy import direct_truth
 from tallyframe.queries import files_sql, streams, streams_sql
-from tallyframe.sources.keyed import KeyedTable
+from tallyframe.sources.sinks import BatchTable
 from tallyframe.sources.tables import Tables
 from tallyframe.sources.topics import ResponseFiles
 from tallyframe.streaming import calls, requests, training
@@ -78,27 +77,6 @@ def test_stream_enhance_images(spark, folder):
     assert_same_rows(streams.stream_enhance_images(spark, folder.path), enhancement_progress(folder))
 
 
-@pytest.fixture
-def run_with_restarts(spark, odd, tmp_path):
-    """Feed a stream a table in three parts, restarting it for each, and make it replay the second batch."""
-
-    def run(name, start):
-        rows, inbox, checkpoint = odd.arrow(name), tmp_path / f"{name}.parquet", tmp_path / "checkpoint"
-        inbox.mkdir()
-        for part in (2, 0, 1):
-            pq.write_table(rows.take(list(range(part, len(rows), 3))), inbox / f"{part}.parquet")
-            start(Tables(spark, str(tmp_path)).stream(name), str(checkpoint)).awaitTermination()
-            if part == 0:
-                # As after a crash between writing a batch and recording that it is done.
-                for record in ("1", ".1.crc"):
-                    (checkpoint / "commits" / record).unlink()
-        idle = start(Tables(spark, str(tmp_path)).stream(name), str(checkpoint))
-        idle.awaitTermination()
-        assert all(progress.numInputRows == 0 for progress in idle.recentProgress)
-
-    return run
-
-
 def over_requests(job, output):
     return lambda records, checkpoint: job(records, output, checkpoint, ColourDetector(), drain=True)
 
@@ -158,9 +136,12 @@ def test_restarts_keep_best_checkpoints(spark, odd, tmp_path, run_with_restarts)
 
 def test_a_missing_model_stops_the_stream(spark, odd, tmp_path):
     records, sink = Tables(spark, odd.path).stream("count_requests"), ResponseFiles(f"{tmp_path}/out")
-    stream = requests.count_stream(records, sink, f"{tmp_path}/checkpoint", RegionDetector(f"{tmp_path}/none.npz"))
-    with pytest.raises(StreamingQueryException, match="none.npz"):
-        stream.awaitTermination(60)
+    model = RegionDetector(f"{tmp_path}/none.npz")
+    with pytest.raises(FileNotFoundError, match="none.npz"):
+        requests.count_stream(records, sink, f"{tmp_path}/checkpoint", model)
+    (tmp_path / "none.npz").write_text("Made up for the test: no weights.")
+    with pytest.raises(StreamingQueryException, match="could not be loaded"):
+        requests.count_stream(records, sink, f"{tmp_path}/checkpoint", model).awaitTermination(60)
     assert sink.read(spark).isEmpty()
 
 
@@ -175,12 +156,12 @@ def test_a_failing_sink_stops_the_stream(spark, odd, tmp_path):
 
 
 @pytest.mark.parametrize(("combine", "shared"), [((), 4), (["sum(amount) AS amount"], 10)])
-def test_a_keyed_table_merges_across_snapshots_and_replays(spark, tmp_path, combine, shared):
-    table = KeyedTable(spark, str(tmp_path), "name string, amount bigint", ["name"], combine, snapshot_every=2)
+def test_a_batch_table_gives_current_rows_despite_replays(spark, tmp_path, combine, shared):
+    table = BatchTable(spark, f"{tmp_path}/table", "name string, amount bigint", ["name"], combine)
     assert table.read().isEmpty()
-    for version in (0, 1, 1, 2, 2, 3, 4):
-        table.upsert(spark.createDataFrame([("shared", version), (f"own{version}", 1)], table.schema), version)
-    assert_same_rows(table.read(), [("shared", shared), *((f"own{version}", 1) for version in range(5))])
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"version=3", "version=4"}
+    for batch in (0, 1, 1, 2, 2, 3, 4):
+        table.write(spark.createDataFrame([("shared", batch), (f"own{batch}", 1)], table.schema), batch)
+    assert_same_rows(table.read(), [("shared", shared), *((f"own{batch}", 1) for batch in range(5))])
+    assert_same_rows(spark.read.parquet(table.path).groupBy("batch_id").count(), [(batch, 2) for batch in range(5)])
     with pytest.raises(ValueError, match="another checkpoint"):
-        table.upsert(table.read(), 0)
+        table.write(table.read(), 0)
