@@ -32,9 +32,9 @@ from tallyframe.operators.labels import with_label_boxes
 from tallyframe.operators.matching import match_detections, truths_in_pixels
 from tallyframe.operators.pictures import map_pictures
 from tallyframe.operators.rowwise import each_row
-from tallyframe.runtime import exists, materialize, qualified, write_file
-from tallyframe.sources.folders import read_file
+from tallyframe.runtime import exists, materialize, qualified, replace_file
 from tallyframe.sources.logs import LOG_FIELDS
+from tallyframe.sources.storage import read_file
 
 # Training ends after this many epochs without a better score, or once the loss changes by less than this share.
 DETECTOR_PATIENCE = 5
@@ -122,9 +122,9 @@ class _Run:
         self._log.append({"epoch": epoch, "seconds": time.monotonic() - self._began, **results})
         lines = [LOG_FIELDS, *([entry.get(name) for name in LOG_FIELDS] for entry in self._log)]
         text = "".join(",".join("" if value is None else str(value) for value in line) + "\n" for line in lines)
-        write_file(self.spark, f"{self._root}/results.csv", text.encode())
+        replace_file(self.spark, f"{self._root}/results.csv", text.encode())
         for name in ["best.npz", "last.npz"] if is_best else ["last.npz"]:
-            write_file(self.spark, f"{self._root}/{name}", learned.pack_weights(weights | {"epoch": epoch}))
+            replace_file(self.spark, f"{self._root}/{name}", learned.pack_weights(weights | {"epoch": epoch}))
         if is_best:
             self.best_epoch = epoch
 

@@ -32,7 +32,7 @@ from tallyframe.operators.masks import cell_scores
 from tallyframe.operators.pictures import map_pictures
 from tallyframe.operators.rowwise import each_row
 from tallyframe.plans.datasets import import_annotations
-from tallyframe.runtime import qualified, write_file
+from tallyframe.runtime import qualified, replace_file
 from tallyframe.sources.sinks import write_csv
 
 # Each colour counts as having this many more pixels of every label, which keeps rare colours modest.
@@ -61,13 +61,13 @@ def train_segmenter(
         write_csv(spark.createDataFrame(pa.Table.from_pylist(log, _LOG)).coalesce(1), f"{target}/log")
         best = np.argmin([entry["val_loss" if len(valid[0]) else "loss"] for entry in log])
         model = PixelClassifier(qualified(spark, f"{target}/best.npz"))
-        write_file(spark, model.path, pack_weights(history[best][0]))
+        replace_file(spark, model.path, pack_weights(history[best][0]))
     return score_segmenter(annotated.where("split_name = 'valid'"), model, codec)
 
 
 def score_segmenter(annotated: DataFrame, segmenter: Segmenter | None, codec: Codec = DEFAULT_CODEC) -> DataFrame:
     """Each readable picture's foreground, and the segmenter's wrong pixels and mean cross-entropy on it."""
-    segment = Scorer(segmenter, Segmenter) if segmenter else None
+    segment = Scorer(segmenter, Segmenter, annotated.sparkSession) if segmenter else None
     size = segmenter.input_size if segmenter else SEGMENTER_SIZE
 
     def score(batch: Sequence[tuple]) -> list[dict]:

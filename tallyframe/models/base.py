@@ -1,23 +1,30 @@
 """What jobs expect of a model.
 
 A model is a small, picklable description, such as the path of its weights. Each Python worker loads
-it once and keeps it for later tasks.
+it once and keeps it for later tasks. A job freezes the weights when it starts, so all its tasks use one version.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
 from functools import lru_cache
-from typing import NamedTuple
+from typing import NamedTuple, Self
 from uuid import uuid4
 
 import numpy as np
 from pyspark import cloudpickle
+from pyspark.sql import SparkSession
 
 from tallyframe.defaults import SEGMENTER_SIZE
 from tallyframe.kernels.canvas import resize
 from tallyframe.kernels.codec import swap_channels
+from tallyframe.models.weights import WeightsFile, ship_weights
+
+
+class ModelUnavailableError(RuntimeError):
+    """A model could not be loaded. Unlike a failure on one picture, this stops every job."""
 
 
 class Detections(NamedTuple):
@@ -28,7 +35,25 @@ class Detections(NamedTuple):
     corners: np.ndarray
 
 
-class Detector(ABC):
+class Model(ABC):
+    """What detectors and segmenters have in common."""
+
+    def pinned(self, spark: SparkSession) -> Self:
+        """This model in a form that no longer depends on files which can change."""
+        return self
+
+
+@dataclass(frozen=True)
+class StoredModel(Model):
+    """A model whose weights lie at ``path``. Its ``load`` reads them with ``weights_bytes``."""
+
+    path: WeightsFile
+
+    def pinned(self, spark: SparkSession) -> Self:
+        return replace(self, path=ship_weights(spark, self.path))
+
+
+class Detector(Model):
     """Finds boxes in ``uint8`` pictures of any size, whose channels come in ``channel_order``."""
 
     channel_order = "BGR"
@@ -38,7 +63,7 @@ class Detector(ABC):
         """A function from a batch of pictures to their boxes. Raise if the model is not available."""
 
 
-class Segmenter(ABC):
+class Segmenter(Model):
     """Gives label probabilities for square inputs with values from 0 to 1."""
 
     channel_order = "RGB"
@@ -51,13 +76,16 @@ class Segmenter(ABC):
 
 
 class Scorer:
-    """A model on its way to the executors. It takes pictures as they are stored and prepares them."""
+    """A model on its way to the executors. It takes pictures as they are stored and prepares them.
+
+    With a session, the model's weights are frozen and shipped; without one it is for use in this process.
+    """
 
-    def __init__(self, model: Detector | Segmenter, kind: type):
+    def __init__(self, model: Detector | Segmenter, kind: type, spark: SparkSession | None = None):
         if not isinstance(model, kind):
             raise TypeError(f"This job needs a {kind.__name__}, but got {model!r}.")
-        self._pickled = cloudpickle.dumps(model)
-        # Weights can change under the same path, so a later job does not reuse this one's copy.
+        self._pickled = cloudpickle.dumps(model.pinned(spark) if spark else model)
+        # A model may read files of its own, so a later job does not reuse this one's copy.
         self._job = uuid4().hex
 
     def load(self) -> tuple[Detector | Segmenter, Callable]:
@@ -74,8 +102,12 @@ class Scorer:
 
 @lru_cache(maxsize=4)
 def _load(job: str, pickled: bytes) -> tuple[Detector | Segmenter, Callable]:
-    model = cloudpickle.loads(pickled)
-    return model, model.load()
+    try:
+        model = cloudpickle.loads(pickled)
+        in_order(np.zeros((1, 1, 3)), model.channel_order)
+        return model, model.load()
+    except Exception as error:
+        raise ModelUnavailableError(f"The model could not be loaded: {error}") from error
 
 
 def in_order(picture: np.ndarray, channel_order: str) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Models without weights, for pipes whose caps are colour-coded by kind.
+"""Models that need no training, for pipes whose caps are colour-coded by kind.
 
 They make every job runnable out of the box and give trained models a baseline to beat.
 """
@@ -10,7 +10,8 @@ from dataclasses import dataclass
 import numpy as np
 
 from tallyframe.kernels.regions import connected_runs
-from tallyframe.models.base import Detections, Detector, Segmenter
+from tallyframe.models.base import Detections, Detector, Segmenter, StoredModel
+from tallyframe.models.weights import weights_bytes
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,13 @@ class ColourDetector(Detector):
         return Detections(*(field[pixels >= self.min_pixels] for field in found))
 
 
+class LevelDetector(StoredModel, Detector):
+    """A ``ColourDetector`` whose level is the one number in a weights file."""
+
+    def load(self):
+        return ColourDetector(int(weights_bytes(self.path))).load()
+
+
 class ColourSegmenter(Segmenter):
     """Reads red, green and blue as the chances of the three bits of a pixel's label."""
 

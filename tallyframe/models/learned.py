@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import io
-from dataclasses import dataclass
 
 import numpy as np
 
 from tallyframe.defaults import CASCADE_IOU
 from tallyframe.kernels import graphs
 from tallyframe.kernels.regions import inscribed_discs
-from tallyframe.models.base import Detections, Detector, Segmenter
+from tallyframe.models.base import Detections, Detector, Segmenter, StoredModel
 from tallyframe.models.colour import ColourDetector
-from tallyframe.sources.folders import read_file
+from tallyframe.models.weights import WeightsFile, weights_bytes
 
 Weights = dict[str, np.ndarray]
 
@@ -38,9 +37,9 @@ def pack_weights(weights: Weights) -> bytes:
     return content.getvalue()
 
 
-def read_weights(path: str) -> Weights:
+def read_weights(path: WeightsFile) -> Weights:
     """The arrays of a weights file."""
-    return dict(np.load(io.BytesIO(read_file(path)), allow_pickle=False))
+    return dict(np.load(io.BytesIO(weights_bytes(path)), allow_pickle=False))
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
@@ -68,12 +67,9 @@ def context_probabilities(weights: Weights, contexts: np.ndarray) -> np.ndarray:
     return softmax(weights["own"][contexts // COLOURS] + weights["around"][contexts % COLOURS])
 
 
-@dataclass(frozen=True)
-class PixelClassifier(Segmenter):
+class PixelClassifier(StoredModel, Segmenter):
     """Softmax regression on the colour of a pixel and of its surroundings. Channel 0 is background."""
 
-    path: str
-
     def load(self):
         weights = {name: table.astype(np.float32) for name, table in read_weights(self.path).items()}
         probabilities = context_probabilities(weights, np.arange(COLOURS**2))
@@ -119,12 +115,9 @@ def judge_regions(weights: Weights, corners: np.ndarray, features: np.ndarray) -
     return Detections(weights["class_ids"][of_kinds.argmax(axis=1)], of_kinds.max(axis=1), corrected)
 
 
-@dataclass(frozen=True)
-class RegionDetector(Detector):
+class RegionDetector(StoredModel, Detector):
     """Two stages: regions are proposed, then a linear head classifies them and corrects their boxes."""
 
-    path: str
-
     def load(self):
         weights = read_weights(self.path)
         return lambda pictures: [judge_regions(weights, *propose_regions(picture)) for picture in pictures]

@@ -10,30 +10,29 @@ from pyspark import TaskContext
 
 from tallyframe.defaults import DETECTOR_IOU, DETECTOR_SIZE, SEGMENTER_SIZE
 from tallyframe.kernels import canvas, graphs
-from tallyframe.models.base import Detections, Detector, Segmenter
-from tallyframe.sources.folders import read_file
+from tallyframe.models.base import Detections, Detector, Segmenter, StoredModel
+from tallyframe.models.weights import WeightsFile, weights_bytes
 
 
-def _network(path: str):
+def _network(path: WeightsFile):
     """The network at ``path`` as a function of one input, using as many threads as the task has cores."""
     runtime = import_module("onnxruntime")
     options = runtime.SessionOptions()
     task = TaskContext.get()
     options.intra_op_num_threads = task.cpus() if task else 1
-    session = runtime.InferenceSession(read_file(path), options, providers=runtime.get_available_providers())
+    session = runtime.InferenceSession(weights_bytes(path), options, providers=runtime.get_available_providers())
     name = session.get_inputs()[0].name
     return lambda values: session.run(None, {name: values[None]})[0][0]
 
 
 @dataclass(frozen=True)
-class OnnxDetector(Detector):
+class OnnxDetector(StoredModel, Detector):
     """A single-stage detector from 1 x 3 x size x size to 1 x (cx, cy, w, h, class scores) x candidates.
 
     Pictures are padded to a square. Candidates above ``min_confidence`` are cleaned up by suppression
     within each class. All survivors are returned unless ``max_detections`` is given.
     """
 
-    path: str
     input_size: int = DETECTOR_SIZE
     min_confidence: float = 0.25
     iou: float = DETECTOR_IOU
@@ -62,10 +61,9 @@ class OnnxDetector(Detector):
 
 
 @dataclass(frozen=True)
-class OnnxSegmenter(Segmenter):
+class OnnxSegmenter(StoredModel, Segmenter):
     """A segmentation network from 1 x size x size x 3 to 1 x size x size x labels."""
 
-    path: str
     input_size: int = SEGMENTER_SIZE
     channel_order: str = "RGB"
 

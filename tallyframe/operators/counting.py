@@ -85,7 +85,8 @@ def count_cascade(
     codec: Codec = DEFAULT_CODEC,
 ) -> DataFrame:
     """Add the region of interest, the surviving ``boxes`` within it, and the counts of ``with_fallback``."""
-    segment, detect, foreground = Scorer(segmenter, Segmenter), Scorer(detector, Detector), settings.foreground
+    segment, detect = Scorer(segmenter, Segmenter, rows.sparkSession), Scorer(detector, Detector, rows.sparkSession)
+    foreground = settings.foreground
 
     def score(batch: Sequence[tuple]) -> list[dict]:
         pictures = [picture for (picture,) in batch]

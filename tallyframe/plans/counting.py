@@ -86,6 +86,7 @@ def preview_detections(files: DataFrame, target: str, detector: Detector, codec:
 
 def count_brightened(files: DataFrame, target: str, detector: Detector, codec: Codec = DEFAULT_CODEC) -> DataFrame:
     """Count each picture before and after evening out its lighting; ``previews`` gets the latter, framed."""
+    detector = detector.pinned(files.sparkSession)
     plain = detect_objects(files.select(*FILE, "file_bytes"), detector, deliver=Deliver.PIXELS, codec=codec)
     plain = plain.where("readable").select(*FILE, "image", F.size("boxes").alias("plain_count"))
     bright = detect_objects(plain, detector, brighten, Deliver.PIXELS).withColumn("bright_count", F.size("boxes"))
