@@ -30,23 +30,24 @@ def detect_objects(
     deliver: Deliver = Deliver.NOTHING,
     codec: Codec = DEFAULT_CODEC,
     with_size: bool = False,
+    isolate: bool = False,
 ) -> DataFrame:
     """Add all ``boxes`` that the detector finds in each picture, after ``prepare`` if given.
 
     The picture that is delivered is the one that the detector saw. ``with_size`` adds its ``img_width`` and
-    ``img_height``.
+    ``img_height``. With ``isolate``, a picture on which the detector fails gets a ``failure`` in place of boxes.
     """
-    score = Scorer(detector, Detector)
+    score = Scorer(detector, Detector, rows.sparkSession)
 
     def detect(batch: Sequence[tuple]) -> list[dict]:
         pictures = [prepare(picture) if prepare else picture for (picture,) in batch]
         return [
             {"picture": picture, "boxes": to_boxes(found), "img_width": picture.shape[1], "img_height": len(picture)}
-            for picture, found in zip(pictures, score(pictures))
+            for picture, found in zip(pictures, score(pictures), strict=True)
         ]
 
     adds = f"boxes {BOXES}" + (", img_width int, img_height int" if with_size else "")
-    return map_pictures(rows, detect, adds, deliver=deliver, codec=codec)
+    return map_pictures(rows, detect, adds, deliver=deliver, codec=codec, isolate=isolate)
 
 
 def _label_shares(probs: np.ndarray) -> Iterator[tuple[int, int, float]]:
@@ -63,7 +64,7 @@ def segment_images(rows: DataFrame, segmenter: Segmenter, codec: Codec = DEFAULT
 
     The whole map is added too, in the columns of ``softmax_maps``.
     """
-    score = Scorer(segmenter, Segmenter)
+    score = Scorer(segmenter, Segmenter, rows.sparkSession)
 
     def summarize(picture: np.ndarray, probs: np.ndarray) -> dict:
         return {

@@ -5,6 +5,7 @@ A request is a JSON object whose ``image`` holds an image file in base64.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -28,6 +29,8 @@ ERROR_MESSAGES = {
     "not_string": "The value of 'image' is not a string.",
     "bad_base64": "The value of 'image' is not valid base64.",
     "bad_image": "The image file is damaged or in an unsupported format.",
+    "too_large": "There was not enough memory to decode the image.",
+    "model_error": "The image could not be counted.",
 }
 
 _VERDICT = r"""
@@ -39,6 +42,12 @@ _VERDICT = r"""
     END
 """
 
+_CAUSE = """
+    CASE WHEN failure IS NOT NULL THEN IF(readable, 'model_error', 'too_large')
+         WHEN NOT readable THEN nvl(cause, 'bad_image')
+    END
+"""
+
 
 def distinct_records(records: DataFrame) -> DataFrame:
     """Each stored record once, however often it was delivered. For streams there is ``first_deliveries``."""
@@ -75,19 +84,23 @@ def answer_requests(
 ) -> DataFrame:
     """Count all boxes in each untouched picture: ``status``, then ``total_pipe`` or the error's ``cause``.
 
+    Whatever goes wrong with one picture, in the model too, becomes its ``error_message`` and leaves the others alone.
     ``echo`` adds the picture, encoded anew, as ``out_image``.
     """
     typed = requests.withColumn("cause", F.expr("IF(image_text IS NULL, 'not_string', NULL)"))
     payloads = extract_payloads(typed, strip_header=False).drop("had_header")
     payloads = payloads.withColumn("cause", F.expr("nvl(cause, IF(file_bytes IS NULL, 'bad_base64', NULL))"))
-    detected = detect_objects(payloads, detector, deliver=Deliver.FILE if echo else Deliver.NOTHING, codec=codec)
-    answers = detected.withColumns(
+    deliver = Deliver.FILE if echo else Deliver.NOTHING
+    detected = detect_objects(payloads, detector, deliver=deliver, codec=codec, isolate=True)
+    messages = F.create_map(*(F.lit(text) for entry in ERROR_MESSAGES.items() for text in entry))
+    answers = detected.withColumn("cause", F.expr(_CAUSE)).withColumns(
         {
-            "status": F.expr("IF(readable, 'success', 'error')"),
+            "status": F.expr("IF(cause IS NULL, 'success', 'error')"),
             "total_pipe": F.array_size("boxes"),
-            "cause": F.expr("IF(readable, NULL, nvl(cause, 'bad_image'))"),
+            "error_message": F.when(F.isnotnull("cause"), F.concat_ws(" ", messages[F.col("cause")], "failure")),
         }
-    ).drop("readable", "boxes", "out_sha256")
+    )
+    answers = answers.drop("readable", "boxes", "out_sha256", "failure")
     return with_base64(answers) if echo else answers
 
 
@@ -97,16 +110,21 @@ def build_responses(answers: DataFrame, clock: datetime | None = None) -> DataFr
     The time is ``clock``, or else that of the running batch.
     """
     now = F.lit(clock.replace(tzinfo=None).isoformat()).cast("timestamp_ntz") if clock else F.current_timestamp()
-    messages = F.create_map(*(F.lit(text) for entry in ERROR_MESSAGES.items() for text in entry))
-    timed = answers.withColumns(
-        {"processed_time": F.date_format(now, TIME_FORMAT), "error_message": messages[F.col("cause")]}
-    )
-    return timed.withColumn("response", F.to_json(F.struct(*RESPONSE_FIELDS), {"ignoreNullFields": "true"}))
+    return with_response_line(answers.withColumn("processed_time", F.date_format(now, TIME_FORMAT)))
+
+
+def with_response_line(responses: DataFrame) -> DataFrame:
+    """Add ``response`` to rows that have all ``RESPONSE_FIELDS``."""
+    return responses.withColumn("response", F.to_json(F.struct(*RESPONSE_FIELDS), {"ignoreNullFields": "true"}))
 
 
 def respond(
-    records: DataFrame, detector: Detector, codec: Codec = DEFAULT_CODEC, clock: datetime | None = None
+    records: DataFrame,
+    detector: Detector,
+    codec: Codec = DEFAULT_CODEC,
+    clock: datetime | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """One response for each record that is a request."""
-    requests = accepted_requests(records).select(*RECORD, "request_id", "image_text")
+    """One response for each record that is a request, with the record's columns that ``carry`` names."""
+    requests = accepted_requests(records).select(*RECORD, *carry, "request_id", "image_text")
     return build_responses(answer_requests(requests, detector, codec=codec), clock)

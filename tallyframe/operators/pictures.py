@@ -7,7 +7,7 @@ image source. It decodes, works and encodes within one stage, carries all other
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from enum import Enum
 from hashlib import sha256
 
@@ -20,6 +20,7 @@ from tallyframe.functions.encoding import to_base64
 from tallyframe.kernels import canvas, enhance
 from tallyframe.kernels.codec import DEFAULT_CODEC, Codec
 from tallyframe.models.base import in_order, unit_scale
+from tallyframe.operators import batching
 from tallyframe.operators.rowwise import BatchWork, each_row, map_rows
 
 # Bytes row by row, in B, G, R order or gray. The names are those of Spark's image source.
@@ -59,22 +60,42 @@ def map_pictures(
     reads: Sequence[str] = (),
     deliver: Deliver = Deliver.NOTHING,
     codec: Codec = DEFAULT_CODEC,
+    isolate: bool = False,
 ) -> DataFrame:
     """Like ``map_rows``, for the readable rows, with the pixels as the first value of each tuple.
 
-    ``work`` returns the picture that it makes under the key ``picture``.
+    ``work`` returns the picture that it makes under the key ``picture``. It gets only as many pictures at once as
+    stay within ``PIXELS_AT_ONCE``. With ``isolate``, a picture that is too large to decode, or that makes the work
+    fail, gets null results and a ``failure`` instead of stopping the job.
     """
-    source = "image" if "image" in rows.columns else "file_bytes"
+    source, budget = "image" if "image" in rows.columns else "file_bytes", batching.PIXELS_AT_ONCE
+
+    def finish(group: Sequence[tuple]) -> list[dict]:
+        results = [result for _, result in zip(group, work(group), strict=True)]
+        return [one | _delivered(one.get("picture"), deliver, codec) | {"picture": None} for one in results]
+
+    complete = batching.bisecting(finish) if isolate else finish
 
     def run(batch: Sequence[tuple]) -> list[dict]:
-        decoded = [(_pixels(content, codec), *values) for content, *values in batch]
-        readable = [place for place, row in enumerate(decoded) if row[0] is not None]
-        results = [{"readable": False}] * len(batch)
-        for place, result in zip(readable, work([decoded[place] for place in readable]), strict=True):
-            results[place] = {"readable": True, **result, **_delivered(result.get("picture"), deliver, codec)}
+        results = [{"readable": False} for _ in batch]
+
+        def decoded() -> Iterator[tuple]:
+            for result, (content, *values) in zip(results, batch):
+                try:
+                    if (picture := _pixels(content, codec)) is not None:
+                        yield result, picture, *values
+                    del picture
+                except MemoryError as error:
+                    if not isolate:
+                        raise
+                    result["failure"] = batching.describe(error)
+
+        for group in batching.within_budget(decoded(), lambda row: row[1].shape[0] * row[1].shape[1], budget):
+            for place, outcome in enumerate(complete([row[1:] for row in group])):
+                group[place][0].update(outcome, readable=True)
         return results
 
-    added = ", ".join(filter(None, ["readable boolean", adds, deliver.value]))
+    added = ", ".join(filter(None, ["readable boolean", adds, deliver.value, isolate and "failure string"]))
     return map_rows(rows, run, [source, *reads], added, drops=[source])
 
 
