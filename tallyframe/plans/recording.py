@@ -10,39 +10,66 @@ from pyspark.sql.types import StructType
 
 from tallyframe.kernels.codec import DEFAULT_CODEC, Codec
 from tallyframe.models.base import Detector
-from tallyframe.operators.inference import detect_objects
-from tallyframe.runtime import broadcast_if_small, hadoop_path, select_bulky, store
+from tallyframe.operators.inference import BOXES, detect_objects
+from tallyframe.runtime import exists, hadoop_path, select_bulky
 from tallyframe.sources.sinks import claim_folder, write_table
 from tallyframe.sources.tables import SCHEMAS, Tables
 
 _CALLS, _BOXES = "detector_calls", "detections"
 
+_SCORED = (
+    "image_id bigint, dataset string, file_path string, readable boolean, img_width int, img_height int, "
+    f"boxes {BOXES}, model_name string, called_at timestamp, last_call bigint, row_id bigint"
+)
+
+# What ``monotonically_increasing_id`` is made of: the number of a partition, and a row's place in it.
+_PARTITION, _PLACE = "shiftright(row_id, 33)", f"(row_id & {2**33 - 1})"
+
 
 def record_detections(
-    files: DataFrame, target: str, detector: Detector, model_name: str, clock: datetime, codec: Codec = DEFAULT_CODEC
+    files: DataFrame,
+    target: str,
+    detector: Detector,
+    model_name: str,
+    clock: datetime,
+    codec: Codec = DEFAULT_CODEC,
+    only: DataFrame | None = None,
+    max_boxes: int | None = None,
 ) -> DataFrame:
-    """Add a call at ``clock``, with all its boxes, for each readable picture that ``model_name`` has not scored yet.
+    """Add a call at ``clock``, with its boxes, for each readable picture that ``model_name`` has not scored yet.
 
-    Returns the ``recorded_boxes``; ``unreadable`` lists the files that this run could not decode. Boxes are appended
-    before their call, and a call's id follows from its model and picture. So a run that broke off can be repeated:
-    it finds the boxes that are already there and adds the rest. Runs on one target must not overlap.
+    ``only`` may name the pictures by ``image_id``, and ``max_boxes`` may limit a call to its most confident boxes.
+    Returns the ``recorded_boxes``; ``unreadable`` lists the files that this run could not decode.
+
+    A run's calls get ids above all earlier ones, so a reader of recent calls skips older boxes by their range. The
+    run's output is first stored in ``scored``, and boxes are appended before their call. So after a run that broke
+    off, the next one adds what is missing without scoring again. Runs on one target must not overlap.
     """
-    tables = _recorded_tables(files.sparkSession, target)
-    seen = tables[_CALLS].where(F.col("model_name") == model_name)
-    pictures = files.select("image_id", "dataset", "file_path", "file_bytes")
-    if not seen.isEmpty():
-        pictures = select_bulky(pictures, files.select("image_id").join(seen, "image_id", "anti"))
-    scored = store(detect_objects(pictures, detector, with_size=True, codec=codec), "scored")
-    write_table(scored.where("NOT readable").select("image_id", "dataset", "file_path"), f"{target}/unreadable")
+    spark, staged = files.sparkSession, f"{target}/scored"
+    tables = _recorded_tables(spark, target)
+    if exists(spark, staged):
+        _publish(spark.read.schema(_SCORED).parquet(staged), tables)
 
-    about = {"model_name": F.lit(model_name), "called_at": F.lit(clock)}
-    calls = scored.where("readable").withColumns(about).withColumn("call_id", F.xxhash64("model_name", "image_id"))
-    boxes = calls.select("call_id", "image_id", F.inline("boxes")).selectExpr(
-        "*", "(x1 + x2) / 2 AS cx", "(y1 + y2) / 2 AS cy", "x2 - x1 AS w", "y2 - y1 AS h"
+    last_call = tables[_CALLS].selectExpr("max(call_id)").first()[0]
+    pictures = files.select("image_id", "dataset", "file_path", "file_bytes")
+    if only is not None or last_call is not None:
+        seen = tables[_CALLS].where(F.col("model_name") == model_name)
+        wanted = (files if only is None else only).select("image_id").join(seen, "image_id", "anti")
+        pictures = select_bulky(pictures, wanted)
+    scored = detect_objects(pictures, detector, with_size=True, codec=codec).withColumns(
+        {
+            "model_name": F.lit(model_name),
+            "called_at": F.lit(clock),
+            "last_call": F.lit(last_call or 0).cast("bigint"),
+            "row_id": F.monotonically_increasing_id(),
+        }
     )
-    left_over = tables[_BOXES].join(broadcast_if_small(calls.select("call_id"), calls.count()), "call_id", "semi")
-    _append(boxes.join(left_over, ["call_id", "box_no"], "anti"), target, _BOXES)
-    _append(calls, target, _CALLS)
+    if max_boxes is not None:
+        best_first = "sort_array(transform(boxes, box -> struct(-box.conf, box))).box"
+        scored = scored.withColumn("boxes", F.expr(f"slice({best_first}, 1, {max_boxes})"))
+    scored = write_table(scored, staged)
+    write_table(scored.where("NOT readable").select("image_id", "dataset", "file_path"), f"{target}/unreadable")
+    _publish(scored, tables)
     return recorded_boxes(tables)
 
 
@@ -60,6 +87,22 @@ def _recorded_tables(spark: SparkSession, target: str) -> Tables:
     return Tables(spark, target)
 
 
+def _publish(scored: DataFrame, tables: Tables) -> None:
+    """Append whatever the two tables lack of a run's stored output. The ids follow from that output alone."""
+    readable = scored.where("readable")
+    n_calls, last_call, places = readable.selectExpr("count(*)", "max(last_call)", f"max({_PLACE}) + 1").first()
+    of_this_run = F.col("call_id") > last_call
+    if n_calls <= tables[_CALLS].where(of_this_run).count():
+        return
+    calls = readable.withColumn("call_id", F.expr(f"last_call + 1 + {_PARTITION} * {places} + {_PLACE}"))
+    boxes = calls.select("call_id", "image_id", F.inline("boxes")).selectExpr(
+        "*", "(x1 + x2) / 2 AS cx", "(y1 + y2) / 2 AS cy", "x2 - x1 AS w", "y2 - y1 AS h"
+    )
+    for name, rows, keys in ((_BOXES, boxes, ["call_id", "box_no"]), (_CALLS, calls, ["call_id"])):
+        present = tables[name].where(of_this_run)
+        _append(rows if present.isEmpty() else rows.join(present, keys, "anti"), tables.root, name)
+
+
 def _append(rows: DataFrame, target: str, name: str) -> None:
     columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(SCHEMAS[name])]
     rows.select(columns).write.mode("append").parquet(f"{target}/{name}.parquet")

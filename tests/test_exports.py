@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyframe.models.colour import ColourDetector, ColourSegmenter
 from tallyframe.operators.labels import attach_annotations
@@ -98,3 +99,14 @@ def test_a_recording_that_broke_off_can_be_repeated(spark, odd, tmp_path, monkey
     expected = [(image_id, len(by_hand.detect(picture))) for image_id, picture in odd.pictures().items()]
     assert_same_rows(boxes.count_per_image(spark, str(tmp_path)).select("image_id", "all_boxes"), expected)
     assert Tables(spark, str(tmp_path))["detections"].count() == sum(count for _, count in expected)
+
+
+def test_later_runs_get_higher_call_ids_in_files_of_their_own(spark, odd, tmp_path):
+    files, stored = Tables(spark, odd.path).balanced("image_files"), Tables(spark, str(tmp_path))
+    for name in ("first", "second"):
+        recording.record_detections(files, str(tmp_path), ColourDetector(), name, CLOCK)
+    ids = stored["detector_calls"].groupBy("model_name").agg(F.min("call_id"), F.max("call_id")).sort("model_name")
+    (_, _, last_of_first), (_, first_of_second, _) = ids.collect()
+    assert last_of_first < first_of_second
+    sides = stored["detections"].groupBy("_metadata.file_name").agg(F.count_distinct(F.col("call_id") > last_of_first))
+    assert {row[1] for row in sides.collect()} == {1}
