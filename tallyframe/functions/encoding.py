@@ -83,6 +83,24 @@ def without_listed_strings(json: Column) -> Column:
     return F.regexp_replace(json, rf'(?:({value_or_key})|("){_STRING_BODY})"', '$1$2"')
 
 
+def without_deep_values(json: str, levels: int = 100) -> Column:
+    """Valid JSON with the arrays and objects emptied that lie ``levels`` deep."""
+    up_to_bracket = rf"""r'\G(?:"{_STRING_BODY}"|[^"\[\]{{}}]++)*+[\[\]{{}}]'"""
+    opens, seen = "right(token, 1) IN ('[', '{')", "state.seen + length(token)"
+    so_far = f"state.kept || substr({json}, state.start, {seen} - state.start + 1)"
+    return F.expr(f"""
+        aggregate(
+            regexp_extract_all({json}, {up_to_bracket}, 0),
+            struct(0 AS depth, 0 AS seen, 1 AS start, '' AS kept),
+            (state, token) -> struct(
+                state.depth + IF({opens}, 1, -1) AS depth,
+                {seen} AS seen,
+                IF(NOT {opens} AND state.depth = {levels}, {seen}, state.start) AS start,
+                IF({opens} AND state.depth = {levels - 1}, {so_far}, state.kept) AS kept),
+            state -> state.kept || substr({json}, state.start))
+    """)
+
+
 def file_format(content: str) -> Column:
     """The image format that a file's first bytes announce, or null."""
     start = F.hex(F.substring(content, 1, 12))

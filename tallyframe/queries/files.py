@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.operators import catalog, labels
-from tallyframe.plans import datasets, evaluation
+from tallyframe.plans import annotations, datasets, evaluation
 from tallyframe.runtime import scratch_folder
 from tallyframe.sources import coco
 from tallyframe.sources.tables import Tables
@@ -73,6 +73,15 @@ def coco_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     return audited.where("problem IS NOT NULL").select("coco_id", "ann_no", "dataset", "split_name", "problem")
 
 
+def merge_coco_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The annotations of all exports, merged into one file per split and read back from those files."""
+    tables, target = Tables(spark, data_dir), scratch_folder(spark, "merged")
+    merged = annotations.merge_coco_exports(tables.balanced("coco_files"), tables["pipe_classes"], target)
+    return coco.usable_annotations(coco.audit_coco(merged, originals=True)).selectExpr(
+        "split_name", "ann_no", "bigint(image_key) AS coco_image_id", "file_name", "x1", "y1", "x2", "y2", "mask_label"
+    )
+
+
 def annotations_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training image's annotations in painting order."""
     tables = Tables(spark, data_dir)

@@ -141,6 +141,14 @@ UNION ALL
 SELECT coco_id, NULL, dataset, split_name, 'unusable_document' FROM documents WHERE NOT ok
 """
 
+MERGED_ANNOTATIONS_SQL = f"""
+WITH {AUDITED_ANNOTATIONS}
+SELECT split_name, row_number() OVER (PARTITION BY split_name ORDER BY coco_id, a.ann_no) - 1 AS ann_no,
+       dense_rank() OVER (PARTITION BY split_name ORDER BY dataset, a.file_name) AS coco_image_id,
+       concat_ws('/', dataset, split_name, 'images', a.file_name) AS file_name, x1, y1, x2, y2, mask_label
+FROM annotations a
+"""
+
 ANNOTATION_LISTS_SQL = f"""
 WITH {FILES}, {AUDITED_ANNOTATIONS}
 SELECT image_id, count(ann_no) AS annotation_count,

@@ -1,19 +1,34 @@
-"""Annotation exports in COCO JSON."""
+"""Annotation exports in COCO JSON: documents in the rows of a table, or files of any size."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.defaults import MASK_LABELS
 from tallyframe.functions.boxes import CORNERS, MAX_COORDINATE
-from tallyframe.functions.encoding import JSON_OPTIONS, strict_json, string_field, without_listed_strings
+from tallyframe.functions.encoding import (
+    JSON_OPTIONS,
+    strict_json,
+    string_field,
+    without_deep_values,
+    without_listed_strings,
+)
+from tallyframe.functions.scalars import let
+from tallyframe.operators.groups import salted_join
 from tallyframe.operators.rowwise import evaluate_once
+from tallyframe.runtime import broadcast_if_small, compute_summary, qualified, store, store_outcome
+from tallyframe.sources.json_ranges import RANGE_BYTES, read_json_lists
 
 # Entries stay text at first and are parsed one by one, so that a wrong type spoils only its own entry.
 _DOCUMENT = "images array<string>, annotations array<string>"
 _ENTRY = "id string, image_id string, category_id bigint, bbox array<double>"
 
+_SOURCE = ("coco_id", "dataset", "split_name")
+
+# What an annotation says before it is resolved and rounded. ``image_key`` is its ``image_id`` as text.
+ORIGINAL = ("image_key", "category_id", "bbox")
+
 _PROBLEM = f"""
     CASE WHEN ann_no IS NULL THEN 'unusable_document'
          WHEN file_name IS NULL OR image_key IS NULL THEN 'unknown_image'
@@ -24,39 +39,37 @@ _PROBLEM = f"""
 _ROUNDED_CORNERS = ("bbox[0]", "bbox[1]", "bbox[0] + bbox[2]", "bbox[1] + bbox[3]")
 
 
-def read_coco_file(spark: SparkSession, path: str, dataset: str, split_name: str, coco_id: int) -> DataFrame:
-    """One annotation file as a row of ``coco_files``."""
-    return spark.read.text(path, wholetext=True).select(
+def coco_file(spark: SparkSession, path: str, dataset: str, split_name: str, coco_id: int) -> DataFrame:
+    """An annotation file as a row that every job takes in place of ``coco_files``: it has ``file_uri``, not a text."""
+    return spark.range(1, numPartitions=1).select(
         F.lit(coco_id).cast("bigint").alias("coco_id"),
         F.lit(dataset).alias("dataset"),
         F.lit(split_name).alias("split_name"),
-        F.col("value").alias("file_text"),
+        F.lit(qualified(spark, path)).alias("file_uri"),
     )
 
 
-def audit_coco(coco_files: DataFrame) -> DataFrame:
+def audit_coco(coco_files: DataFrame, originals: bool = False, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """One row per annotation and per unusable document; ``problem`` is null for the good ones.
 
-    Those have their image's ``file_name``, whole-pixel corners (halves to even) and a ``mask_label``,
-    which is the category plus 1. Each document is parsed once and its entries are shuffled once.
+    Those have their image's ``file_name``, whole-pixel corners (halves to even) and a ``mask_label``, which is the
+    category plus 1; with ``originals`` also the ``ORIGINAL`` columns. A document in ``file_text`` is parsed once and
+    its entries are shuffled once. One at a ``file_uri`` is read in ranges of ``range_bytes``, with the same result.
     """
-    same_image = Window.partitionBy("coco_id", "image_key")
-    last_name = F.expr("max_by(file_name, IF(ann_no < 0, ann_no, NULL))").over(same_image)
-    return (
-        _entries(coco_files)
-        .withColumn("file_name", last_name)
-        .where("ann_no IS NULL OR ann_no >= 0")
-        .withColumn("problem", F.expr(_PROBLEM))
-        .selectExpr(
-            "coco_id",
-            "ann_no",
-            "dataset",
-            "split_name",
-            "file_name",
-            *(f"IF(problem IS NULL, int(rint({x})), NULL) AS {name}" for x, name in zip(_ROUNDED_CORNERS, CORNERS)),
-            "IF(problem IS NULL, int(category_id + 1), NULL) AS mask_label",
-            "problem",
-        )
+    if "file_uri" in coco_files.columns:
+        annotations = store_outcome(lambda: _from_files(coco_files, range_bytes), "annotations")
+    else:
+        annotations = _from_rows(coco_files)
+    return annotations.withColumn("problem", F.expr(_PROBLEM)).selectExpr(
+        "coco_id",
+        "ann_no",
+        "dataset",
+        "split_name",
+        "file_name",
+        *(f"IF(problem IS NULL, int(rint({x})), NULL) AS {name}" for x, name in zip(_ROUNDED_CORNERS, CORNERS)),
+        "IF(problem IS NULL, int(category_id + 1), NULL) AS mask_label",
+        "problem",
+        *(ORIGINAL if originals else ()),
     )
 
 
@@ -70,26 +83,54 @@ def read_coco(coco_files: DataFrame) -> DataFrame:
     return usable_annotations(audit_coco(coco_files))
 
 
-def _entries(coco_files: DataFrame) -> DataFrame:
-    """Both lists of each document as rows. ``ann_no`` is negative for images and null if it is unusable.
-
-    An entry that is not an object has no fields, and a ``file_name`` that is not a string is null.
-    """
-    parsed = F.from_json(without_listed_strings(strict_json("file_text")), _DOCUMENT, JSON_OPTIONS)
-    source = ["coco_id", "dataset", "split_name"]
-    listed = evaluate_once(coco_files, "document", parsed).selectExpr(
-        *source,
+def _from_rows(coco_files: DataFrame) -> DataFrame:
+    """Each annotation with its image's name, and a row without ``ann_no`` for each unusable document."""
+    texts = evaluate_once(coco_files, "file_text", without_listed_strings(strict_json("file_text")))
+    listed = evaluate_once(texts, "document", _both_lists("file_text")).selectExpr(
+        *_SOURCE,
         "IF(document.annotations IS NOT NULL, array_size(document.images), NULL) AS images",
         "posexplode_outer(concat(document.images, document.annotations)) AS (place, text)",
     )
-    listed = listed.where("place IS NOT NULL OR images IS NULL")
-    entries = evaluate_once(listed, "entry", F.from_json("text", _ENTRY, JSON_OPTIONS))
-    named = entries.withColumn("file_name", F.when(F.expr("place < images"), string_field("text", "file_name")["text"]))
-    return named.selectExpr(
-        *source,
-        "place - images AS ann_no",
-        "IF(place < images, entry.id, entry.image_id) AS image_key",
-        "file_name",
+    # Images come first and so get negative numbers.
+    listed = listed.where("place IS NOT NULL OR images IS NULL").selectExpr("*", "place - images AS ann_no")
+    entries = _parsed(listed.select(*_SOURCE, "ann_no", "text"), is_image=F.col("ann_no") < 0)
+    same_image = Window.partitionBy("coco_id", "image_key")
+    last_name = F.expr("max_by(file_name, IF(ann_no < 0, ann_no, NULL))").over(same_image)
+    return entries.withColumn("file_name", last_name).where("ann_no IS NULL OR ann_no >= 0")
+
+
+def _both_lists(json: str) -> Column:
+    """Spark cannot give an entry as text if it is nested over 1,000 levels deep. No field that counts lies so deep."""
+
+    def complete(document: Column) -> Column:
+        return F.when(document["images"].isNotNull() & document["annotations"].isNotNull(), document)
+
+    first_try = let(F.from_json(json, _DOCUMENT, JSON_OPTIONS), complete)
+    return F.coalesce(first_try, F.from_json(without_deep_values(json), _DOCUMENT, JSON_OPTIONS))
+
+
+def _from_files(coco_files: DataFrame, range_bytes: int) -> DataFrame:
+    """What ``_from_rows`` gives. One image may have a large share of a file's annotations, so the join is salted."""
+    lists = read_json_lists(coco_files.withColumnRenamed("coco_id", "file_no"), ["images", "annotations"], range_bytes)
+    is_image = F.col("key") == "images"
+    entries = store(_parsed(lists.elements, is_image).withColumn("image", F.struct("file_no", "image_key")), "entries")
+    names = entries.where(is_image).groupBy("image").agg(F.max_by("file_name", "place").alias("file_name"))
+    named = salted_join(entries.where(~is_image).drop("file_name"), names, "image", "place", how="left")
+    documents, count = compute_summary(coco_files.select(*_SOURCE))
+    annotations = named.selectExpr("file_no AS coco_id", "place AS ann_no", "file_name", *ORIGINAL)
+    unusable = documents.join(lists.usable.toDF("coco_id"), "coco_id", "anti")
+    return annotations.join(broadcast_if_small(documents, count), "coco_id").unionByName(unusable, True)
+
+
+def _parsed(entries: DataFrame, is_image: Column) -> DataFrame:
+    """Replace ``text`` by the ``ORIGINAL`` columns and an image's ``file_name``.
+
+    An entry that is not an object has no fields, and a ``file_name`` that is not a string is null.
+    """
+    return evaluate_once(entries, "entry", F.from_json("text", _ENTRY, JSON_OPTIONS)).select(
+        *entries.drop("text").columns,
+        F.when(is_image, F.col("entry.id")).otherwise(F.col("entry.image_id")).alias("image_key"),
+        F.when(is_image, string_field("text", "file_name")["text"]).alias("file_name"),
         "entry.category_id",
         "entry.bbox",
     )
