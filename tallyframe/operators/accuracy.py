@@ -69,9 +69,14 @@ def compare_latest_counts(
 
 def _compare_cases(cases: DataFrame, detections: DataFrame, threshold: float) -> DataFrame:
     predicted = count_boxes(counted_boxes(detections, threshold), ["call_id", "class_id"])
-    return cases.join(predicted, ["call_id", "class_id"], "left").selectExpr(
+    return with_verdict(cases.join(predicted, ["call_id", "class_id"], "left"), "boxes")
+
+
+def with_verdict(cases: DataFrame, predicted: str) -> DataFrame:
+    """Calls with their truth, the count in the expression ``predicted``, 0 if null, and whether that is ``correct``."""
+    return cases.selectExpr(
         *("call_id", "image_id", "model_name", "called_at", "class_id", "truth_count"),
-        "nvl(boxes, 0) AS predicted_count",
+        f"nvl({predicted}, 0) AS predicted_count",
         "predicted_count = truth_count AS correct",
     )
 

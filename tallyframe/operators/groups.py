@@ -64,12 +64,14 @@ def map_groups(
     work: Callable[[pa.Table, np.ndarray], pa.Table],
     schema: StructType,
     identity: Sequence[str] = ("box_no",),
+    adjacent: bool = False,
 ) -> DataFrame:
     """Call ``work`` with many whole groups at a time, in ``order``, and each row's group number.
 
     ``keys`` are never null, and ``order`` holds Arrow sort keys. Rows of a group with the same ``identity``
     are copies, of which one is passed on. ``applyInArrow`` would make one call and one Arrow stream per
-    group, which costs far more than the work on a picture's few dozen boxes.
+    group, which costs far more than the work on a picture's few dozen boxes. If the rows of each group are
+    ``adjacent`` already, they are not shuffled.
     """
     ship_package(rows.sparkSession)
 
@@ -90,7 +92,7 @@ def map_groups(
             yield from on_whole_groups(pa.Table.from_batches(unfinished))
 
     # On a single key Spark sorts by radix, which is why the order within groups is left to Arrow.
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+    return (rows if adjacent else rows.repartition(*keys).sortWithinPartitions(*keys)).mapInArrow(run, schema)
 
 
 def _differs_from_previous(table: pa.Table, columns: Sequence[str]) -> np.ndarray:

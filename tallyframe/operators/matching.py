@@ -95,11 +95,31 @@ def match_detections(
     return matched.unionByName(_match_in_heats(large_calls, large_boxes, least, by_class, keys, max_group_rows))
 
 
+def match_in_place(judged: DataFrame, boxes: DataFrame, ious: Sequence[float] = MATCH_IOUS) -> DataFrame:
+    """``match_detections`` for boxes that are bucketed by call, of which no call has more than fit in a row.
+
+    The calls are joined to the boxes, which are not shuffled.
+    """
+    listed = boxes.groupBy(*CALL).agg(F.collect_list(F.struct(*_BOX, *CORNERS)).alias("boxes"))
+    joined = judged.join(listed.hint("merge"), list(CALL), "left")
+    together = joined.selectExpr(*judged.columns, "inline(array_prepend(nvl(boxes, array()), NULL))")
+    together = together.withColumn("truths", F.expr("IF(box_no IS NULL, truths, NULL)"))
+    return _match_together(together, [iou - _TOLERANCE for iou in ious], by_class=True, keys=CALL, adjacent=True)
+
+
 def _match_in_tasks(
     judged: DataFrame, boxes: DataFrame, least: Sequence[float], by_class: bool, keys: Sequence[str]
 ) -> DataFrame:
     """Each call's own row travels in the same shuffle as its boxes, in place of a join before or after."""
-    call_columns = [name for name in judged.columns if name != "truths"]
+    together = boxes.unionByName(judged, allowMissingColumns=True).select(*judged.columns, *_BOX, *CORNERS)
+    return _match_together(together, least, by_class, keys)
+
+
+def _match_together(
+    together: DataFrame, least: Sequence[float], by_class: bool, keys: Sequence[str], adjacent: bool = False
+) -> DataFrame:
+    """Match rows of which one for each call has ``truths`` and no ``box_no``, and the others have a box each."""
+    call_columns = together.drop("truths", *_BOX, *CORNERS).columns
 
     def match(rows: pa.Table, group: np.ndarray) -> pa.Table:
         is_call = rows["box_no"].is_null().to_numpy()
@@ -122,9 +142,8 @@ def _match_in_tasks(
         ]
         return pa.table(columns, schema.names)
 
-    together = boxes.unionByName(judged, allowMissingColumns=True)
     schema = with_fields(together.select(*call_columns, *_BOX).schema, _OUTCOME)
-    return map_groups(together, keys, VISITING_ORDER, match, schema)
+    return map_groups(together, keys, VISITING_ORDER, match, schema, adjacent=adjacent)
 
 
 def _partners(
