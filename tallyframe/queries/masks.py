@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.operators import counting, masks, pictures
+from tallyframe.operators import counting, masks, pictures, sparse_masks
 from tallyframe.operators.labels import attach_annotations, with_label_boxes
 from tallyframe.plans import exports
 from tallyframe.runtime import scratch_folder
@@ -30,6 +30,14 @@ def binarize_masks(spark: SparkSession, data_dir: str) -> DataFrame:
     return exported.select("image_id", "foreground_pixels", "mask_sha256")
 
 
+def mask_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every annotation mask and predicted mask as stored runs of pixels, with its area and region of interest."""
+    tables = Tables(spark, data_dir)
+    inputs = tables.balanced("image_files"), tables.balanced("coco_files"), _outputs(spark, data_dir)
+    stored = exports.export_mask_runs(*inputs, scratch_folder(spark, "runs"))
+    return sparse_masks.with_area_and_roi(stored.select("mask_kind", "image_id", "width", "height", "runs"))
+
+
 def mask_roi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each picture's region of interest."""
     return masks.mask_roi(_outputs(spark, data_dir).drop("boxes")).select("image_id", *masks.ROI)
