@@ -36,6 +36,16 @@ def read_log_files(spark: SparkSession, pattern: str) -> DataFrame:
     )
 
 
+def logged_epoch(line: str) -> Column:
+    """The epoch of a log line; null for a header or a line that was cut off."""
+    return F.when(F.col(line).rlike(_EPOCH_LINE), F.expr(f"try_cast(substring_index({line}, ',', 1) AS INT)"))
+
+
+def logged_value(line: str, field: str) -> Column:
+    """One of the ``LOG_FIELDS`` of an epoch's line, under its name; null unless it is a finite number."""
+    return finite_number(f"split_part({line}, ',', {LOG_FIELDS.index(field) + 1})").alias(field)
+
+
 def read_training_logs(logs: DataFrame) -> DataFrame:
     """One row per run and epoch with all ``LOG_FIELDS``; a value that is not a finite number is null.
 
