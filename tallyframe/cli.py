@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe import defaults, queries
+from tallyframe.functions.paths import SPLITS
 from tallyframe.kernels.codec import JpegCodec, PngCodec
 from tallyframe.learning import calibration, cascade, correction, detector, segmenter, thresholds
-from tallyframe.models.colour import BrightnessSegmenter, ColourDetector, ColourSegmenter
+from tallyframe.models.base import StoredModel
+from tallyframe.models.colour import BrightnessSegmenter, ColourDetector, ColourSegmenter, LevelDetector
 from tallyframe.models.learned import PixelClassifier, RegionDetector
 from tallyframe.models.onnx import OnnxDetector, OnnxSegmenter
 from tallyframe.operators.accuracy import direct_truth
@@ -27,18 +29,35 @@ from tallyframe.operators.catalog import class_table
 from tallyframe.operators.counting import CascadeSettings
 from tallyframe.operators.groups import union_all
 from tallyframe.operators.masks import Foreground
-from tallyframe.operators.runs import Monitor
-from tallyframe.plans import backlog, counting, datasets, evaluation, exports, history, ingest, recording
+from tallyframe.operators.metrics import mean_average_precision
+from tallyframe.operators.panorama import find_regions
+from tallyframe.operators.runs import DETECTOR_MONITOR, Monitor
+from tallyframe.plans import (
+    annotations,
+    archive,
+    backlog,
+    counting,
+    datasets,
+    evaluation,
+    exports,
+    history,
+    ingest,
+    recording,
+    sync,
+    validation,
+)
 from tallyframe.runtime import build_session
 from tallyframe.sources import coco, folders, logs, topics
 from tallyframe.sources.sinks import write_table
 from tallyframe.sources.tables import Tables
-from tallyframe.streaming import calls, requests, training
+from tallyframe.streaming import calls, requests, retries, training
+from tallyframe.streaming.logs import follow_training_logs
 
 _BUILT_IN = {
     "png": PngCodec,
     "jpeg": JpegCodec,
     "colour-detector": ColourDetector,
+    "level-detector": LevelDetector,
     "region-detector": RegionDetector,
     "onnx-detector": OnnxDetector,
     "colour-segmenter": ColourSegmenter,
@@ -70,7 +89,7 @@ def kafka_topics(args: Namespace) -> tuple[topics.Topic, topics.Topic]:
     """The request and the response topic. Settings of the client, such as authentication, hold for both."""
     client = {key: value for key, value in args.kafka if key.startswith("kafka.")}
     responses = topics.Topic(args.servers, getattr(args, "response_topic", topics.RESPONSE_TOPIC), client)
-    return topics.Topic(args.servers, args.topic, dict(args.kafka)), responses
+    return topics.Topic(args.servers, getattr(args, "topic", topics.REQUEST_TOPIC), dict(args.kafka)), responses
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -90,6 +109,14 @@ _OPTIONS = {
     "--target": {"required": True, "help": "where the output goes"},
     "--tree": {"help": "folder tree of loose image and label files, in place of their tables"},
     "--dataset": {"help": "the tree is this one dataset, not a folder of datasets"},
+    "--datasets": {"nargs": "+", "help": "the datasets to work on; by default all"},
+    "--splits": {"nargs": "+", "choices": SPLITS, "help": "the splits to work on"},
+    "--archive": {"required": True, "help": "target of archive"},
+    "--pieces": {"required": True, "help": "Parquet table of sparse masks: left, top and runs"},
+    "--journal": {"required": True, "help": "target of stream-journal or of replay"},
+    "--causes": {"nargs": "+", "default": ["model_error"], "help": "the failures to answer again"},
+    "--log-folder": {"required": True, "help": "folder with the runs' CSV logs at any depth"},
+    "--metric": {"type": monitor, "default": DETECTOR_MONITOR, "help": "NAME=max|min"},
     "--ingested": {"help": "file table that ingest made, in place of the image and label tables"},
     "--classes": {"nargs": "+", "help": "class names in the order of their ids, in place of their table"},
     "--coco": {"nargs": 3, "action": "append", "metavar": ("DATASET", "SPLIT", "FILE"), "help": "an annotation file"},
@@ -165,7 +192,10 @@ class Jobs:
     @_options("--tree", "--dataset", "--target")
     def ingest(self):
         """Merge the new and changed files of a folder tree into a file table."""
-        return ingest.ingest_folders(self.spark, self._required("tree"), self.args.target, self.args.dataset)
+        files = ingest.ingest_folders(self.spark, self._required("tree"), self.args.target, self.args.dataset)
+        if unopened := ingest.unopened_files(self.spark, self.args.target).count():
+            _logger.warning("%d files could not be opened.", unopened)
+        return files
 
     @_options(*_TABLES, *_DETECTOR, "--threshold", "--codec")
     def count(self):
@@ -218,6 +248,30 @@ class Jobs:
         files, args, clock = self._files()[0], self.args, self.args.clock or datetime.now(UTC)
         return recording.record_detections(files, args.target, args.detector, args.model_name, clock, args.codec)
 
+    @_options(*_PICTURES, "--classes", *_DETECTOR, "--splits")
+    def validate(self):
+        """Score the held-out splits with a detector's weights as they are now, and compare all versions so far."""
+        model, args = self.args.detector, self.args
+        if not isinstance(model, StoredModel):
+            raise SystemExit("This job needs a detector with a weights file.")
+        weights, splits = (model.path, lambda frozen: replace(model, path=frozen)), args.splits or validation.HELD_OUT
+        return validation.validate_weights(*self._class_folders(), *weights, args.target, splits, args.codec)
+
+    @_options(*_TABLES)
+    def archive(self):
+        """Store the recorded calls and boxes bucketed by call, so that judging them needs no shuffle of the boxes."""
+        return archive.archive_calls(*self._calls()[:2], self.args.target).calls
+
+    @_options(*_PICTURES, "--classes", "--archive", "--threshold")
+    def judge_archive(self):
+        """Compare an archive's counts and boxes with the labels as they are now."""
+        (files, labels, classes), args = self._class_folders(), self.args
+        stored = archive.open_archive(self.spark, args.archive)
+        truth = direct_truth(files, labels, classes)
+        write_table(stored.compare_counts(truth, args.threshold), f"{args.target}/counts")
+        precision = mean_average_precision(stored.match_detections(files, labels), classes)
+        return write_table(precision, f"{args.target}/average_precision")
+
     @_options(*_PICTURES)
     def export_brightened(self):
         """Store each picture with its lighting evened out."""
@@ -239,6 +293,18 @@ class Jobs:
         inputs, args = (self._files()[0], self._coco_files()), self.args
         return exports.export_class_masks(*inputs, args.target, args.size, args.codec)
 
+    @_options(*_PICTURES, "--coco", "--size", "--mask-threshold", "--invert")
+    def export_runs(self):
+        """Store the annotation masks and the recorded maps as runs of pixels."""
+        inputs, args = (self._files()[0], self._coco_files(), self._tables["cascade_outputs"]), self.args
+        foreground = Foreground(args.mask_threshold, invert=args.invert)
+        return exports.export_mask_runs(*inputs, args.target, args.size, foreground, args.codec)
+
+    @_options("--pieces", "--target")
+    def panorama(self):
+        """Find the connected regions of one very large mask that is given in pieces."""
+        return write_table(find_regions(self.spark.read.parquet(self.args.pieces)), f"{self.args.target}/regions")
+
     @_options(*_PICTURES, *_FOREGROUND)
     def export_crops(self):
         """Store each picture's region of interest by the recorded maps."""
@@ -250,6 +316,18 @@ class Jobs:
         """Rewrite the splits as edge maps with their labels; a tree gives a tree as well as tables."""
         return datasets.enhance_dataset(*self._files(), self.args.target, bool(self.args.tree), self.args.codec)
 
+    @_options("--tree", "--target", "--datasets", "--splits", "--codec")
+    def sync(self):
+        """Bring a tree of edge maps and labels in step with its source tree."""
+        trees, args = (self._required("tree"), self.args.target), self.args
+        outcomes = sync.sync_enhanced_folders(self.spark, *trees, args.datasets, args.splits or SPLITS, args.codec)
+        return outcomes.groupBy("outcome").count()
+
+    @_options(*_TABLES, "--coco", "--classes")
+    def merge_coco(self):
+        """Merge the annotation exports into one COCO file per split."""
+        return annotations.merge_coco_exports(self._coco_files(), self._classes(), self.args.target)
+
     @_options(*_PICTURES, "--coco", "--size", "--batch-size", "--seed")
     def training_set(self):
         """Write batches of normalized pictures and class masks."""
@@ -326,10 +404,25 @@ class Jobs:
     @_options("--tables", "--responses", "--response-topic", *_REQUESTS)
     def stream(self):
         """Answer requests as they arrive."""
-        if self.args.responses:
-            return self._over_requests(requests.count_stream, topics.ResponseFiles(self.args.responses))
-        self._required("servers")
-        return self._over_requests(requests.count_stream, kafka_topics(self.args)[1])
+        return self._over_requests(requests.count_stream, self._response_sink())
+
+    @_options(*_TABLES, *_REQUESTS)
+    def stream_journal(self):
+        """Answer requests into a journal, which keeps the failed ones for a replay."""
+        return self._over_requests(retries.answer_into_journal, retries.Journal(self.spark, self.args.target))
+
+    @_options("--journal", "--target", "--checkpoint", "--drain", *_DETECTOR, "--codec", "--causes")
+    def replay(self):
+        """Answer a journal's failed requests again, into another journal."""
+        args = self.args
+        journals = (retries.Journal(self.spark, path) for path in (args.journal, args.target))
+        return retries.replay_failures(*journals, args.checkpoint, args.detector, args.codec, args.drain, args.causes)
+
+    @_options("--journal", "--checkpoint", "--drain", "--responses", "--servers", "--response-topic", "--kafka")
+    def publish(self):
+        """Send a journal's responses to their topic or to files."""
+        journal, args = retries.Journal(self.spark, self.args.journal), self.args
+        return retries.publish_responses(journal, self._response_sink(), args.checkpoint, args.drain)
 
     @_options(*_TABLES, *_REQUESTS)
     def stream_failures(self):
@@ -375,6 +468,13 @@ class Jobs:
         table = training.best_checkpoints(self.spark, self.args.target)
         return training.keep_best_checkpoints(reports, table, self.args.checkpoint, self.args.drain)
 
+    @_options("--log-folder", "--target", "--checkpoint", "--drain", "--patience", "--metric")
+    def follow_logs(self):
+        """Keep each detector run's best epoch and stop decision current while its log grows."""
+        args, patience = self.args, self.args.patience or defaults.PATIENCE
+        places = args.log_folder, args.target, args.checkpoint
+        return follow_training_logs(self.spark, *places, patience, args.metric, args.drain)
+
     def _required(self, option: str) -> str:
         if not getattr(self.args, option):
             raise SystemExit(f"This job needs --{option}.")
@@ -391,19 +491,21 @@ class Jobs:
         if self.args.tree:
             return folders.read_tree(self.spark, self.args.tree, self.args.dataset)
         if self.args.ingested:
-            files = ingest.file_table(self.spark, self.args.ingested).read()
+            files = ingest.ingested_files(self.spark, self.args.ingested)
             return folders.as_image_files(files), folders.as_label_files(files)
         return self._tables.balanced("image_files"), self._tables["label_files"]
 
     def _class_folders(self) -> tuple[DataFrame, ...]:
-        names = self.args.classes
-        return *self._files(), class_table(self.spark, names) if names else self._tables["pipe_classes"]
+        return *self._files(), self._classes()
+
+    def _classes(self) -> DataFrame:
+        return class_table(self.spark, self.args.classes) if self.args.classes else self._tables["pipe_classes"]
 
     def _coco_files(self) -> DataFrame:
         if not self.args.coco:
             return self._tables.balanced("coco_files")
         return union_all(
-            coco.read_coco_file(self.spark, path, dataset, split, coco_id)
+            coco.coco_file(self.spark, path, dataset, split, coco_id)
             for coco_id, (dataset, split, path) in enumerate(self.args.coco)
         )
 
@@ -430,6 +532,12 @@ class Jobs:
         for row in tried.select("file_format").subtract(readable).collect():
             _logger.warning("No %s file could be read. Does the format need another --codec?", row.file_format)
 
+    def _response_sink(self) -> topics.ResponseSink:
+        if self.args.responses:
+            return topics.ResponseFiles(self.args.responses)
+        self._required("servers")
+        return kafka_topics(self.args)[1]
+
     def _over_requests(self, job: Callable[..., StreamingQuery], output) -> StreamingQuery:
         args = self.args
         if args.servers:
