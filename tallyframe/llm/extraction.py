@@ -2,7 +2,7 @@
 
 With the markup stripped, an article is a dense stretch of long lines, while menus and notices are short lines among
 blank ones. The text length is summed over a sliding window of lines. The article starts where that sum surges, and
-ends where it dives to nothing.
+ends where it dives to nothing. Every page is laid out in this way, whether or not it marks its article.
 """
 
 from __future__ import annotations
@@ -10,7 +10,8 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, chain
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,99 +22,101 @@ from tallyframe.llm.corpus import whole_text
 from tallyframe.llm.markup import Line, strip_markup
 
 
+class Stretch(NamedTuple):
+    """The ``blocks`` between two dives, the ``size`` with which they count, and whether they rise to a surge."""
+
+    blocks: range
+    size: float
+    surges: bool
+
+
 @dataclass(frozen=True)
 class LineBlocks:
     """A window of ``window_lines`` surges at ``surge_chars``, or at the page's peak if that is lower.
 
-    An article may be interrupted, so every stretch with ``least_share`` of the largest one's text belongs to it, and
-    so does the stretch of the headline. Where the page does not mark its article, so does every stretch in the
-    headline's container, whatever its share.
+    The article is the surge that the headline opens. Figures, tables and sections can make dives within it, so it
+    goes on through all stretches of the headline's box. Where the page does not mark it as an article, it also goes
+    on behind pictures, and behind a lead of less than ``lead_chars`` if much more follows. On a page without a
+    headline, every surge counts that has ``least_share`` of the largest one's text.
     """
 
     window_lines: int = 3
     surge_chars: int = 86
     least_share: float = 0.3
+    lead_chars: int = 400
 
     def main_text(self, html: str) -> str:
         blocks = strip_markup(html)
-        landmark = _trusted_landmark(blocks)
-        places, lengths = self._lay_out(blocks, landmark)
-        found = [
-            (sum(lengths[start:stop]), range(bisect_left(places, start), bisect_left(places, stop)))
-            for start, stop in self.dense_stretches(lengths)
-        ]
-        least = self.least_share * max((size for size, _ in found), default=0)
-        headed = range(0) if landmark else self._under_headline(blocks)
-        kept = []
-        for size, stretch in found:
-            is_whole = size >= least or any(blocks[number].is_title for number in stretch)
-            kept += [blocks[number].text for number in stretch if is_whole or number in headed]
-        return " ".join(kept)
-
-    def dense_stretches(self, lengths: Sequence[int]) -> Iterator[tuple[int, int]]:
-        """The lines from the foot of each surge to the dive after it, so that short first lines are not lost."""
+        surges = [stretch for stretch in self._stretches(blocks) if stretch.surges]
+        least = self.least_share * max((stretch.size for stretch in surges), default=0)
+        large = [number for stretch in surges if stretch.size >= least for number in stretch.blocks]
+        opening = _headline(blocks, surges)
+        if opening is None and not _is_mostly_marked(blocks, large):
+            return " ".join(blocks[number].text for number in large)
+        if opening is None:
+            opening = next(number for number in large if blocks[number].article)
+
+        box, article = self._box(blocks, opening)
+        stretches = self._stretches(blocks, dives=(box.start, box.stop))
+        story = [stretch for stretch in stretches if stretch.blocks.start in box]
+        for stretch in (stretch for stretch in stretches if stretch.blocks.start >= box.stop):
+            if article or not self._continues(story, stretch, blocks):
+                break
+            story.append(stretch)
+        between = blocks[story[0].blocks.start : story[-1].blocks.stop]
+        return " ".join(block.text for block in between if not article or block.article in (0, article))
+
+    def between_dives(self, lengths: Sequence[float]) -> Iterator[tuple[int, int, bool]]:
+        """The lines from each rise out of nothing to the dive after it, and whether the sum surges on the way."""
         totals = list(accumulate([*lengths, *[0] * self.window_lines], initial=0))
         sums = [after - before for before, after in zip(totals, totals[self.window_lines :])]
         surge, foot, has_surged = min(self.surge_chars, max(sums)), None, False
-        for line, block in enumerate(sums):
-            if block == 0:
-                if has_surged:
-                    yield foot, line
+        for line, window in enumerate(sums):
+            if window == 0:
+                if foot is not None:
+                    yield foot, line, has_surged
                 foot, has_surged = None, False
             else:
                 foot = line if foot is None and lengths[line] else foot
-                has_surged |= block >= surge
-
-    def _lay_out(self, blocks: Sequence[Line], landmark: int) -> tuple[list[int], list[int]]:
-        """The line of each block, and the length with which every line counts. Links do not count.
+                has_surged |= window >= surge
 
-        Where the page marks its article, text outside the mark does not count and gaps inside it are no dive.
-        """
-        gaps = {} if landmark else self._gaps_around_headline(blocks)
+    def _stretches(self, blocks: Sequence[Line], dives: Sequence[int] = ()) -> list[Stretch]:
+        """Lay the blocks out as lines, with a whole window of blank ones before those in ``dives``."""
         places, lengths = [], []
         for number, block in enumerate(blocks):
-            if block.landmark < landmark:
-                blanks, length = self.window_lines, 0
-            elif landmark:
-                blanks, length = min(block.blanks_before, self.window_lines - 1), len(block.text)
-            else:
-                mostly_links = 2 * block.link_chars > len(block.text)
-                blanks, length = gaps.get(number, block.blanks_before), 0 if mostly_links else len(block.text)
-            lengths += [0] * blanks + [length]
+            lengths += [0] * (self.window_lines if number in dives else block.blanks_before) + [block.length]
             places.append(len(lengths) - 1)
-        return places, lengths
-
-    def _gaps_around_headline(self, blocks: Sequence[Line]) -> dict[int, int]:
-        """Blank lines to put before some blocks, by their numbers, in place of those that the tags left.
-
-        A container that holds the headline and a surge of prose has a dive at both ends, which parts it from the
-        notices beside it. One that holds little but the headline runs on into the text after it.
-        """
-        title = next((number for number, block in enumerate(blocks) if block.is_title), None)
-        if title is None:
-            return {}
-        start, stop = _container(blocks, title)
-        if sum(len(block.text) - block.link_chars for block in blocks[title + 1 : stop]) < self.surge_chars:
-            return {start: self.window_lines, stop: 0}
-        return {start: self.window_lines, stop: self.window_lines}
-
-    def _under_headline(self, blocks: Sequence[Line]) -> range:
-        """The blocks of the headline's container. If it holds little else, they run on through that of the prose."""
-        title = next((number for number, block in enumerate(blocks) if block.is_title), None)
-        if title is None:
-            return range(0)
-        start, stop = _container(blocks, title)
-        prose = accumulate(len(block.text) - block.link_chars for block in blocks[title + 1 :])
-        body = next((number for number, chars in enumerate(prose, title + 1) if chars >= self.surge_chars), title)
-        return range(start, max(stop, _container(blocks, body)[1]))
+        return [
+            Stretch(range(bisect_left(places, start), bisect_left(places, stop)), sum(lengths[start:stop]), surges)
+            for start, stop, surges in self.between_dives(lengths)
+        ]
+
+    def _box(self, blocks: Sequence[Line], opening: int) -> tuple[range, int]:
+        """The blocks that the page puts together with the opening and its first prose, and their article, if any."""
+        prose = accumulate(block.length for block in blocks[opening + 1 :])
+        body = next((number for number, chars in enumerate(prose, opening + 1) if chars >= self.surge_chars), opening)
+        if article := blocks[opening].article or blocks[body].article:
+            own = [number for number, block in enumerate(blocks) if block.article == article]
+            return range(min(own[0], opening), own[-1] + 1), article
+        depth = min((block.shared_depth for block in blocks[opening + 1 : body + 1]), default=blocks[opening].depth)
+        own, common = _container(blocks, opening, blocks[opening].depth), _container(blocks, opening, depth)
+        # A container with other things before a headline that is set apart is the page's, not the story's.
+        stop = common.stop if common.start == own.start else _container(blocks, body, depth + 1).stop
+        return range(own.start, stop if blocks[body].depth > depth else common.stop), 0
+
+    def _continues(self, story: Sequence[Stretch], following: Stretch, blocks: Sequence[Line]) -> bool:
+        is_adjacent = following.blocks.start == story[-1].blocks.stop
+        is_body = len(story) == 1 and story[0].size < min(self.lead_chars, following.size / 2)
+        return following.surges and is_adjacent and (is_body or blocks[following.blocks.start].follows_picture)
 
 
 def extract_text(pages: DataFrame, method: LineBlocks = LineBlocks()) -> DataFrame:
     """One row per input row, without a shuffle: ``page_id``, ``url``, ``text`` and its code points ``n_chars``.
 
     Character references are decoded, and white space within and between blocks becomes one blank. A null or empty
-    page, or one of nothing but furniture, has the empty text. Pages of any length are read whole, and stretches that
-    tie are all kept. Null ids and addresses pass through, repeated rows repeat, and an empty table gives no rows.
+    page, or one of nothing but furniture, has the empty text. Pages of any length are read whole. Of surges that tie,
+    the first with a headline is the article, and without one all are. Null ids and addresses pass through, repeated
+    rows repeat, other columns are ignored, and an empty table gives no rows.
     """
 
     def extract(chunk: pa.RecordBatch) -> dict:
@@ -125,18 +128,24 @@ def extract_text(pages: DataFrame, method: LineBlocks = LineBlocks()) -> DataFra
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def _container(blocks: Sequence[Line], member: int) -> tuple[int, int]:
-    """Where the innermost container around the block numbered ``member`` starts and stops."""
-    borders = [number for number, block in enumerate(blocks) if block.shared_depth < blocks[member].depth]
-    start = max((number for number in borders if number <= member), default=0)
-    return start, min((number for number in borders if number > member), default=len(blocks))
+def _headline(blocks: Sequence[Line], surges: Sequence[Stretch]) -> int | None:
+    """The first title within the largest surge that has one, or right before it. Failing that, an article's title."""
+    near_surges = (
+        number
+        for stretch in sorted(surges, key=lambda stretch: -stretch.size)
+        for number in [*stretch.blocks, max(stretch.blocks.start - 1, 0)]
+    )
+    in_articles = (number for number, block in enumerate(blocks) if block.article)
+    return next((number for number in chain(near_surges, in_articles) if blocks[number].is_title), None)
 
 
-def _trusted_landmark(blocks: Sequence[Line]) -> int:
-    """The narrowest mark that holds the title or a fifth of the page's prose. Teasers are marked as articles too."""
-    prose = sum(len(block.text) - block.link_chars for block in blocks)
-    for landmark in (2, 1):
-        inside = [block for block in blocks if block.landmark >= landmark]
-        if any(block.is_title for block in inside) or 5 * sum(len(b.text) - b.link_chars for b in inside) > prose:
-            return landmark
-    return 0
+def _is_mostly_marked(blocks: Sequence[Line], numbers: Sequence[int]) -> bool:
+    """Whether articles hold most of these blocks' text. Teasers are marked as articles too."""
+    return sum(blocks[number].length * (1 if blocks[number].article else -1) for number in numbers) > 0
+
+
+def _container(blocks: Sequence[Line], member: int, depth: int) -> range:
+    """The blocks of the container that lies ``depth`` deep around the block numbered ``member``."""
+    borders = [number for number, block in enumerate(blocks) if block.shared_depth < depth]
+    start = max((number for number in borders if number <= member), default=0)
+    return range(start, min((number for number in borders if number > member), default=len(blocks)))

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from html import unescape
+from itertools import count
 
 # Comments and declarations; elements whose content is not markup; and tags, with their three parts captured.
 _MARKUP = re.compile(
@@ -43,9 +45,23 @@ _FURNITURE_WORDS = frozenset(
     newsletter notice pager pagination popup promo related replies reply share sidebar signup social sponsor sponsored
     subscribe toolbar topbar widget""".split()
 )
+_UNMISTAKABLE_WORDS = frozenset("ad ads adsbygoogle advert adverts commentlist comments disqus footer navbar".split())
 
-# Names such as "has-sidebar" or "content-with-ads" tell what an element holds, not what it is.
-_HOLDINGS = re.compile(r"(?<![a-zA-Z])(?:has|no|with|without)(?![a-z])\S*")
+# Words that say how something is laid out, and not what it is.
+_LAYOUT_WORDS = frozenset(
+    """area articles bar block bottom box buttons col column container global icons inner item items left links list
+    main outer page panel posts primary right row secondary section site slot top unit user wrap wrapper""".split()
+)
+_CONTENT_NAMES = frozenset("article content entry hentry main post story".split())
+
+# Names such as "has-sidebar" or "tag-cookies" tell what an element holds or is about, not what it is.
+_HOLDINGS = re.compile(r"(?<![a-zA-Z])(?:category|has|no|tag|topic|with|without)(?![a-z])\S*")
+
+# The names of these say nothing about the layout. A heading's id, for one, is usually made from its words.
+_PARTS_OF_TEXT = _HEADINGS.union("a b body code em font html i mark pre small span strong th thead tr".split())
+
+# How much text counts under a name that has a word of furniture among others, such as "related-work".
+_DOUBTFUL = 0.25
 
 
 @dataclass(slots=True)
@@ -53,15 +69,18 @@ class Line:
     """A block of text. ``blanks_before`` counts the container tags since the previous block."""
 
     text: str
-    link_chars: int
+    # Its length in the distribution: less under a doubtful name, and nothing for mere links outside any article.
+    length: float
     blanks_before: int
     # A first-level heading that is not a link, as a site's name or a teaser is.
     is_title: bool
-    # 2 within an article, 1 within the page's main part, 0 elsewhere.
-    landmark: int
+    # The number of the innermost article around it; 0 outside all articles.
+    article: int
     # How many containers are open here, and how many of them were open at the previous block too.
     depth: int
     shared_depth: int
+    # Whether a picture stands between the two, in neither's container.
+    follows_picture: bool
 
 
 def strip_markup(html: str) -> list[Line]:
@@ -86,16 +105,24 @@ class _Furniture:
     name: str
     outer: _Furniture | None
     is_wrapper: bool = False
+    # Whether only its class or id speaks against it; its highest heading; and the prose that is its own.
+    by_name: bool = False
+    heading: str = "none"
+    chars: int = 0
 
 
 @dataclass(slots=True)
 class _Element:
     name: str
     furniture: _Furniture | None = None
-    landmark: int = 0
+    # Within an article or the page's main part.
+    is_marked: bool = False
     in_link: bool = False
     in_title: bool = False
     depth: int = 0
+    article: int = 0
+    in_code: bool = False
+    weight: float = 1
 
 
 class _Page:
@@ -106,6 +133,7 @@ class _Page:
         # Which of the open elements are blocks, by name.
         self._open_blocks = [""]
         self._blocks: list[tuple[int, int, list[tuple[str, _Element]]]] = []
+        self._articles = count(1)
         self._fragments: list[tuple[str, _Element]] = []
         self._blanks = self._least_depth = 0
 
@@ -120,8 +148,10 @@ class _Page:
             if self._open_blocks[-1] in _ENDED_BY_SIBLING.get(name, ()):
                 self.close(self._open_blocks[-1])
             self._end_block(name)
+        if name == "img":
+            self._fragments.append(("", replace(self._stack[-1], name=name)))
         if name not in _VOID and (is_block or not attributes.endswith(('"/', "'/", " /")) and attributes != "/"):
-            self._stack.append(_child_of(self._stack[-1], name, attributes))
+            self._stack.append(_child_of(self._stack[-1], name, attributes, self._articles))
             self._open_counts[name] += 1
             if is_block:
                 self._open_blocks.append(name)
@@ -140,18 +170,40 @@ class _Page:
 
     def finish(self) -> list[Line]:
         self._end_block("")
-        lines, blanks, shared_depth = [], 0, 0
+        self._acquit_wrappers()
+        lines, blanks, shared_depth, saw_picture, follows_picture = [], 0, 0, False, False
         for blanks_before, least_depth, fragments in self._blocks:
             blanks, shared_depth = blanks + blanks_before, min(shared_depth, least_depth)
+            follows_picture |= saw_picture and least_depth <= shared_depth
             kept = [(_unescape(text), at) for text, at in fragments if not at.furniture or at.furniture.is_wrapper]
             if text := " ".join("".join(text for text, _ in kept).split()):
                 link_chars = sum(len(" ".join(text.split())) + 1 for text, at in kept if at.in_link)
                 place = next(at for text, at in kept if text.strip())
-                standing = place.in_title and not place.in_link, place.landmark, place.depth, shared_depth
-                lines.append(Line(text, min(link_chars, len(text)), blanks, *standing))
-                blanks, shared_depth = 0, place.depth
+                length = 0 if 2 * link_chars > len(text) and not place.article else place.weight * len(text)
+                standing = place.article, place.depth, shared_depth, follows_picture
+                lines.append(Line(text, length, blanks, place.in_title and not place.in_link and length > 0, *standing))
+                blanks, shared_depth, saw_picture, follows_picture = 0, place.depth, False, False
+            elif lines and shared_depth < lines[-1].depth:
+                saw_picture |= any(at.name == "img" for _, at in kept)
         return lines
 
+    def _acquit_wrappers(self) -> None:
+        """A name alone never costs a page its story: an element with the headline and most of the prose is kept."""
+        suspects, free_chars, has_free_title = {}, 0, False
+        for text, at in (fragment for *_, fragments in self._blocks for fragment in fragments):
+            chars = 0 if at.in_link or at.in_title else len(text.strip())
+            if at.furniture and not at.furniture.is_wrapper:
+                suspects[id(at.furniture)] = at.furniture
+                at.furniture.chars += chars
+            else:
+                free_chars, has_free_title = free_chars + chars, has_free_title or (at.in_title and not at.in_link)
+        # A section of comments has a second-level heading too, so that counts only if there is next to nothing else.
+        factors = {"h1": 1} if has_free_title else {"h1": 1, "h2": 10}
+        for suspect in suspects.values():
+            if suspect.heading in factors and suspect.chars > factors[suspect.heading] * free_chars:
+                while suspect and suspect.by_name and not suspect.is_wrapper:
+                    suspect.is_wrapper, suspect = True, suspect.outer
+
     def _end_block(self, name: str) -> None:
         depth = self._stack[-1].depth
         if self._fragments:
@@ -166,36 +218,53 @@ def _unescape(text: str) -> str:
     return unescape(re.sub("&#0*([0-9]{1,8})[0-9]*", r"&#\1", text) if "&#" in text else text)
 
 
-def _child_of(parent: _Element, name: str, attributes: str) -> _Element:
+def _child_of(parent: _Element, name: str, attributes: str, articles: Iterator[int]) -> _Element:
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)} if attributes else {}
     is_main = name == "main" or values.get("role") == "main"
-    is_article = name == "article" or values.get("itemprop") == "articleBody"
+    is_article = name == "article" or (values.get("itemprop") == "articleBody" and not parent.article)
     furniture = parent.furniture
 
     # Layout wrappers get names such as "sidebar-layout", and some sites put the whole page into a form.
-    if is_main or (name == "h1" and (parent.landmark or (furniture and furniture.name == "form"))):
+    if is_main or (name == "h1" and (parent.is_marked or (furniture and furniture.name == "form"))):
         suspect = furniture
         while suspect and not suspect.is_wrapper and suspect.name not in ("aside", "footer", "nav"):
             suspect.is_wrapper, suspect = suspect.name != "header", suspect.outer
-    # An article's own header is furniture too, apart from the headline in it.
-    if name in _HEADINGS and parent.landmark and furniture and furniture.name == "header":
-        furniture = furniture.outer
+    if name in _HEADINGS and furniture:
+        for suspect in filter(None, [furniture, furniture.outer]):
+            suspect.heading = min(suspect.heading, name)
+        # An article's own header is furniture too, apart from the headline in it.
+        if parent.is_marked and furniture.name == "header":
+            furniture = furniture.outer
+    weight = 1 if is_main or parent.in_code or name in _PARTS_OF_TEXT else _weight_of_names(values)
     if not is_main and name not in ("html", "body") and _is_furniture(name, values):
         furniture = _Furniture(name, furniture)
-
-    landmark = max(parent.landmark, 2 if is_article else 1 if is_main else 0)
-    in_link = parent.in_link or (name == "a" and "href" in values)
-    depth = parent.depth + (name in _CONTAINERS)
-    return _Element(name, furniture, landmark, in_link, parent.in_title or name == "h1", depth)
+    elif weight == 0:
+        furniture = _Furniture(name, furniture, by_name=True)
+
+    return _Element(
+        name,
+        furniture,
+        is_marked=parent.is_marked or is_main or is_article,
+        in_link=parent.in_link or (name == "a" and "href" in values),
+        in_title=parent.in_title or name == "h1",
+        depth=parent.depth + (name in _CONTAINERS),
+        article=next(articles) if is_article else parent.article,
+        in_code=parent.in_code or name in ("code", "pre"),
+        weight=min(parent.weight, weight or 1),
+    )
 
 
 def _is_furniture(name: str, values: dict[str, str]) -> bool:
-    if name in _FURNITURE:
-        return True
-    if not values:
-        return False
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    # A heading's id is usually made from its words, so it says nothing about its part in the layout.
-    naming = "" if name in _HEADINGS else f"{values.get('class', '')} {values.get('id', '')}"
-    named = (word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", _HOLDINGS.sub("", naming)))
-    return is_hidden or values.get("role") in _FURNITURE_ROLES or not _FURNITURE_WORDS.isdisjoint(named)
+    return name in _FURNITURE or is_hidden or values.get("role") in _FURNITURE_ROLES
+
+
+def _weight_of_names(values: dict[str, str]) -> float:
+    """0 if a class or the id names furniture and nothing else, ``_DOUBTFUL`` if one merely mentions it, and else 1."""
+    names, weight = _HOLDINGS.sub("", f"{values.get('class', '')} {values.get('id', '')}").split(), 1
+    for name in names:
+        words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)} - _LAYOUT_WORDS
+        if words & _FURNITURE_WORDS:
+            is_plain = words <= _FURNITURE_WORDS or words & _UNMISTAKABLE_WORDS
+            weight = min(weight, 0 if is_plain and _CONTENT_NAMES.isdisjoint(names) else _DOUBTFUL)
+    return weight

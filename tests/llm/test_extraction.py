@@ -35,6 +35,15 @@ LAYOUTS = {
     "comments as articles": f'<article>{STORY}<section id="comments"><article>{OTHER}</article></section></article>',
     "only teasers marked": f"<div><div>{STORY}</div></div><article>Read this too</article>",
     "an unclosed advert": f'<div><p class="ad">{OTHER}{STORY}</div>',
+    "a tag as a class": f'<div class="post tag-cookies">{STORY}</div>',
+    "a wrapper named after its parts": f'<div>Hi</div><div class="content-sidebar-wrap"><div>{STORY}</div></div>',
+    "a wrapper named like furniture": f'<p>{NOTE}<div id="sidebar-wrap"><div class="widget">{STORY}</div></div>',
+    "a marked answer": f'<article>{STORY}</article><section id="responses"><article>{OTHER}</article></section>',
+    "an answer within the article": f"<article>{STORY}<section><article>{OTHER}</article></section></article>",
+    "an unnamed comment": f"<div>{STORY}</div><div><p>{OTHER} {OTHER}</p></div>",
+    "a comment with a portrait": f"<div>{STORY}</div><div><div><img></div><div>{OTHER}</div></div>",
+    "a site's name as a title": f"<div><h1>Site</h1></div>{MENU}<div>{STORY}</div>",
+    "a headline outside": f"<h1>Title</h1><article>{ONE}<p>Short.<p>{TWO}</article><article>{OTHER}</article>",
     "scripts": f'<script>a="</p>{OTHER}"</script><style>p{{}}</style><!-- <p>{OTHER} -->{STORY}<script>"{OTHER}',
 }
 
@@ -66,9 +75,55 @@ def test_a_short_part_after_a_figure_is_kept_but_not_the_notices_beside_the_arti
     assert LineBlocks().main_text(page) == f"Title {body} {TWO}"
 
 
+@pytest.mark.parametrize("box", ["article", "div"])
+@pytest.mark.parametrize(
+    ("ending", "text"),
+    [
+        (f'<section id="related-work"><h2>Related</h2><p>{OTHER}</section>', f"Related {OTHER}"),
+        ('<pre><code>x <span class="hljs-comment"># why</span> <div class="comment"># so</div></pre>', "x # why # so"),
+        ("<div><figure><img></figure></div><p>The end.</p>", "The end."),
+        ('<div><div><table><tr class="header"><th>a<tr><td>1</table></div></div><p>Fin.', "a 1 Fin."),
+    ],
+)
+def test_nothing_of_the_article_is_lost_to_its_name_or_its_length(box, ending, text):
+    page = f"<div>{NOTE}</div><{box}>{STORY}{ending}</{box}><div>{NOTE}</div>"
+    assert LineBlocks().main_text(page) == f"Title {ONE} Short. {TWO} {text}"
+
+
+@pytest.mark.parametrize("box", ['article class="post category-social-media"', 'div class="sidebar"', "div"])
+def test_a_story_without_a_first_level_heading(box):
+    page = f"<div>{MENU}</div><{box}>{STORY.replace('h1', 'h2')}</{box.split()[0]}><div>{MENU}</div><div>Imprint</div>"
+    assert LineBlocks().main_text(page) == f"Title {ONE} Short. {TWO}"
+
+
+def by_line_blocks(page):
+    """The bare method, which knows no names: the lines from the dive before the headline to the next."""
+    page = re.sub(r"(?s)<(script|style|title|a)\b.*?</\1>|<!--.*?-->", "", page).replace("\n", " ")
+    page = re.sub("</?(article|aside|div|footer|form|header|nav)[^>]*>", "\n" * 4, page.replace("<h1>", "\0"))
+    page = re.sub("<[^>]*>", "", re.sub("<(p|br|/h1)>", "\n", page))
+    lines = [" ".join(html.unescape(line).split()) for line in page.split("\n")]
+    dives = [number for number in range(len(lines) + 1) if sum(map(len, lines[number : number + 3])) == 0]
+    title = next(number for number, line in enumerate(lines) if "\0" in line)
+    start, stop = max(dive for dive in dives if dive < title), min(dive for dive in dives if dive > title)
+    return " ".join(" ".join(lines[start:stop]).replace("\0", "").split())
+
+
+def test_the_query_equals_the_bare_method(spark, medium):
+    expected = [(page.page_id, by_line_blocks(page.html) if page.html else "") for page in medium["pages"]]
+    assert_same_rows(queries.main_text(spark, medium.path).select("page_id", "text"), expected)
+
+
+def test_the_sample_pages_need_neither_their_marks_nor_their_names(medium):
+    def unmarked(page):
+        return re.sub(r"<(/?)(article|aside|div|footer|header|nav)\b[^>]*>", r"<\1div>", page)
+
+    method, marked = LineBlocks(), [page.html for page in medium["pages"] if page.html]
+    assert sum(method.main_text(unmarked(page)) == method.main_text(page) for page in marked) > 0.97 * len(marked)
+
+
 def test_surges_and_dives():
     lengths = [9, 0, 0, 0, 5, 0, 90, 0, 0, 4, 0, 0, 0, 20, 0, 0, 0, 50, 50]
-    assert list(LineBlocks().dense_stretches(lengths)) == [(4, 10), (17, 19)]
+    assert list(LineBlocks().between_dives(lengths)) == [(0, 1, False), (4, 10, True), (13, 14, False), (17, 19, True)]
 
 
 def test_references_white_space_and_inline_tags():
