@@ -6,7 +6,8 @@ exact weighted Jaccard similarity reaches the threshold, and a class is a connec
 No bucket is capped, and none is expanded into pairs. Equal texts are folded first. Then each text is compared with one
 leader, the most central text of its buckets, which settles ordinary groups of any size in linear time. In the buckets
 that still hold several classes, the strays are compared with all members, in tiles of a bounded size that return only
-the links which join two classes. The classes are exactly those that comparing all pairs of all buckets would give.
+the links which join two classes. Where strays are many, as with texts made from one template, a filter on their rarest
+shingles first thins them out. The classes are exactly those that comparing all pairs of all buckets would give.
 """
 
 from __future__ import annotations
@@ -16,21 +17,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tallyframe.llm.batches import lists, map_chunks
-from tallyframe.llm.components import smallest_connected
 from tallyframe.llm.corpus import packed, texts, whole_text
 from tallyframe.llm.darts import WeightedSets, band_keys, signatures
+from tallyframe.operators.components import smallest_connected
+from tallyframe.operators.groups import set_apart
 from tallyframe.runtime import broadcast_if_small, compute_summary, join_totals, store, store_outcome
 
 # Keeps a similarity of exactly the threshold from being lost to rounding.
 _ROUNDING = 1e-9
 
 # With more blocks of strays than this, counting a group's shingles is cheaper than copying its texts to the tiles.
-_CROWDED_BLOCKS = 16
+_CROWDED_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -61,6 +63,7 @@ class Similarity:
         keys = band_keys(signatures(sets, self.bands * self.band_rows, self.seed), self.bands)
         return {
             "doc_id": chunk["doc_id"],
+            "version": chunk["version"],
             "digest": [xxh3_128_digest(text.as_buffer()) for text in chunk["text"]],
             "n_shingles": sets.sizes,
             "buckets": lists(keys.reshape(-1), np.arange(len(keys) + 1) * self.bands),
@@ -101,26 +104,36 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
     Texts without words, null ones included, form one class. A text shorter than a shingle matches only the same
     words, and a very long one is compared whole. Rows that share an id, repeated or not, are versions of one
-    document. A row without an id takes no part: its class is null and it is kept. An empty table gives no rows.
+    document. A row without an id takes no part: its class is null and it is kept. Other columns are ignored, and
+    an empty table gives no rows.
     """
-    return store_outcome(lambda: _classify(texts(docs), similarity), "near-duplicates")
+    return store_outcome(lambda: _classify(texts(docs), similarity).drop("version"), "near-duplicates")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each of the ``near_duplicate_classes``, and all rows without an id, with all their columns.
 
-    Of the rows that share the kept id, the one with the smallest text stays.
+    Of rows that share an id, one stays whose own text makes that id the smallest of its class. Among several the
+    smallest hash of the text decides, and then the other columns.
     """
-    kept = near_duplicate_classes(docs, similarity).where("kept").select("doc_id")
-    rows = packed(docs).select(F.col("doc.doc_id").cast("long").alias("doc_id"), "doc")
-    smallest = F.min_by("doc", whole_text("doc.text")).alias("doc")
-    single = rows.join(kept, "doc_id", "left_semi").groupBy("doc_id").agg(smallest)
-    return single.select("doc.*").union(docs.where(F.col("doc_id").isNull()))
+
+    def disputed_ids() -> DataFrame:
+        per_id = _classify(texts(docs), similarity).where("doc_id IS NOT NULL").groupBy("doc_id")
+        verdicts = per_id.agg(F.expr("count(*) AS n_rows"), F.expr("min(IF(kept, version, NULL)) AS kept_version"))
+        return verdicts.where("n_rows > 1 OR kept_version IS NULL")
+
+    disputed = store_outcome(disputed_ids, "near-duplicates")
+    rows = packed(docs).withColumn("doc_id", F.col("doc.doc_id").cast("long"))
+    clear, suspect = rows.where("doc_id IS NULL"), rows.where("doc_id IS NOT NULL")
+    stays = F.isnull("n_rows") | (F.col("kept_version") == F.xxhash64(whole_text("doc.text")))
+    first = F.min_by("doc", F.struct(F.isnull("doc.text"), F.col("doc").dropFields("text").cast("string")))
+    single = suspect.join(disputed.hint("merge"), "doc_id", "left").where(stays).groupBy("doc_id")
+    return clear.select("doc.*").union(single.agg(first.alias("doc")).select("doc.*"))
 
 
 def _classify(corpus: DataFrame, similarity: Similarity) -> DataFrame:
-    columns = "doc_id long, digest binary, n_shingles long, buckets array<long>"
-    sketches = store(map_chunks(corpus, similarity.sketch, columns), "sketches")
+    columns = "doc_id long, version long, digest binary, n_shingles long, buckets array<long>"
+    sketches = store(map_chunks(_versioned(corpus), similarity.sketch, columns), "sketches")
     identified = sketches.where("doc_id IS NOT NULL")
     firsts = (F.first(name).alias(name) for name in ("n_shingles", "buckets"))
     distinct = store(identified.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *firsts), "distinct-texts")
@@ -129,15 +142,20 @@ def _classify(corpus: DataFrame, similarity: Similarity) -> DataFrame:
     wanted = members.select("doc_id").distinct()
     candidates = store(corpus.join(broadcast_if_small(wanted, wanted.count()), "doc_id", "left_semi"), "candidates")
     followers = _link(_with_best_leader(members), candidates, similarity)
-    unsettled = _without_hopeless(_unsettled(members, followers), candidates, similarity)
-    roots = smallest_connected(followers.union(_link(unsettled, candidates, similarity)))
+    links, unsettled = _thin_out_crowds(followers, _unsettled(members, followers), candidates, similarity)
+    roots = smallest_connected(links.union(_link(unsettled, candidates, similarity)))
 
     classes = distinct.selectExpr("digest", "doc_id AS node").join(roots, "node", "left")
-    classified = identified.join(classes, "digest").select("doc_id", F.coalesce("root", "node").alias("class_id"))
-    nameless = sketches.where("doc_id IS NULL").selectExpr("doc_id", "doc_id AS class_id")
+    classified = identified.join(classes, "digest").selectExpr("doc_id", "version", "nvl(root, node) AS class_id")
+    nameless = sketches.where("doc_id IS NULL").selectExpr("doc_id", "version", "doc_id AS class_id")
     return classified.union(nameless).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
 
 
+def _versioned(corpus: DataFrame) -> DataFrame:
+    """Rows with the same id are told apart by a hash of their text."""
+    return corpus.withColumn("version", F.xxhash64("text"))
+
+
 def _bucket_members(distinct: DataFrame) -> DataFrame:
     """The texts of each bucket that has several, with the bucket's ``leader``.
 
@@ -176,38 +194,59 @@ def _unsettled(members: DataFrame, followers: DataFrame) -> DataFrame:
     return store(rows.select("group", "doc_id", "n_shingles", "label", "is_probe").distinct(), "strays")
 
 
-def _without_hopeless(groups: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Thin out groups with very many strays, as arise when unrelated texts share a long notice.
+def _thin_out_crowds(
+    links: DataFrame, groups: DataFrame, candidates: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, DataFrame]:
+    """More ``links``, and the ``groups`` with fewer strays where these are so many that tiles would be quadratic.
 
-    Their tiles would grow with the square of the group. Counting shingles is linear, and shows which texts have too
-    much of their own to reach the threshold with any other. Leaving those out loses no link.
+    Texts that can have no partner leave, which loses no link. The others follow their likeliest partner as a second
+    leader. For texts from one template that settles everything: those that match any text match the shortest.
     """
     loads = groups.where("is_probe").groupBy("group").agg(F.sum("n_shingles").alias("load"))
     crowded, count = compute_summary(loads.where(F.col("load") > _CROWDED_BLOCKS * similarity.block_shingles))
     if count == 0:
-        return groups
-    crowded = broadcast_if_small(crowded, count)
+        return links, groups
+    ordinary, crowd = set_apart(groups, broadcast_if_small(crowded, count), ["group"])
+    partners = _possible_partners(candidates.join(crowd, "doc_id", "left_semi"), similarity)
+    links = links.union(_link(_with_best_leader(partners), candidates, similarity))
+
+    hopeful = partners.selectExpr("explode(array(doc_id, leader.doc_id)) AS doc_id").distinct()
+    rest = crowd.join(hopeful, "doc_id", "left_semi").join(smallest_connected(links), F.expr("doc_id = node"), "left")
+    rest = store(rest.selectExpr("group", "doc_id", "n_shingles", "nvl(root, doc_id) AS label"), "hopeful")
+    leading = rest.groupBy("group", "label").count().groupBy("group").agg(F.expr("max(struct(count, label)) AS most"))
+    rest = join_totals(rest, leading, "group").selectExpr(*rest.columns, "label != most.label AS is_probe")
+    return links, store(ordinary.unionByName(rest), "strays")
+
+
+def _possible_partners(crowd: DataFrame, similarity: Similarity) -> DataFrame:
+    """Rows for ``_with_best_leader`` that name both texts of every similar pair, though not always together.
+
+    These are the prefix and position filters (Xiao et al., 2008), without a list of pairs. With shingles ordered from
+    rare to common, two texts overlap in no more than what each has from their first common shingle on. That rest sets
+    the ``reach``, the largest partner that could still be similar enough. A text is hopeful only if, at one of its
+    shingles, the smallest other text is within its reach.
+    """
 
     def list_shingles(chunk: pa.RecordBatch) -> dict:
         sets = WeightedSets.of_shingles(chunk["text"], similarity.shingle_words)
-        shares = sets.weights / sets.norms[sets.owners]
         holders = {name: chunk[name].take(sets.owners) for name in ("doc_id", "version")}
-        return holders | {"shingle": sets.elements.view(np.int64), "share": shares}
-
-    crowd = groups.join(crowded, "group", "left_semi")
-    crowd_texts = candidates.join(crowd, "doc_id", "left_semi").withColumn("version", F.xxhash64("text"))
-    hopeless_versions = (
-        map_chunks(crowd_texts, list_shingles, "doc_id long, version long, shingle long, share double")
-        .groupBy("shingle")
-        .agg(F.count("*").alias("holders"), *(F.first(name).alias(name) for name in ("doc_id", "version", "share")))
-        .where("holders = 1")
-        .groupBy("doc_id", "version")
-        .agg(F.sum("share").alias("own_share"))
-        .where(F.col("own_share") > 1 - similarity.threshold + _ROUNDING)
+        sizes = {"norm": sets.norms[sets.owners], "n_shingles": sets.sizes[sets.owners]}
+        return holders | sizes | {"shingle": sets.elements.view(np.int64), "weight": sets.weights}
+
+    columns = "doc_id long, version long, norm double, n_shingles long, shingle long, weight double"
+    shingles, threshold = store(map_chunks(_versioned(crowd), list_shingles, columns), "shingles"), similarity.threshold
+    from_common_to_rare = Window.partitionBy("doc_id", "version").orderBy(F.desc("count"), F.desc("shingle"))
+    rest = F.sum("weight").over(from_common_to_rare) * (1 + _ROUNDING) + _ROUNDING
+    prefixes = (
+        join_totals(shingles, shingles.groupBy("shingle").count().where("count > 1"), "shingle")
+        .withColumn("reach", rest * (1 + threshold) / threshold - F.col("norm"))
+        .where(F.col("reach") >= threshold * F.col("norm"))
+        .selectExpr("shingle", "reach", "struct(-norm AS smallness, doc_id, n_shingles) AS holder")
     )
-    hopeful = crowd_texts.join(hopeless_versions, ["doc_id", "version"], "left_anti").select("doc_id")
-    thinned = groups.join(crowded, "group", "left_anti").unionByName(crowd.join(hopeful, "doc_id", "left_semi"))
-    return store(thinned, "hopeful")
+    prefixes = store(prefixes, "prefixes")
+    smallest = prefixes.groupBy("shingle").agg(F.max("holder").alias("leader"))
+    in_reach = join_totals(prefixes, smallest, "shingle").where("holder != leader AND -leader.smallness <= reach")
+    return store(in_reach.select("holder.doc_id", "holder.n_shingles", "leader").distinct(), "partners")
 
 
 def _link(groups: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:

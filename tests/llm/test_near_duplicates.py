@@ -6,9 +6,9 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from tallyframe.llm import queries
-from tallyframe.llm.components import smallest_connected
+from tallyframe.llm import near_duplicates, queries
 from tallyframe.llm.darts import WeightedSets, signatures
 from tallyframe.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from tests.llm.samples import ODD_ROWS, documents, edited, prose, split
@@ -87,15 +87,42 @@ def test_dropping_odd_rows(spark):
     assert_same_rows(kept.select("doc_id", "label"), [(number, "extra") for number in expected])
 
 
-def test_an_empty_table(spark):
-    assert drop_near_duplicates(documents(spark, [])).isEmpty()
+def test_of_rows_with_one_id_a_text_of_its_own_stays(spark):
+    rows = [(1, prose(1, 60), "a"), (2, prose(1, 60), "a"), (2, prose(2, 60), "z"), (2, prose(2, 60), "y")]
+    rows += [(3, prose(3, 60), "a"), (3, prose(2, 60), "a")]
+    kept = drop_near_duplicates(documents(spark, rows)).select("doc_id", "text", "source")
+    assert_same_rows(kept, [rows[0], rows[3], rows[4]])
+
+
+@pytest.mark.parametrize("own_words", [lambda n: 20, lambda n: 10 + n % 25], ids=["all just short", "some similar"])
+def test_texts_from_one_template_cost_no_more_each_when_they_are_many(spark, monkeypatch, own_words):
+    def counting_tiles(groups, candidates, similarity, link=near_duplicates._link):
+        blocks = "ceil(sum({}) / 1000)".format
+        grids = groups.groupBy("group").agg(F.expr(f"{blocks('n_shingles')} * {blocks('int(is_probe) * n_shingles')}"))
+        tiles.extend(row[1] for row in grids.collect())
+        return link(groups, candidates, similarity)
+
+    tiles, template = [], prose("template", 120)
+    monkeypatch.setattr(near_duplicates, "_link", counting_tiles)
+    rows = [(n, " ".join([template, *(f"own{n}x{place}" for place in range(own_words(n)))])) for n in range(1500)]
+    found = near_duplicate_classes(documents(spark, rows), Similarity(block_shingles=1000))
+    # Two texts share 116 shingles, so together they may have 29 of their own.
+    assert_same_rows(found.drop("kept"), [(n, 0 if own_words(n) + own_words(0) <= 29 else n) for n, _ in rows])
+    # The texts fill some 210 blocks. Comparing all pairs would take the square of that.
+    assert sum(tiles) < 3 * 210
 
 
-def test_components_of_a_shuffled_path_and_a_star(spark):
-    path = random.Random(0).sample(range(24), 24)
-    links = [*zip(path, path[1:]), *((200, leaf) for leaf in range(100, 130)), (7, 7), (300, 300), (200, 100)]
-    expected = [(node, 0) for node in range(1, 24)] + [(node, 100) for node in [*range(101, 130), 200]]
-    assert_same_rows(smallest_connected(spark.createDataFrame(links, "a long, b long")), expected)
+def test_lightly_edited_copies_are_found_and_a_lower_threshold_finds_the_others(spark):
+    originals = [(n, prose(n, 200)) for n in range(60)]
+    copies = [(100 + n, edited(text, n, 1 + n % 12)) for n, text in originals]
+    for similarity, most_edits in ((Similarity(), 4), (Similarity.at(0.5), 12)):
+        classes = dict(near_duplicate_classes(documents(spark, originals + copies), similarity).drop("kept").collect())
+        assert all(classes[n] == n for n, _ in originals)
+        assert all(classes[100 + n] == n for n, _ in originals if n % 12 < most_edits)
+
+
+def test_an_empty_table(spark):
+    assert drop_near_duplicates(documents(spark, [])).isEmpty()
 
 
 def test_the_query(spark, medium):
