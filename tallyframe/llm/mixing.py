@@ -8,31 +8,20 @@ interval evenly, so every run of slots has the wanted proportions to within a fe
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import accumulate, cycle, islice
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from tallyframe.llm.corpus import bind, packed, spaced_words, trim_end, unpacked, whole_text, words
-from tallyframe.operators.ranking import BUCKET_ROWS, number_rows, running_sums
-from tallyframe.runtime import store
-
-# Sources are weighed by hand, so they are few. Their table is collected and broadcast; a longer one is refused.
-MAX_SOURCES = 100_000
+from tallyframe.functions.scalars import let
+from tallyframe.llm.corpus import packed, spaced_words, trim_end, unpacked, whole_text, words
+from tallyframe.operators.ranking import BUCKET_ROWS, number_by_range, number_rows, running_sums
+from tallyframe.runtime import broadcast_if_small, compute_summary, store
 
 # The golden ratio less one. As a decimal it stays exact for any number of slots.
 _GOLDEN_STEP = "0.618033988749894848204587"
 
-# A small corpus gets smaller blocks, so that its sources are still well interleaved.
-_LEAST_SLOTS = 1024
-
 # A text is sent once to each section of so many slots that reads from it.
 _SECTION_SLOTS = 128
 
@@ -43,7 +32,8 @@ class Recipe:
 
     ``weights`` maps sources to weights, where a missing source weighs nothing. A sequence is instead repeated over
     the sources in the order of their code points, the null source last. The mix has ``volume`` times the corpus's
-    words. No source is read more than ``max_epochs`` times; what it cannot supply is shared out by weight.
+    words. No source is read more than ``max_epochs`` times; what it cannot supply is shared out by weight. Blocks
+    have ``block_words``, however small the corpus is.
     """
 
     weights: Mapping[str | None, float] | Sequence[float] = (5, 2, 1)
@@ -52,10 +42,18 @@ class Recipe:
     block_words: int = 2048
     seed: int = 0
 
-    def weigh(self, sources: Sequence[str | None]) -> list[float]:
-        if isinstance(self.weights, Mapping):
-            return [self.weights.get(source, 0) for source in sources]
-        return list(islice(cycle(self.weights), len(sources)))
+    def __post_init__(self):
+        if any(weight < 0 for weight in (self.weights.values() if isinstance(self.weights, Mapping) else self.weights)):
+            raise ValueError("Weights must not be negative.")
+
+    def weigh(self, sources: DataFrame) -> DataFrame:
+        """Add the ``weight`` to sources that have a ``name`` and a ``source_no`` from 0."""
+        if not isinstance(self.weights, Mapping):
+            place = (F.col("source_no") % len(self.weights)).cast("int")
+            return sources.withColumn("weight", F.get(F.lit([float(weight) for weight in self.weights]), place))
+        given = [(name, float(weight)) for name, weight in self.weights.items()]
+        given = sources.sparkSession.createDataFrame(given, "listed string, weight double")
+        return sources.join(given, F.expr("name <=> listed"), "left").drop("listed").fillna(0, ["weight"])
 
 
 @dataclass(frozen=True)
@@ -88,7 +86,6 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> Mix:
     and a null id an id like any other. Repeated rows each count. A null or empty text has size 0 and is never taken,
     a very long one spans many blocks, and an empty table gives an empty plan.
     """
-    spark = docs.sparkSession
     sized = packed(docs).select(
         F.col("doc.doc_id").cast("long").alias("doc_id"),
         F.col("doc.source").cast("string").alias("source"),
@@ -96,26 +93,23 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> Mix:
         F.size(words(whole_text("doc.text"))).cast("long").alias("size"),
     )
     sized = store(sized.withColumn("row_id", F.monotonically_increasing_id()), "sizes")
-    sources = _plan_sources(sized, recipe)
-    table = _small_table(spark, sources, _SOURCE_COLUMNS)
-    rows = sized.join(table, F.col("source").eqNullSafe(F.col("name"))).drop("name")
-
-    quotas = [source["quota"] for source in sources]
-    block_words = max(1, min(recipe.block_words, sum(quotas) // _LEAST_SLOTS))
-    block_counts = [math.ceil(Fraction(quota, block_words)) for quota in quotas]
-    slots = schedule_slots(spark, block_counts)
-    pieces = _cut_into_blocks(rows, block_words, recipe.seed).join(slots.hint("merge"), ["source_no", "block_no"])
+    sources, count = compute_summary(_plan_sources(sized, recipe))
+    rows = sized.join(broadcast_if_small(sources, count), F.expr("source <=> name")).drop("name")
+    blocks = f"(quota + {recipe.block_words - 1}) div {recipe.block_words} AS blocks"
+    slots = schedule_slots(sources.selectExpr("source_no", blocks)).hint("merge")
+    pieces = _cut_into_blocks(rows, recipe.block_words, recipe.seed).join(slots, ["source_no", "block_no"])
     return Mix(
         rows.select("row_id", "doc_id", "content", "source", "size", "source_size", "target"),
         pieces.drop("source_no", "block_no"),
     )
 
 
-def mix_documents(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
+def mix_documents(docs: DataFrame, recipe: Recipe = Recipe(), position: str | None = None) -> DataFrame:
     """Carry out ``plan_mix``: each row as often as the mix takes it, with all its columns, in the schedule's order.
 
     A reading stands where its first word is due, so the repeats of a document lie in different epochs. The one
-    document that reaches over its source's target is cut there.
+    document that reaches over its source's target is cut there. ``position`` names a column to add that rises along
+    the mix, so that its order survives any later shuffle.
     """
     readings = (
         plan_mix(docs, recipe)
@@ -124,6 +118,9 @@ def mix_documents(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
         .select("*", "due.*")
     )
     read = _with_documents(readings, docs).select("doc", F.inline("pieces")).sortWithinPartitions("slot", "slot_offset")
+    if position:
+        due = F.col("slot") * recipe.block_words + F.col("slot_offset")
+        read = read.withColumn("doc", F.col("doc").withField(position, due))
     beginning = _excerpt(spaced_words(whole_text("doc.text")), F.col("first_word"), F.col("n_words"))
     return unpacked(read, F.when(F.col("n_words") < F.col("size"), beginning).otherwise(F.col("doc.text")))
 
@@ -142,7 +139,7 @@ def mix_blocks(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
         return F.transform("pieces", with_text)
 
     cut = _with_documents(plan_mix(docs, recipe).pieces, docs).select(
-        "section", "doc.doc_id", "doc.source", F.inline(bind(spaced_words(whole_text("doc.text")), excerpts))
+        "section", "doc.doc_id", "doc.source", F.inline(let(spaced_words(whole_text("doc.text")), excerpts))
     )
     in_order = F.sort_array(F.collect_list(F.struct("slot_offset", "doc_id", "text")))
     blocks = cut.groupBy("section", "slot", "source").agg(F.sum("n_words").alias("n_words"), in_order.alias("parts"))
@@ -150,59 +147,58 @@ def mix_blocks(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     return listed.sortWithinPartitions("slot")
 
 
-def share_out(total: Fraction, weights: Sequence[float], limits: Sequence[int]) -> list[Fraction]:
-    """Share ``total`` by weight. Whoever would pass their limit stops there, and the rest is shared anew."""
-    if any(weight < 0 for weight in weights):
-        raise ValueError("Weights must not be negative.")
-    exact = {place: Fraction(weight) for place, weight in enumerate(weights) if weight}
-    shares, open_weight = [Fraction(0)] * len(weights), sum(exact.values())
-    for place in sorted(exact, key=lambda place: limits[place] / exact[place]):
-        shares[place] = min(Fraction(limits[place]), total * exact[place] / open_weight)
-        total, open_weight = total - shares[place], open_weight - exact[place]
-    return shares
+def share_out(total: float, sources: DataFrame) -> DataFrame:
+    """Add each source's ``target``, its share of ``total`` by ``weight``.
+
+    Whoever would pass their ``supply`` stops there, and the rest is shared anew. Sources run dry in the order of
+    their supply per weight. What is left per open weight rises while they do and falls afterwards, so its peak over
+    the running sums is the final share, whatever the number of sources.
+    """
+    levels = sources.where("weight > 0").groupBy(F.expr("supply / weight AS level"))
+    levels, _ = compute_summary(levels.agg(F.sum("supply").alias("supply"), F.sum("weight").alias("weight")))
+    all_supply = levels.selectExpr("nvl(sum(supply), 0)").first()[0]
+    sums = {"open_supply": "supply", "open_weight": "weight"}
+    from_the_top = running_sums(levels, [], F.expr("-floor(16 * log2(level + 1))"), [F.desc("level")], sums)
+    left = from_the_top.withColumn("left", F.lit(total) - (F.lit(all_supply) - F.col("open_supply")))
+    peak = left.selectExpr("max(struct(left / open_weight, left, open_weight))").first()[0]
+    share = F.col("weight") * peak.left / peak.open_weight if peak else F.lit(0.0)
+    return sources.withColumn("target", F.least(F.col("supply").cast("double"), share))
 
 
-def schedule_slots(spark: SparkSession, block_counts: Sequence[int]) -> DataFrame:
-    """A ``slot`` from 0 on for each block, with its ``source_no`` and its ``block_no``, the slot's rank in the source.
+def schedule_slots(sources: DataFrame) -> DataFrame:
+    """From each ``source_no`` with its ``blocks``: a ``slot`` from 0 on for each block, and its rank as ``block_no``.
 
     A point that falls to a source with no blocks left is passed over. No gap between the first n points is as wide as
     2 / n, so two points per block always suffice.
     """
-    total, cells = sum(block_counts), len(block_counts)
+    sources = sources.where("blocks > 0")
+    total, count = sources.selectExpr("nvl(sum(blocks), 0)", "count(*)").first()
     # The stretches are filed under equal cells, so that a point finds its stretch by an equi-join.
-    cell_width = total // max(cells, 1) + 1
-    stretches = [
-        {"cell": cell, "low": high - count, "high": high, "source_no": source_no}
-        for source_no, (count, high) in enumerate(zip(block_counts, accumulate(block_counts)))
-        for cell in range((high - count) // cell_width, high // cell_width + 1)
-    ]
-    point = f"bigint(floor(double(CAST(id AS DECIMAL(13, 0)) * {_GOLDEN_STEP} % 1) * {total})) AS point"
-    dealt = spark.range(2 * total).selectExpr("id AS turn", point).join(
-        _small_table(spark, stretches, "cell long, low long, high long, source_no int"),
-        F.expr(f"point div {cell_width} = cell AND low <= point AND point < high"),
+    cell_width = total // max(count, 1) + 1
+    stretches = (
+        running_sums(sources, [], F.expr(f"source_no div {BUCKET_ROWS}"), ["source_no"], {"high": "blocks"})
+        .withColumn("low", F.expr("high - blocks"))
+        .withColumn("cell", F.expr(f"explode(sequence(low div {cell_width}, (high - 1) div {cell_width}))"))
     )
-    turns, bucket = dealt.selectExpr("turn", "source_no", "high - low AS blocks"), F.expr(f"turn div {BUCKET_ROWS}")
+    point = f"bigint(floor(double(CAST(id AS DECIMAL(13, 0)) * {_GOLDEN_STEP} % 1) * {total})) AS point"
+    points = sources.sparkSession.range(2 * total).selectExpr("id AS turn", point)
+    is_within = F.expr(f"point div {cell_width} = cell AND low <= point AND point < high")
+    dealt = points.join(broadcast_if_small(*compute_summary(stretches)), is_within)
+    turns, bucket = dealt.select("turn", "source_no", "blocks"), F.expr(f"turn div {BUCKET_ROWS}")
     used = number_rows(turns, ["source_no"], bucket, ["turn"], "rank").where("rank <= blocks")
     placed = number_rows(store(used, "turns"), [], bucket, ["turn"], "place")
     return placed.selectExpr("place - 1 AS slot", "source_no", "rank - 1 AS block_no")
 
 
-_SOURCE_COLUMNS = "name string, source_no int, source_rows long, source_size long, target double, quota long"
-
-
-def _plan_sources(sized: DataFrame, recipe: Recipe) -> list[dict]:
+def _plan_sources(sized: DataFrame, recipe: Recipe) -> DataFrame:
+    """Each source's ``name``, ``source_no``, rows and size, its ``target``, and that in whole words as ``quota``."""
     totals = sized.groupBy(F.col("source").alias("name"))
-    found = totals.agg(F.count("*").alias("source_rows"), F.sum("size").alias("source_size")).take(MAX_SOURCES + 1)
-    if len(found) > MAX_SOURCES:
-        raise ValueError(f"There are more than {MAX_SOURCES} sources; group them first.")
-    found.sort(key=lambda source: (source.name is None, source.name))
-    sizes = [source.source_size for source in found]
-    weights = recipe.weigh([source.name for source in found])
-    targets = share_out(Fraction(recipe.volume) * sum(sizes), weights, [recipe.max_epochs * size for size in sizes])
-    return [
-        source.asDict() | {"source_no": number, "target": float(target), "quota": round(target)}
-        for number, (source, target) in enumerate(zip(found, targets))
-    ]
+    totals = totals.agg(F.count("*").alias("source_rows"), F.sum("size").alias("source_size"))
+    numbered = number_by_range(totals, [], [F.asc_nulls_last("name")], "source_no")
+    weighed, _ = compute_summary(recipe.weigh(numbered.withColumn("source_no", F.col("source_no") - 1)))
+    total = recipe.volume * weighed.selectExpr("nvl(sum(source_size), 0)").first()[0]
+    shared = share_out(float(total), weighed.withColumn("supply", recipe.max_epochs * F.col("source_size")))
+    return shared.withColumn("quota", F.expr("bigint(rint(target))")).drop("weight", "supply")
 
 
 def _cut_into_blocks(rows: DataFrame, block_words: int, seed: int) -> DataFrame:

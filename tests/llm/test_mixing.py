@@ -1,7 +1,11 @@
+from bisect import bisect_right
 from collections import Counter
 from fractions import Fraction
+from itertools import accumulate, count, cycle
 
+import pyarrow as pa
 import pytest
+from xxhash import xxh64_intdigest
 
 from tallyframe.llm import mixing, queries
 from tallyframe.llm.mixing import Recipe
@@ -16,16 +20,70 @@ def totals(pairs):
     return summed
 
 
-def test_what_a_source_cannot_supply_is_shared_out_again():
+def schedule(spark, counts):
+    sources = pa.table({"source_no": range(len(counts)), "blocks": counts})
+    return sorted(tuples(mixing.schedule_slots(spark.createDataFrame(sources, "source_no long, blocks long"))))
+
+
+def spark_hash(*values: bytes) -> int:
+    """Spark's ``xxhash64``, in which each value is hashed with the hash of those before it as the seed."""
+    digest = 42
+    for value in values:
+        digest = xxh64_intdigest(value, digest)
+    return digest
+
+
+def targets_by_hand(sizes):
+    weights = dict(zip(sorted(sizes, key=lambda source: (source is None, source)), cycle([5, 2, 1])))
+    full = {}
+    while True:
+        share = Fraction(sizes.total() - sum(full.values()), sum(w for name, w in weights.items() if name not in full))
+        targets = {source: full.get(source, weight * share) for source, weight in weights.items()}
+        if not (above := {source: 3 * size for source, size in sizes.items() if targets[source] > 3 * size}):
+            return targets
+        full |= above
+
+
+def mix_by_hand(docs, block_words=2048):
+    """The rows of the query, one point and one document after the other."""
+    sizes = totals((doc.source, len(split(doc.text))) for doc in docs)
+    targets = targets_by_hand(sizes)
+    blocks = [-(-round(target) // block_words) for target in targets.values()]
+    slots, points = [[] for _ in blocks], (turn * (5**0.5 - 1) / 2 % 1 for turn in count())
+    while (slot := sum(map(len, slots))) < sum(blocks):
+        source_no = bisect_right(list(accumulate(blocks)), next(points) * sum(blocks))
+        slots[source_no] += [slot] * (len(slots[source_no]) < blocks[source_no])
+
+    def draw(doc, epoch):
+        content = spark_hash(bytes(4), *(value.encode() for value in (doc.source, doc.text) if value is not None))
+        numbers = zip((0, epoch, doc.doc_id, content), (4, 4, 8, 8))
+        return spark_hash(*(number.to_bytes(width, "little") for number, width in numbers)) ^ 1 << 63
+
+    for (source, target), own_slots in zip(targets.items(), slots):
+        own, taken, first_slot = [doc for doc in docs if doc.source == source], Counter(), {}
+        for doc in (doc for epoch in range(3) for doc in sorted(own, key=lambda doc: draw(doc, epoch))):
+            if n_words := min(len(split(doc.text)), round(target) - taken.total()):
+                first_slot.setdefault(doc.doc_id, own_slots[taken.total() // block_words])
+                taken[doc.doc_id] += n_words
+        for doc in own:
+            about = len(split(doc.text)), sizes[source], float(target)
+            yield doc.doc_id, *about, taken[doc.doc_id], source, first_slot.get(doc.doc_id)
+
+
+def test_what_a_source_cannot_supply_is_shared_out_again(spark):
+    def share_out(total, weights, supplies):
+        sources = spark.createDataFrame(pa.table({"weight": list(map(float, weights)), "supply": supplies}))
+        return [row.target for row in mixing.share_out(total, sources).collect()]
+
     # 500 passes the first limit; the second source's part of the rest, 466.7, passes its limit in turn.
-    assert mixing.share_out(Fraction(800), [5, 2, 1], [100, 400, 900]) == [100, 400, 300]
-    assert mixing.share_out(Fraction(90), [2, 0, 1], [900, 900, 900]) == [60, 0, 30]
-    assert mixing.share_out(Fraction(90), [1, 1], [10, 0]) == [10, 0]
+    assert share_out(800, [5, 2, 1], [100, 400, 900]) == [100, 400, 300]
+    assert share_out(90, [2, 0, 1], [900, 900, 900]) == [60, 0, 30]
+    assert share_out(90, [1, 1], [10, 0]) == [10, 0]
 
 
 def test_every_beginning_of_the_schedule_is_in_proportion(spark):
     counts, seen = [1500, 0, 600, 290, 10], Counter()
-    slots = sorted(tuples(mixing.schedule_slots(spark, counts)))
+    slots = schedule(spark, counts)
     assert [slot for slot, _, _ in slots] == list(range(2400))
     for slot, source_no, block_no in slots:
         assert block_no == seen[source_no]
@@ -36,7 +94,7 @@ def test_every_beginning_of_the_schedule_is_in_proportion(spark):
 @pytest.mark.parametrize("counts", [[], [1], [1] * 89, [700, 1, 0, 1, 3, 1, 280]])
 def test_every_block_gets_exactly_one_slot(spark, counts, monkeypatch):
     monkeypatch.setattr(mixing, "BUCKET_ROWS", 100)
-    slots = sorted(tuples(mixing.schedule_slots(spark, counts)))
+    slots = schedule(spark, counts)
     assert [slot for slot, _, _ in slots] == list(range(sum(counts)))
     blocks = [(source_no, block_no) for source_no, count in enumerate(counts) for block_no in range(count)]
     assert sorted((source_no, block_no) for _, source_no, block_no in slots) == blocks
@@ -98,6 +156,18 @@ def test_the_last_document_is_cut_at_the_target(spark):
     assert_same_rows(mixed.select("text", "n_chars"), [("one two\nthree four", 18), ("one two\nthree", 13)])
 
 
+def test_the_block_size_holds_for_a_small_corpus(spark):
+    blocks = mixing.mix_blocks(documents(spark, [(number, prose(number, 500)) for number in range(10)]))
+    assert_same_rows(blocks.select("slot", "n_words"), [(0, 2048), (1, 2048), (2, 904)])
+
+
+def test_150_000_sources(spark):
+    docs = spark.range(150_000).selectExpr("id AS doc_id", "string(id) AS source", "repeat('a ', id % 10) AS text")
+    targets = targets_by_hand(Counter({str(number): number % 10 for number in range(150_000)}))
+    found = mixing.plan_mix(docs).summary().select("source", "target", "taken")
+    assert_same_rows(found, [(source, float(target), round(target)) for source, target in targets.items()])
+
+
 def test_an_empty_table(spark):
     assert mixing.mix_documents(documents(spark, [])).isEmpty()
     assert mixing.mix_blocks(documents(spark, [])).isEmpty()
@@ -110,3 +180,4 @@ def test_the_query(spark, medium):
     targets = {row.source: row.target for row in rows}
     assert sum(targets.values()) == pytest.approx(sum(row.size for row in rows))
     assert totals((row.source, row.taken) for row in rows) == pytest.approx(targets, abs=0.5)
+    assert_same_rows(rows, mix_by_hand(medium["documents"]))
