@@ -1,43 +1,62 @@
 """From raw documents to training tokens: filter, deduplicate, mix and encode.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return the
-columns that they were given. Null texts and short ones go in the first stage; for other odd rows, see the operators.
+columns that they were given, whatever these are called. Every stage reads texts whole, however long, and makes an empty
+table of an empty one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm import bpe, mixing, near_duplicates, quality, substrings
-from tallyframe.llm.corpus import read_documents, tokenizer_file
+from tallyframe.llm.corpus import in_written_order, read_documents, tokenizer_file
 from tallyframe.llm.queries import BYTE_BPE
-from tallyframe.runtime import store
+from tallyframe.runtime import scratch_folder, store_outcome
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the default policy keeps. A null or empty text fails it."""
-    return quality.keep_good_documents(docs)
+    """The documents that the default policy keeps. A null or empty text fails it, and repeated rows fare alike.
+
+    The ledger of all documents stays in a folder ``quality-ledger-*`` below ``spark.checkpoint.dir``.
+    """
+    return quality.keep_good_documents(docs, ledger=scratch_folder(spark, "quality-ledger"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each class of near duplicates, once, and all documents without an id."""
+    """The document with the smallest id of each class of near duplicates, once, and all documents without an id.
+
+    Null and empty texts are one class. Of rows that tie in id and text, the first by its other columns stays.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without passages of 50 words or more that an earlier one has. Those left with nothing go."""
+    """The documents without passages of 50 words or more that an earlier one has. Those left with nothing go.
+
+    Null and short texts, and rows without an id, stay as they are. Rows with one id take nothing from each other.
+    """
     return substrings.drop_repeated_passages(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the default recipe takes it: up to three times, and never if it has no words."""
+    """Each document as often as the default recipe takes it: up to three times, and never if it has no words.
+
+    Rows come in the order of the mix. Null is a source like any other, and repeated rows each count.
+    """
     return mixing.mix_documents(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``ids`` and ``n_tokens`` for every row. A null or empty text has no ids."""
-    return bpe.encode_documents(docs, tokenizer_file(BYTE_BPE)).withColumn("n_tokens", F.size("ids").cast("long"))
+    """``doc_id``, ``ids``, ``position`` and ``n_tokens`` for every row. A null or empty text has no ids.
+
+    ``position`` numbers the rows, repeated ones too, in the order of the mix. Sort by it to train.
+    """
+    encoded = bpe.encode_documents(in_written_order(docs), tokenizer_file(BYTE_BPE), position="position")
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [
@@ -50,8 +69,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents`` in ``sf_dir``. Each one's result is stored and read by the next."""
-    docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply the stages to the table ``documents`` in ``sf_dir``."""
+    return _outcome_of(STAGES, spark, sf_dir)
+
+
+def _outcome_of(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each stage's result is stored as Parquet and read by the next, and released once that one's is stored."""
+    if not stages:
+        return read_documents(spark, sf_dir)
+    *earlier, (name, stage) = stages
+    return store_outcome(lambda: stage(spark, _outcome_of(earlier, spark, sf_dir), sf_dir), name)

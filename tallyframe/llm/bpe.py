@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from tallyframe.llm.batches import Memo, bytes_of, lists, map_chunks, map_partitions, stretches, values_of
 from tallyframe.llm.corpus import texts
 from tallyframe.llm.pieces import split_pieces
-from tallyframe.sources.folders import read_file
+from tallyframe.sources.storage import read_file
 
 # Large enough that most pieces of a chunk are repeats.
 CHUNK_BYTES = 4 << 20
@@ -32,21 +32,25 @@ _SPELLING = {byte: byte for byte in _PRINTABLE_BYTES} | {byte: 256 + n for n, by
 _READING = {letter: byte for byte, letter in _SPELLING.items()}
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str, with_decoded: bool = False) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, tokenizer_path: str, with_decoded: bool = False, position: str | None = None
+) -> DataFrame:
     """One row per input row, without a shuffle: ``doc_id`` and ``ids``; on request also the ids ``decoded`` again.
 
     No special token is added, but one that is spelled out in a text gets its id. A null or empty text has no ids,
     and a very long one is never cut. Null ids pass through, repeated rows repeat, and an empty table gives no rows.
+    Other columns are ignored, except that the one named by ``position`` is carried along as ``position``.
     """
     definition = read_definition(tokenizer_path)
 
     def encode(chunk: pa.RecordBatch) -> dict:
         tokenizer = ByteBpe.cached(definition)
         ids = tokenizer.encode(chunk["text"])
-        return {"doc_id": chunk["doc_id"], "ids": ids, "decoded": tokenizer.decode(ids) if with_decoded else None}
+        carried = {name: chunk[name] for name in chunk.schema.names}
+        return carried | {"ids": ids, "decoded": tokenizer.decode(ids) if with_decoded else None}
 
-    columns = "doc_id long, ids array<int>" + (", decoded string" if with_decoded else "")
-    return map_chunks(texts(docs), encode, columns, CHUNK_BYTES)
+    columns = "doc_id long, ids array<int>" + ", decoded string" * with_decoded + ", position long" * bool(position)
+    return map_chunks(texts(docs, position), encode, columns, CHUNK_BYTES)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm import extraction, fingerprints, mixing, near_duplicates, quality, substrings, token_files, warc
 from tallyframe.llm.bpe import encode_documents
+from tallyframe.llm.conversations import prefix_trie
+from tallyframe.llm.divergence import Audit, source_divergences
+from tallyframe.llm.exact_duplicates import Sameness, drop_exact_duplicates, fold_ascii_case
 from tallyframe.llm.token_counts import WordPieces, count_tokens
 from tallyframe.llm.web_content import as_pages
 from tallyframe.runtime import build_session
@@ -27,6 +30,9 @@ _OPTIONS = {
     "block_words": {"type": int, "default": mixing.Recipe.block_words, "help": "most words of a block"},
     "tokenizer": {"required": True, "help": "JSON file of a byte-level BPE tokenizer"},
     "end_id": {"type": int, "required": True, "help": "the id that ends each document"},
+    "position": {"help": "a column to keep the order of, such as position in the output of mix"},
+    "ignore_case": {"action": "store_true", "help": "take A to Z for a to z"},
+    "top_terms": {"type": int, "default": Audit.top_terms, "help": "overused terms to list for each source"},
     "vocabulary": {"required": True, "help": "word pieces, one per line, or a SentencePiece .model file"},
 }
 
@@ -53,6 +59,19 @@ class Jobs:
         """Sketch every document's shingles."""
         return self._write(fingerprints.fingerprint_documents(self._read()))
 
+    def drop_copies(self, ignore_case: bool):
+        """Keep the document with the smallest id of each group of equal texts."""
+        sameness = Sameness(fold_ascii_case) if ignore_case else Sameness()
+        return self._write(drop_exact_duplicates(self._read(), sameness))
+
+    def audit_sources(self, top_terms: int):
+        """Show how far the sources of each language differ in their words."""
+        return self._write(source_divergences(self._read(), Audit(top_terms=top_terms)))
+
+    def conversation_trie(self):
+        """Show which openings conversations share, and what sharing them would save."""
+        return self._write(prefix_trie(self._read()))
+
     def drop_duplicates(self, threshold: float):
         """Keep one document of each class of near duplicates."""
         return self._write(near_duplicates.drop_near_duplicates(self._read(), near_duplicates.Similarity.at(threshold)))
@@ -63,7 +82,7 @@ class Jobs:
 
     def mix(self, weights: Sequence[str]):
         """Repeat and leave out documents until the sources have the given weights."""
-        return self._write(mixing.mix_documents(self._read(), _recipe(weights)))
+        return self._write(mixing.mix_documents(self._read(), _recipe(weights), position="position"))
 
     def mix_blocks(self, weights: Sequence[str], block_words: int):
         """Cut the sources into numbered blocks of equally many words, interleaved at the given weights."""
@@ -74,13 +93,13 @@ class Jobs:
         load = WordPieces.from_sentencepiece if vocabulary.endswith(".model") else WordPieces.from_lines
         return self._write(count_tokens(self._read(), load(vocabulary)))
 
-    def encode(self, tokenizer: str):
+    def encode(self, tokenizer: str, position: str | None):
         """Encode the documents into a table of ids."""
-        return self._write(encode_documents(self._read(), tokenizer))
+        return self._write(encode_documents(self._read(), tokenizer, position=position))
 
-    def token_files(self, tokenizer: str, end_id: int):
+    def token_files(self, tokenizer: str, end_id: int, position: str | None):
         """Encode the documents into seekable binary files."""
-        return token_files.write_token_files(self._read(), self._target, tokenizer, end_id)
+        return token_files.write_token_files(self._read(), self._target, tokenizer, end_id, position=position)
 
     def extract(self):
         """Extract the main text of pages."""

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.operators.ranking import running_sums
+from tallyframe.runtime import MAX_BROADCAST_ROWS, broadcast_if_small, compute_summary, store
+
 # In Java's patterns \s is exactly ASCII white space: the blank and the characters 9 to 13.
 WORD = r"\S+"
 
@@ -39,9 +42,10 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))
 
 
-def texts(docs: DataFrame) -> DataFrame:
-    """Just ``doc_id`` and the ``whole_text``."""
-    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+def texts(docs: DataFrame, position: str | None = None) -> DataFrame:
+    """Just ``doc_id`` and the ``whole_text``, and the column that ``position`` names, if any, as ``position``."""
+    carried = [F.col(position).cast("long").alias("position")] if position else []
+    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), *carried)
 
 
 def words(text: Column | str) -> Column:
@@ -59,11 +63,6 @@ def trim_end(text: Column) -> Column:
     return F.rtrim(text, F.lit(" \t\n\v\f\r"))
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once. Spark would compute it anew in every call of a lambda."""
-    return F.transform(F.array(value), body)[0]
-
-
 def packed(docs: DataFrame) -> DataFrame:
     """All columns as one struct ``doc``, so that none can clash with an operator's working columns."""
     return docs.select(F.struct("*").alias("doc"))
@@ -73,3 +72,37 @@ def unpacked(rows: DataFrame, text: Column) -> DataFrame:
     """Undo ``packed`` with a new text. A column ``n_chars`` is brought up to date."""
     edited = rows.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
     return edited.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in edited.columns else edited
+
+
+def in_written_order(docs: DataFrame) -> DataFrame:
+    """The ``texts`` of a table with their ``position``, from 0, in the order in which Spark wrote its files.
+
+    Reading packs files into tasks by their size, so the order has to be taken from the files' numbers and the rows'
+    places in them. Rows that do not come straight from files are stored first.
+    """
+    try:
+        origin = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return in_written_order(store(texts(docs), "ordered"))
+    placed = docs.select("doc_id", "text", origin["file_path"].alias("file"), origin["row_index"].alias("row"))
+    files = placed.groupBy("file").agg(F.expr("max(row) + 1 AS rows"))
+    files = files.withColumn("part", F.expr(r"nvl(try_cast(regexp_extract(file, r'part-(\d+)[^/]*$') AS BIGINT), 0)"))
+    summed = running_sums(compute_summary(files)[0], [], F.expr("part div 1000"), ["part", "file"], {"through": "rows"})
+    starts, count = compute_summary(summed.selectExpr("xxhash64(file) AS file", "through - rows AS start"))
+    numbered = placed.withColumn("file", F.xxhash64("file")).join(broadcast_if_small(starts, count), "file")
+    return texts(numbered.withColumn("position", F.expr("start + row")), "position")
+
+
+def split_by_ids(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``doc_id`` is surely not among the stored ``wanted`` ones, and the others, without a shuffle.
+
+    So a join with few ids need not move all texts. The test is a Bloom filter of at most a million 64-bit words. It
+    lets one in forty other rows through, and more once there are over six million ids.
+    """
+    n_words = min(wanted.count() // 6 + 1, MAX_BROADCAST_ROWS)
+    word = F.expr(f"pmod(xxhash64(doc_id) >> 18, {n_words})")
+    mask = F.expr(" | ".join(f"(1L << int((xxhash64(doc_id) >> {shift}) & 63))" for shift in (0, 6, 12)))
+    bloom = store(wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")), "bloom-filter")
+    tested = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
+    may_be_wanted = F.col("doc_id").isNotNull() & F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+    return tested.where(~may_be_wanted).select(rows.columns), tested.where(may_be_wanted).select(rows.columns)

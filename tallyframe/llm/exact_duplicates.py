@@ -18,7 +18,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.corpus import bind, packed, whole_text
+from tallyframe.functions.scalars import let
+from tallyframe.llm.corpus import packed, whole_text
 from tallyframe.operators.rowwise import evaluate_once
 from tallyframe.runtime import broadcast_if_small, compute_summary, store, store_outcome
 
@@ -152,7 +153,7 @@ def _folded(entries: Column) -> Column:
 
         return _stretches(merged, lambda entry: entry["key"], smallest)
 
-    return bind(F.sort_array(entries), fold)
+    return let(F.sort_array(entries), fold)
 
 
 def _stretches(run: Column, label: Callable[[Column], Column], make: Callable[[Column, Column], Column]) -> Column:
@@ -164,7 +165,7 @@ def _stretches(run: Column, label: Callable[[Column], Column], make: Callable[[C
     def between(borders: Column) -> Column:
         return F.transform(F.sequence(F.lit(1), F.size(borders) - 1), lambda n: make(borders[n - 1], borders[n]))
 
-    return bind(F.filter(F.sequence(F.lit(0), F.size(run)), is_border), between)
+    return let(F.filter(F.sequence(F.lit(0), F.size(run)), is_border), between)
 
 
 def _with_groups(rows: DataFrame, groups: DataFrame, part_rows: int) -> DataFrame:

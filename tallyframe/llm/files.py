@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
 from tallyframe.runtime import hadoop_path, qualified
-from tallyframe.sources.folders import open_root
+from tallyframe.sources.storage import open_root
 
 
 def new_folder(spark: SparkSession, path: str) -> str:

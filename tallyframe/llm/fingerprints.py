@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.llm.corpus import bind, texts, words
+from tallyframe.functions.scalars import let
+from tallyframe.llm.corpus import texts, words
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,7 @@ class BottomK:
             )
             return F.when(F.size(all_words) > 0, hashes).otherwise(F.array())
 
-        return self._smallest(F.array_distinct(bind(words(text), shingle_hashes)))
+        return self._smallest(F.array_distinct(let(words(text), shingle_hashes)))
 
     def merge(self, *sketches: Column) -> Column:
         """The sketch of all shingles of several parts.
@@ -58,7 +59,7 @@ class BottomK:
         Only hashes up to the largest of a full ``whole`` can be judged. If ``part`` has none, the result is null.
         """
         horizon = F.get(whole, self.k - 1)
-        judged = bind(horizon, lambda limit: F.filter(part, lambda value: limit.isNull() | (value <= limit)))
+        judged = let(horizon, lambda limit: F.filter(part, lambda value: limit.isNull() | (value <= limit)))
         share = F.try_divide(F.size(F.array_intersect(part, whole)), F.size(judged))
         return F.when(F.size(part) == 0, 1.0).otherwise(share)
 

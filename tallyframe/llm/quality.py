@@ -14,8 +14,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.corpus import bind, packed, texts, whole_text, words
+from tallyframe.functions.scalars import let
+from tallyframe.llm.corpus import packed, texts, whole_text, words
 from tallyframe.operators.rowwise import evaluate_once
+from tallyframe.runtime import store
 from tallyframe.sources.sinks import write_table
 
 # Each rule's condition for failing. Its place is its bit in stored ledgers: append new rules, and never reorder.
@@ -76,10 +78,18 @@ def apply_policy(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFram
     return ledger.withColumns({"kept": policy.keeps(F.col("failures")), "policy": F.lit(policy.version)})
 
 
-def keep_good_documents(docs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The rows that ``policy`` keeps, unchanged and without a shuffle. Rows are judged as in ``rule_ledger``."""
+def keep_good_documents(docs: DataFrame, policy: Policy = DEFAULT_POLICY, ledger: str | None = None) -> DataFrame:
+    """The rows that ``policy`` keeps, unchanged and without a shuffle. Rows are judged as in ``rule_ledger``.
+
+    If ``ledger`` is a path, the ledger of all rows is stored there, and the policy is applied to the stored bits.
+    """
     measured = evaluate_once(packed(docs), "measured", _measurements(whole_text("doc.text")))
-    return measured.select("doc", "measured.*").where(policy.keeps(_failures())).select("doc.*")
+    judged = measured.select("doc", F.col("doc.doc_id").cast("long").alias("doc_id"), "measured.*")
+    judged = judged.withColumn("failures", _failures())
+    if ledger:
+        judged = store(judged, "judged")
+        write_table(judged.drop("doc"), ledger)
+    return judged.where(policy.keeps(F.col("failures"))).select("doc.*")
 
 
 def rule_ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) -> DataFrame:
@@ -135,7 +145,7 @@ def _measurements(text: Column) -> Column:
         # What is left without the commonest characters is short, so each class of characters is cheap to count.
         F.regexp_replace(text, "[a-z ]+", "").alias("marks"),
     )
-    return bind(parts, lambda part: measure(part["words"], part["lines"], part["marks"]))
+    return let(parts, lambda part: measure(part["words"], part["lines"], part["marks"]))
 
 
 def _words_in_repeated_phrases(all_words: Column) -> Column:
@@ -162,7 +172,7 @@ def _words_in_repeated_phrases(all_words: Column) -> Column:
     keys = F.transform(F.sequence(F.lit(0), F.size(all_words) - _PHRASE_WORDS), key)
     suspects = _twins(keys, lambda packed_key: F.shiftright(packed_key, _POSITION_BITS))
     repeats = _twins(F.transform(suspects, spelled_out), lambda suspect: suspect["phrase"])
-    covered = F.aggregate(bind(F.sort_array(repeats["start"]), newly_covered), F.lit(0), lambda total, n: total + n)
+    covered = F.aggregate(let(F.sort_array(repeats["start"]), newly_covered), F.lit(0), lambda total, n: total + n)
     return F.when(F.size(all_words) > _PHRASE_WORDS, covered).otherwise(0)
 
 
@@ -175,4 +185,4 @@ def _twins(items: Column, likeness) -> Column:
 
         return F.filter(ordered, has_twin)
 
-    return bind(F.sort_array(items), beside_a_twin)
+    return let(F.sort_array(items), beside_a_twin)

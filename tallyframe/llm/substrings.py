@@ -23,8 +23,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.functions.scalars import let
 from tallyframe.llm.batches import PhraseHashes, Words, expand, lists, map_chunks, map_partitions, offsets_of, stretches
-from tallyframe.llm.corpus import bind, packed, spaced_words, texts, trim_end, unpacked, whole_text, words
+from tallyframe.llm.corpus import packed, spaced_words, texts, trim_end, unpacked, whole_text, words
 from tallyframe.llm.fm_index import FmIndex
 from tallyframe.runtime import join_totals, store, store_outcome
 
@@ -158,7 +159,7 @@ def _text_between_spans() -> Column:
         begins, ends = F.array_prepend("stops", 0), F.array_append("starts", F.size(all_words))
         return F.flatten(F.zip_with(begins, ends, lambda begin, end: F.slice(all_words, begin + 1, end - begin)))
 
-    rest = F.concat_ws("", bind(spaced_words(whole_text("doc.text")), gaps))
+    rest = F.concat_ws("", let(spaced_words(whole_text("doc.text")), gaps))
     return F.when(F.col("starts").isNull(), F.col("doc.text")).otherwise(trim_end(rest))
 
 

@@ -1,6 +1,6 @@
 """Token ids as binary files from which single documents can be read.
 
-A folder holds ``part-*.tokens.zst`` files in the order of ``doc_id``, and the Parquet table ``_manifest`` with one
+A folder holds ``part-*.tokens.zst`` files in the order of their names, and the Parquet table ``_manifest`` with one
 row per file. The manifest is written last, so a folder without one is unfinished. A file is in Zstandard's seekable
 format; its frames hold whole documents as little-endian ids of 16 bits, or of 32 if the vocabulary needs them. Its
 index is that width in bytes, then each document's id and length.
@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from tallyframe.llm.batches import binaries, chunks, lists, map_partitions, offsets_of, stretches, values_of
 from tallyframe.llm.bpe import CHUNK_BYTES, LibraryBpe, read_definition
 from tallyframe.llm.corpus import texts
-from tallyframe.llm.files import new_folder, open_file, partition_file_name, whole_file
+from tallyframe.llm.files import new_folder, partition_file_name, whole_file
 from tallyframe.llm.seekable import SeekableReader, SeekableWriter
 from tallyframe.operators.ranking import running_sums
 from tallyframe.runtime import qualified, spread
+from tallyframe.sources.storage import open_file
 
 _MANIFEST = "file_name string, first_id long, last_id long, n_docs long, n_tokens long"
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("lacks_id", "?"), ("n_tokens", "<u4")])
@@ -32,13 +33,20 @@ _IDS_PER_BATCH = 1 << 20
 
 
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer_path: str, end_id: int, frame_tokens: int = 1 << 15, level: int = 1
+    docs: DataFrame,
+    path: str,
+    tokenizer_path: str,
+    end_id: int,
+    frame_tokens: int = 1 << 15,
+    level: int = 1,
+    position: str | None = None,
 ) -> DataFrame:
     """Encode all texts, end each with ``end_id``, and write them to a new folder. Returns the manifest.
 
     Each range of ids becomes one file. Null ids come first, and rows with the same id, repeated ones included, are
     all written, in the order of their texts. A null or empty text is just ``end_id``. A very long text makes a long
-    frame, and an empty table an empty manifest.
+    frame, and an empty table an empty manifest. ``position`` names a column to order by before the id, such as that
+    of a mix; other columns are ignored.
     """
     spark, definition = docs.sparkSession, read_definition(tokenizer_path)
     folder = new_folder(spark, path)
@@ -63,7 +71,8 @@ def write_token_files(
             writer.finish(bytes([id_type.itemsize]) + index.tobytes())
         yield _manifest_row(name, index)
 
-    ordered = texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    keys = ["position", "doc_id"] if position else ["doc_id"]
+    ordered = texts(docs, position).repartitionByRange(*keys).sortWithinPartitions(*keys, "text")
     map_partitions(ordered, write, _MANIFEST).write.parquet(f"{folder}/_manifest")
     return read_manifest(spark, folder)
 
@@ -98,7 +107,7 @@ def _index_entries(doc_ids: pa.Array, lengths: np.ndarray) -> np.ndarray:
 def _manifest_row(name: str, index: np.ndarray) -> dict:
     ids = index["doc_id"][~index["lacks_id"]].tolist() or [None]
     sizes = {"n_docs": [len(index)], "n_tokens": [int(index["n_tokens"].sum())]}
-    return {"file_name": [name], "first_id": ids[:1], "last_id": ids[-1:], **sizes}
+    return {"file_name": [name], "first_id": [min(ids)], "last_id": [max(ids)], **sizes}
 
 
 def _read_files(

@@ -27,3 +27,9 @@ def test_mixing_into_blocks(spark, tmp_path):
     paths = ["--source", f"{tmp_path}/documents", "--target", f"{tmp_path}/blocks"]
     cli.main(["mix-blocks", "--weights", "a=b=3", "c=1", "--block-words", "5", *paths], spark)
     assert dict(spark.read.parquet(paths[-1]).groupBy("source").count().collect()) == {"a=b": 900, "c": 300}
+
+
+def test_dropping_copies_whatever_their_case(spark, tmp_path):
+    documents(spark, [(1, "a b"), (2, "A B"), (3, "c")]).write.parquet(f"{tmp_path}/documents")
+    cli.main(["drop-copies", "--ignore-case", "--source", f"{tmp_path}/documents", "--target", f"{tmp_path}/to"], spark)
+    assert sorted(row.doc_id for row in spark.read.parquet(f"{tmp_path}/to").collect()) == [1, 3]

@@ -1,11 +1,17 @@
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.samples import edited, prose
-from tests.llm.test_bpe import LIBRARY
+from tallyframe.llm import mixing, token_files
+from tallyframe.runtime import session_setting, shared_folder, store
+from tests.llm.samples import ODD_ROWS, documents, edited, prose, split
+from tests.llm.test_bpe import LIBRARY, PATH, ids_of
+from tests.support import assert_same_rows
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
@@ -24,9 +30,53 @@ def test_every_stage_takes_effect(spark, tmp_path):
     columns = [{"doc_id": n, "text": text, "lang": "en", "source": source, "n_chars": 0} for n, text, source in rows]
     pq.write_table(pa.Table.from_pylist(columns), tmp_path / "documents.parquet")
 
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.iterdir())
     encoded = corpus_pipeline.run(spark, str(tmp_path)).collect()
     # Source "a" should give 500 of the 700 words, but three epochs are its limit. Source "b" gives the other 400.
     times = Counter(row.doc_id for row in encoded)
     assert times.pop(1) == 3
     assert list(times.values()) == [1] * 4 and set(times) < {2, 3, 4, 5, 6, 7}
     assert all(LIBRARY.decode(row.ids) == prose(row.doc_id, 100) and row.n_tokens == len(row.ids) for row in encoded)
+    assert sorted(row.position for row in encoded) == list(range(7))
+
+    tables = [path for path in set(shared.iterdir()) - before if any(path.glob("*.parquet"))]
+    left = {path.name.rpartition("-")[0]: path for path in tables}
+    assert set(left) == {"quality-ledger", "bpe_encoding"}
+    failed = spark.read.parquet(str(left["quality-ledger"])).where("failures <> 0")
+    assert_same_rows(failed.select("doc_id"), [(12,), (13,)])
+
+
+def test_the_order_of_the_mix_survives_many_files(spark, tmp_path):
+    docs = documents(spark, [(n, prose(n, 5 + n % 40), "rare" if n < 50 else "common") for n in range(500)])
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        mixed = store(mixing.mix_documents(docs, mixing.Recipe(block_words=4), position="due"), "mixed")
+        token_files.write_token_files(mixed, str(tmp_path), PATH, 2, position="due")
+    assert len(mixed.inputFiles()) == len(list(tmp_path.glob("*.zst"))) == 8
+    schedule = [row.doc_id for row in mixed.sort("due").collect()]
+    assert schedule != [row.doc_id for row in mixed.collect()] and len(set(schedule)) < len(schedule)
+
+    encoded = corpus_pipeline.encode(spark, mixed.drop("due"), "")
+    assert_same_rows(encoded.select("position", "doc_id"), enumerate(schedule))
+    stored = token_files.read_token_files(spark, str(tmp_path))
+    assert [row.doc_id for row in stored.sort("start").collect()] == schedule
+    assert token_files.read_token_files(spark, str(tmp_path), doc_ids=[7]).count() == schedule.count(7)
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_and_an_empty_table(spark, name, stage):
+    docs = documents(spark, ODD_ROWS)
+    result = stage(spark, docs, "")
+    if name == "bpe_encoding":
+        assert_same_rows(result.select("doc_id", "ids"), [(doc_id, ids_of(text)) for doc_id, text in ODD_ROWS])
+    else:
+        larger_hash = tuple(docs.where("doc_id = 21").select("doc_id", "text").sort(F.xxhash64("text")).collect()[1])
+        lost = {
+            "quality_rules": [*ODD_ROWS[:8], (None, None)],
+            "near_duplicates": [*ODD_ROWS[1:3], (20, prose("twice", 80)), larger_hash, ODD_ROWS[-1]],
+            "repeated_passages": ODD_ROWS[-1:],
+            "source_mix": [row for row in ODD_ROWS if not split(row[1])],
+        }
+        assert result.dtypes == docs.dtypes
+        assert_same_rows(result.select("doc_id", "text"), (Counter(ODD_ROWS) - Counter(lost[name])).elements())
+    assert stage(spark, store(documents(spark, []), "empty"), "").isEmpty()
