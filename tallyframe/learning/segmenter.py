@@ -2,42 +2,45 @@
 
 The model sees a pixel only through its context, of which there is a fixed number. So one pass over the
 pictures reduces all pixels to counts per context and label, and every epoch on those counts is exactly
-an epoch on all pixels.
+an epoch on all pixels. The counts stay on the cluster: an epoch is one job, which returns sums per colour.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.defaults import EPOCHS, MASK_LABELS, MIN_PROBABILITY, SEGMENTER_SIZE
 from tallyframe.kernels import canvas
 from tallyframe.kernels.codec import DEFAULT_CODEC, Codec
+from tallyframe.learning.sums import sum_arrays
 from tallyframe.models.base import Scorer, Segmenter, in_order, unit_scale
 from tallyframe.models.learned import (
     COLOURS,
     PixelClassifier,
     Weights,
-    context_probabilities,
     pack_weights,
     pixel_contexts,
+    softmax,
 )
+from tallyframe.operators.groups import flatten_lists
 from tallyframe.operators.labels import attach_annotations
 from tallyframe.operators.masks import cell_scores
 from tallyframe.operators.pictures import map_pictures
 from tallyframe.operators.rowwise import each_row
 from tallyframe.plans.datasets import import_annotations
-from tallyframe.runtime import qualified, replace_file
+from tallyframe.runtime import qualified, replace_file, spread, store
 from tallyframe.sources.sinks import write_csv
 
 # Each colour counts as having this many more pixels of every label, which keeps rare colours modest.
 _PRIOR_PIXELS = 10
 
+_SPLITS = ("train", "valid")
 _QUALITY = ("loss", "accuracy", "val_loss", "val_accuracy")
 _LOG = pa.schema({"epoch_no": pa.int32(), **dict.fromkeys(_QUALITY, pa.float64())})
 
@@ -52,14 +55,12 @@ def train_segmenter(
     """
     spark = files.sparkSession
     annotated = attach_annotations(files, import_annotations(coco_files, target))
-    counts = _count_pixels(annotated, codec).toArrow()
-    train, valid = (_histogram(counts.filter(pc.field("split_name") == split)) for split in ("train", "valid"))
+    counts = store(_by_colour(_count_pixels(annotated, codec)), "pixel-counts")
     model = None
-    if len(train[0]):
-        history = [(weights, _quality(weights, *train) + _quality(weights, *valid)) for weights in _fit(*train, epochs)]
+    if history := list(_fit(counts, epochs)):
         log = [dict(zip(_LOG.names, (epoch, *quality))) for epoch, (_, quality) in enumerate(history, 1)]
         write_csv(spark.createDataFrame(pa.Table.from_pylist(log, _LOG)).coalesce(1), f"{target}/log")
-        best = np.argmin([entry["val_loss" if len(valid[0]) else "loss"] for entry in log])
+        best = np.argmin([entry["loss" if entry["val_loss"] is None else "val_loss"] for entry in log])
         model = PixelClassifier(qualified(spark, f"{target}/best.npz"))
         replace_file(spark, model.path, pack_weights(history[best][0]))
     return score_segmenter(annotated.where("split_name = 'valid'"), model, codec)
@@ -102,34 +103,51 @@ def _count_pixels(annotated: DataFrame, codec: Codec) -> DataFrame:
     )
 
 
-def _histogram(counts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The contexts that occur, and their pixels per label."""
-    context, label = np.divmod(counts["cell"].to_numpy(), MASK_LABELS)
-    contexts, row = np.unique(context, return_inverse=True)
-    pixels = np.zeros((len(contexts), MASK_LABELS))
-    pixels[row, label] = counts["pixels"].to_numpy()
-    return contexts, pixels
+def _by_colour(counts: DataFrame) -> DataFrame:
+    """One row for each ``own`` colour, with all its ``cells``. A colour has at most 8,192 of them."""
+    cell = f"split_name = 'valid' AS is_valid, cell % {COLOURS * MASK_LABELS} AS place, pixels"
+    coloured = spread(counts.withColumn("own", F.expr(f"cell div {COLOURS * MASK_LABELS}")), "own")
+    return coloured.groupBy("own").agg(F.expr(f"collect_list(struct({cell})) AS cells"))
 
 
-def _fit(contexts: np.ndarray, pixels: np.ndarray, epochs: int) -> Iterator[Weights]:
-    """The weights after each epoch of iterative scaling, which matches predicted to observed pixels per colour."""
-
-    def per_colour(colours: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.bincount(colours, column, COLOURS) for column in amounts.T]) + _PRIOR_PIXELS
+def _fit(counts: DataFrame, epochs: int) -> Iterator[tuple[Weights, list[float | None]]]:
+    """The weights after each epoch of iterative scaling, which matches predicted to observed pixels per colour.
 
+    The pass that works out the next epoch also measures this one's ``_QUALITY``.
+    """
     weights = {"own": np.zeros((COLOURS, MASK_LABELS)), "around": np.zeros((COLOURS, MASK_LABELS))}
-    for _ in range(epochs):
-        for name, colours in zip(("own", "around"), np.divmod(contexts, COLOURS)):
-            predicted = context_probabilities(weights, contexts) * pixels.sum(axis=1, keepdims=True)
-            shortfall = np.log(per_colour(colours, pixels) / per_colour(colours, predicted))
-            weights = weights | {name: weights[name] + shortfall}
-        yield weights
-
-
-def _quality(weights: Weights, contexts: np.ndarray, pixels: np.ndarray) -> tuple[float | None, float | None]:
-    """Mean cross-entropy and accuracy over all pixels of a histogram."""
-    if not len(contexts):
-        return None, None
-    probs = context_probabilities(weights, contexts)
-    loss = -(pixels * np.log(np.maximum(probs, MIN_PROBABILITY))).sum()
-    return loss / pixels.sum(), pixels[np.arange(len(pixels)), probs.argmax(axis=1)].sum() / pixels.sum()
+    for epoch in range(epochs + 1):
+        sums = sum_arrays(counts, partial(_epoch_terms, weights))
+        if "train" not in sums:
+            return
+        if epoch:
+            means = {split: (sums[split][1:] / sums[split][0]).tolist() for split in _SPLITS if split in sums}
+            yield weights, [*means["train"], *means.get("valid", [None, None])]
+        step, observed, predicted = (sums[name].reshape(COLOURS, -1) for name in ("step", "observed", "predicted"))
+        weights = {"own": weights["own"] + step, "around": weights["around"] + _shortfall(observed, predicted)}
+
+
+def _epoch_terms(weights: Weights, colours: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
+    """What some own colours add to an epoch.
+
+    A row has all pixels of its colour, so the ``step`` of that colour's weights is made here. The pixels per colour
+    of the surroundings are then ``predicted`` with the new weights. Each split gets its pixels, loss and right pixels.
+    """
+    for row, own in enumerate(colours["own"].to_pylist()):
+        cells, _ = flatten_lists(colours["cells"][row : row + 1])
+        pixels = np.zeros((len(_SPLITS), COLOURS * MASK_LABELS))
+        pixels[cells["is_valid"].to_numpy().astype(int), cells["place"].to_numpy()] = cells["pixels"].to_numpy()
+        pixels, probs = pixels.reshape(len(_SPLITS), COLOURS, -1), softmax(weights["own"][own] + weights["around"])
+        for split, counted in zip(_SPLITS, pixels):
+            if counted.any():
+                loss = -(counted * np.log(np.maximum(probs, MIN_PROBABILITY))).sum()
+                yield split, np.array([counted.sum(), loss, counted[np.arange(COLOURS), probs.argmax(axis=1)].sum()])
+
+        observed, per_context, step = pixels[0], pixels[0].sum(axis=1, keepdims=True), np.zeros_like(weights["own"])
+        step[own] = _shortfall(observed.sum(axis=0), (probs * per_context).sum(axis=0))
+        predicted = softmax(weights["own"][own] + step[own] + weights["around"]) * per_context
+        yield from {"step": step, "observed": observed, "predicted": predicted}.items()
+
+
+def _shortfall(observed: np.ndarray, predicted: np.ndarray) -> np.ndarray:
+    return np.log((observed + _PRIOR_PIXELS) / (predicted + _PRIOR_PIXELS))

@@ -3,12 +3,13 @@
 from shutil import copytree
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallyframe.learning import calibration, correction, detector, segmenter, thresholds
-from tallyframe.models.learned import PixelClassifier, RegionDetector, pack_weights, read_weights
+from tallyframe.models.learned import PixelClassifier, RegionDetector, pack_weights, read_weights, softmax
 from tallyframe.operators.augmentation import Augmentation
 from tallyframe.operators.counting import CascadeSettings, count_cascade
 from tallyframe.operators.inference import detect_objects
@@ -59,6 +60,26 @@ def test_the_saved_segmenter_is_the_epoch_of_lowest_validation_loss(spark, train
     assert scores.loss.mean() == pytest.approx(log.val_loss.min(), rel=1e-5)
 
 
+def test_an_epoch_on_the_cluster_equals_one_on_the_whole_table(spark):
+    draw = np.random.default_rng(0)
+    cells, pixels = draw.choice(40 * 512 * 8, 5000, replace=False), draw.integers(1, 900, 5000)
+    counts = spark.createDataFrame(pa.table({"split_name": ["train"] * 5000, "cell": cells, "pixels": pixels}))
+    observed = np.bincount(cells, pixels, 512 * 512 * 8).reshape(512, 512, 8)
+    expected = {"own": np.zeros((512, 8)), "around": np.zeros((512, 8))}
+
+    def probabilities():
+        return softmax(expected["own"][:, None] + expected["around"])
+
+    epochs = list(segmenter._fit(segmenter._by_colour(counts), 2))
+    assert len(epochs) == 2
+    for weights, (loss, _, val_loss, _) in epochs:
+        for name, others in (("own", 1), ("around", 0)):
+            predicted = probabilities() * observed.sum(axis=2, keepdims=True)
+            expected[name] += np.log((observed.sum(axis=others) + 10) / (predicted.sum(axis=others) + 10))
+            assert np.allclose(weights[name], expected[name])
+        assert val_loss is None and loss == pytest.approx(-(observed * np.log(probabilities())).sum() / pixels.sum())
+
+
 def test_nothing_is_scored_without_training_pictures(spark, odd, tmp_path):
     files, coco_files = read(spark, odd, "image_files", "coco_files")
     rows = segmenter.train_segmenter(files.where("file_path LIKE 'valid/%'"), coco_files, str(tmp_path)).collect()
