@@ -79,9 +79,12 @@ def _ranges(files: DataFrame, range_bytes: int) -> DataFrame:
             return {"size": file.size()}
 
     sized = store(map_rows(files.select("file_no", "file_uri"), each_row(measure), ["file_uri"], "size long"), "sizes")
+    total_bytes = sized.selectExpr("nvl(sum(size), 0)").first()[0]
+    # Small files get shorter ranges, so that all cores have some to parse.
+    per_core = total_bytes // files.sparkSession.sparkContext.defaultParallelism
+    range_bytes = min(range_bytes, max(per_core // 2, _STEP_BYTES))
     numbered = sized.selectExpr("*", f"explode(sequence(0L, greatest(size - 1, 0) div {range_bytes})) AS range_no")
     limits = f"range_no * {range_bytes} AS start", f"least(start + {range_bytes}, size) AS stop"
-    total_bytes = sized.selectExpr("nvl(sum(size), 0)").first()[0]
     return spread(numbered.selectExpr("*", *limits).drop("size"), "file_no", "range_no", total_bytes=total_bytes)
 
 
