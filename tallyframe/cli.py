@@ -147,6 +147,7 @@ _OPTIONS = {
     "--seed": {"type": int, "default": defaults.SEED},
     "--epochs": {"type": int, "help": "most epochs to train"},
     "--augment": {"action": "store_const", "const": Augmentation(), "help": "also train on changed pictures"},
+    "--mosaic-size": {"type": int, "help": "also train on mosaics with sides of so many pixels"},
     "--resume-from": {"help": "weights of an earlier run"},
     "--clock": {"type": datetime.fromisoformat, "help": "processing time to report; by default now"},
     "--checkpoint": {"required": True, "help": "shared folder in which the stream keeps its progress"},
@@ -350,12 +351,12 @@ class Jobs:
         inputs, args = (self._files()[0], self._coco_files()), self.args
         return segmenter.train_segmenter(*inputs, args.target, args.epochs or defaults.EPOCHS, args.codec)
 
-    @_options(*_PICTURES, "--classes", "--epochs", "--patience", "--resume-from", "--augment")
+    @_options(*_PICTURES, "--classes", "--epochs", "--patience", "--resume-from", "--augment", "--mosaic-size")
     def train_detector(self):
         """Train the two-stage detector, or go on with the run in the target."""
         inputs, args = self._class_folders(), self.args
-        rules = {"patience": args.patience or detector.DETECTOR_PATIENCE, "augmentation": args.augment}
-        return detector.train_detector(*inputs, args.target, args.epochs, args.resume_from, args.codec, **rules)
+        rules = args.patience or detector.DETECTOR_PATIENCE, args.augment, args.mosaic_size
+        return detector.train_detector(*inputs, args.target, args.epochs, args.resume_from, args.codec, *rules)
 
     @_options(*_PICTURES, "--classes", "--coco")
     def train_and_count(self):

@@ -2,7 +2,8 @@
 
 The pictures are decoded once, into proposals with their features and targets. An epoch then sums the
 gradient and curvature over all proposals on the cluster and takes one damped Newton step. It is then
-validated, logged and saved, so a run that breaks off loses at most one epoch.
+validated, logged and saved, so a run that breaks off loses at most one epoch. Only augmentation goes
+back to the pixels, since each epoch has its own draws.
 """
 
 from __future__ import annotations
@@ -25,7 +26,14 @@ from tallyframe.kernels.codec import DEFAULT_CODEC, Codec
 from tallyframe.learning.validation import SCORES, validate
 from tallyframe.models import learned
 from tallyframe.models.learned import REGION_FEATURES, Weights
-from tallyframe.operators.augmentation import Augmentation, augment_boxes, augment_images
+from tallyframe.operators.augmentation import (
+    Augmentation,
+    augment_boxes,
+    augment_images,
+    compose_mosaics,
+    draw_mosaic_tiles,
+    with_tile_boxes,
+)
 from tallyframe.operators.catalog import pipe_kinds
 from tallyframe.operators.groups import corner_matrix
 from tallyframe.operators.labels import with_label_boxes
@@ -64,17 +72,21 @@ def train_detector(
     codec: Codec = DEFAULT_CODEC,
     patience: int = DETECTOR_PATIENCE,
     augmentation: Augmentation | None = None,
+    mosaic_size: int | None = None,
 ) -> DataFrame:
     """Train on the train split until it converges or stalls, at most ``epochs``, and return the target's whole log.
 
     Training starts from ``resume_from``, else from the target's ``last.npz``, else from scratch. An earlier log in
     the target is continued. ``best.npz`` is replaced only by weights with a higher mAP50-95 on the valid split, or
     without one a lower loss. Both files are for ``RegionDetector``; ``results.csv`` is for ``read_training_logs``.
-    With ``augmentation`` every training picture is learned from twice: as it is, and randomly changed.
+
+    With ``augmentation`` each epoch also learns from a newly drawn change of every training picture, and with
+    ``mosaic_size`` from a new mosaic of it with three others. The logged losses are those of the unchanged pictures.
     """
     run = _Run(files.sparkSession, target)
     weights = _initial_weights(classes, qualified(run.spark, resume_from) if resume_from else run.saved("last.npz"))
-    images = materialize(_propose(files, label_files, weights["class_ids"].tolist(), augmentation, codec))
+    source = _Pictures(files, label_files, weights["class_ids"].tolist(), codec)
+    images = source.unchanged()
     examples, held_out = materialize(_with_targets(images)), images.where("split_name = 'valid'")
 
     def measure(candidate: Weights) -> tuple[dict, dict]:
@@ -89,7 +101,11 @@ def train_detector(
     best = _fitness(measure(_initial_weights(classes, path))[1]) if (path := run.saved("best.npz")) else -np.inf
     first_epoch = run.last_epoch + 1
     for epoch in islice(count(first_epoch), epochs):
-        weights, loss_before = _step(weights, sums["train"]), _losses(sums["train"])[1]
+        terms = sums["train"]
+        for drawn in source.redrawn(epoch, augmentation, mosaic_size):
+            more = _sum_terms(_with_targets(drawn), weights).get("train", {})
+            terms = {name: total + more.get(name, 0) for name, total in terms.items()}
+        weights, loss_before = _step(weights, terms), _losses(sums["train"])[1]
         sums, results = measure(weights)
         run.record(epoch, weights, results, is_best=_fitness(results) > best)
         best = max(best, _fitness(results))
@@ -150,35 +166,49 @@ def _initial_weights(classes: DataFrame, resume_from: str | None) -> Weights:
     return weights
 
 
-def _propose(
-    files: DataFrame, label_files: DataFrame, class_ids: list[int], augmentation: Augmentation | None, codec: Codec
-) -> DataFrame:
-    """Each readable, labelled picture of the two splits, with its ``proposals`` and ``truths`` in pixels."""
-
-    def propose(picture: np.ndarray) -> dict:
-        corners, features = learned.propose_regions(picture)
-        proposals = [(number, *box, values) for number, (box, values) in enumerate(zip(corners.tolist(), features))]
-        return {"width": picture.shape[1], "height": picture.shape[0], "proposals": proposals}
+class _Pictures:
+    """The readable, labelled pictures of the two splits, as rows with ``proposals`` and ``truths`` in pixels."""
+
+    def __init__(self, files: DataFrame, label_files: DataFrame, class_ids: list[int], codec: Codec):
+        images = files.where(paths.in_split(("train", "valid")) & paths.has_extension())
+        self._codec, self._training = codec, images.where(paths.for_augmentation()).select("image_id", "file_bytes")
+        pictures = images.select("image_id", "dataset", "file_path", "file_bytes")
+        known = F.filter("truths", lambda box: box.class_id.isin(class_ids))
+        labelled = with_label_boxes(self._propose(pictures), label_files).where("truths IS NOT NULL")
+        self._labelled = materialize(labelled.withColumns({"truths": known, "split_name": paths.top_folder()}))
+
+    def unchanged(self) -> DataFrame:
+        in_pixels = truths_in_pixels("width", "height").alias("truths")
+        return self._labelled.select("image_id", "split_name", "proposals", in_pixels)
+
+    def redrawn(self, seed: int, augmentation: Augmentation | None, mosaic_size: int | None) -> Iterator[DataFrame]:
+        """The training pictures changed, and as mosaics, as far as these are wanted."""
+        labels = self._labelled.where("split_name = 'train'").select("image_id", "dataset", "truths")
+        if augmentation:
+            changed = self._propose(augment_images(self._training, augmentation, seed, self._codec))
+            yield self._with_truths(augment_boxes(changed.join(labels, "image_id")), "boxes")
+        if mosaic_size:
+            tiles = materialize(with_tile_boxes(draw_mosaic_tiles(labels, seed), labels))
+            mosaics = self._propose(compose_mosaics(self._training, tiles, mosaic_size, self._codec))
+            yield self._with_truths(mosaics, "flatten(tiles.boxes)")
+
+    def _propose(self, pictures: DataFrame) -> DataFrame:
+        def propose(picture: np.ndarray) -> dict:
+            corners, features = learned.propose_regions(picture)
+            proposals = [(number, *box, values) for number, (box, values) in enumerate(zip(corners.tolist(), features))]
+            return {"width": picture.shape[1], "height": picture.shape[0], "proposals": proposals}
 
-    def labelled(rows: DataFrame) -> DataFrame:
         proposal = "struct<box_no: int, x1: double, y1: double, x2: double, y2: double, features: array<double>>"
         adds = f"width int, height int, proposals array<{proposal}>"
-        proposed = map_pictures(rows, each_row(propose), adds, codec=codec).where("readable")
-        known = {"truths": F.filter("truths", lambda box: box.class_id.isin(class_ids))}
-        return with_label_boxes(proposed, label_files).where("truths IS NOT NULL").withColumns(known)
-
-    images = files.where(paths.in_split(("train", "valid")) & paths.has_extension())
-    pictures = images.select("image_id", "dataset", "file_path", paths.top_folder().alias("split_name"), "file_bytes")
-    in_pixels = truths_in_pixels("width", "height").alias("truths")
-    plain = labelled(pictures).select("image_id", "split_name", "proposals", in_pixels)
-    if augmentation is None:
-        return plain
-
-    changed = augment_images(pictures.where("split_name = 'train'"), augmentation, codec=codec)
-    changed = augment_boxes(labelled(changed.withColumnRenamed("out_bytes", "file_bytes")))
-    corners = "box.x1 * width AS x1, box.y1 * height AS y1, box.x2 * width AS x2, box.y2 * height AS y2"
-    in_pixels = f"transform(boxes, box -> struct(box.line_no, box.class_id, {corners}))"
-    return plain.union(changed.selectExpr("xxhash64(image_id, 'changed')", "split_name", "proposals", in_pixels))
+        files = pictures.withColumnRenamed("out_bytes", "file_bytes")
+        return map_pictures(files, each_row(propose), adds, codec=self._codec).where("readable")
+
+    @staticmethod
+    def _with_truths(proposed: DataFrame, boxes: str) -> DataFrame:
+        """Boxes of a mosaic come from four label files, so they are numbered anew."""
+        corners = "box.x1 * width AS x1, box.y1 * height AS y1, box.x2 * width AS x2, box.y2 * height AS y2"
+        truths = f"transform({boxes}, (box, number) -> struct(number AS line_no, box.class_id, {corners})) AS truths"
+        return materialize(proposed.selectExpr("image_id", "'train' AS split_name", "proposals", truths))
 
 
 def _with_targets(images: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from tallyframe.kernels.codec import DEFAULT_CODEC
 from tallyframe.learning import calibration, correction, detector, segmenter, thresholds
 from tallyframe.models.learned import PixelClassifier, RegionDetector, pack_weights, read_weights, softmax
 from tallyframe.operators.augmentation import Augmentation
@@ -128,6 +129,17 @@ def test_mirrored_pictures_teach_the_same_as_the_originals(trained_detector, tmp
     assert loss != log.class_loss[0] and loss == pytest.approx(log.class_loss[0], rel=0.05)
 
 
+def test_every_epoch_learns_from_new_mosaics_whose_boxes_fit_their_pipes(trained_detector, tmp_path):
+    _, inputs, log = trained_detector
+    pictures = detector._Pictures(*inputs[:2], list(range(7)), DEFAULT_CODEC)
+    (first,), (second,) = (pictures.redrawn(epoch, None, 320) for epoch in (1, 2))
+    assert first.count() == pictures.unchanged().where("split_name = 'train'").count()
+    assert first.join(second, ["image_id", "truths"]).where("size(truths) > 0").isEmpty()
+    assert detector._with_targets(first).selectExpr("avg(int(goal IS NOT NULL))").first()[0] > 0.6
+    loss = detector.train_detector(*inputs, str(tmp_path), epochs=1, mosaic_size=320).first().class_loss
+    assert loss != log.class_loss[0] and loss == pytest.approx(log.class_loss[0], rel=0.2)
+
+
 def test_a_worse_resumed_run_leaves_the_best_weights_and_the_history(trained_detector, tmp_path):
     original, inputs, log = trained_detector
     target = copytree(original, tmp_path / "run")
