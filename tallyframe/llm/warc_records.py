@@ -64,13 +64,13 @@ def format_segments(fields: Mapping[str, object], block: bytes, segment_bytes: i
 
 def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """Each record's fields, by lower-case name, and its block. Only one record is in memory at a time."""
-    while version := stream.readline(_LONGEST_HEADER_LINE):
+    while version := _header_line(stream):
         if not version.strip():
             continue
         if not version.startswith(b"WARC/"):
             raise BadFraming("A record does not start with its version.")
         fields, name = {}, None
-        while (line := stream.readline(_LONGEST_HEADER_LINE).decode(errors="replace")).strip():
+        while (line := _header_line(stream).decode(errors="replace")).strip():
             if line[0] in " \t" and name:
                 fields[name] = f"{fields[name]} {line.strip()}".strip()
             else:
@@ -83,6 +83,12 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         yield fields, block
 
 
+def _header_line(stream: BinaryIO) -> bytes:
+    if len(line := stream.readline(_LONGEST_HEADER_LINE + 1)) > _LONGEST_HEADER_LINE:
+        raise BadFraming("A header line does not end.")
+    return line
+
+
 def whole_number(value: str | None) -> int | None:
     """A field as a 64-bit integer, or None."""
     is_number = value and re.fullmatch("-?[0-9]{1,19}", value) and -(1 << 63) <= int(value) < 1 << 63

@@ -96,6 +96,12 @@ def test_an_address_cannot_forge_a_field(spark, tmp_path):
     assert b"URI: u%0D%0APage-ID:%202\r\n" in gzip.decompress(next(tmp_path.iterdir()).read_bytes())
 
 
+def test_a_header_line_without_an_end_is_flagged(spark, tmp_path):
+    # The damage is made up for the test.
+    (tmp_path / "a.warc").write_bytes(b"WARC/1.1\r\nX: " + b"x" * (1 << 24) + b"\r\nContent-Length: 0\r\n\r\n")
+    assert_same_rows(read_warc(spark, str(tmp_path)).select("problem"), [("damaged_file",)])
+
+
 def test_an_empty_table(spark, tmp_path):
     assert write_warc(pages(spark, []), str(tmp_path)).isEmpty()
     assert resolve_revisits(read_warc(spark, str(tmp_path))).isEmpty()
