@@ -12,15 +12,15 @@ from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyframe.functions import paths
 from tallyframe.kernels.codec import DEFAULT_CODEC, Codec
 from tallyframe.operators.pictures import Deliver, enhance_edges, map_pictures
-from tallyframe.operators.rowwise import each_row
-from tallyframe.runtime import hadoop_path, store, store_outcome
+from tallyframe.operators.rowwise import each_row, map_rows
+from tallyframe.runtime import hadoop_path, qualified, store, store_outcome
 from tallyframe.sources.folders import PATH, list_tree, load_files, set_aside, write_tree
 from tallyframe.sources.sinks import PICTURE_OPTIONS, claim_folder, write_table
+from tallyframe.sources.storage import open_root
 from tallyframe.sources.trees import RESERVED
 
 # A source that gives no file has the empty text as its target's version.
@@ -61,17 +61,15 @@ def sync_enhanced_folders(
         ledger = spark.read.schema(f"{_LEDGER}, top_folder string").parquet(f"{records}/ledger")
         states = store(_states(sources, present, ledger.where(chosen & (ledger.image_format == codec.name))), "states")
 
-        images = _refresh(states.where(paths.for_enhancement()), enhance, source, target)
+        images = _converted(states.where(paths.for_enhancement()), enhance, source)
         has_file = F.col("outcome").isin("written", "unchanged")
         needed = images.where(has_file).select("dataset", paths.label_path().alias("file_path"))
-        outcomes = images.unionByName(_refresh(states.join(needed, PATH, "semi"), copy, source, target))
+        outcomes = images.unionByName(_converted(states.join(needed, PATH, "semi"), copy, source))
+        write_tree(outcomes.where("outcome = 'written'"), target)
+        lines = _ledger_lines(outcomes.where("was_read"), target).withColumn("image_format", F.lit(codec.name))
+        lines.write.parquet(f"{records}/ledger", "append", "top_folder")
         surplus = present.join(outcomes.where(has_file), PATH, "anti").selectExpr(*PATH, "'retired' AS outcome")
         set_aside(surplus, target)
-
-        made = list_tree(spark, target, where=chosen).select(*PATH, _version("target_version"))
-        lines = outcomes.where("was_read").join(made, PATH, "left").fillna("", ["target_version"])
-        lines = lines.withColumn("image_format", F.lit(codec.name)).select(StructType.fromDDL(_LEDGER).names)
-        lines.withColumn("top_folder", paths.top_folder()).write.parquet(f"{records}/ledger", "append", "top_folder")
         missing = needed.distinct().join(sources, PATH, "anti").selectExpr(*PATH, "'missing' AS outcome")
         return outcomes.select(*PATH, "outcome").union(surplus).union(missing)
 
@@ -112,12 +110,26 @@ def _states(sources: DataFrame, present: DataFrame, ledger: DataFrame) -> DataFr
     return paired.join(known.withColumn("is_current", F.lit(True)), known.columns, "left").fillna(False)
 
 
-def _refresh(states: DataFrame, convert: Callable[[DataFrame], DataFrame], source: str, target: str) -> DataFrame:
-    """Write what ``convert`` makes of the sources that are not current; give each source's ``outcome``."""
+def _converted(states: DataFrame, convert: Callable[[DataFrame], DataFrame], source: str) -> DataFrame:
+    """Each source's ``outcome``, and for those that are not current the ``file_bytes`` that ``convert`` makes."""
     stale = load_files(states.where("NOT is_current"), source).withColumn("was_read", F.isnotnull("file_bytes"))
-    made = store(convert(stale).select(*PATH, "source_version", "was_read", "file_bytes"), "made", **PICTURE_OPTIONS)
-    write_tree(made, target)
     fresh = "IF(file_bytes IS NOT NULL, 'written', IF(was_read, 'unreadable', 'unopened')) AS outcome"
+    made = convert(stale).selectExpr(*PATH, "source_version", "was_read", "file_bytes", fresh)
     earlier = "IF(target_version = '', 'unreadable', 'unchanged') AS outcome"
-    current = states.where("is_current").selectExpr(*PATH, "source_version", "false AS was_read", earlier)
-    return made.selectExpr(*PATH, "source_version", "was_read", fresh).unionByName(current)
+    current = states.where("is_current").selectExpr(*PATH, "false AS was_read", earlier)
+    return store(made, "made", **PICTURE_OPTIONS).unionByName(current, allowMissingColumns=True)
+
+
+def _ledger_lines(outcomes: DataFrame, target: str) -> DataFrame:
+    """Look up which versions of their target files these sources have just given."""
+    target = qualified(outcomes.sparkSession, target)
+
+    def look_up(dataset: str, file_path: str, outcome: str) -> dict:
+        file_system, base = open_root(target)
+        found = file_system.get_file_info(f"{base}/{dataset}/{file_path}") if outcome == "written" else None
+        return {"byte_count": found.size, "modified_ns": found.mtime_ns} if found else {}
+
+    narrow = outcomes.select(*PATH, "source_version", "outcome")
+    found = map_rows(narrow, each_row(look_up), [*PATH, "outcome"], "byte_count bigint, modified_ns bigint")
+    found = found.where("outcome <> 'written' OR byte_count IS NOT NULL")
+    return found.select(*PATH, "source_version", _version("target_version"), paths.top_folder().alias("top_folder"))
