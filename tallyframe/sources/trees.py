@@ -56,6 +56,9 @@ class FileTree(DataSource):
 
     Options for reading: ``dataset`` makes the root itself the one dataset of that name, ``tasks`` is the least number
     of tasks, and a folder gets one more for each ``lane_bytes`` that its list of names takes on disk.
+
+    Read through ``list_tree``, or load the source anew for each query. Spark 4.1 keeps the plan of a loaded Python
+    source, so a second query on the same DataFrame would see only the folders that the first one's filter left open.
     """
 
     @classmethod
