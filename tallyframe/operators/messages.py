@@ -33,6 +33,9 @@ ERROR_MESSAGES = {
     "model_error": "The image could not be counted.",
 }
 
+# Nearly all requests look like this. Such a text is certainly strict JSON, so it need not go through the parser.
+_PLAIN_REQUEST = r'\A\{"image": ?"[A-Za-z0-9+/=]*+"\}\z'
+
 _VERDICT = r"""
     CASE WHEN msg_value IS NULL THEN 'null_value'
          WHEN json IS NULL THEN 'bad_json'
@@ -57,8 +60,10 @@ def distinct_records(records: DataFrame) -> DataFrame:
 def parse_requests(records: DataFrame) -> DataFrame:
     """Add ``request_id``, a ``verdict`` on the message, and ``image_text`` if its image is a string."""
     text = records.withColumn("json", F.expr("try_validate_utf8(string(msg_value))"))
-    strict = evaluate_once(text, "json", strict_json("json"))
-    parsed = evaluate_once(strict, "field", string_field("json", "image"))
+    text, is_plain = evaluate_once(text, "is_plain", F.col("json").rlike(_PLAIN_REQUEST)), F.col("is_plain")
+    strict = evaluate_once(text, "json", F.when(is_plain, F.col("json")).otherwise(strict_json("json")))
+    plain_field = F.expr("""struct(true AS has_key, split_part(json, '"', 4) AS text)""")
+    parsed = evaluate_once(strict, "field", F.when(is_plain, plain_field).otherwise(string_field("json", "image")))
     return parsed.selectExpr(
         *records.columns,
         "nvl(msg_key, concat(msg_partition, '-', msg_offset)) AS request_id",
