@@ -13,6 +13,7 @@ from datetime import UTC, datetime
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe import defaults, queries
@@ -160,7 +161,7 @@ _OPTIONS = {
     "--responses": {"help": "folder for the responses, in place of their topic"},
 }
 _TABLES = ("--tables", "--target")
-_PICTURES = (*_TABLES, "--tree", "--dataset", "--ingested", "--codec")
+_PICTURES = (*_TABLES, "--tree", "--dataset", "--datasets", "--ingested", "--codec")
 _DETECTOR = ("--detector", "--min-confidence", "--max-detections")
 _FOREGROUND = ("--mask-threshold", "--margin", "--invert")
 _CROWDS = ("--merge-crowds", "--crowd-size", "--crowd-radius")
@@ -489,12 +490,13 @@ class Jobs:
         return self._tables.stream(name, self.args.files_per_batch)
 
     def _files(self) -> tuple[DataFrame, DataFrame]:
+        chosen = F.col("dataset").isin(self.args.datasets) if self.args.datasets else F.lit(True)
         if self.args.tree:
-            return folders.read_tree(self.spark, self.args.tree, self.args.dataset)
+            return folders.read_tree(self.spark, self.args.tree, self.args.dataset, chosen)
         if self.args.ingested:
-            files = ingest.ingested_files(self.spark, self.args.ingested)
+            files = ingest.ingested_files(self.spark, self.args.ingested).where(chosen)
             return folders.as_image_files(files), folders.as_label_files(files)
-        return self._tables.balanced("image_files"), self._tables["label_files"]
+        return self._tables.balanced("image_files").where(chosen), self._tables["label_files"].where(chosen)
 
     def _class_folders(self) -> tuple[DataFrame, ...]:
         return *self._files(), self._classes()
