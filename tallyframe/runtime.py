@@ -49,6 +49,9 @@ _SESSION_SETTINGS = {
     # Python workers keep freed blocks of up to these sizes, so that each picture does not pay for fresh pages.
     "spark.executorEnv.MALLOC_MMAP_THRESHOLD_": str(30 << 20),
     "spark.executorEnv.MALLOC_TRIM_THRESHOLD_": str(60 << 20),
+    # Iterative jobs plan the same stages again and again, and noting each column's call site slows that down.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
