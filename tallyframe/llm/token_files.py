@@ -40,36 +40,39 @@ def write_token_files(
     frame_tokens: int = 1 << 15,
     level: int = 1,
     position: str | None = None,
+    file_tokens: int = 1 << 26,
 ) -> DataFrame:
     """Encode all texts, end each with ``end_id``, and write them to a new folder. Returns the manifest.
 
-    Each range of ids becomes one file. Null ids come first, and rows with the same id, repeated ones included, are
-    all written, in the order of their texts. A null or empty text is just ``end_id``. A very long text makes a long
-    frame, and an empty table an empty manifest. ``position`` names a column to order by before the id, such as that
-    of a mix; other columns are ignored.
+    Each range of ids becomes a file, or several of about ``file_tokens``. Null ids come first, and rows with the same
+    id, repeated ones included, are all written, in the order of their texts. A null or empty text is just ``end_id``.
+    A very long text makes a long frame, and an empty table an empty manifest. ``position`` names a column to order by
+    before the id, such as that of a mix; other columns are ignored.
     """
     spark, definition = docs.sparkSession, read_definition(tokenizer_path)
     folder = new_folder(spark, path)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         remaining = chunks(batches, CHUNK_BYTES)
-        if (first := next(remaining, None)) is None:
-            return
-        tokenizer, name = LibraryBpe.cached(definition), partition_file_name(".tokens.zst")
+        for number, first in enumerate(remaining):
+            yield write_file(partition_file_name(f"-{number:05d}.tokens.zst"), chain([first], remaining))
+
+    def write_file(name: str, remaining: Iterator[pa.RecordBatch]) -> dict:
+        tokenizer = LibraryBpe.cached(definition)
         id_type = np.dtype("<u2" if max(tokenizer.vocabulary_size - 1, end_id) < 1 << 16 else "<u4")
-        entries = []
+        entries, n_tokens = [], 0
         with whole_file(folder, name) as stream:
             writer = SeekableWriter(stream, level)
-            for chunk in chain([first], remaining):
+            while n_tokens < file_tokens and (chunk := next(remaining, None)) is not None:
                 ids, offsets = values_of(tokenizer.encode(chunk["text"]))
                 ids, lengths = np.insert(ids.astype(id_type), offsets[1:], end_id), np.diff(offsets) + 1
-                offsets = offsets_of(lengths)
+                offsets, n_tokens = offsets_of(lengths), n_tokens + len(ids)
                 for start, stop in stretches(lengths, frame_tokens):
                     writer.add_frame(ids[offsets[start] : offsets[stop]].tobytes())
                 entries.append(_index_entries(chunk["doc_id"], lengths))
             index = np.concatenate(entries)
             writer.finish(bytes([id_type.itemsize]) + index.tobytes())
-        yield _manifest_row(name, index)
+        return _manifest_row(name, index)
 
     keys = ["position", "doc_id"] if position else ["doc_id"]
     ordered = texts(docs, position).repartitionByRange(*keys).sortWithinPartitions(*keys, "text")
