@@ -1,7 +1,8 @@
 """Preparing text for language-model training: from web archives to filtered, deduplicated and mixed token files.
 
 Operators on documents read ``doc_id`` (an integer) and ``text``; those on pages read ``page_id``, ``url`` and
-``html``. A null text is an empty one. Other columns never disturb an operator, whatever their names: it either
-returns its own columns only, or it is a filter or an edit and returns exactly the columns it was given.
+``html``; the trie reads ``conv_id``, ``turn``, ``role`` and ``text``. A null text is an empty one.
+Other columns never disturb an operator, whatever their names: it either returns its own columns only, or it is a
+filter or an edit and returns exactly the columns it was given.
 A word is a run of characters other than ASCII white space.
 """

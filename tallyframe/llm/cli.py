@@ -6,7 +6,6 @@ import argparse
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyframe.llm import extraction, fingerprints, mixing, near_duplicates, quality, substrings, token_files, warc
 from tallyframe.llm.bpe import encode_documents

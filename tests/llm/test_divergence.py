@@ -34,7 +34,7 @@ def by_hand(rows, audit=Audit()):
         usual = shares(sum(sources.values(), Counter()), vocabulary)
         of_source = {source: shares(counted, vocabulary) for source, counted in sources.items()}
         for source, p in of_source.items():
-            pairs = {item: sum((p[t] - q[t]) ** 2 // q[t] for t in p) for item, q in of_source.items() if item != source}
+            pairs = {item: sum((p[t] - q[t]) ** 2 // q[t] for t in p) for item, q in of_source.items() if q is not p}
             terms = {t: (p[t] - q) ** 2 // q for t, q in usual.items() if sources[source][t] and p[t] > q}
             for part, values, top in (("pair", pairs, None), ("term", terms, audit.top_terms)):
                 ranked = sorted((-value, item.encode(), item) for item, value in values.items())[:top]
@@ -67,7 +67,8 @@ def test_a_worked_example(spark):
 
 def test_odd_rows(spark):
     rows = [(lang, source, text) for text in ODD_TEXTS for lang, source in [(None, "a"), ("", None), (None, "")]]
-    rows += [("en", "a", "ÉCOLE école ￿ \U0001f600 x1y_z@w[v`u{t\x7fs")] * 3 + [("en", "b", "x x"), ("en", "c", "12")]
+    rows += [("en", "a", "ÉCOLE école \uffff \U0001f600 x1y_z@w[v`u{t\x7fs")] * 3
+    rows += [("en", "b", "x x"), ("en", "c", "12")]
     rows += [("wordless", "a", None), ("wordless", "b", "once"), ("alone", "a", "")]
     assert_same_rows(source_divergences(corpus(spark, rows)), by_hand(rows))
 
