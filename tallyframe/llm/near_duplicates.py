@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tallyframe.llm.batches import lists, map_chunks
-from tallyframe.llm.corpus import packed, texts, whole_text
+from tallyframe.llm.corpus import packed, split_by_ids, texts, whole_text
 from tallyframe.llm.darts import WeightedSets, band_keys, signatures
 from tallyframe.operators.components import smallest_connected
 from tallyframe.operators.groups import set_apart
@@ -114,7 +114,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """One row of each of the ``near_duplicate_classes``, and all rows without an id, with all their columns.
 
     Of rows that share an id, one stays whose own text makes that id the smallest of its class. Among several the
-    smallest hash of the text decides, and then the other columns.
+    smallest hash of the text decides, and then the other columns. Only the texts of ids that lose a row are shuffled.
     """
 
     def disputed_ids() -> DataFrame:
@@ -123,8 +123,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         return verdicts.where("n_rows > 1 OR kept_version IS NULL")
 
     disputed = store_outcome(disputed_ids, "near-duplicates")
-    rows = packed(docs).withColumn("doc_id", F.col("doc.doc_id").cast("long"))
-    clear, suspect = rows.where("doc_id IS NULL"), rows.where("doc_id IS NOT NULL")
+    clear, suspect = split_by_ids(packed(docs).withColumn("doc_id", F.col("doc.doc_id").cast("long")), disputed)
     stays = F.isnull("n_rows") | (F.col("kept_version") == F.xxhash64(whole_text("doc.text")))
     first = F.min_by("doc", F.struct(F.isnull("doc.text"), F.col("doc").dropFields("text").cast("string")))
     single = suspect.join(disputed.hint("merge"), "doc_id", "left").where(stays).groupBy("doc_id")
