@@ -6,10 +6,10 @@ is the smallest hash among its short phrases, and equal windows have equal ancho
 their anchor, and together form a passage that goes to the anchor's shard. Each shard indexes its passages, streams
 them through the index, and reports the intervals whose matching statistics among earlier documents reach a window.
 
-Only hashes are shuffled until it is known which anchors occur in several documents. Equal passages are indexed once,
-and streamed once for their first holder and once for all later ones, so a million copies cost the shard no more than
-two. If an anchor has too many different passages, these are searched again as a corpus of their own, in which every
-window is its own anchor.
+Only hashes are shuffled until it is known which anchors occur in several documents, and a text without any stays where
+it is read. Equal passages are indexed once, and streamed once for their first holder and once for all later ones, so a
+million copies cost the shard no more than two. If an anchor has too many different passages, these are searched again
+as a corpus of their own, in which every window is its own anchor.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.scalars import let
 from tallyframe.llm.batches import PhraseHashes, Words, expand, lists, map_chunks, map_partitions, offsets_of, stretches
-from tallyframe.llm.corpus import packed, spaced_words, texts, trim_end, unpacked, whole_text, words
+from tallyframe.llm.corpus import packed, spaced_words, split_by_ids, texts, trim_end, unpacked, whole_text, words
 from tallyframe.llm.fm_index import FmIndex
 from tallyframe.runtime import join_totals, store, store_outcome
 
@@ -128,7 +128,8 @@ def _repeated_intervals(corpus: DataFrame, windows: Windows) -> DataFrame:
     occurrences = _with_shared_anchor(map_chunks(corpus, windows.find_passages, _OCCURRENCE))
     passages = _distinct_passages(occurrences, windows)
     columns = f"{_OCCURRENCE}, has_later boolean, is_crowded boolean, text string"
-    spelled = store(map_chunks(_with_texts(passages, corpus), _spell_out, columns), "spelled-passages")
+    _, holders = split_by_ids(corpus, store(passages.select("doc_id").distinct(), "holders"))
+    spelled = store(map_chunks(_with_texts(passages, holders), _spell_out, columns), "spelled-passages")
 
     # Later holders match a passage itself, so for them a crowded anchor's passages may go to any shard.
     routed = spelled.where("has_later OR NOT is_crowded").withColumn("route", F.expr("if(is_crowded, digest, anchor)"))
@@ -150,8 +151,10 @@ def _repeated_intervals(corpus: DataFrame, windows: Windows) -> DataFrame:
 
 def _with_spans(docs: DataFrame, windows: Windows) -> DataFrame:
     identity = {"doc_id": F.col("doc.doc_id").cast("long"), "version": F.xxhash64(whole_text("doc.text"))}
+    spans = repeated_spans(docs, windows)
+    untouched, touched = split_by_ids(packed(docs).withColumns(identity), spans)
     # The spans grow with the corpus, and their stored size says little about their size in memory.
-    return packed(docs).withColumns(identity).join(repeated_spans(docs, windows).hint("merge"), _TEXT, "left")
+    return touched.join(spans.hint("merge"), _TEXT, "left").unionByName(untouched, allowMissingColumns=True)
 
 
 def _text_between_spans() -> Column:
