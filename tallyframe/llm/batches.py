@@ -26,9 +26,14 @@ def map_partitions(
     schema = StructType.fromDDL(returns)
     fields = to_arrow_schema(schema)
 
+    def as_batch(columns: Columns) -> pa.RecordBatch:
+        return pa.record_batch([_as_array(columns[field.name], field.type) for field in fields], schema=fields)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(batches):
-            yield pa.record_batch([_as_array(columns[field.name], field.type) for field in fields], schema=fields)
+        yield from map(as_batch, work(batches))
+        # Workers outlive their tasks, and what their allocators hold on to would be missing in later stages.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return rows.mapInArrow(run, schema)
 
