@@ -46,7 +46,7 @@ _VERDICT = r"""
 """
 
 _CAUSE = """
-    CASE WHEN failure IS NOT NULL THEN IF(readable, 'model_error', 'too_large')
+    CASE WHEN failure IS NOT NULL THEN IF(NOT readable, 'too_large', 'model_error')
          WHEN NOT readable THEN nvl(cause, 'bad_image')
     END
 """

@@ -8,6 +8,7 @@ image source. It decodes, works and encodes within one stage, carries all other
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import nullcontext
 from enum import Enum
 from hashlib import sha256
 
@@ -21,6 +22,7 @@ from tallyframe.kernels import canvas, enhance
 from tallyframe.kernels.codec import DEFAULT_CODEC, Codec
 from tallyframe.models.base import in_order, unit_scale
 from tallyframe.operators import batching
+from tallyframe.operators.containment import containing
 from tallyframe.operators.rowwise import BatchWork, each_row, map_rows
 
 # Bytes row by row, in B, G, R order or gray. The names are those of Spark's image source.
@@ -66,7 +68,8 @@ def map_pictures(
 
     ``work`` returns the picture that it makes under the key ``picture``. It gets only as many pictures at once as
     stay within ``PIXELS_AT_ONCE``. With ``isolate``, a picture that is too large to decode, or that makes the work
-    fail, gets null results and a ``failure`` instead of stopping the job.
+    fail, gets null results and a ``failure`` instead of stopping the job. So does one that ends the process, as
+    ``containment`` describes; whether it is ``readable`` is then unknown.
     """
     source, budget = "image" if "image" in rows.columns else "file_bytes", batching.PIXELS_AT_ONCE
 
@@ -96,7 +99,7 @@ def map_pictures(
         return results
 
     added = ", ".join(filter(None, ["readable boolean", adds, deliver.value, isolate and "failure string"]))
-    return map_rows(rows, run, [source, *reads], added, drops=[source])
+    return map_rows(rows, run, [source, *reads], added, drops=[source], guard=containing if isolate else nullcontext)
 
 
 def _pixels(content: bytes | dict | None, codec: Codec) -> np.ndarray | None:

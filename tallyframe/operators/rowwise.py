@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, nullcontext
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,13 +25,18 @@ def each_row(work: Callable[..., dict]) -> BatchWork:
 
 
 def map_rows(
-    rows: DataFrame, work: BatchWork, reads: Sequence[str], adds: str, drops: Sequence[str] = ()
+    rows: DataFrame,
+    work: BatchWork,
+    reads: Sequence[str],
+    adds: str,
+    drops: Sequence[str] = (),
+    guard: Callable[[BatchWork], AbstractContextManager[BatchWork]] = nullcontext,
 ) -> DataFrame:
     """Add the columns ``adds``, given as DDL, and leave out ``drops``.
 
     ``work`` gets a few rows at a time, as tuples of the columns ``reads``, and returns a dict for each.
     Missing keys become null and surplus keys are ignored. Spark neither prunes columns nor pushes
-    filters through this step, so select and filter first.
+    filters through this step, so select and filter first. ``guard`` wraps the work for the length of a task.
     """
     ship_package(rows.sparkSession)
     added = StructType.fromDDL(adds)
@@ -38,10 +44,10 @@ def map_rows(
     new_fields, reads = to_arrow_schema(added), list(reads)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(start, ROWS_AT_ONCE)
-                results = work(list(zip(*(_values(part[name]) for name in reads))))
+        parts = (batch.slice(start, ROWS_AT_ONCE) for batch in batches for start in range(0, len(batch), ROWS_AT_ONCE))
+        with guard(work) as guarded:
+            for part in parts:
+                results = guarded(list(zip(*(_values(part[name]) for name in reads))))
                 columns = [pa.array([one.get(field.name) for one in results], field.type) for field in new_fields]
                 yield pa.record_batch([*part.select(carried.names).columns, *columns], carried.names + added.names)
 
