@@ -53,6 +53,9 @@ _SEGMENT = {"origin_id": "string", "segment_no": "long", "fields": "map<string,
 
 _BATCH_BYTES = 4 << 20
 
+# So many of the most copied payloads are broadcast. Any other has at most one page in this many.
+_COMMON_PAYLOADS = 10_000
+
 
 @dataclass(frozen=True)
 class ArchiveLayout:
@@ -78,19 +81,32 @@ def write_warc(pages: DataFrame, path: str, layout: ArchiveLayout | None = None)
     spark, layout = pages.sparkSession, layout or ArchiveLayout()
     folder = new_folder(spark, path)
     rows = pages.selectExpr("bigint(page_id) AS page_id", "string(url) AS url", "binary(nvl(html, '')) AS text")
-    digested = rows.withColumn("digest", F.unhex(F.sha1("text")))
-    # Partial aggregation folds a payload's copies before the shuffle, and only repeated payloads are joined back.
-    repeated = (
-        digested.where(F.length("text") >= layout.revisit_bytes)
-        .groupBy("digest")
-        .agg(F.max(F.struct("page_id", "url")).alias("response"), F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
-    marked = digested.join(store(repeated.drop("copies"), "repeated-payloads"), "digest", "left")
+    marked = with_responses(rows.withColumn("digest", F.unhex(F.sha1("text"))), layout.revisit_bytes)
     columns = "file_name string, n_pages long"
     return store(map_partitions(marked, partial(_write_archive, folder, layout), columns), "archives")
 
 
+def with_responses(pages: DataFrame, revisit_bytes: int, n_common: int = _COMMON_PAYLOADS) -> DataFrame:
+    """Give rows of ``page_id``, ``url``, ``text`` and ``digest`` the ``response`` that holds their repeated payload.
+
+    Copies of the ``n_common`` most frequent payloads learn theirs where they are read, and the revisits among them
+    drop their text there. They and the small pages have nothing to find in the join for all other payloads, so they
+    pass it under keys of their own, and no crowd of equal pages meets in one task.
+    """
+    page, is_large = F.struct("page_id", "url"), F.length("text") >= revisit_bytes
+    groups = pages.where(is_large).groupBy("digest").agg(F.max(page).alias("response"), F.count("*").alias("copies"))
+    repeated = store(groups.where("copies > 1"), "repeated-payloads")
+    common = repeated.orderBy(F.desc("copies"), "digest").limit(n_common).selectExpr("digest", "response AS known")
+    known, own_key = F.col("known"), F.xxhash64(page).cast("string").cast("binary")
+    routed = pages.join(F.broadcast(common), "digest", "left").select(
+        *("page_id", "url", "digest", "known"),
+        F.when(known.isNull() | known.eqNullSafe(page), F.col("text")).otherwise(F.lit(b"")).alias("text"),
+        F.when(known.isNull() & is_large, F.col("digest")).otherwise(own_key).alias("key"),
+    )
+    joined = routed.join(repeated.selectExpr("digest AS key", "response"), "key", "left")
+    return joined.select("page_id", "url", "text", "digest", F.coalesce(known, "response").alias("response"))
+
+
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The records of all ``*.warc`` and ``*.warc.gz`` files below ``path``, each segmented one as a single row.
 

@@ -2,14 +2,17 @@
 
 import gzip
 import hashlib
+from collections import Counter
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyframe.llm import queries
-from tallyframe.llm.warc import ArchiveLayout, read_warc, resolve_revisits, write_warc
+from tallyframe.llm.warc import ArchiveLayout, read_warc, resolve_revisits, with_responses, write_warc
 from tallyframe.llm.warc_records import BadFraming, from_chunks, to_chunks
+from tallyframe.runtime import session_setting
 from tests.llm.samples import pages, prose
 from tests.support import assert_same_rows
 
@@ -69,6 +72,22 @@ def test_segments_are_put_together_across_files_and_checked(spark, tmp_path):
     assert_same_rows(resolve_revisits(archive).select("record_id", "payload", "problem"), expected)
 
 
+def test_crowds_of_equal_pages_are_spread_and_shed_their_payloads(spark):
+    """A third of the pages share one payload, a third are empty, and the others come in pairs."""
+    text = "binary(CASE id % 3 WHEN 0 THEN 'the common page' WHEN 1 THEN '' ELSE 'a pair of ' || id div 6 END)"
+    rows = spark.range(6000).selectExpr("id AS page_id", "string(NULL) AS url", f"{text} AS text")
+    with (
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        session_setting(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
+        marked = with_responses(rows.withColumn("digest", F.unhex(F.sha1("text"))), revisit_bytes=10, n_common=1)
+        found = marked.selectExpr("page_id", "response.page_id", "length(text) = 0", "spark_partition_id()").collect()
+    responses = [(5997, None, n // 6 * 6 + 5)[n % 3] for n in range(6000)]
+    expected = [(n, response, n % 3 != 2 and n != 5997) for n, response in enumerate(responses)]
+    assert_same_rows([row[:3] for row in found], expected)
+    assert max(Counter(row[3] for row in found).values()) < 1000
+
+
 def test_odd_pages_make_the_round_trip(spark, tmp_path):
     large, small, long = "é" * 500, "x" * 999, prose("long", 30_000) + "\r\n\r\nWARC/1.1\r\n0\r\n\r\n"
     cases = [
