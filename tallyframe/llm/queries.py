@@ -88,7 +88,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages as web archives, and give each one's record type and payload as read back."""
     folder = scratch_folder(spark, "warc")
     warc.write_warc(read_pages(spark, data_dir), folder)
-    stored = warc.resolve_revisits(warc.read_warc(spark, folder))
+    stored = warc.resolve_revisits(warc.read_warc(spark, folder, with_payloads=False))
     payload = ("payload_bytes", "payload_digest")
     return stored.select("page_id", *payload, "record_type", "refers_to", "n_segments", "problem")
 

@@ -107,16 +107,18 @@ def with_responses(pages: DataFrame, revisit_bytes: int, n_common: int = _COMMON
     return joined.select("page_id", "url", "text", "digest", F.coalesce(known, "response").alias("response"))
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, with_payloads: bool = True) -> DataFrame:
     """The records of all ``*.warc`` and ``*.warc.gz`` files below ``path``, each segmented one as a single row.
 
     ``payload`` is free of HTTP framing, and ``payload_digest`` is its SHA-1 in hex. A revisit has no payload, only
     the digest it states; see ``resolve_revisits``. Damage never stops the job. It shows in ``problem`` as
     ``missing_segments``, ``wrong_length``, ``bad_chunks`` or ``wrong_digest``, and one row ``damaged_file`` stands
     for the rest of a file that cannot be read to its end. A record must fit in a row.
+
+    Without ``with_payloads``, payloads are decoded, measured and verified all the same, but left null and not stored.
     """
     listing = spark.read.load(path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    scanned = map_partitions(listing.select("path"), _scan_archives, _ddl(_RECORD | _SEGMENT))
+    scanned = map_partitions(listing.select("path"), partial(_scan_archives, with_payloads), _ddl(_RECORD | _SEGMENT))
     scanned = store(scanned, "records", compression="zstd")
     # A group is one record. Archives that were copied may repeat its segments, so these are thinned out first.
     segments = (
@@ -126,7 +128,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         .groupBy("origin_id")
         .agg(F.collect_list(F.struct("segment_no", "copies", "one.*")).alias("segments"))
     )
-    reassembled = map_partitions(segments.select("segments"), _reassemble_all, _ddl(_RECORD))
+    reassembled = map_partitions(segments.select("segments"), partial(_reassemble_all, with_payloads), _ddl(_RECORD))
     reassembled = store(reassembled, "reassembled", compression="zstd")
     return scanned.where("origin_id IS NULL").select(*_RECORD).unionByName(reassembled)
 
@@ -189,9 +191,13 @@ def _format_page(page: dict, date: str, layout: ArchiveLayout) -> Iterable[bytes
     return records.format_segments(fields, block, layout.segment_bytes)
 
 
-def _scan_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _scan_archives(with_payloads: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     files = chain.from_iterable(batch["path"].to_pylist() for batch in batches)
-    return in_batches(chain.from_iterable(map(_scan_archive, files)), _RECORD | _SEGMENT)
+    return in_batches(_flattened(map(_scan_archive, files), with_payloads), _RECORD | _SEGMENT)
+
+
+def _flattened(groups: Iterable[Iterable[dict]], with_payloads: bool) -> Iterator[dict]:
+    return (record if with_payloads else record | {"payload": None} for record in chain.from_iterable(groups))
 
 
 def _scan_archive(file: str) -> Iterator[dict]:
@@ -210,9 +216,9 @@ def _scan_archive(file: str) -> Iterator[dict]:
             yield {"file": file, "problem": "damaged_file"}
 
 
-def _reassemble_all(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _reassemble_all(with_payloads: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     groups = (group.as_py() for batch in batches for group in batch["segments"])
-    return in_batches(chain.from_iterable(map(_reassemble, groups)), _RECORD)
+    return in_batches(_flattened(map(_reassemble, groups), with_payloads), _RECORD)
 
 
 def _reassemble(segments: list[dict]) -> list[dict]:

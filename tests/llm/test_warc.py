@@ -71,6 +71,10 @@ def test_segments_are_put_together_across_files_and_checked(spark, tmp_path):
     ]
     assert_same_rows(resolve_revisits(archive).select("record_id", "payload", "problem"), expected)
 
+    audit = resolve_revisits(read_warc(spark, str(tmp_path), with_payloads=False))
+    measured = [(name, None, payload and len(payload), problem) for name, payload, problem in expected]
+    assert_same_rows(audit.select("record_id", "payload", "payload_bytes", "problem"), measured)
+
 
 def test_crowds_of_equal_pages_are_spread_and_shed_their_payloads(spark):
     """A third of the pages share one payload, a third are empty, and the others come in pairs."""
