@@ -7,6 +7,9 @@ keyed by the node at which the block before it ended.
 A turn's id is 96 bits of a hash of its position, role and text, and a node's key is the sum of the ids on its path.
 So the keys of all blocks come from one running sum, and the number of jobs does not depend on the longest
 conversation. Texts are read once and never shuffled.
+
+Most nodes have one member, and the first ``ROLLUP`` says all about them. A second one sums up the subtrees of the
+others, over blocks that are cut off where their conversation goes on alone.
 """
 
 from __future__ import annotations
@@ -28,6 +31,12 @@ from tallyframe.runtime import join_totals, store, store_outcome
 
 BLOCK_TURNS = 8
 
+# Ids and keys have the halves ``high`` and ``low`` of so many bits, which leaves a long room for a block's sum.
+_HALF_BITS = 48
+
+# What adds up along a path.
+_SUMMED = ("high", "low", "words")
+
 # The conversations that end at one node are listed in pieces of ids that differ only in so many bits.
 _PIECE_BITS = 10
 
@@ -47,29 +56,14 @@ def prefix_trie(turns: DataFrame, conv_ids: DataFrame | None = None, block_turns
     """
 
     def build() -> DataFrame:
-        steps = store(_steps(turns, conv_ids), "steps")
-        blocks = store(_blocks(steps, block_turns), "blocks")
-        nodes = store(steps.join(_roll_up(blocks, block_turns), ["conv_id", "depth"], "semi"), "nodes")
-        children = nodes.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
-        nodes = store(nodes.join(children, "node", "left").fillna(0, ["n_children"]), "families")
-
-        # Within a subtree, every conversation but the smallest shares the words from the top to where it forks off.
-        subtrees = _roll_up(
-            join_totals(blocks, _contributions(steps, nodes), "conv_id"),
-            block_turns,
-            "count(*) AS n_convs",
-            "sum(leaves) AS n_leaves",
-            "sum(shared_words) - min_by(shared_words, conv_id) AS shared_words",
-        )
-        parents = nodes.where("n_children > 0").selectExpr("node AS parent", "conv_id AS parent_conv_id")
-        return (
-            salted_join(nodes.join(_ends(steps), "node", "left"), parents, "parent", "conv_id", how="left")
-            .join(subtrees, ["conv_id", "depth"])
-            .selectExpr(
-                *("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves"),
-                "shared_words - (n_convs - 1) * words_before AS saved_tokens",
-                "nvl(ends_sha256, sha2('', 256)) AS ends_sha256",
-            )
+        blocks = store(_chained(_blocks(_steps(turns, conv_ids), block_turns)), "blocks")
+        nodes = store(_roll_up(blocks, block_turns), "nodes")
+        shared = store(_shared_nodes(blocks, nodes, block_turns), "shared-nodes")
+        parents = shared.selectExpr("node AS parent", "conv_id AS parent_conv_id")
+        everything = _unshared_nodes(nodes).unionByName(shared.drop("node"))
+        return salted_join(everything, parents, "parent", "conv_id", how="left").selectExpr(
+            *("conv_id", "depth", "IF(depth > 0, nvl(parent_conv_id, conv_id), NULL) AS parent_conv_id"),
+            *("n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256"),
         )
 
     return store_outcome(build, "prefix-trie")
@@ -81,7 +75,7 @@ def turn_bucket() -> Column:
 
 
 def _steps(turns: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
-    """Each conversation's path from the root: the ``node`` and ``parent`` at every ``depth``, and the words so far."""
+    """Each conversation's ``turn`` at every ``depth``, as its id and its words. ``conv_ids`` stand at depth 0."""
     digests = turns.where("conv_id IS NOT NULL").select(
         F.col("conv_id").cast("long"),
         "turn",
@@ -89,75 +83,158 @@ def _steps(turns: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
         F.unhex(F.sha2(whole_text(), 256)).alias("digest"),
         F.size(words(whole_text())).cast("long").alias("words"),
     )
-    digests = store(digests, "turns")
-    numbered = number_rows(digests, ["conv_id"], turn_bucket(), ["turn", "role", "digest"], "depth")
-    members = digests.select("conv_id")
-    if conv_ids is not None:
-        members = members.union(conv_ids.select(F.col("conv_id").cast("long")).dropna())
-    half = "CAST(conv(substr(hashed, {}, 12), 16, 10) AS DECIMAL(15, 0))".format
-    identified = (
-        numbered.withColumn("hashed", F.expr("sha2(concat_ws(' ', depth, hex(digest), role), 256)"))
-        .selectExpr("conv_id", "depth", f"{half(1)} * {1 << 48}BD + {half(13)} AS turn_id", "words")
-        .union(members.distinct().selectExpr("conv_id", "0", "1", "0"))
-    )
-    sums, bucket = {"node": "turn_id", "words_through": "words"}, F.expr(f"depth div {BUCKET_ROWS}")
-    return running_sums(store(identified, "turn-ids"), ["conv_id"], bucket, ["depth"], sums).selectExpr(
-        *identified.columns, "node", "node - turn_id AS parent", "words_through - words AS words_before"
-    )
+    numbered = number_rows(store(digests, "turns"), ["conv_id"], turn_bucket(), ["turn", "role", "digest"], "depth")
+    turn_id = _halves("xxhash64('{0}', depth, role, digest)")
+    steps = numbered.selectExpr("conv_id", "depth", f"struct({turn_id}, words) AS turn")
+    if conv_ids is None:
+        return steps
+    return steps.union(conv_ids.where("conv_id IS NOT NULL").selectExpr("bigint(conv_id)", "0L", "NULL"))
 
 
 def _blocks(steps: DataFrame, width: int) -> DataFrame:
-    """A row for each ``width`` steps of a conversation: the node ``entry`` before them, and ``turn_0`` and so on."""
-    return steps.groupBy("conv_id", F.expr(f"depth div {width} AS block_no")).agg(
-        F.expr(f"max(IF(depth % {width} = 0, parent, NULL)) AS entry"),
-        *(F.expr(f"max(IF(depth % {width} = {place}, turn_id, NULL)) AS turn_{place}") for place in range(width)),
+    """A row for each ``width`` of a conversation's ``turns``, from the depth ``start``. The root is the turn at 0.
+
+    ``reach`` is the depth of the block's last turn, or one more if the conversation goes on.
+    """
+    touched = f"explode(sequence(greatest(depth - 1, 0) div {width}, depth div {width})) AS block_no"
+    own = f"IF(depth > 0 AND depth div {width} = block_no, struct(depth, turn), NULL)"
+    root = "struct(1L AS high, 0L AS low, 0L AS words)"
+    return (
+        steps.selectExpr("*", touched)
+        .groupBy("conv_id", F.expr(f"block_no * {width} AS start"))
+        .agg(F.max("depth").alias("reach"), F.expr(f"sort_array(collect_list({own})).turn AS turns"))
+        .withColumn("turns", F.expr(f"IF(start = 0, array({root}) || turns, turns)"))
+        .withColumns({name: F.expr(f"aggregate(turns.{name}, 0L, (total, n) -> total + n)") for name in _SUMMED})
     )
 
 
-def _roll_up(blocks: DataFrame, width: int, *aggregates: str) -> DataFrame:
-    """The smallest ``conv_id``, the ``depth`` and the ``aggregates`` of every node, over the blocks that pass it."""
-    positions = ", ".join(f"turn_{place}" for place in range(width))
-    length = f"{width} - bit_count(grouping_id())"
-    columns = ["min(conv_id) AS conv_id", f"block_no * {width} + {length} - 1 AS depth", *aggregates]
+def _chained(blocks: DataFrame) -> DataFrame:
+    """Give each block the sums of the path before it, as ``entry``. A conversation's last block has its ``ending``."""
+    sums = {f"all_{name}": f"CAST({name} AS DECIMAL(19, 0))" for name in _SUMMED}
+    summed = running_sums(store(blocks, "unchained"), ["conv_id"], F.expr(f"start div {BUCKET_ROWS}"), ["start"], sums)
+    return summed.selectExpr(
+        *("conv_id", "start", "reach", "turns"),
+        f"struct({_halves('all_{0} - {0}')}, bigint(all_words - words) AS words) AS entry",
+        f"IF(reach < start + size(turns), struct({_halves('all_{0}')}, bigint(all_words) AS words), NULL) AS ending",
+    )
+
+
+def _halves(number: str) -> str:
+    """The two fields of an id or a key: the low bits of an expression in which ``{0}`` stands for the half."""
+    return ", ".join(f"bigint(pmod({number.format(half)}, {1 << _HALF_BITS})) AS {half}" for half in ("high", "low"))
+
+
+def _roll_up(blocks: DataFrame, width: int, **aggregates: str) -> DataFrame:
+    """Every ``node`` with its ``parent``, ``depth`` and ``words_before``, and sums over the blocks that pass it.
+
+    These are the smallest ``conv_id``, ``n_convs``, the furthest ``reach`` and the given ``aggregates``.
+    """
+    positions = [f"turn_{place}" for place in range(width)]
+    wide = blocks.withColumns({name: F.get("turns", place) for place, name in enumerate(positions)})
+    measures = {"conv_id": "min(conv_id)", "n_convs": "count(*)", "reach": "max(reach)", **aggregates}
     statement = f"""
-        SELECT {", ".join(columns)}, get(array({positions}), {length} - 1) AS last_turn
-        FROM {{blocks}}
-        GROUP BY block_no, entry, ROLLUP({positions})
+        SELECT start, entry, {", ".join(positions)}, {width - 1} - bit_count(grouping_id()) AS place,
+               {", ".join(f"{measure} AS {name}" for name, measure in measures.items())}
+        FROM {{wide}}
+        GROUP BY start, entry, ROLLUP({", ".join(positions)})
+    """
+    path = " + ".join(f"nvl({name}.{{0}}, 0)" for name in ["entry", *positions])
+    before = f"{path} - last_turn.{{0}}"
+    return (
+        blocks.sparkSession.sql(statement, wide=wide)
+        .withColumn("last_turn", F.get(F.array(positions), "place"))
+        # The empty prefix is the node of the block before, and a prefix that ends in null reaches past the last turn.
+        .where("last_turn IS NOT NULL")
+        .selectExpr(
+            *measures,
+            "start + place AS depth",
+            f"struct({_halves(path)}) AS node",
+            f"struct({_halves(before)}) AS parent",
+            f"{before.format('words')} AS words_before",
+        )
+    )
+
+
+def _unshared_nodes(nodes: DataFrame) -> DataFrame:
+    """The nodes with one member, below which there is nothing but the rest of that conversation."""
+    return nodes.where("n_convs = 1").selectExpr(
+        *("conv_id", "depth", "parent", "n_convs"),
+        "bigint(reach > depth) AS n_children",
+        "1L AS n_leaves",
+        "0L AS saved_tokens",
+        "IF(reach > depth, sha2('', 256), sha2(string(conv_id), 256)) AS ends_sha256",
+    )
+
+
+def _shared_nodes(blocks: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
+    """The nodes with several members.
+
+    One child is where the smallest member goes on, and every other is where a member forks off. Within the subtree,
+    each member but the smallest shares the words from the top to its fork.
     """
-    # The empty prefix is the node of the block before, and a prefix that ends in null reaches past the last turn.
-    return blocks.sparkSession.sql(statement, blocks=blocks).where("last_turn IS NOT NULL").drop("last_turn")
+    common = (
+        join_totals(blocks, _branches(blocks, nodes), "conv_id")
+        .where("alone_from IS NULL OR alone_from > start")
+        .withColumn("turns", F.expr(f"slice(turns, 1, int(least(alone_from - start, {width})))"))
+        .withColumn("fork_place", F.expr("forks_at - start"))
+    )
+    common = store(common, "common-blocks")
+    subtrees = _roll_up(
+        common,
+        width,
+        forks=f"array({', '.join(f'count_if(fork_place = {place + 1})' for place in range(width))})",
+        own_reach="min_by(reach, conv_id)",
+        n_leaves="sum(leaves)",
+        shared_words="sum(shared_words) - min_by(shared_words, conv_id)",
+    )
+    ends = _ends(common.where("alone_from IS NULL AND ending IS NOT NULL").select("conv_id", "ending.*"))
+    return subtrees.join(ends, "node", "left").selectExpr(
+        *("node", "conv_id", "depth", "parent", "n_convs", "n_leaves"),
+        f"forks[int(depth % {width})] + int(own_reach > depth) AS n_children",
+        "shared_words - (n_convs - 1) * words_before AS saved_tokens",
+        "nvl(ends_sha256, sha2('', 256)) AS ends_sha256",
+    )
+
 
+def _branches(blocks: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The depth ``forks_at`` from which a conversation's nodes are named after it, and ``alone_from``; null if never.
 
-def _contributions(steps: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each conversation's ``shared_words``, at nodes named after another, and the ``leaves`` named after it."""
-    passed = steps.selectExpr("conv_id", "words", "0L AS leaves")
-    owned = nodes.selectExpr("conv_id", "-words", "bigint(n_children = 0)")
-    sums = F.sum("words").alias("shared_words"), F.sum("leaves").alias("leaves")
-    return passed.union(owned).groupBy("conv_id").agg(*sums)
+    It has ``shared_words`` before the fork, or in all if there is none, and ``leaves`` is 1 if a leaf bears its name.
+    """
+    owned = nodes.selectExpr("conv_id", "words_before", "depth", "n_convs", "reach")
+    ended = blocks.where("ending IS NOT NULL").selectExpr("conv_id", "ending.words AS words_before")
+    return (
+        owned.unionByName(ended, allowMissingColumns=True)
+        .groupBy("conv_id")
+        .agg(
+            F.expr("min(depth) AS forks_at"),
+            F.expr("min(IF(n_convs = 1, depth, NULL)) AS alone_from"),
+            F.expr("min(words_before) AS shared_words"),
+            F.expr("count_if(reach = depth) AS leaves"),
+        )
+    )
 
 
-def _ends(steps: DataFrame) -> DataFrame:
-    """``ends_sha256`` of each ``node`` at which conversations end.
+def _ends(endings: DataFrame) -> DataFrame:
+    """``ends_sha256`` of each ``node``, from the ``high`` and ``low`` of the node at which each conversation ends.
 
     SHA-256 cannot be split. So the list is written in small pieces by many tasks, and one task streams them through
     the hash without holding them.
     """
-    pieces = (
-        steps.groupBy("conv_id")
-        .agg(F.max_by("node", "depth").alias("node"))
-        .groupBy("node", F.shiftright("conv_id", _PIECE_BITS).alias("piece"))
-        .agg(F.expr("array_join(sort_array(collect_list(conv_id)), ',') AS ids"))
-    )
+    listed = F.expr("array_join(sort_array(collect_list(conv_id)), ',') AS ids")
+    pieces = endings.groupBy("high", "low", F.shiftright("conv_id", _PIECE_BITS).alias("piece")).agg(listed)
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for node, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("node")):
+        all_rows = (row for batch in batches for row in batch.to_pylist())
+        for (high, low), rows in groupby(all_rows, itemgetter("high", "low")):
             digest = sha256(next(rows)["ids"].encode())
             for row in rows:
                 digest.update(b"," + row["ids"].encode())
-            yield {"node": node, "ends_sha256": digest.hexdigest()}
+            yield {"high": high, "low": low, "ends_sha256": digest.hexdigest()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return in_batches(digests(batches), ["node", "ends_sha256"])
+        return in_batches(digests(batches), ["high", "low", "ends_sha256"])
 
-    in_order = pieces.repartition("node").sortWithinPartitions("node", "piece").drop("piece")
-    return map_partitions(in_order, run, "node decimal(38, 0), ends_sha256 string")
+    in_order = pieces.repartition("high", "low").sortWithinPartitions("high", "low", "piece").drop("piece")
+    hashed = map_partitions(in_order, run, "high long, low long, ends_sha256 string")
+    return hashed.selectExpr("struct(high, low) AS node", "ends_sha256")

@@ -91,5 +91,10 @@ def test_very_long_conversations(spark):
     assert tuple(counts) == (fork + 1, 2 * (length - fork), 2 * length - fork + 1)
 
 
+def test_one_conversation_that_ends_with_its_block(spark):
+    rows = [(4, turn, "user", "all alone") for turn in range(7)]
+    assert_same_rows(prefix_trie(turns(spark, rows), block_turns=4), by_hand(rows))
+
+
 def test_an_empty_table(spark):
     assert prefix_trie(turns(spark, [])).count() == 0
