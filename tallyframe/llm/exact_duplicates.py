@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.scalars import let
-from tallyframe.llm.corpus import packed, whole_text
+from tallyframe.llm.corpus import packed, split_by_ids, whole_text
 from tallyframe.operators.rowwise import evaluate_once
 from tallyframe.runtime import broadcast_if_small, compute_summary, store, store_outcome
 
@@ -84,16 +84,20 @@ def exact_duplicates(docs: DataFrame, sameness: Sameness = Sameness(), tree: Mer
 def drop_exact_duplicates(docs: DataFrame, sameness: Sameness = Sameness(), tree: MergeTree = MergeTree()) -> DataFrame:
     """The row that stays of each group of ``exact_duplicates``, with all its columns and its text as it was.
 
-    Of copies that share the kept id, the row whose values come first as text stays.
+    Of copies that share the kept id, the row whose values come first as text stays. Rows whose id surely loses none
+    pass straight through, so their texts are neither hashed again nor shuffled.
     """
-    rows = packed(docs).select(
-        F.struct(F.col("doc.doc_id").cast("long").alias("doc_id")).alias("id"),
-        F.sha2(sameness.normalize(whole_text("doc.text")), 256).alias("text_sha256"),
-        "doc",
-    )
-    kept = exact_duplicates(docs, sameness, tree).where("kept").select(F.struct("doc_id").alias("id"), "text_sha256")
-    single = rows.groupBy(kept.columns).agg(F.min_by("doc", F.col("doc").cast("string")).alias("doc"))
-    return single.join(kept, kept.columns, "semi").select("doc.*")
+    verdicts = exact_duplicates(docs, sameness, tree)
+    rows = packed(docs).withColumn("doc_id", F.col("doc.doc_id").cast("long"))
+    clear, suspect = split_by_ids(rows.where("doc_id IS NOT NULL"), verdicts.where("NOT kept"))
+
+    # Within a struct, null ids are equal.
+    identity = F.struct("doc_id").alias("id")
+    digest = F.sha2(sameness.normalize(whole_text("doc.text")), 256).alias("text_sha256")
+    disputed = suspect.union(rows.where("doc_id IS NULL")).select(identity, digest, "doc")
+    kept = verdicts.where("kept").select(identity, "text_sha256")
+    single = disputed.groupBy(kept.columns).agg(F.min_by("doc", F.col("doc").cast("string")).alias("doc"))
+    return clear.select("doc.*").union(single.join(kept, kept.columns, "semi").select("doc.*"))
 
 
 def merge_runs(rows: DataFrame, tree: MergeTree) -> DataFrame:

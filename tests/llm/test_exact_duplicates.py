@@ -81,5 +81,12 @@ def test_dropping_keeps_one_whole_row_of_each_group(spark):
     assert_same_rows(kept.select("doc_id", "text", "source"), [(2, "A", "y"), (2, "b", "x"), (None, None, None)])
 
 
+def test_dropping_from_a_crowd_leaves_the_unique_texts_alone(spark):
+    rows = [*crowded_rows(), *((n, f"unique {n}") for n in range(-500, 500))]
+    ids = {digest: doc_id for doc_id, _, _, kept, digest in by_hand(rows) if kept}
+    expected = {(ids[sha256(text)], text) for _, text in rows}
+    assert_same_rows(drop_exact_duplicates(documents(spark, rows)).select("doc_id", "text"), list(expected))
+
+
 def test_an_empty_table(spark):
     assert exact_duplicates(documents(spark, [])).count() == drop_exact_duplicates(documents(spark, [])).count() == 0
