@@ -6,13 +6,16 @@ something. They also list every file before the first task starts, and cannot wr
 
 from __future__ import annotations
 
+import errno
 import os
 import posixpath
+import stat
 from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from dataclasses import dataclass
 from itertools import islice
+from pathlib import Path
 from uuid import uuid4
 from zlib import crc32
 
@@ -93,6 +96,9 @@ class TreeReader(DataSourceReader):
     Equality and ``IN`` on ``dataset`` and ``top_folder`` name folders outright, so not even their parent is listed. A
     prefix of ``file_path`` closes the folders beside it. Planning looks at folders only. Tasks stream the files, and a
     large folder is shared by several, each of which examines its own part of the names.
+
+    Links are followed, unless they lead nowhere or back to a folder above them. Bytes of a name that are not UTF-8 are
+    listed as backslash escapes. No file opens under that name, so jobs report it like any other that cannot be read.
     """
 
     def __init__(self, options: Mapping[str, str]):
@@ -151,7 +157,7 @@ class TreeReader(DataSourceReader):
         for name, file in self._entries(share):
             path = (*share.folder, name)
             if file and len(path) > 1:
-                yield *path[:2], "/".join(path[1:]), *file
+                yield *map(_escaped, (*path[:2], "/".join(path[1:]))), *file
             elif file is None and share.deep and self._is_open(path):
                 yield from self._files(Share(path))
 
@@ -164,11 +170,14 @@ class TreeReader(DataSourceReader):
                 share.folder == self._top and name.startswith(RESERVED)
             )
 
+        names = self._names.get(len(share.folder))
         with suppress(FileNotFoundError, NotADirectoryError):
-            if (names := self._names.get(len(share.folder))) is not None:
+            if is_mounted(self._root):
+                listed = (one.name for one in os.scandir(location)) if names is None else filter(is_plain_name, names)
+                yield from _mounted_entries(location, filter(is_mine, listed))
+                return
+            if names is not None:
                 found = file_system.get_file_info([f"{location}/{name}" for name in names if is_plain_name(name)])
-            elif is_mounted(self._root):
-                found = (file_system.get_file_info(one.path) for one in os.scandir(location) if is_mine(one.name))
             else:
                 found = file_system.get_file_info(fs.FileSelector(location, allow_not_found=True))
             for info in found:
@@ -187,6 +196,30 @@ class TreeReader(DataSourceReader):
         return file_system, posixpath.join(base, *folder[len(self._top) :])
 
 
+def _mounted_entries(folder: str, names: Iterable[str]) -> Iterator[tuple[str, tuple[int, int] | None]]:
+    """The files and folders among ``names``, as the operating system describes them."""
+    for name in names:
+        path = f"{folder}/{name}"
+        try:
+            found = os.stat(path)
+        except OSError as error:
+            if error.errno in (errno.ENOENT, errno.ENOTDIR, errno.ELOOP):
+                continue
+            raise
+        if stat.S_ISREG(found.st_mode):
+            yield name, (found.st_size, found.st_mtime_ns)
+        elif stat.S_ISDIR(found.st_mode) and not _leads_back(Path(path)):
+            yield name, None
+
+
+def _leads_back(folder: Path) -> bool:
+    return folder.is_symlink() and any(map(folder.samefile, folder.parents))
+
+
+def _escaped(name: str) -> str:
+    return os.fsencode(name).decode(errors="backslashreplace")
+
+
 class TreeWriter(DataSourceArrowWriter):
     """Writes drafts into a folder of the job, and gives them their names only when a task has written them all.
 

@@ -119,11 +119,12 @@ def test_filters_leave_other_folders_unlisted(tmp_path, monkeypatch, filters, fo
 def test_spark_pushes_its_filters_to_the_source(spark, tmp_path, condition):
     lay_out(tmp_path, FILES)
     expected = list_tree(spark, str(tmp_path)).where(condition).toArrow()
-    # A name that is not UTF-8 makes any listing of this folder fail.
-    lay_out(tmp_path, {("yard", os.fsdecode(b"valid/\xff")): b""})
+    # A link that the operating system refuses to look up makes any listing of this folder fail.
+    (tmp_path / "yard/valid").mkdir()
+    (tmp_path / "yard/valid/link").symlink_to("x" * 300)
     assert len(expected) > 0
     assert_same_rows(list_tree(spark, str(tmp_path), where=F.expr(condition)), expected)
-    with pytest.raises(UnicodeError):
+    with pytest.raises(OSError, match="too long"):
         read_without_spark(tmp_path)
 
 
@@ -155,3 +156,31 @@ def test_a_task_that_fails_leaves_no_part_of_a_file(spark, tmp_path):
         write_tree(files, str(tmp_path))
     assert {path.name: path.read_bytes() for path in (tmp_path / "yard").iterdir()} == {"0.png": b"old"}
     assert list_tree(spark, str(tmp_path)).count() == 1
+
+
+def listed_paths(root, *filters):
+    return sorted(file for task in read_without_spark(root, filters, tasks="2") for file in task)
+
+
+def test_links_are_followed_unless_they_lead_back_or_nowhere(tmp_path):
+    lay_out(tmp_path, {("tree", "yard/train/images/a.png"): b"a", ("elsewhere", "images/b.png"): b"b"})
+    links = {"valid": "elsewhere", "train/images/up": "tree/yard", "valid/back": "tree/yard", "gone.png": "nothing"}
+    for name, target in (links | {"itself": "tree/yard/itself"}).items():
+        (tmp_path / "tree/yard" / name).symlink_to(tmp_path / target)
+    assert listed_paths(tmp_path / "tree") == [("yard", "train/images/a.png"), ("yard", "valid/images/b.png")]
+
+
+# Names in Latin-1, made up for the tests.
+MISNAMED = {("yard", os.fsdecode(b"train/caf\xe9.png")): b"1", (os.fsdecode(b"qu\xe4y"), "train/a.png"): b"2"}
+ESCAPED = [("qu\\xe4y", "train/a.png"), ("yard", "train/caf\\xe9.png")]
+
+
+def test_names_that_are_not_utf8_are_listed_with_escapes(tmp_path):
+    lay_out(tmp_path, MISNAMED)
+    assert listed_paths(tmp_path) == listed_paths(tmp_path, EqualTo(("top_folder",), "train")) == ESCAPED
+
+
+def test_ingestion_reports_misnamed_files_and_loads_the_others(spark, tmp_path):
+    lay_out(tmp_path / "tree", FILES | MISNAMED)
+    assert ingest_folders(spark, f"{tmp_path}/tree", f"{tmp_path}/table").count() == len(FILES)
+    assert_same_rows(unopened_files(spark, f"{tmp_path}/table"), ESCAPED)
