@@ -2,14 +2,19 @@
 
 Spark's own file source reads a file once. This one keeps a byte offset for each file in the stream's checkpoint. A
 batch has the lines whose line feed lies between two offsets, so a half-written line waits for its end, and a replayed
-batch has the same lines. Planning a batch takes only the sizes of the files; executors read the new bytes.
+batch has the same lines. Executors read the new bytes.
+
+Beside each offset stands a checksum of the last kilobyte before it. That tells a file that has grown from one that was
+replaced by a longer one, and is all that planning reads of a changed file.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from fnmatch import fnmatchcase
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +29,16 @@ from tallyframe.sources.storage import open_file, open_root
 RANGE_BYTES = 16 << 20
 
 _LOOK_BACK_BYTES = 4096
+_CHECKED_BYTES = 1024
+_PLANNING_THREADS = 16
 
 
 def follow_lines(spark: SparkSession, folder: str, pattern: str = "*", range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Follow the files at any depth below ``folder`` whose names match ``pattern``, those that come later included.
 
     A row has the ``path`` below the folder, a ``line`` without its LF or CRLF, and the byte ``position`` at which the
-    line starts. A file that is found shorter than before has been started anew, and is read again from position 0.
+    line starts. A file in which the kilobyte that was read last has changed or gone has been started anew, and is read
+    again from position 0.
     """
     options = {"pattern": pattern, "range_bytes": range_bytes, "tasks": spark.sparkContext.defaultParallelism}
     reader = spark.readStream.format(register_source(spark, GrowingFiles)).options(**options)
@@ -52,26 +60,35 @@ class GrowingFiles(DataSource):
 
 
 class _Follower(DataSourceStreamReader):
-    """An offset maps each path to the size of its file. A partition is a list of byte ranges."""
+    """An offset maps each path to a mark, ``<size>:<checksum>``. A partition is a list of byte ranges."""
 
     def __init__(self, options: Mapping[str, str]):
         self._root, self._pattern = options["path"], options["pattern"]
         self._range_bytes, self._tasks = int(options["range_bytes"]), int(options["tasks"])
+        self._marks: dict[tuple[str, int, int], str] = {}
 
-    def initialOffset(self) -> dict[str, int]:
+    def initialOffset(self) -> dict[str, str]:
         return {}
 
-    def latestOffset(self) -> dict[str, int]:
+    def latestOffset(self) -> dict[str, str]:
         file_system, base = open_root(self._root)
         found = file_system.get_file_info(fs.FileSelector(base, recursive=True))
         followed = (info for info in found if info.is_file and fnmatchcase(info.base_name, self._pattern))
-        return dict(sorted((info.path[len(base) :].lstrip("/"), info.size) for info in followed))
-
-    def partitions(self, start: dict[str, int], end: dict[str, int]) -> list[InputPartition]:
+        versions = sorted((info.path[len(base) :].lstrip("/"), info.size, info.mtime_ns) for info in followed)
+        changed = [version for version in versions if version not in self._marks]
+        with ThreadPoolExecutor(_PLANNING_THREADS) as pool:
+            self._marks.update(zip(changed, pool.map(lambda version: self._mark(*version[:2]), changed)))
+        self._marks = {version: self._marks[version] for version in versions}
+        return {path: mark for (path, _, _), mark in self._marks.items()}
+
+    def partitions(self, start: dict[str, str], end: dict[str, str]) -> list[InputPartition]:
+        sizes = {path: _size(mark) for path, mark in end.items() if mark != start.get(path)}
+        with ThreadPoolExecutor(_PLANNING_THREADS) as pool:
+            known = list(pool.map(self._known_bytes, sizes, map(start.get, sizes)))
         ranges = [
             (path, first, min(first + self._range_bytes, size))
-            for path, size in end.items()
-            for first in range(start[path] if start.get(path, size + 1) <= size else 0, size, self._range_bytes)
+            for (path, size), resume_at in zip(sizes.items(), known)
+            for first in range(resume_at, size, self._range_bytes)
         ]
         new_bytes = sum(stop - first for _, first, stop in ranges)
         tasks = min(len(ranges), max(self._tasks, new_bytes // self._range_bytes))
@@ -88,6 +105,22 @@ class _Follower(DataSourceStreamReader):
                 columns = [pa.repeat(path, len(lines)), pa.array(first + lengths.cumsum() - lengths), bare]
                 yield from pa.table(columns, ["path", "position", "line"]).to_batches(10_000)
 
+    def _mark(self, path: str, size: int) -> str:
+        """The mark of a file's first ``size`` bytes. If it no longer has so many, that of an empty file."""
+        with suppress(FileNotFoundError), open_file(self._root, path) as file:
+            if size <= file.size():
+                checked = min(size, _CHECKED_BYTES)
+                return f"{size}:{crc32(file.read_at(checked, size - checked))}"
+        return "0:0"
+
+    def _known_bytes(self, path: str, mark: str | None) -> int:
+        """How much of a file need not be read again: all before ``mark``, if that still fits it."""
+        return _size(mark) if mark and self._mark(path, _size(mark)) == mark else 0
+
+
+def _size(mark: str) -> int:
+    return int(mark.partition(":")[0])
+
 
 def _line_start(file: pa.NativeFile, position: int) -> int:
     """Where the line begins that holds the byte at ``position``."""
