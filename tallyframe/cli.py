@@ -135,6 +135,7 @@ _OPTIONS = {
     "--mask-threshold": {"type": float, "default": defaults.MASK_THRESHOLD, "help": "foreground must exceed this"},
     "--margin": {"type": int, "default": defaults.ROI_MARGIN, "help": "pixels around the foreground"},
     "--invert": {"action": "store_true", "help": "the segmenter's first channel is background"},
+    "--packed": {"action": "store_true", "help": "store each picture's floats as one compact value, without loss"},
     "--merge-crowds": {"action": "store_true", "help": "count clusters in crowded pictures"},
     "--crowd-size": {"type": int, "default": defaults.CROWD_SIZE, "help": "more boxes than this are a crowd"},
     "--crowd-radius": {"type": float, "default": defaults.CLUSTER_RADIUS, "help": "pixels within which boxes merge"},
@@ -284,10 +285,11 @@ class Jobs:
         """Store each picture as the floats that a segmenter takes."""
         return exports.export_model_inputs(self._files()[0], self.args.target, self.args.segmenter, self.args.codec)
 
-    @_options(*_PICTURES, "--segmenter")
+    @_options(*_PICTURES, "--segmenter", "--packed")
     def export_probabilities(self):
         """Store a segmenter's probabilities for every pixel and label."""
-        return exports.export_probabilities(self._files()[0], self.args.target, self.args.segmenter, self.args.codec)
+        args = self.args
+        return exports.export_probabilities(self._files()[0], args.target, args.segmenter, args.codec, args.packed)
 
     @_options(*_PICTURES, "--coco", "--size")
     def export_masks(self):

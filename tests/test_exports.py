@@ -7,7 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallyframe.kernels.codec import DEFAULT_CODEC
 from tallyframe.models.colour import ColourDetector, ColourSegmenter
+from tallyframe.operators.inference import segment_images, unpack_probabilities
 from tallyframe.operators.labels import attach_annotations
 from tallyframe.operators.masks import segmentation_metrics
 from tallyframe.plans import exports, recording
@@ -30,6 +32,22 @@ def stored(folder) -> dict[int, dict]:
     return rows
 
 
+def stored_bytes(folder) -> int:
+    return sum(file.stat().st_size for file in folder.rglob("part-*"))
+
+
+def by_image(rows):
+    return rows.toArrow().sort_by("image_id").select(sorted(rows.columns))
+
+
+@pytest.fixture(scope="module")
+def chequered(spark):
+    """Made-up pictures of coloured squares, and a file that is no picture."""
+    squares = np.random.default_rng(0).integers(0, 256, (5, 8, 8, 3), np.uint8).repeat(13, axis=1).repeat(17, axis=2)
+    contents = [*map(DEFAULT_CODEC.encode, squares), b"no picture"]
+    return spark.createDataFrame(list(enumerate(contents)), "image_id bigint, file_bytes binary").coalesce(2)
+
+
 def test_brightened_pictures(spark, odd, tmp_path):
     exports.export_brightened(Tables(spark, odd.path)["image_files"], str(tmp_path))
     rows = Tables(spark, str(tmp_path))["image_files"].collect()
@@ -59,6 +77,20 @@ def test_stored_maps_are_scored_against_the_stored_masks(spark, odd, tmp_path):
     assert_same_rows(overall.select("cells", "correct"), [(256 * len(masks), int(np.sum(right)))])
 
 
+def test_stored_maps_take_little_room_and_lose_no_bit(spark, chequered, tmp_path):
+    scored = segment_images(chequered, ColourSegmenter())
+    expected = by_image(scored.where("readable").drop("readable"))
+    room = len(expected) * 256 * 256 * 8 * 4 / 20
+    assert by_image(exports.export_probabilities(chequered, f"{tmp_path}/plain", ColourSegmenter())).equals(expected)
+    assert stored_bytes(tmp_path / "plain") < room
+
+    exports.export_probabilities(chequered, f"{tmp_path}/packed", ColourSegmenter(), packed=True)
+    assert by_image(exports.read_packed_maps(spark, f"{tmp_path}/packed")).equals(expected)
+    assert stored_bytes(tmp_path / "packed") < room
+    with_unreadable = unpack_probabilities(segment_images(chequered, ColourSegmenter(), packed=True))
+    assert by_image(with_unreadable).equals(by_image(scored))
+
+
 def test_crops_keep_their_origin(spark, odd, tmp_path):
     tables, pictures = Tables(spark, odd.path), odd.pictures()
     exports.export_crops(tables["image_files"], tables["cascade_outputs"], str(tmp_path))
