@@ -280,10 +280,11 @@ class Jobs:
         """Store each picture with its lighting evened out."""
         return exports.export_brightened(self._files()[0], self.args.target, self.args.codec)
 
-    @_options(*_PICTURES, "--segmenter")
+    @_options(*_PICTURES, "--segmenter", "--packed")
     def export_inputs(self):
         """Store each picture as the floats that a segmenter takes."""
-        return exports.export_model_inputs(self._files()[0], self.args.target, self.args.segmenter, self.args.codec)
+        args = self.args
+        return exports.export_model_inputs(self._files()[0], args.target, args.segmenter, args.codec, args.packed)
 
     @_options(*_PICTURES, "--segmenter", "--packed")
     def export_probabilities(self):

@@ -12,6 +12,7 @@ from tallyframe.models.colour import ColourDetector, ColourSegmenter
 from tallyframe.operators.inference import segment_images, unpack_probabilities
 from tallyframe.operators.labels import attach_annotations
 from tallyframe.operators.masks import segmentation_metrics
+from tallyframe.operators.pictures import model_inputs, with_input_values
 from tallyframe.plans import exports, recording
 from tallyframe.queries import boxes, counting
 from tallyframe.sources.coco import read_coco
@@ -64,6 +65,19 @@ def test_model_inputs_follow_the_models_size_and_order(spark, odd, tmp_path):
         assert np.allclose(inputs[image_id]["input_values"], np.ravel(by_hand.resized(picture, 16)) / 255)
 
 
+@pytest.mark.parametrize("order", ["RGB", "BGR"])
+def test_packed_inputs_take_little_room_and_give_the_same_floats(spark, chequered, tmp_path, order):
+    segmenter = ColourSegmenter()
+    segmenter.channel_order = order
+    prepared = model_inputs(chequered, channel_order=order)
+    expected = by_image(prepared.where("readable").drop("readable"))
+    assert by_image(exports.export_model_inputs(chequered, str(tmp_path), segmenter, packed=True)).equals(expected)
+    assert by_image(exports.read_packed_inputs(spark, str(tmp_path))).equals(expected)
+    assert stored_bytes(tmp_path) < len(expected) * 256 * 256 * 3 * 4 / 100
+    with_unreadable = with_input_values(model_inputs(chequered, channel_order=order, packed=True))
+    assert by_image(with_unreadable).equals(by_image(prepared))
+
+
 def test_stored_maps_are_scored_against_the_stored_masks(spark, odd, tmp_path):
     files, coco_files = (Tables(spark, odd.path)[name] for name in ("image_files", "coco_files"))
     exports.export_probabilities(files, str(tmp_path), SmallSegmenter())
