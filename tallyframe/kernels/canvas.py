@@ -13,23 +13,33 @@ FRAME_THICKNESS = 2
 # The gray level of canvas that no picture covers.
 FILL_LEVEL = 114
 
+# So many rows are blended at a time, which keeps them in the processor's cache.
+_BAND_ROWS = 32
+
 
 def resize(picture: np.ndarray, width: int, height: int) -> np.ndarray:
     """Bilinear resize between pixel centres, in whole numbers with halves going up."""
-    scale = 4 * width * height
+    scale = int(4 * width * height)
     exact = np.uint32 if 256 * scale < 2**32 else np.uint64
     left, right, across = _neighbours(picture.shape[1], width)
     upper, lower, down = _neighbours(picture.shape[0], height)
     across, down = across.repeat(3).astype(exact), down[:, None].astype(exact)
+    if len(picture) > 2 * height:
+        picture, (upper, lower) = picture[np.append(upper, lower)], np.arange(2 * height).reshape(2, -1)
+    samples = picture.reshape(len(picture), -1)
+    left, right = ((3 * columns[:, None] + np.arange(3)).ravel() for columns in (left, right))
+    lines = np.ascontiguousarray(samples[:, left]) * (2 * width - across)
+    lines += np.ascontiguousarray(samples[:, right]) * across
     # The added width grows to half the scale in the second pass.
-    lines = picture.take(left, axis=1).reshape(len(picture), -1) * (2 * width - across)
-    lines += picture.take(right, axis=1).reshape(len(picture), -1) * across + width
-    blend, below = lines.take(upper, axis=0), lines.take(lower, axis=0)
-    blend *= 2 * height - down
-    below *= down
-    blend += below
-    blend //= scale
-    return blend.astype(np.uint8).reshape(height, width, 3)
+    lines += width
+    resized = np.empty((height, 3 * width), np.uint8)
+    for band in (slice(top, top + _BAND_ROWS) for top in range(0, height, _BAND_ROWS)):
+        blend, below = lines.take(upper[band], axis=0), lines.take(lower[band], axis=0)
+        blend *= 2 * height - down[band]
+        below *= down[band]
+        blend += below
+        resized[band] = blend >> (scale.bit_length() - 1) if scale.bit_count() == 1 else blend // scale
+    return resized.reshape(height, width, 3)
 
 
 def _neighbours(source: int, target: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

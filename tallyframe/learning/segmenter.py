@@ -19,7 +19,7 @@ from tallyframe.defaults import EPOCHS, MASK_LABELS, MIN_PROBABILITY, SEGMENTER_
 from tallyframe.kernels import canvas
 from tallyframe.kernels.codec import DEFAULT_CODEC, Codec
 from tallyframe.learning.sums import sum_arrays
-from tallyframe.models.base import Scorer, Segmenter, in_order, unit_scale
+from tallyframe.models.base import Scorer, Segmenter, in_order
 from tallyframe.models.learned import (
     COLOURS,
     PixelClassifier,
@@ -91,7 +91,7 @@ def _count_pixels(annotated: DataFrame, codec: Codec) -> DataFrame:
     def count(picture: np.ndarray, annotations: list[dict]) -> dict:
         resized = canvas.resize(in_order(picture, PixelClassifier.channel_order), SEGMENTER_SIZE, SEGMENTER_SIZE)
         mask = canvas.paint_mask(annotations, picture.shape[1], picture.shape[0], SEGMENTER_SIZE)
-        cells, pixels = np.unique(pixel_contexts(unit_scale(resized)) * MASK_LABELS + mask, return_counts=True)
+        cells, pixels = np.unique(pixel_contexts(resized) * MASK_LABELS + mask, return_counts=True)
         return {"cell": cells, "pixels": pixels}
 
     pictures = annotated.select("split_name", "file_bytes", "annotations")

@@ -64,11 +64,12 @@ class Detector(Model):
 
 
 class Segmenter(Model):
-    """Gives label probabilities for square inputs with values from 0 to 1."""
+    """Gives label probabilities for square inputs with values from 0 to 1, or to 255 if it ``takes_bytes``."""
 
     channel_order = "RGB"
     input_size = SEGMENTER_SIZE
     input_type = np.float32
+    takes_bytes = False
 
     @abstractmethod
     def load(self) -> Callable[[Sequence[np.ndarray]], Iterable[np.ndarray]]:
@@ -96,7 +97,8 @@ class Scorer:
         model, score = self.load()
         inputs = [in_order(picture, model.channel_order) for picture in pictures]
         if isinstance(model, Segmenter):
-            inputs = [unit_scale(resize(one, model.input_size, model.input_size), model.input_type) for one in inputs]
+            squares = (resize(one, model.input_size, model.input_size) for one in inputs)
+            inputs = [one if model.takes_bytes else unit_scale(one, model.input_type) for one in squares]
         return score(inputs) if inputs else []
 
 

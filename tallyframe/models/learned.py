@@ -16,7 +16,8 @@ from tallyframe.models.weights import WeightsFile, weights_bytes
 Weights = dict[str, np.ndarray]
 
 # Colours are told apart at eight levels per channel.
-_LEVELS = 8
+_LEVEL_BITS = 3
+_LEVELS = 1 << _LEVEL_BITS
 COLOURS = _LEVELS**3
 
 # A pixel's surroundings are sampled every few pixels, in a square of this many samples a side.
@@ -49,17 +50,23 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def pixel_contexts(values: np.ndarray) -> np.ndarray:
-    """For each pixel of a segmenter input, ``COLOURS`` times its colour plus that of its surroundings."""
+    """For each pixel of a segmenter input, ``COLOURS`` times its colour plus that of its surroundings.
 
-    def colour(channels: np.ndarray) -> np.ndarray:
-        level = np.minimum(channels * _LEVELS, _LEVELS - 1).astype(np.int32)
-        return (level[..., 0] * _LEVELS + level[..., 1]) * _LEVELS + level[..., 2]
+    The input is bytes, or these as fractions of 255.
+    """
+
+    def colour(levels: np.ndarray) -> np.ndarray:
+        return (levels[0] * _LEVELS + levels[1]).astype(np.int32) * _LEVELS + levels[2]
 
-    samples = values[_STRIDE // 2 :: _STRIDE, _STRIDE // 2 :: _STRIDE]
-    padded = np.pad(samples, ((_SAMPLES // 2,), (_SAMPLES // 2,), (0,)), mode="edge")
-    rows = sum(padded[at : at + len(samples)] for at in range(_SAMPLES))
-    around = sum(rows[:, at : at + len(samples)] for at in range(_SAMPLES)) / _SAMPLES**2
-    return colour(values) * COLOURS + colour(around).repeat(_STRIDE, axis=1).repeat(_STRIDE, axis=0)
+    pixels = values if values.dtype == np.uint8 else np.rint(values * 255).astype(np.uint8)
+    planes = np.ascontiguousarray(pixels.transpose(2, 0, 1))
+    samples = np.arange(_STRIDE // 2, len(pixels), _STRIDE)
+    beyond_edges = samples.take(np.arange(len(samples) + _SAMPLES - 1) - _SAMPLES // 2, mode="clip")
+    padded = planes.take(beyond_edges, axis=1).take(beyond_edges, axis=2).astype(np.int32)
+    rows = sum(padded[:, at : at + len(samples)] for at in range(_SAMPLES))
+    totals = sum(rows[..., at : at + len(samples)] for at in range(_SAMPLES))
+    around = colour(np.minimum(totals * _LEVELS // (255 * _SAMPLES**2), _LEVELS - 1))
+    return colour(planes >> (8 - _LEVEL_BITS)) * COLOURS + around.repeat(_STRIDE, axis=1).repeat(_STRIDE, axis=0)
 
 
 def context_probabilities(weights: Weights, contexts: np.ndarray) -> np.ndarray:
@@ -70,10 +77,12 @@ def context_probabilities(weights: Weights, contexts: np.ndarray) -> np.ndarray:
 class PixelClassifier(StoredModel, Segmenter):
     """Softmax regression on the colour of a pixel and of its surroundings. Channel 0 is background."""
 
+    takes_bytes = True
+
     def load(self):
         weights = {name: table.astype(np.float32) for name, table in read_weights(self.path).items()}
         probabilities = context_probabilities(weights, np.arange(COLOURS**2))
-        return lambda inputs: [probabilities.take(pixel_contexts(values), axis=0) for values in inputs]
+        return lambda inputs: (probabilities.take(pixel_contexts(values), axis=0) for values in inputs)
 
 
 def propose_regions(picture: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
