@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.defaults import MATCH_IOUS
@@ -96,13 +96,16 @@ def match_detections(
 
 
 def match_in_place(judged: DataFrame, boxes: DataFrame, ious: Sequence[float] = MATCH_IOUS) -> DataFrame:
-    """``match_detections`` for boxes that are bucketed by call, of which no call has more than fit in a row.
+    """``match_detections`` for boxes that are bucketed by call, of which no call has more than fit in a task.
 
-    The calls are joined to the boxes, which are not shuffled.
+    The calls are joined to the boxes, which are not shuffled. They are sorted once and then stream through the join.
     """
-    listed = boxes.groupBy(*CALL).agg(F.collect_list(F.struct(*_BOX, *CORNERS)).alias("boxes"))
-    joined = judged.join(listed.hint("merge"), list(CALL), "left")
-    together = joined.selectExpr(*judged.columns, "inline(array_prepend(nvl(boxes, array()), NULL))")
+    place = F.row_number().over(Window.partitionBy(*CALL).orderBy("box_no"))
+    numbered = boxes.select(*CALL, F.struct(*_BOX, *CORNERS).alias("box"), place.alias("place"))
+    joined = judged.join(numbered.hint("merge"), list(CALL), "left")
+    # A call's own row is made beside its first box, or in place of it.
+    marked = joined.withColumn("is_call", F.expr("explode(IF(place = 1, array(true, false), array(place IS NULL)))"))
+    together = marked.withColumn("box", F.expr("IF(is_call, NULL, box)")).select(*judged.columns, "box.*")
     together = together.withColumn("truths", F.expr("IF(box_no IS NULL, truths, NULL)"))
     return _match_together(together, [iou - _TOLERANCE for iou in ious], by_class=True, keys=CALL, adjacent=True)
 

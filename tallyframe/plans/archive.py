@@ -21,8 +21,9 @@ from tallyframe.sources.buckets import read_bucketed, write_bucketed
 from tallyframe.sources.sinks import write_table
 from tallyframe.sources.tables import SCHEMAS, Tables
 
-# So many boxes take about a hundred megabytes.
-BUCKET_BOXES = 4_000_000
+# A bucket is the work of one task, which sorts so many boxes, or calls with their true boxes, in some 50 megabytes.
+BUCKET_BOXES = 500_000
+BUCKET_CALLS = 20_000
 
 _ORDERS = {"detector_calls": CALL, "detections": (*CALL, "box_no")}
 _LAYOUT = "buckets int, has_large_calls boolean"
@@ -63,9 +64,11 @@ class CallArchive:
 def archive_calls(
     calls: DataFrame, detections: DataFrame, target: str, max_group_rows: int = MAX_GROUP_ROWS
 ) -> CallArchive:
-    """Write an archive, or replace it, with as many buckets as the boxes need and at least one for each core."""
+    """Write an archive, or replace it, with as many buckets as boxes and calls need and at least one for each core."""
     spark = calls.sparkSession
-    buckets = max(detections.count() // BUCKET_BOXES + 1, spark.sparkContext.defaultParallelism)
+    needed = max(detections.count() // BUCKET_BOXES, calls.count() // BUCKET_CALLS) + 1
+    allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    buckets = min(max(needed, spark.sparkContext.defaultParallelism), allowed)
     large = large_groups(detections, CALL, max_group_rows)
     layout = spark.range(1, numPartitions=1).selectExpr(f"{buckets} AS buckets", f"{large is not None} has_large_calls")
     # Files read with another number of buckets would give wrong answers, so the layout is blank until all is written.

@@ -52,3 +52,24 @@ def test_an_archive_that_was_replaced_only_in_part_is_refused(spark, tables, tmp
         archive.archive_calls(tables["detector_calls"], failing, str(tmp_path))
     with pytest.raises(FileNotFoundError, match="not written to its end"):
         archive.open_archive(spark, str(tmp_path))
+
+
+def made_up_calls(spark, calls, boxes_per_call):
+    """Made-up ``detector_calls`` and ``detections`` of any size."""
+    call = ("'model' AS model_name", "timestamp_seconds(id) AS called_at", "64 AS img_width", "64 AS img_height")
+    box = (f"int(id % {boxes_per_call}) AS box_no", "call_id AS image_id", "0L AS class_id", "0.5F AS conf")
+    place = (f"8F AS {name}" for name in ("cx", "cy", "w", "h"))
+    return (
+        spark.range(calls).selectExpr("id AS call_id", "id AS image_id", *call),
+        spark.range(calls * boxes_per_call).selectExpr(f"id div {boxes_per_call} AS call_id", *box, *place),
+    )
+
+
+@pytest.mark.parametrize(("calls", "boxes_per_call"), [(3_000, 400), (70_000, 1)])
+def test_more_boxes_or_calls_make_more_buckets_not_larger_ones(spark, tmp_path, monkeypatch, calls, boxes_per_call):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    stored = archive.archive_calls(*made_up_calls(spark, calls, boxes_per_call), str(tmp_path))
+    for rows, total, most in ((stored.calls, calls, 20_000), (stored.boxes, calls * boxes_per_call, 500_000)):
+        sizes = [row["count"] for row in rows.selectExpr("input_file_name() AS file").groupBy("file").count().collect()]
+        assert sum(sizes) == total
+        assert max(sizes) <= most
