@@ -10,7 +10,8 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tallyframe.runtime import qualified
 from tallyframe.sources.sinks import claim_folder
@@ -19,7 +20,11 @@ from tallyframe.sources.sinks import claim_folder
 def write_bucketed(rows: DataFrame, path: str, buckets: int, order: Sequence[str]) -> None:
     """Store rows in one file per bucket of the first column of ``order``. Rows that agree in all of it are copies."""
     spark = rows.sparkSession
-    writer = rows.repartition(buckets, order[0]).dropDuplicates(list(order)).write.bucketBy(buckets, order[0])
+    # Sorted, copies tie for a rank. ``dropDuplicates`` would hold the whole bucket in two hash tables to find them.
+    in_order = Window.partitionBy(order[0]).orderBy(*order)
+    is_first = F.row_number().over(in_order) == F.rank().over(in_order)
+    distinct = rows.repartition(buckets, order[0]).withColumn("_is_first", is_first).where("_is_first")
+    writer = distinct.drop("_is_first").write.bucketBy(buckets, order[0])
     location = qualified(spark, claim_folder(spark, path))
     with _catalog_entry(spark) as name:
         writer.sortBy(*order).saveAsTable(name, "parquet", "overwrite", path=location)

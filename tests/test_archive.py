@@ -1,6 +1,7 @@
 """Calls and boxes that are stored bucketed by call."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyframe.operators import accuracy, matching
 from tallyframe.operators.detections import sound_boxes
@@ -73,3 +74,18 @@ def test_more_boxes_or_calls_make_more_buckets_not_larger_ones(spark, tmp_path,
         sizes = [row["count"] for row in rows.selectExpr("input_file_name() AS file").groupBy("file").count().collect()]
         assert sum(sizes) == total
         assert max(sizes) <= most
+
+
+def test_copies_are_dropped_without_a_hash_table_of_the_bucket(spark, tmp_path, monkeypatch):
+    plans, save = [], DataFrameWriter.saveAsTable
+
+    def noting(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        save(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", noting)
+    calls, boxes = made_up_calls(spark, 20, 5)
+    stored = archive.archive_calls(calls.union(calls), boxes.union(boxes.where("box_no <> 2")), str(tmp_path))
+    assert_same_rows(stored.calls, calls)
+    assert_same_rows(stored.boxes, boxes)
+    assert [(plan.count("Exchange"), plan.count("Aggregate")) for plan in plans] == [(1, 0)] * 2
