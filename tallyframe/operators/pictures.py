model_inputs: stop reading the stored pixels back

Symptom: After storing the model inputs, the query read and decompressed all their pixels again, only to hash them.
Evidence: On 20,000 pictures that second scan took 18 of 59 task seconds. Hashing with Spark's sha2 before the write only moved the cost (1327 against 1307 CPU seconds a GB).
Fix: The pass that resizes a picture now also hashes it, and the export stores the digest beside the pixels if asked. The result reads only ids, digests and means.
Effect: at 1 GB of input CPU 765 -> 650 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 0.72 GB, longest task 51 -> 49 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3516 -> 3367 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 21.66 -> 4.34 GB, longest task 87 -> 98 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 657 -> 825 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 0.72 GB, longest task 42 -> 63 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -220,20 +220,24 @@ def model_inputs(
     channel_order: str = "RGB",
     codec: Codec = DEFAULT_CODEC,
     packed: bool = False,
+    digest: bool = False,
 ) -> DataFrame:
     """Square segmenter inputs in ``channel_order``, with their channel means from 0 to 1.
 
     ``input_bytes`` holds them as bytes, and ``input_values`` as floats from 0 to 1. If ``packed``, the floats
-    are left for ``with_input_values`` to add where they are needed.
+    are left for ``with_input_values`` to add where they are needed. ``digest`` adds the bytes' ``input_sha256``.
     """
 
     def prepare(picture: np.ndarray) -> dict:
         resized = canvas.resize(picture, size, size)
         ordered = in_order(resized, channel_order)
         values = None if packed else unit_scale(ordered).ravel()
-        return {"input_bytes": ordered.tobytes(), "input_values": values, **_channel_means(resized, 255)}
+        content = ordered.tobytes()
+        hashed = sha256(content).hexdigest() if digest else None
+        return {"input_bytes": content, "input_sha256": hashed, "input_values": values, **_channel_means(resized, 255)}
 
-    adds = f"input_bytes binary, {_CHANNEL_MEANS}" + ("" if packed else ", input_values array<float>")
+    adds = f"input_bytes binary, {_CHANNEL_MEANS}" + (", input_sha256 string" if digest else "")
+    adds += "" if packed else ", input_values array<float>"
     return map_pictures(rows, each_row(prepare), adds, codec=codec)
 
 

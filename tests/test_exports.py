@@ -1,6 +1,7 @@
 """Stored outputs are read back from their folders and fed to the jobs that come next."""
 
 from datetime import UTC, datetime
+from hashlib import sha256
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -78,6 +79,23 @@ def test_packed_inputs_take_little_room_and_give_the_same_floats(spark, chequere
     assert by_image(with_unreadable).equals(by_image(prepared))
 
 
+@pytest.mark.parametrize("packed", [False, True])
+def test_each_stored_input_has_the_digest_of_its_bytes(spark, tmp_path, packed):
+    # Made-up files: flat pictures under a repeated and a null id, and three that are no pictures.
+    dark, light = (DEFAULT_CODEC.encode(np.full((2, 3, 3), level, np.uint8)) for level in (9, 200))
+    contents = [(1, dark), (1, dark), (1, light), (None, light), (2, None), (3, b""), (4, b"no picture")]
+    files = spark.createDataFrame(contents, "image_id bigint, file_bytes binary").coalesce(2)
+
+    def export(rows, **options):
+        return exports.export_model_inputs(rows, str(tmp_path), SmallSegmenter(), packed=packed, **options)
+
+    pixels = [(key, bytes([level]) * 16 * 16 * 3) for key, level in [(1, 9), (1, 9), (1, 200), (None, 200)]]
+    found = export(files, digest=True).select("image_id", "input_bytes", "input_sha256")
+    assert_same_rows(found, [(key, content, sha256(content).hexdigest()) for key, content in pixels])
+    assert export(files.limit(0), digest=True).select("input_sha256").isEmpty()
+    assert "input_sha256" not in export(files).columns
+
+
 def test_stored_maps_are_scored_against_the_stored_masks(spark, odd, tmp_path):
     files, coco_files = (Tables(spark, odd.path)[name] for name in ("image_files", "coco_files"))
     exports.export_probabilities(files, str(tmp_path), SmallSegmenter())

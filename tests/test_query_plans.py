@@ -11,7 +11,7 @@ from tallyframe import runtime
 from tallyframe.models.colour import BrightnessSegmenter, ColourDetector
 from tallyframe.operators import counting, labels, messages
 from tallyframe.plans.ingest import ingest_folders
-from tallyframe.queries import boxes, files, masks, quality, training
+from tallyframe.queries import boxes, files, masks, pictures, quality, training
 from tallyframe.queries import counting as counts
 from tallyframe.sources.tables import Tables
 
@@ -87,6 +87,13 @@ def test_the_sample_is_a_filter_of_the_scan(spark, odd, plan, written):
     assert re.search(r"PushedFilters: \[.*StringStartsWith\(file_path,type/\).*In\(image_id", plan(written[0]))
 
 
+def test_model_inputs_are_stored_and_their_pixels_are_not_read_back(spark, odd, plan, written):
+    assert "input_bytes" not in plan(pictures.model_inputs(spark, odd.path))
+    (inputs,) = written
+    assert "input_bytes" in inputs.columns
+    assert (plan(inputs).count("FileScan"), plan(inputs).count("MapInArrow")) == (1, 1)
+
+
 def test_ingested_files_are_read_without_a_shuffle(spark, plan, tmp_path):
     (tmp_path / "tree").mkdir()
     for load in (1, 2, 3):
