panorama_regions: shuffle the foreground in blocks of 16 lines

Symptom: Finding the regions of 6 MB of masks wrote and read 52 MB of shuffle data.
Evidence: The foreground crossed two shuffles as one row per 64 pixels of a line, mostly keys: 2.2 million rows and 31 MB. Another 21 MB comes from spreading the small input table over the cores.
Fix: Sixteen lines now share one row and one key. Overlapping pieces still merge before the shuffle, and a task still labels one tile at a time.
Effect: at 1 GB of input CPU 523 -> 548 s, shuffle 0.62 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 142 -> 69 MB; at 6 GB of input CPU 1830 -> 1204 s, shuffle 3.77 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 80 -> 62 s, peak JVM execution memory of a task 727 -> 223 MB; with hot keys, at 1 GB of input CPU 551 -> 446 s, shuffle 0.62 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 142 -> 69 MB.

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +21,10 @@ from tallyframe.runtime import ship_package, spread, store, store_outcome
 TILE_BITS = 10
 _WORD_BITS = 6
 
+# So many lines of pixels share a row in the shuffles. A row for each word would consist mostly of its key.
+_BAND_BITS = 4
+_BAND_LINES = 1 << _BAND_BITS
+
 _PART = (
     "first_y bigint, first_x bigint, pixels bigint, x1 bigint, x2 bigint, y2 bigint, "
     "contacts array<struct<x: bigint, y: bigint>>"
@@ -59,29 +64,38 @@ def find_regions(pieces: DataFrame, tile_bits: int = TILE_BITS) -> DataFrame:
 
 
 def _words(pieces: DataFrame) -> DataFrame:
-    """The foreground as ``bits``, 64 pixels to a ``word``. Pieces that lie on one another merge before the shuffle."""
+    """The foreground in blocks that are a ``word`` of 64 pixels wide and a ``band`` high, with a word for each line.
+
+    Pieces that lie on one another merge before the shuffle.
+    """
     runs = pieces.select("left", "top", F.inline("runs")).where("x1 < x2")
+    lines = [F.expr(f"bit_or(IF(line = {line}, bits, 0))") for line in range(_BAND_LINES)]
     return (
         runs.selectExpr("bigint(top) + y AS y", "bigint(left) + x1 AS first", "bigint(left) + x2 - 1 AS last")
         .selectExpr("*", f"explode(sequence(first >> {_WORD_BITS}, last >> {_WORD_BITS})) AS word")
         .selectExpr("*", "int(greatest(first - 64 * word, 0)) AS low", "int(least(last - 64 * word, 63)) AS high")
-        .groupBy("y", "word")
-        .agg(F.expr("bit_or((-1L >>> (63 - high + low)) << low) AS bits"))
+        .selectExpr("*", f"pmod(y, {_BAND_LINES}) AS line", "(-1L >>> (63 - high + low)) << low AS bits")
+        .groupBy(F.expr(f"y >> {_BAND_BITS} AS band"), "word")
+        .agg(F.array(lines).alias("lines"))
     )
 
 
 def _tiled(words: DataFrame, tile_bits: int) -> DataFrame:
-    """Each word in its own tile and, if it touches that one's upper or left edge, in the tiles beyond that too."""
-    across = f"sequence((64 * word - (bits & 1)) >> {tile_bits}, (64 * word) >> {tile_bits})"
-    down = f"sequence((y - 1) >> {tile_bits}, y >> {tile_bits})"
+    """Each block in its own tile and, if it touches that one's upper or left edge, in the tiles beyond that too."""
+    x, y = "64 * word", f"{_BAND_LINES} * band"
+    across = f"sequence(({x} - int(exists(lines, bits -> (bits & 1) = 1))) >> {tile_bits}, ({x}) >> {tile_bits})"
+    down = f"sequence(({y} - int(lines[0] != 0)) >> {tile_bits}, ({y}) >> {tile_bits})"
     return words.selectExpr("*", f"explode({across}) AS tile_x").selectExpr("*", f"explode({down}) AS tile_y")
 
 
 def _label_tile(left: int, top: int, side: int, words: pa.Table) -> pa.Table:
     """The connected parts of one tile. The last row and column are the neighbours', so their pixels do not count."""
-    packed = np.zeros((side + 1, (side >> _WORD_BITS) + 1), "<i8")
-    packed[words["y"].to_numpy() - top, words["word"].to_numpy() - (left >> _WORD_BITS)] = words["bits"].to_numpy()
-    runs = connected_runs(np.unpackbits(packed.view(np.uint8), axis=1, count=side + 1, bitorder="little"), True)
+    y = _BAND_LINES * words["band"].to_numpy()[:, None] - top + np.arange(_BAND_LINES)
+    word = words["word"].to_numpy()[:, None] - (left >> _WORD_BITS)
+    packed = np.zeros((side + _BAND_LINES, (side >> _WORD_BITS) + 1), "<i8")
+    packed[y, word] = pc.list_flatten(words["lines"]).to_numpy().reshape(-1, _BAND_LINES)
+    pixels = np.unpackbits(packed[: side + 1].view(np.uint8), axis=1, count=side + 1, bitorder="little")
+    runs = connected_runs(pixels, True)
     contact_x, contact_y, contact_part = _contacts(runs, side)
     order = np.argsort(runs.region, kind="stable")
     row, start, stop, _, part = (field[order] for field in runs)

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from tallyframe.operators import panorama
 from tallyframe.operators.components import smallest_connected
 from tallyframe.operators.panorama import find_regions
 from tests import by_hand
@@ -62,6 +63,21 @@ def test_one_solid_region_over_a_hundred_tiles_far_from_the_origin(spark):
     assert_same_rows(find_regions(rows), [(far, 0, width * height, far, 0, far + width, height)])
 
 
+def test_odd_pieces_and_foreground_that_just_misses_a_tiles_corner(spark):
+    schema = "left long, top long, runs array<struct<y: int, x1: int, x2: int>>"
+    beside_corner = [(0, 1, 2), (1, 0, 1)]
+    pieces = [(64, 64, beside_corner), (64, 64, beside_corner), (-128, -128, beside_corner)]
+    pieces += [(None, 0, [(0, 0, 9)]), (0, None, [(0, 0, 9)]), (0, 0, None), (0, 0, [])]
+    pieces += [(0, 0, [None, (None, 0, 9), (0, None, 9), (0, 0, None), (0, 5, 5), (0, 9, 2)])]
+    regions = [(65, 64, 2, 64, 64, 66, 66), (-127, -128, 2, -128, -128, -126, -126)]
+    assert_same_rows(find_regions(spark.createDataFrame(pieces, schema), SMALL_TILES), regions)
+
+
+def test_a_pile_of_pieces_reaches_its_tile_as_one_row_per_block(spark):
+    pile = table(spark, [(1, 1, [[1] * 127] * 63)] * 20)
+    assert panorama._tiled(panorama._words(pile), panorama.TILE_BITS).count() == 2 * 4
+
+
 def test_no_foreground_gives_no_regions(spark):
     assert find_regions(table(spark, [(0, 0, [[0, 0]])])).isEmpty()
 
