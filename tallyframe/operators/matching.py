@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyframe.defaults import MATCH_IOUS
 from tallyframe.functions import paths
 from tallyframe.functions.boxes import CORNERS, MAX_COORDINATE
+from tallyframe.functions.labels import unzip_boxes
 from tallyframe.kernels import graphs
 from tallyframe.operators.detections import CALL, VISITING_ORDER, distinct_boxes
 from tallyframe.operators.groups import (
@@ -39,17 +40,19 @@ _TOLERANCE = 1e-9
 _REACH = 10 * MAX_COORDINATE
 
 _BOX = ("box_no", "class_id", "conf")
+_TRUTH = ("line_no", "class_id", *CORNERS)
 _OUTCOME = "line_no int, truth_class_id bigint, iou double, hits int"
 
 
 def truths_in_pixels(width: str, height: str) -> Column:
-    """``truths`` with corners in pixels in place of centre and size in fractions of the picture."""
-    return F.expr(f"""
-        transform(truths, box -> struct(
-            box.line_no, box.class_id,
-            box.cx * {width} - box.w * {width} / 2 AS x1, box.cy * {height} - box.h * {height} / 2 AS y1,
-            box.cx * {width} + box.w * {width} / 2 AS x2, box.cy * {height} + box.h * {height} / 2 AS y2))
-    """)
+    """``truths``, unzipped or not, as boxes with corners in pixels in place of centre and size in fractions."""
+    corners = [
+        f"zip_with(truths.cx, truths.w, (cx, w) -> cx * {width} - w * {width} / 2) AS x1",
+        f"zip_with(truths.cy, truths.h, (cy, h) -> cy * {height} - h * {height} / 2) AS y1",
+        f"zip_with(truths.cx, truths.w, (cx, w) -> cx * {width} + w * {width} / 2) AS x2",
+        f"zip_with(truths.cy, truths.h, (cy, h) -> cy * {height} + h * {height} / 2) AS y2",
+    ]
+    return F.arrays_zip("truths.line_no", "truths.class_id", *map(F.expr, corners))
 
 
 def true_corners(truths: pa.Table) -> np.ndarray:
@@ -61,7 +64,7 @@ def true_corners(truths: pa.Table) -> np.ndarray:
 def judged_calls(calls: DataFrame, files: DataFrame, label_files: DataFrame) -> DataFrame:
     """The calls on images with a readable label file, with ``top_folder`` and the true boxes ``truths``."""
     labelled = (
-        with_label_boxes(files, label_files)
+        with_label_boxes(files, label_files, unzipped=True)
         .where("truths IS NOT NULL")
         .select("image_id", paths.top_folder().alias("top_folder"), "truths")
     )
@@ -114,8 +117,15 @@ def _match_in_tasks(
     judged: DataFrame, boxes: DataFrame, least: Sequence[float], by_class: bool, keys: Sequence[str]
 ) -> DataFrame:
     """Each call's own row travels in the same shuffle as its boxes, in place of a join before or after."""
-    together = boxes.unionByName(judged, allowMissingColumns=True).select(*judged.columns, *_BOX, *CORNERS)
-    return _match_together(together, least, by_class, keys)
+    judged = judged.withColumn("truths", unzip_boxes(F.col("truths"), _TRUTH))
+    together = (
+        boxes.unionByName(judged, allowMissingColumns=True)
+        .select(*judged.columns, *_BOX, *CORNERS)
+        .repartition(*keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("truths", F.arrays_zip(*(f"truths.{name}" for name in _TRUTH)))
+    )
+    return _match_together(together, least, by_class, keys, adjacent=True)
 
 
 def _match_together(

@@ -128,6 +128,21 @@ def test_ordinary_calls_are_shuffled_once(spark, odd, plan, query):
     assert "GreaterThan(conf,0.3)" in text
 
 
+def shuffled_schemas(node) -> list[str]:
+    """The type of the rows in each exchange of a physical plan."""
+    below = [schema for at in range(node.children().size()) for schema in shuffled_schemas(node.children().apply(at))]
+    return [node.schema().catalogString(), *below] if node.nodeName() == "Exchange" else below
+
+
+def test_true_boxes_are_parsed_once_and_shuffled_as_plain_arrays(spark, odd, plan):
+    with runtime.session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        matches = quality.match_detections(spark, odd.path)
+        schemas = shuffled_schemas(matches._jdf.queryExecution().executedPlan())
+    assert sum("truths" in schema for schema in schemas) == 3
+    assert not any("array<struct" in schema for schema in schemas)
+    assert (plan(matches).count("regexp_extract_all("), plan(matches).count("zip_with(")) == (1, 4)
+
+
 def test_the_best_boxes_are_cut_before_the_shuffle(spark, odd, plan):
     assert re.search(r"WindowGroupLimit .* 300, Partial", plan(boxes.top_detections(spark, odd.path)))
 
